@@ -11,6 +11,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 # The functions travel with their tasks, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,8 +28,18 @@ _NEGLIGIBLE_GAIN = 1e-9
 # The likelihood is not evaluated closer than this to a unit root or to a perfect fit.
 _MARGIN = 1e-8
 
+_NUMBERS = ArrayType(DoubleType())
+_LEAST_SQUARES_FIT = StructType().add("coefficients", _NUMBERS).add("rss", "double")
+_LIKELIHOOD_FIT = (
+    StructType()
+    .add("coefficients", _NUMBERS)
+    .add("noise_variance", "double")
+    .add("log_likelihood", "double")
+    .add("converged", "boolean")
+)
 
-@F.arrow_udf("array<double>")
+
+@F.arrow_udf(_NUMBERS)
 def fit_values(series: pa.Array) -> pa.Array:
     """Smallest-norm least-squares coefficients for the differences of each list of values."""
     differences, counts, _ = _scaled_differences(series)
@@ -38,14 +49,14 @@ def fit_values(series: pa.Array) -> pa.Array:
     return _lists((np.linalg.pinv(reduced[:, :, 1:], _DESIGN_NOISE) @ reduced[:, :, :1])[:, :, 0])
 
 
-@F.arrow_udf("coefficients array<double>, rss double")
+@F.arrow_udf(_LEAST_SQUARES_FIT)
 def fit_products(products: pa.Array) -> pa.Array:
     """Smallest-norm least squares from each flattened square matrix of cross products, the target coming first."""
     coefficients, rss = _solve(_squares(products))
     return pa.StructArray.from_arrays([_lists(coefficients), pa.array(rss)], ["coefficients", "rss"])
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(_NUMBERS)
 def rss_per_order(products: pa.Array) -> pa.Array:
     """The least residual sum of squares with none, one, and so on up to all of the matrix's lags."""
     squares = _squares(products)
@@ -53,7 +64,7 @@ def rss_per_order(products: pa.Array) -> pa.Array:
     return _lists(np.minimum.accumulate(np.stack(rss, axis=1), axis=1))
 
 
-@F.arrow_udf("coefficients array<double>, noise_variance double, log_likelihood double, converged boolean")
+@F.arrow_udf(_LIKELIHOOD_FIT)
 def fit_exact_likelihood(series: pa.Array) -> pa.Array:
     """The stationary Gaussian autoregression that makes all differences of each list of values most likely."""
     differences, counts, unit = _scaled_differences(series)

@@ -69,13 +69,15 @@ def predict_labels(model: PipelineModel, bars: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     # Inconsistent bars can leave the scale; an unknown value is taken as its middle.
-    return derive(rows, **{f"{name}_level": f"least(greatest(coalesce({name}, 50), 0), 100)" for name in FEATURES})
+    levels = {f"{name}_level": f"least(greatest(coalesce({name}, 50), 0), 100)" for name in FEATURES}
+    # The encoder refuses a category with an empty name.
+    return derive(rows, **levels, chart="concat('sheet ', sheet)")
 
 
 def _untrained() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["label", "sheet"], outputCols=["label_no", "sheet_no"], handleInvalid="keep"),
+            StringIndexer(inputCols=["label", "chart"], outputCols=["label_no", "sheet_no"], handleInvalid="keep"),
             OneHotEncoder(inputCol="sheet_no", outputCol="sheet_flags"),
             VectorAssembler(inputCols=["sheet_flags", *(f"{name}_level" for name in FEATURES)], outputCol="features"),
             DecisionTreeClassifier(
