@@ -21,7 +21,6 @@ def cents(price: str) -> str:
 
 def hundredths(value: str) -> str:
     """``value / 100`` with ``value`` first made whole, halves going away from zero."""
-    value = f"({value})"
     return f"((if({_is_half(value)}, {value} + signum({value}) / 2, rint({value})) + 0D) / 100)"
 
 

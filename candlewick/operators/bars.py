@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from candlewick.functions.calendar import monday_of, utc_date, utc_floor
 from candlewick.functions.formulas import Series, derive, summarise, union_all
 from candlewick.operators.indicators import with_indicators_in_blocks
+from candlewick.runtime import cut_lineage
 from candlewick.schemas import BAR_KEY, INDICATORS, MEASURES
 
 TRADES = Series(("symbol",), ("traded_at", "trade_id"))
@@ -69,7 +70,7 @@ def weekly_bars(prices: DataFrame) -> DataFrame:
 
 def indicators_per_timeframe(trades: DataFrame) -> DataFrame:
     """Minute, hour and day bars, each built from the one before, with the five indicators on each."""
-    minutes = minute_bars(trades).drop("trades")
+    minutes = cut_lineage(minute_bars(trades).drop("trades"))
     hours = widen_bars(minutes, "hour")
     frames = {"minute": minutes, "hour": hours, "day": widen_bars(hours, "day")}
     bars = union_all(derive(frame, timeframe=f"'{name}'") for name, frame in frames.items())

@@ -64,12 +64,17 @@ def backtest_closes(prices: DataFrame) -> DataFrame:
     months = summarise(
         closes.repartition("symbol"), ["symbol", "origin"], bars="sort_array(collect_list(struct(date, close)))"
     )
-    # Ninety days reach into the fourth month back at most.
-    earlier = "collect_list(bars) OVER (PARTITION BY symbol ORDER BY origin ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)"
+    months = derive(months, dates="bars.date", closes="bars.close")
+
+    def earlier(column: str) -> str:
+        # Ninety days reach into the fourth month back at most.
+        over = Series(("symbol",), ("origin",)).over()
+        return f"concat({', '.join(f'lag({column}, {back}, array()) {over}' for back in (4, 3, 2, 1))})"
+
+    months = derive(months, earlier_dates=earlier("dates"), earlier_closes=earlier("closes"))
+    too_old = f"size(filter(earlier_dates, day -> datediff(origin, day) > {FETCH_DAYS}))"
     trials = derive(
-        months,
-        train=f"filter(flatten({earlier}), bar -> datediff(origin, bar.date) <= {FETCH_DAYS}).close",
-        test=f"slice(bars.close, 1, {HORIZON})",
+        months, train=f"slice(earlier_closes, {too_old} + 1, {FETCH_DAYS})", test=f"slice(closes, 1, {HORIZON})"
     )
     trials = trials.where(f"size(train) >= {MIN_VALUES_FOR_ERRORS}").withColumn("model", fit_values("train"))
 

@@ -7,12 +7,11 @@ prunes the ones that the caller does not select, down to the columns it scans.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlewick.functions.formulas import DAILY, Series, derive
+from candlewick.functions.formulas import DAILY, Series, derive, summarise
 from candlewick.functions.numbers import cents, hundredths
 from candlewick.operators.skew import in_blocks, last_rows, repeat_rows
 from candlewick.schemas import BAR_KEY, INDICATORS, MODEL_VALUES, SIDE_BY_SIDE
@@ -23,14 +22,15 @@ INDICATOR_ROWS = 14
 # A row's values depend on this many earlier rows: the rest of its window, and the row before the window.
 LOOKBACK = INDICATOR_ROWS
 
-_WINDOW_TOTALS = {
-    "closes": "count(close_cents)",
-    "close_sum": "sum(close_cents)",
+# What the moving average needs to know of a window, and what the other four indicators do.
+_CLOSE_TOTALS = {"closes": "count(close)", "close_sum": "sum(coalesce(close_cents, 0D))"}
+_MOVE_TOTALS = {
     "gains": "sum(gain_cents)",
     "losses": "sum(loss_cents)",
-    "highest": "max(high)",
-    "lowest": "min(low)",
-    "mean_range": "avg(range_cents)",
+    "highest_high": "max(high)",
+    "lowest_low": "min(low)",
+    "ranges": "count(range_cents)",
+    "range_sum": "sum(coalesce(range_cents, 0D))",
     "plus": "sum(plus_cents)",
     "minus": "sum(minus_cents)",
 }
@@ -45,8 +45,7 @@ def with_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     - ``atr``: unrounded mean of the known true ranges of up to 14 rows.
     - ``adx``: how one-sided the directional movement of 14 rows was, without further smoothing; from row 14.
     """
-    totals = _with_totals(bars, series, (AVERAGE_ROWS, INDICATOR_ROWS))
-    values = derive(totals, ma_7_day=_moving_average(AVERAGE_ROWS), **_oscillators(INDICATOR_ROWS))
+    values = _with_values(_with_totals(bars, series), AVERAGE_ROWS, INDICATOR_ROWS)
     return values.selectExpr(*bars.columns, *MODEL_VALUES)
 
 
@@ -65,8 +64,7 @@ def indicators_of_unmerged(prices: DataFrame) -> DataFrame:
 
     The rows of a key count as one bar and all show its values, so no flood of copies ends up in one window.
     """
-    totals = ("max(high) AS high", "min(low) AS low", "max(close) AS close", "count(*) AS source_rows")
-    bars = prices.groupBy(*BAR_KEY).agg(*map(F.expr, totals))
+    bars = summarise(prices, BAR_KEY, high="max(high)", low="min(low)", close="max(close)", source_rows="count(*)")
     return repeat_rows(with_indicators(bars).selectExpr(*SIDE_BY_SIDE, "source_rows"), "source_rows")
 
 
@@ -89,14 +87,38 @@ def indicators_ahead(prices: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def period_sweep(prices: DataFrame, window_rows: Sequence[int]) -> DataFrame:
-    """All five indicators for each of several window lengths: one row per bar and length."""
+    """All five indicators for each of several window lengths: one row per bar and length.
+
+    Spark adds up a sliding window anew for every row. So a long window is put together from the 14-row totals of
+    every 14th row before it and a short rest, which takes 18 steps instead of 200.
+    """
     lengths = sorted(set(window_rows))
     if not lengths or lengths[0] < 1:
         raise ValueError("give at least one window length, and only positive ones")
-    names = ("window_rows", "moving_average", "rsi", "stochastic_oscillator", "atr", "adx")
-    variants = [{"window_rows": rows, "moving_average": _moving_average(rows), **_oscillators(rows)} for rows in lengths]
-    structs = (f"struct({', '.join(f'{variant[name]} AS {name}' for name in names)})" for variant in variants)
-    return _with_totals(prices, DAILY, lengths).selectExpr("date", "symbol", f"inline(array({', '.join(structs)}))")
+    totals = _CLOSE_TOTALS | _MOVE_TOTALS
+    rests = {rows: (rows - 1) % INDICATOR_ROWS + 1 for rows in lengths}
+    pieces = {
+        f"{name}_{rows}": f"{aggregate} {DAILY.over(rows)}"
+        for rows in sorted({INDICATOR_ROWS, *rests.values()})
+        for name, aggregate in totals.items()
+    }
+
+    def assembled(name: str, rows: int) -> str:
+        offsets = range(rests[rows], rows, INDICATOR_ROWS)
+        earlier = [f"lag({name}_{INDICATOR_ROWS}, {offset}) {DAILY.over()}" for offset in offsets]
+        extreme = {"highest_high": "greatest", "lowest_low": "least"}.get(name)
+        if extreme and earlier:
+            return f"{extreme}({name}_{rests[rows]}, {', '.join(earlier)})"
+        return " + ".join([f"{name}_{rests[rows]}", *(f"coalesce({piece}, 0)" for piece in earlier)])
+
+    variants = (
+        f"struct({rows} AS window_rows, {', '.join(f'{assembled(name, rows)} AS {name}' for name in totals)})"
+        for rows in lengths
+    )
+    windows = derive(derive(with_moves(prices), **pieces), variants=f"array({', '.join(variants)})")
+    windows = windows.selectExpr("date", "symbol", "bar_no", "close_cents", "inline(variants)")
+    values = _with_values(windows, "window_rows", "window_rows").select("date", "symbol", "window_rows", *INDICATORS)
+    return values.withColumnRenamed("ma_7_day", "moving_average")
 
 
 def true_ranges(prices: DataFrame) -> DataFrame:
@@ -114,32 +136,26 @@ def true_ranges(prices: DataFrame) -> DataFrame:
 
 def gains_and_losses(prices: DataFrame) -> DataFrame:
     """Each bar's change of close, split into gain and loss, and their means over full 14-row windows."""
-    rows = INDICATOR_ROWS
-    return _with_totals(prices, DAILY, [rows]).selectExpr(
+    return _with_totals(prices, DAILY).selectExpr(
         "date",
         "symbol",
         "(close_cents - previous_cents) / 100 AS price_change",
         "gain_cents / 100 AS gain",
         "loss_cents / 100 AS loss",
-        f"{_once_full(rows, f'gains_{rows} / {100 * rows}')} AS avg_gain",
-        f"{_once_full(rows, f'losses_{rows} / {100 * rows}')} AS avg_loss",
+        f"{_full_window_mean('gains')} / 100 AS avg_gain",
+        f"{_full_window_mean('losses')} / 100 AS avg_loss",
     )
 
 
 def directional_movements(prices: DataFrame) -> DataFrame:
     """Each bar's upward and downward movement, and their 14-row means as percentages of the average true range."""
-    rows = INDICATOR_ROWS
-
-    def index(side: str) -> str:
-        return _once_full(rows, f"try_divide(100 * {side}_{rows} / {rows}, mean_range_{rows})")
-
-    return _with_totals(prices, DAILY, [rows]).selectExpr(
+    return _with_totals(prices, DAILY).selectExpr(
         "date",
         "symbol",
         "plus_cents / 100 AS plus_dm",
         "minus_cents / 100 AS minus_dm",
-        f"{index('plus')} AS plus_di",
-        f"{index('minus')} AS minus_di",
+        f"100 * {_full_window_mean('plus')} * try_divide(ranges, range_sum) AS plus_di",
+        f"100 * {_full_window_mean('minus')} * try_divide(ranges, range_sum) AS minus_di",
     )
 
 
@@ -150,13 +166,17 @@ def with_moves(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     whereas a true range with an unknown part is unknown.
     """
     over = series.over()
-    bars = derive(bars, close_cents=cents("close"), high_cents=cents("high"), low_cents=cents("low"))
+    bars = derive(
+        bars, bar_no=f"row_number() {over}", **{f"{name}_before": f"lag({name}) {over}" for name in ("high", "low", "close")}
+    )
     bars = derive(
         bars,
-        bar_no=f"row_number() {over}",
-        previous_cents=f"lag(close_cents) {over}",
-        up_cents=f"high_cents - lag(high_cents) {over}",
-        down_cents=f"lag(low_cents) {over} - low_cents",
+        close_cents=cents("close"),
+        high_cents=cents("high"),
+        low_cents=cents("low"),
+        previous_cents=cents("close_before"),
+        up_cents=f"{cents('high')} - {cents('high_before')}",
+        down_cents=f"{cents('low_before')} - {cents('low')}",
     )
     bars = derive(
         bars,
@@ -172,37 +192,24 @@ def with_moves(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return derive(bars, range_cents="(high_low_cents + high_close_cents + low_close_cents) / 2")
 
 
-def _with_totals(bars: DataFrame, series: Series, lengths: Iterable[int]) -> DataFrame:
-    totals = {
-        f"{name}_{rows}": f"{aggregate} {series.over(rows)}"
-        for rows in lengths
-        for name, aggregate in _WINDOW_TOTALS.items()
-    }
-    return derive(with_moves(bars, series), **totals)
-
-
-def _once_full(rows: int, value: str) -> str:
-    return f"if(bar_no >= {rows}, {value}, NULL)"
-
-
-def _percentage(part: str, whole: str) -> str:
-    return hundredths(f"try_divide(10000 * ({part}), {whole})")
+def _with_totals(bars: DataFrame, series: Series) -> DataFrame:
+    closes = {name: f"{aggregate} {series.over(AVERAGE_ROWS)}" for name, aggregate in _CLOSE_TOTALS.items()}
+    moves = {name: f"{aggregate} {series.over(INDICATOR_ROWS)}" for name, aggregate in _MOVE_TOTALS.items()}
+    return derive(with_moves(bars, series), **closes, **moves)
 
 
-def _moving_average(rows: int) -> str:
-    return f"if(closes_{rows} = {rows}, {hundredths(f'close_sum_{rows} / {rows}')}, NULL)"
+def _full_window_mean(total: str) -> str:
+    return f"if(bar_no >= {INDICATOR_ROWS}, {total} / {INDICATOR_ROWS}, NULL)"
 
 
-def _oscillators(rows: int) -> dict[str, str]:
-    gains, losses, plus, minus = (f"{total}_{rows}" for total in ("gains", "losses", "plus", "minus"))
-    top, bottom = cents(f"highest_{rows}"), cents(f"lowest_{rows}")
-    strength = _percentage(gains, f"{gains} + {losses}")
-    direction = _percentage(f"abs({plus} - {minus})", f"{plus} + {minus}")
-    return {
-        "rsi": _once_full(rows, f"if({losses} = 0, 100D, {strength})"),
-        "highest_high": f"highest_{rows}",
-        "lowest_low": f"lowest_{rows}",
-        "stochastic_oscillator": _percentage(f"close_cents - {bottom}", f"{top} - {bottom}"),
-        "atr": f"mean_range_{rows} / 100",
-        "adx": _once_full(rows, f"if(mean_range_{rows} > 0, {direction}, NULL)"),
+def _with_values(totals: DataFrame, average_rows: int | str, rows: int | str) -> DataFrame:
+    """The indicators from window totals. Each rounded one is a single exact quotient, taken in hundredths."""
+    top, bottom = cents("highest_high"), cents("lowest_low")
+    quotients = {
+        "ma_7_day": f"if(closes = {average_rows}, close_sum / closes, NULL)",
+        "rsi": f"if(bar_no >= {rows}, if(losses = 0, 10000D, 10000 * gains / (gains + losses)), NULL)",
+        "stochastic_oscillator": f"try_divide(10000 * (close_cents - {bottom}), {top} - {bottom})",
+        "adx": f"if(bar_no >= {rows} AND range_sum > 0, try_divide(10000 * abs(plus - minus), plus + minus), NULL)",
     }
+    rounded = {name: hundredths(name) for name in quotients}
+    return derive(derive(totals, **quotients), **rounded, atr="try_divide(range_sum, 100 * ranges)")

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from candlewick.functions.formulas import derive
 from candlewick.operators import deliveries
 from candlewick.operators.forecasts import forecast_fetches
-from candlewick.runtime import computed_once, in_parallel
 from candlewick.sources.store import Store
 
 
 def refresh_forecasts(store: Store, feed: DataFrame, estimator: str = "least_squares") -> None:
-    """Forecast every fetch, keep the issue by run, and let it overwrite stored forecasts of the same dates."""
-    with computed_once(forecast_fetches(feed, estimator)) as issued:
-        current = deliveries.newest(derive(deliveries.usable_forecasts(issued), row_id="bigint(NULL)"))
-        in_parallel(store.spark, [lambda: store.issued_forecasts.upsert(issued), lambda: store.forecasts.upsert(current)])
+    """Forecast every fetch and overwrite the stored forecasts of the same dates; among several runs the latest wins."""
+    issued = deliveries.usable_forecasts(forecast_fetches(feed, estimator))
+    store.forecasts.upsert(deliveries.newest(derive(issued, row_id="bigint(NULL)")))

@@ -7,7 +7,7 @@ partitions only for the symbols whose windows reach back that far.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -28,13 +28,17 @@ USUAL_LOOKBACK_DAYS = 31
 def read_side_by_side(store: Store) -> DataFrame:
     """The five stored tables as one row per date and symbol."""
     first, *others = (table.read() for table in store.indicators.values())
-    joined = reduce(lambda left, right: left.join(right.drop("close"), list(BAR_KEY)), others, first)
+    # The tables are equally long, so however well one compresses, it is no side to broadcast.
+    joined = reduce(lambda left, right: left.join(right.drop("close").hint("merge"), list(BAR_KEY)), others, first)
     return joined.selectExpr(*SIDE_BY_SIDE)
 
 
 def replace_all(store: Store, indicators: DataFrame) -> None:
     """Make ready-computed indicator rows the whole content of the five tables."""
-    _write_each(store, indicators, lambda _, table, rows: table.replace(rows))
+    tables = list(store.indicators.values())
+    # One shuffle serves all five. A cache would not do here: Spark does not split large partitions under one.
+    rows = cut_lineage(tables[0].gather(indicators))
+    in_parallel(store.spark, (partial(table.replace, rows, gathered=True) for table in tables))
 
 
 def rebuild(store: Store) -> None:
@@ -50,13 +54,19 @@ def refresh(store: Store) -> None:
     """
     tables = store.indicators
     marks = dict(zip(tables, in_parallel(store.spark, (partial(_greatest_date, table) for table in tables.values()))))
+
+    def extend(model: str, table: Table, rows: DataFrame) -> None:
+        if marks[model] is None:
+            table.replace(rows)
+        else:
+            table.append(rows.where(_after(marks[model])))
+
     if None in marks.values():
-        rows = daily_indicators(store.prices.read())
+        _write_each(store, daily_indicators(store.prices.read()), extend)
     else:
         oldest = min(marks.values())
         due = store.prices.read(_partitions_from(store.prices, oldest)).where(_after(oldest))
-        rows = _value_from(store.prices, _first_dates(due))
-    _write_each(store, rows, lambda model, table, rows: table.append(rows.where(_after(marks[model]))))
+        _write_each(store, _value_from(store.prices, _first_dates(due)), extend)
 
 
 def refresh_per_symbol(store: Store) -> None:
@@ -96,17 +106,17 @@ def _greatest_date(table: Table) -> dt.date | None:
     return table.read(newest).selectExpr("max(date)").first()[0] if newest else None
 
 
-def _after(mark: dt.date | None) -> str:
-    return "true" if mark is None else f"date > DATE '{mark}'"
+def _after(mark: dt.date) -> str:
+    return f"date > DATE '{mark}'"
 
 
 def _first_dates(bars: DataFrame) -> DataFrame:
     return summarise(bars, ["symbol"], start="min(date)")
 
 
-def _partitions_from(table: Table, day: dt.date) -> Collection[str]:
+def _partitions_from(table: Table, day: dt.date) -> set[int]:
     first = table.partition_of(day)
-    return {name for name in table.partitions() if name >= first}
+    return {partition for partition in table.partitions() if partition >= first}
 
 
 def _value_from(prices: Table, starts: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ _SOURCE_VERSION = "source_version"
 
 
 class ChecksFailed(RuntimeError):
-    """An indicator table has null or repeated keys, so no snapshot was taken."""
+    """An indicator table has null or repeated keys."""
+
+    def __init__(self, store: Store) -> None:
+        super().__init__(f"key checks failed; the keys are listed in {store.failing_keys.path}")
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def publish(store: Store) -> None:
         pending[model] = derive(table.read(table.partitions_changed_since(taken)), updated_at="date")
 
     if not run_checks(store, pending).passed:
-        raise ChecksFailed(f"key checks failed; the keys are listed in {store.failing_keys.path}")
+        raise ChecksFailed(store)
     in_parallel(
         store.spark,
         (

@@ -8,13 +8,18 @@ from candlewick.operators import bars, deliveries
 from candlewick.operators.indicators import daily_indicators
 from candlewick.plans import indicator_tables
 from candlewick.runtime import in_parallel, scratch_folder
-from candlewick.sources.inputs import input_bytes, read_input
-from candlewick.sources.store import Store, period_for_size
+from candlewick.sources.inputs import read_input
+from candlewick.sources.store import Store, fitting_period
 
 
-def new_store(spark: SparkSession, data_dir: str) -> Store:
-    """An empty store in the shared scratch folder, split as finely as the size of the inputs warrants."""
-    return Store(spark, scratch_folder(spark), period_for_size(input_bytes(spark, data_dir)))
+def new_store(spark: SparkSession) -> Store:
+    """An empty store in the shared scratch folder, for tables that are written once and so need no splitting."""
+    return Store(spark, scratch_folder(spark), "all")
+
+
+def store_sized_for(rows: DataFrame, day: str = "date") -> Store:
+    """An empty store in the shared scratch folder, split so that changes to this many rows rewrite little."""
+    return Store(rows.sparkSession, scratch_folder(rows.sparkSession), fitting_period(rows, day))
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,8 @@ def after_load(prices: DataFrame, feed: DataFrame) -> DataFrame:
 
 def store_due_for_refresh(spark: SparkSession, data_dir: str) -> Store:
     """A store whose indicator tables were built from the daily prices, and whose prices have taken in the feed."""
-    store, prices = new_store(spark, data_dir), read_prices(spark, data_dir)
+    prices = read_prices(spark, data_dir)
+    store = store_sized_for(prices)
     in_parallel(
         spark,
         [

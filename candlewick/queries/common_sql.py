@@ -42,7 +42,7 @@ def indicators(source: str, keys: str = "symbol", order: str = "date", average:
     ), totals AS (
         SELECT *, count(c) OVER a AS known, sum(c) OVER a AS total, sum(rise) OVER w AS rises,
             sum(fall) OVER w AS falls, sum(plus) OVER w AS p, sum(minus) OVER w AS m,
-            max(h) OVER w AS hh, min(l) OVER w AS ll, sum(span) OVER w / nullif(count(span) OVER w, 0) / 100 AS atr
+            max(h) OVER w AS hh, min(l) OVER w AS ll, sum(span) OVER w / nullif(100 * count(span) OVER w, 0) AS atr
         FROM moves
         WINDOW a AS (PARTITION BY {keys} ORDER BY {order} ROWS {average - 1} PRECEDING),
             w AS (PARTITION BY {keys} ORDER BY {order} ROWS {rows - 1} PRECEDING)

@@ -11,7 +11,7 @@ from candlewick.sources.inputs import read_input
 
 def forecast_next_7_days(spark: SparkSession, data_dir: str, estimator: str = "least_squares") -> DataFrame:
     """All five measures of every fetched symbol for the seven weekdays after each run, stored for the loader."""
-    table = new_store(spark, data_dir).issued_forecasts
+    table = new_store(spark).issued_forecasts
     table.replace(forecasts.forecast_fetches(read_feed(spark, data_dir), estimator))
     return table.read()
 
@@ -33,7 +33,7 @@ def ar_cross_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ar_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model of every symbol and measure, fitted on its whole history."""
-    table = new_store(spark, data_dir).forecast_models
+    table = new_store(spark).forecast_models
     table.replace(autoregression.fitted_models(read_prices(spark, data_dir)))
     return table.read()
 

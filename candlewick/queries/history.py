@@ -29,7 +29,7 @@ def snapshot_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A slowly changing history of the delivered bars, snapshotted run by run with the run date as its clock."""
-    history, feed = new_store(spark, data_dir).price_history, read_feed(spark, data_dir)
+    history, feed = new_store(spark).price_history, read_feed(spark, data_dir)
     delivered = deliveries.newest_per_run(deliveries.usable_prices(feed))
     for run_date in revisions.run_dates(feed):
         run = delivered.where(F.col("run_date") == run_date)
@@ -39,7 +39,7 @@ def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An indicator history that records the corrections which date-clocked snapshots miss."""
-    history = new_store(spark, data_dir).indicator_history
+    history = new_store(spark).indicator_history
     history.replace(revisions.indicator_history(read_prices(spark, data_dir), read_feed(spark, data_dir)))
     return history.read()
 

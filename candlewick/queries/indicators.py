@@ -18,7 +18,7 @@ from candlewick.sources.inputs import read_input
 
 def build_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five indicator tables, computed in one pass, stored, and read back side by side."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     indicator_tables.replace_all(store, read_indicators(spark, data_dir))
     return indicator_tables.read_side_by_side(store)
 
@@ -105,6 +105,6 @@ def indicator_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_one(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    table = new_store(spark, data_dir).indicators[model]
+    table = new_store(spark).indicators[model]
     table.replace(read_indicators(spark, data_dir))
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import deliveries
 from candlewick.plans import indicator_tables, loading
-from candlewick.queries.common import new_store, read_feed, read_prices
+from candlewick.queries.common import new_store, read_feed, read_prices, store_sized_for
 from candlewick.schemas import DELIVERY_ORDER
 from candlewick.sources.inputs import read_input
 from candlewick.sources.store import Store
@@ -15,7 +15,7 @@ from candlewick.sources.store import Store
 
 def extract_trailing_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run takes from the feed: the watched symbols' bars of the 90 days before it, stored by run."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     loading.store_extract(store, read_feed(spark, data_dir), read_input(spark, data_dir, "watchlist"))
     return store.extracts.read()
 
@@ -41,7 +41,7 @@ def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table: created by the first run, then overwritten by later runs wherever they forecast again."""
-    store, feed = new_store(spark, data_dir), read_input(spark, data_dir, "forecast_feed")
+    store, feed = new_store(spark), read_input(spark, data_dir, "forecast_feed")
     (first_run,) = feed.selectExpr("min(run_date)").first()
     # The loader orders the runs itself, so all later ones cost a single upsert.
     for runs in (F.col("run_date") == first_run, F.col("run_date") > first_run):
@@ -73,12 +73,13 @@ def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_with_prices(spark: SparkSession, data_dir: str) -> Store:
-    store = new_store(spark, data_dir)
-    loading.seed_prices(store, read_prices(spark, data_dir))
+    prices = read_prices(spark, data_dir)
+    store = store_sized_for(prices)
+    loading.seed_prices(store, prices)
     return store
 
 
 def _store_with_files(spark: SparkSession, data_dir: str) -> Store:
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     loading.ingest_files(store, read_input(spark, data_dir, "price_files"))
     return store

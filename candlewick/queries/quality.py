@@ -18,7 +18,7 @@ def check_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 key checks on indicator tables built from the stored prices, and on ones built from the raw feed."""
 
     def build_and_check(source_name: str, indicators: DataFrame) -> DataFrame:
-        store = new_store(spark, data_dir)
+        store = new_store(spark)
         indicator_tables.replace_all(store, indicators)
         return publishing.run_checks(store).summary.selectExpr(f"'{source_name}' AS source_name", "*")
 

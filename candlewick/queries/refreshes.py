@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import deliveries, drift
 from candlewick.operators.indicators import daily_indicators
 from candlewick.plans import daily, indicator_tables
-from candlewick.queries.common import after_load, new_store, read_feed, read_prices, store_due_for_refresh
+from candlewick.queries.common import after_load, read_feed, read_prices, store_due_for_refresh, store_sized_for
 from candlewick.runtime import cut_lineage
 from candlewick.sources.inputs import read_input
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's latest run from end to end, and an inventory of the twelve tables afterwards."""
-    store, feed = new_store(spark, data_dir), read_feed(spark, data_dir)
-    daily.initialise(store, read_prices(spark, data_dir), read_input(spark, data_dir, "forecast_feed"))
+    prices, feed = read_prices(spark, data_dir), read_feed(spark, data_dir)
+    store = store_sized_for(prices)
+    daily.initialise(store, prices, read_input(spark, data_dir, "forecast_feed"))
     (run_date,) = feed.selectExpr("max(run_date)").first()
     if run_date is not None:
         daily.DailyRun(store, run_date, feed, read_input(spark, data_dir, "watchlist")).perform()

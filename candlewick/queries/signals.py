@@ -51,5 +51,5 @@ def notes_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_label_classifier(spark: SparkSession, data_dir: str, held_out_from: dt.date = REPORT_START) -> DataFrame:
     """The labels that a model trained on the earlier notes gives to the later ones, beside the analysts' own."""
     examples = notes_with_indicators(spark, data_dir).where("label IS NOT NULL AND rsi IS NOT NULL")
-    predictions = label_model.learn_labels(new_store(spark, data_dir), examples, held_out_from)
+    predictions = label_model.learn_labels(new_store(spark), examples, held_out_from)
     return predictions.select("note_id", "label", "predicted_label")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.plans import daily, indicator_tables, loading
-from candlewick.queries.common import new_store, read_prices
+from candlewick.queries.common import new_store, read_prices, store_sized_for
 from candlewick.schemas import MEASURES, TRADE_BARS
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.replay import Replay, in_order_of, scattered_by
@@ -22,58 +22,60 @@ from candlewick.streaming import alerts, feed, files, trades
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table kept current from bars that arrive out of order, with the delivery behind each bar."""
-    store = new_store(spark, data_dir)
-    loading.seed_prices(store, read_prices(spark, data_dir))
+    prices = read_prices(spark, data_dir)
+    store = store_sized_for(prices)
+    loading.seed_prices(store, prices)
     _replay(store, data_dir, "price_feed", feed.keep_prices)
     return store.prices.read()
 
 
 def stream_indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five indicator tables after the daily chain ran on every batch of bars, corrections included."""
-    store = new_store(spark, data_dir)
-    daily.initialise(store, read_prices(spark, data_dir))
+    prices = read_prices(spark, data_dir)
+    store = store_sized_for(prices)
+    daily.initialise(store, prices)
     _replay(store, data_dir, "price_feed", feed.keep_indicators)
     return indicator_tables.read_side_by_side(store)
 
 
 def stream_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history of bars that arrive out of order."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "price_feed", feed.keep_price_history)
     return store.price_history.read().drop("row_id", "scd_id")
 
 
 def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's counts of null and repeated keys, kept current as its bars arrive."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "price_feed", feed.keep_feed_checks)
     return store.feed_checks.read()
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table, refitted whenever a fetch arrives, with the run behind each forecast."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "price_feed", feed.keep_forecasts, clock="unix_date(run_date)")
     return store.forecasts.read().drop("row_id")
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of history files ingested as they land, each exactly once."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "price_files", files.keep_ingesting)
     return store.file_manifest.read()
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars kept current from trades in any order, and revised when trades come late."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "trade_ticks", trades.keep_daily_bars)
     return store.live_bars.read().select(*TRADE_BARS.names)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars published once each, without the trades that arrived over ten minutes late."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "trade_ticks", trades.keep_minute_bars, clock="unix_seconds(received_at)")
     trades.close_minute_bars(store)
     return store.minute_bars.read().select("symbol", "bar_start", *MEASURES, "trades")
@@ -81,7 +83,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving bar that moves its symbol's relative strength into another zone."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark)
     _replay(store, data_dir, "daily_prices", alerts.keep_rsi_alerts, clock="unix_date(date)")
     return alerts.read_rsi_alerts(store)
 

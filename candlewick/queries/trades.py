@@ -10,7 +10,7 @@ from candlewick.queries.common import new_store, read_prices, read_trades
 
 def daily_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars built from trades, stored in the form that the indicator jobs read."""
-    table = new_store(spark, data_dir).trade_bars
+    table = new_store(spark).trade_bars
     table.replace(bars.daily_bars(read_trades(spark, data_dir)))
     return table.read()
 

@@ -33,6 +33,8 @@ def write_indicator_export(rows: DataFrame, folder: str, files: int | None = Non
     number of files unless ``files`` is given.
     """
     order = (F.desc("date"), F.asc("symbol"))
+    # Finding the ranges reads the rows once more, which should not mean computing them once more.
+    rows = cut_lineage(rows)
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     placed = derive(ranges.sortWithinPartitions(*order), file_no="spark_partition_id()", place=_ROW_IN_PARTITION)
     # The ranges come from a sample, so they are fixed before they are both counted and written.

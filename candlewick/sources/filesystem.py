@@ -26,10 +26,6 @@ class Folder:
         entries = (entry.getPath().getName() for entry in self._system.listStatus(self._locate(subfolder)))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """Bytes in a file or below a subfolder; 0 if there is no such thing."""
-        return self._system.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
         try:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.schemas import INPUTS, require_columns
-from candlewick.sources.filesystem import Folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,9 +20,3 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, landing_folder: str, name: str) -> DataFrame:
     """Follow the Parquet files that land anywhere below a folder, as rows of the input table ``name``."""
     return spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True).parquet(landing_folder)
-
-
-def input_bytes(spark: SparkSession, data_dir: str) -> int:
-    """The size on disk of the largest input table in a folder."""
-    folder = Folder(spark, data_dir)
-    return max(folder.size(f"{name}.parquet") for name in INPUTS)

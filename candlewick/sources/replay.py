@@ -30,7 +30,7 @@ class Replay:
     def __init__(self, portioned: DataFrame, folder: str) -> None:
         self._folder = Folder(portioned.sparkSession, folder)
         self.landing = f"{self._folder.path}/landing"
-        portioned.hint("rebalance", "portion").write.partitionBy("portion").parquet(f"{self._folder.path}/waiting")
+        portioned.write.partitionBy("portion").parquet(f"{self._folder.path}/waiting")
         self._folder.make("landing")
 
     def __iter__(self) -> Iterator[int]:

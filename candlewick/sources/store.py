@@ -5,21 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.table import Table
 
-_GIB = 2**30
+MIN_ROWS_PER_MONTH = 25_000
 
 
-def period_for_size(table_bytes: int) -> str:
-    """How finely to split tables of this size. Splitting a small table only multiplies its files."""
-    if table_bytes < _GIB:
-        return "all"
-    return "year" if table_bytes < 16 * _GIB else "month"
+def fitting_period(rows: DataFrame, day: str = "date") -> str:
+    """'month' if an average month holds enough of these rows to be worth files of its own, else 'all'."""
+    (per_month,) = rows.selectExpr(f"count(*) / (months_between(max({day}), min({day})) + 1)").first()
+    return "month" if (per_month or 0) >= MIN_ROWS_PER_MONTH else "all"
 
 
 def _table(name: str, schema: StructType, keys: Sequence[str] = BAR_KEY, **layout: str | None) -> cached_property:

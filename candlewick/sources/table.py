@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and overwriting a folder loses it if the job fails. So every write goes to a new folder,
 and a small version file, published last, lists the folders that make up the table::
 
-    prices/data/<write>/period=p2024-11/part-*.parquet
+    prices/data/<write>/period=202411/part-*.parquet
     prices/versions/0000000007.json
 
 A table is split by calendar period, and a change rewrites only the periods that it touches. Nothing is deleted:
@@ -26,8 +26,11 @@ from candlewick.runtime import computed_once
 from candlewick.schemas import require_columns
 from candlewick.sources.filesystem import Folder
 
-# A partition is named after this many leading characters of its rows' YYYY-MM-DD.
-PERIODS = {"all": 0, "year": 4, "month": 7, "day": 10}
+# A row's partition is its date as the number YYYYMMDD divided by this. Rows without a date go to partition 0.
+PERIODS = {"day": 1, "month": 100, "year": 10_000, "all": None}
+
+# A merge into more partitions than this would have every task write many small files, so its rows are gathered.
+_FEW_PARTITIONS = 6
 
 
 class Step(NamedTuple):
@@ -43,7 +46,7 @@ class Version:
 
     period: str
     number: int = 0
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    writes: dict[int, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
     def has_taken(self, step: Step | None) -> bool:
@@ -74,50 +77,68 @@ class Table:
         """The current version or an earlier one. Version 0 is the table before its first write."""
         if number is None:
             number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
-        return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else self._unwritten
+        if number == 0:
+            return self._unwritten
+        stored = json.loads(self._versions.read_text(_version_file(number)))
+        return Version(**stored | {"writes": {int(partition): ids for partition, ids in stored["writes"].items()}})
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def partitions(self) -> list[str]:
+    def partitions(self) -> list[int]:
         """The partitions that hold rows, oldest first."""
         return sorted(self.version().writes)
 
-    def partition_of(self, day: dt.date) -> str:
-        return "p" + day.isoformat()[: PERIODS[self.version().period]]
+    def partition_of(self, day: dt.date) -> int:
+        divisor = PERIODS[self.version().period]
+        return (day.year * 10_000 + day.month * 100 + day.day) // divisor if divisor else 0
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong in: at most one name per calendar period."""
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that the rows belong in: at most one number per calendar period."""
         period = self.version().period
         if period == "all":
-            return ["p"]
-        return [name for (name,) in rows.selectExpr(self._partition_name(period)).distinct().collect()]
+            return [0]
+        return [partition for (partition,) in rows.selectExpr(self._partition(period)).distinct().collect()]
 
-    def partitions_changed_since(self, number: int) -> list[str]:
+    def partitions_changed_since(self, number: int) -> list[int]:
         before = self.version(number).writes
-        return [name for name, writes in self.version().writes.items() if writes != before.get(name)]
+        return [partition for partition, ids in self.version().writes.items() if ids != before.get(partition)]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later writes. A missing table reads as empty."""
         return self._read(self.version(), partitions)
 
-    def replace(self, rows: DataFrame, step: Step | None = None, progress: Mapping[str, int] | None = None) -> None:
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together: small partitions share a task, and a large one gets many."""
+        period = self.version().period
+        if period == "all":
+            return rows
+        return rows.selectExpr("*", self._partition(period)).hint("rebalance", "period").drop("period")
+
+    def replace(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        progress: Mapping[str, int] | None = None,
+        gathered: bool = False,
+    ) -> None:
         """Make the rows the table's whole content. ``progress`` is recorded together with them."""
         base = self.version()
         if not base.has_taken(step):
-            self._commit(base, self._write(base, rows), step, progress)
+            self._commit(base, self._write(base, rows if gathered else self.gather(rows)), step, progress)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in and keep the others."""
+        """Replace the few partitions that the rows fall in and keep the others."""
         base = self.version()
         self._commit(base, base.writes | self._write(base, rows))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows whose keys are known to be new."""
+        """Add rows whose keys are known to be new. They should fall in few partitions or be gathered."""
         base = self.version()
         if not base.has_taken(step):
-            added = {name: base.writes.get(name, []) + writes for name, writes in self._write(base, rows).items()}
-            self._commit(base, base.writes | added, step)
+            added = self._write(base, rows)
+            grown = {partition: base.writes.get(partition, []) + ids for partition, ids in added.items()}
+            self._commit(base, base.writes | grown, step)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
@@ -126,9 +147,11 @@ class Table:
         base = self.version()
         if base.has_taken(step):
             return
-        touched = self.partitions_of(changes)
-        kept = {name: writes for name, writes in base.writes.items() if name not in touched}
-        self._commit(base, kept | self._write(base, combine(self._read(base, touched), changes)), step)
+        touched = set(self.partitions_of(changes))
+        rows = combine(self._read(base, touched), changes)
+        written = self._write(base, self.gather(rows) if len(touched) > _FEW_PARTITIONS else rows)
+        kept = {partition: ids for partition, ids in base.writes.items() if partition not in touched}
+        self._commit(base, kept | written, step)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each row replace the stored row of its key, or insert it. Keys must be unique and not null."""
@@ -144,37 +167,36 @@ class Table:
         folders = {f"{self._data.path}/{write}/{name}" for write in writes for name in self._data.names(write)}
         return sorted(folders.difference(self._folders(self.version())))
 
-    def _folders(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
+    def _folders(self, version: Version, partitions: Collection[int] | None = None) -> list[str]:
         return [
-            f"{self._data.path}/{write}/period={name}"
-            for name, writes in version.writes.items()
-            if partitions is None or name in partitions
-            for write in writes
+            f"{self._data.path}/{write}/period={partition}"
+            for partition, ids in version.writes.items()
+            if partitions is None or partition in partitions
+            for write in ids
         ]
 
-    def _read(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
+    def _read(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*self._folders(version, partitions))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, self.schema, self.path)
         return rows.selectExpr(*self.schema.names)
 
-    def _partition_name(self, period: str) -> str:
-        return f"concat_ws('', 'p', left(string({self._date_column or 'NULL'}), {PERIODS[period]}))"
+    def _partition(self, period: str) -> str:
+        day, divisor = self._date_column, PERIODS[period]
+        number = f"int((year({day}) * 10000L + month({day}) * 100 + day({day})) DIV {divisor})"
+        return f"{f'coalesce({number}, 0)' if divisor else 0} AS period"
 
-    def _write(self, base: Version, rows: DataFrame) -> dict[str, list[str]]:
-        rows = self._conform(rows).selectExpr("*", f"{self._partition_name(base.period)} AS period")
-        if base.period != "all":
-            # Rebalancing gathers small periods into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", "period").sortWithinPartitions("period", *self.keys)
+    def _write(self, base: Version, rows: DataFrame) -> dict[int, list[str]]:
         write = uuid.uuid4().hex
+        rows = self._conform(rows).selectExpr("*", self._partition(base.period))
         rows.write.partitionBy("period").parquet(f"{self._data.path}/{write}")
-        return {name.removeprefix("period="): [write] for name in self._data.names(write)}
+        return {int(name.removeprefix("period=")): [write] for name in self._data.names(write)}
 
     def _commit(
         self,
         base: Version,
-        writes: dict[str, list[str]],
+        writes: dict[int, list[str]],
         step: Step | None = None,
         progress: Mapping[str, int] | None = None,
     ) -> None:
