@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick import schemas
 from candlewick.operators.forecasts import ESTIMATORS
 from candlewick.plans import daily, indicator_tables, loading, publishing
 from candlewick.sources import export
@@ -25,17 +26,17 @@ REFRESHES = {
     "full": indicator_tables.rebuild,
 }
 
-# Each streaming job, and the input table whose rows it expects in the landing folder.
+# Each streaming job, and the schema of the files that it expects in the landing folder.
 STREAMS = {
-    "prices": (feed.keep_prices, "price_feed"),
-    "indicators": (feed.keep_indicators, "price_feed"),
-    "price-history": (feed.keep_price_history, "price_feed"),
-    "feed-checks": (feed.keep_feed_checks, "price_feed"),
-    "forecasts": (feed.keep_forecasts, "price_feed"),
-    "files": (files.keep_ingesting, "price_files"),
-    "daily-bars": (trades.keep_daily_bars, "trade_ticks"),
-    "minute-bars": (trades.keep_minute_bars, "trade_ticks"),
-    "rsi-alerts": (alerts.keep_rsi_alerts, "daily_prices"),
+    "prices": (feed.keep_prices, schemas.PRICE_FEED),
+    "indicators": (feed.keep_indicators, schemas.PRICE_FEED),
+    "price-history": (feed.keep_price_history, schemas.PRICE_FEED),
+    "feed-checks": (feed.keep_feed_checks, schemas.PRICE_FEED),
+    "forecasts": (feed.keep_forecasts, schemas.PRICE_FEED),
+    "files": (files.keep_ingesting, schemas.PRICE_FILES),
+    "daily-bars": (trades.keep_daily_bars, schemas.TRADE_TICKS),
+    "minute-bars": (trades.keep_minute_bars, schemas.TRADE_TICKS),
+    "rsi-alerts": (alerts.keep_rsi_alerts, schemas.DAILY_PRICES),
 }
 
 _OPTIONS = {
@@ -135,8 +136,8 @@ def _export(store: Store, options: argparse.Namespace) -> None:
 
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Run a streaming job on the files in a landing folder."""
-    job, table = STREAMS[options.job]
-    job(store, stream_input(store.spark, options.landing, table), options.every).awaitTermination()
+    job, schema = STREAMS[options.job]
+    job(store, stream_input(store.spark, options.landing, schema), options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

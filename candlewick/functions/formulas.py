@@ -25,10 +25,6 @@ class Series:
         """Window over the row and all before it."""
         return self._window("ROWS UNBOUNDED PRECEDING")
 
-    def before(self) -> str:
-        """Window over all rows before this one."""
-        return self._window("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-
     def ahead(self, rows: int) -> str:
         """Window over up to ``rows`` rows after this one."""
         return self._window(f"ROWS BETWEEN 1 FOLLOWING AND {rows} FOLLOWING")

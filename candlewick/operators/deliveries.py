@@ -86,7 +86,7 @@ def refused_fetches(feed: DataFrame) -> DataFrame:
 
 def accepted_prices(feed: DataFrame, refused: DataFrame) -> DataFrame:
     """The cleaned rows of all fetches but the refused ones."""
-    # After copies and reissues are gone, a fetch has one row per date, so no join key is hot.
+    # Once copies and reissues are gone, a fetch has one row per date, so no join key is hot.
     return newest_per_run(usable_prices(feed)).join(refused, ["symbol", "run_date"], "anti")
 
 

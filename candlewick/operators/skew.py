@@ -107,4 +107,7 @@ def in_blocks(
     ends = derive(ends, needed_by=f"array_remove(collect_set(block) {series.ahead(lookback)}, block)")
     borrowed = derive(ends, block="explode(needed_by)", borrowed="true").drop("needed_by")
 
-    return compute(own.unionByName(borrowed), per_block).where("NOT borrowed").drop("block", "borrowed")
+    # Placing blocks by number rather than by hash keeps two of them from landing in one task.
+    tasks = blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    padded = own.unionByName(borrowed).repartitionById(tasks, "block")
+    return compute(padded, per_block).where("NOT borrowed").drop("block", "borrowed")

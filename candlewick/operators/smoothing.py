@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from candlewick.functions.formulas import Series, derive
 from candlewick.operators.indicators import INDICATOR_ROWS, with_moves
 
-STRETCH_ROWS = 1024
+STRETCH_ROWS = 4096
+
+# A stretch shrinks a value to 1e-132 of itself, so no double is left of what lies more than three stretches back.
+_STRETCHES_FELT = 3
 
 _KEPT = f"({INDICATOR_ROWS - 1} / {INDICATOR_ROWS})"
 
@@ -54,8 +57,11 @@ def _smooth(rows: DataFrame, first_row: int, **columns: str) -> DataFrame:
     rows = derive(derive(rows, weight=weight), **own)
 
     def inherited(name: str) -> str:
-        ends = f"collect_list(if(place = {STRETCH_ROWS - 1}, {name}, NULL)) {_ACROSS_STRETCHES.before()}"
-        return f"aggregate({ends}, 0D, (older, newer) -> older * pow({_KEPT}, {STRETCH_ROWS}) + newer)"
+        at_end = f"if(place = {STRETCH_ROWS - 1}, {name}, NULL)"
+        return " + ".join(
+            f"lag({at_end}, {back + 1}, 0D) IGNORE NULLS {_ACROSS_STRETCHES.over()} * pow({_KEPT}, {back * STRETCH_ROWS})"
+            for back in range(_STRETCHES_FELT)
+        )
 
-    whole = {name: f"if(bar_no < {seed_row}, NULL, {name} + decay * {inherited(name)})" for name in columns}
+    whole = {name: f"if(bar_no < {seed_row}, NULL, {name} + decay * ({inherited(name)}))" for name in columns}
     return derive(rows, **whole)

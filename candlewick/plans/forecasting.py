@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from candlewick.functions.formulas import derive
 from candlewick.operators import deliveries
 from candlewick.operators.forecasts import forecast_fetches
+from candlewick.runtime import cut_lineage
 from candlewick.sources.store import Store
 
 
 def refresh_forecasts(store: Store, feed: DataFrame, estimator: str = "least_squares") -> None:
     """Forecast every fetch and overwrite the stored forecasts of the same dates; among several runs the latest wins."""
     issued = deliveries.usable_forecasts(forecast_fetches(feed, estimator))
-    store.forecasts.upsert(deliveries.newest(derive(issued, row_id="bigint(NULL)")))
+    store.forecasts.upsert(cut_lineage(deliveries.newest(derive(issued, row_id="bigint(NULL)"))))

@@ -16,7 +16,7 @@ from candlewick.functions.formulas import derive, summarise, union_all
 from candlewick.operators.drift import needed_changes
 from candlewick.operators.indicators import LOOKBACK, daily_indicators, indicators_from
 from candlewick.operators.skew import broadcast_if_small
-from candlewick.runtime import computed_once, cut_lineage, in_parallel
+from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.schemas import BAR_KEY, MODELS, SIDE_BY_SIDE
 from candlewick.sources.store import Store
 from candlewick.sources.table import Table
@@ -35,10 +35,9 @@ def read_side_by_side(store: Store) -> DataFrame:
 
 def replace_all(store: Store, indicators: DataFrame) -> None:
     """Make ready-computed indicator rows the whole content of the five tables."""
-    tables = list(store.indicators.values())
-    # One shuffle serves all five. A cache would not do here: Spark does not split large partitions under one.
-    rows = cut_lineage(tables[0].gather(indicators))
-    in_parallel(store.spark, (partial(table.replace, rows, gathered=True) for table in tables))
+    # The five tables are split alike, so gathering the rows once serves them all.
+    gathered = store.indicators["dma"].gather(indicators)
+    _write_each(store, gathered, lambda _, table, rows: table.replace(rows, gathered=True))
 
 
 def rebuild(store: Store) -> None:
@@ -89,16 +88,16 @@ def recompute(store: Store, touched: DataFrame) -> None:
 
 def repair(store: Store, touched: DataFrame) -> DataFrame:
     """Like ``recompute``, but merge only the rows that really change, and return them with their ``action``."""
-    with computed_once(_value_from(store.prices, _first_dates(touched))) as true:
-        stored = {model: table.read(table.partitions_of(true)) for model, table in store.indicators.items()}
-        changes = cut_lineage(needed_changes(true, stored))
-    _write_each(store, changes, lambda _, table, rows: table.upsert(rows))
-    return changes
+    true = cut_lineage(_value_from(store.prices, _first_dates(touched)))
+    stored = {model: table.read_around(true) for model, table in store.indicators.items()}
+    return _write_each(store, needed_changes(true, stored), lambda _, table, rows: table.upsert(rows))
 
 
-def _write_each(store: Store, indicators: DataFrame, write: Callable[[str, Table, DataFrame], None]) -> None:
-    with computed_once(indicators) as rows:
-        in_parallel(store.spark, (partial(write, model, table, rows) for model, table in store.indicators.items()))
+def _write_each(store: Store, indicators: DataFrame, write: Callable[[str, Table, DataFrame], None]) -> DataFrame:
+    """Compute the rows once, hand them to ``write`` for each model and table, and return them."""
+    rows = cut_lineage(indicators)
+    in_parallel(store.spark, (partial(write, model, table, rows) for model, table in store.indicators.items()))
+    return rows
 
 
 def _greatest_date(table: Table) -> dt.date | None:

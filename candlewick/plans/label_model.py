@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 import uuid
 
@@ -23,8 +24,11 @@ FEATURES = ("rsi", "stochastic_oscillator", "adx")
 TREE_DEPTH = 4
 MIN_LEAF_SHARE = 0.01
 
+_MIN_TASKS = 8
 _EXAMPLES_PER_TASK = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def learn_labels(store: Store, examples: DataFrame, held_out_from: dt.date) -> DataFrame:
     """Train on the examples dated before ``held_out_from`` and return the others with a ``predicted_label``.
@@ -41,7 +45,8 @@ def learn_labels(store: Store, examples: DataFrame, held_out_from: dt.date) -> D
         return derive(training, predicted_label="label")
 
     # A layout that follows from the rows alone makes the tree the same for the same examples.
-    laid_out = training.repartition(math.ceil(count / _EXAMPLES_PER_TASK), "note_id").sortWithinPartitions("note_id")
+    tasks = max(math.ceil(count / _EXAMPLES_PER_TASK), _MIN_TASKS)
+    laid_out = training.repartition(tasks, "note_id").sortWithinPartitions("note_id")
     model = _untrained().fit(_with_features(laid_out))
     predictions = predict_labels(model, examples)
 
@@ -49,6 +54,7 @@ def learn_labels(store: Store, examples: DataFrame, held_out_from: dt.date) -> D
     scores = _scores(predictions).withColumn("model_path", F.lit(path))
     _, scores = in_parallel(store.spark, [lambda: model.save(path), lambda: cut_lineage(scores)])
     store.classifier_scores.replace(scores)
+    _log.info("label model: %s", scores.first().asDict())
     return predictions.where("held_out")
 
 

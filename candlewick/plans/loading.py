@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from candlewick.operators import deliveries
 from candlewick.operators.skew import latest
-from candlewick.runtime import computed_once, in_parallel
+from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.schemas import BAR_KEY
 from candlewick.sources import price_files
 from candlewick.sources.store import Store
@@ -29,7 +29,7 @@ def upsert_prices(store: Store, feed: DataFrame) -> None:
 
 def quarantine_prices(store: Store, feed: DataFrame) -> None:
     """Set the unusable feed rows aside, each with its reason."""
-    store.price_quarantine.upsert(deliveries.unusable_prices(feed))
+    store.price_quarantine.upsert(cut_lineage(deliveries.unusable_prices(feed)))
 
 
 def load_price_feed(store: Store, feed: DataFrame) -> None:
@@ -39,9 +39,9 @@ def load_price_feed(store: Store, feed: DataFrame) -> None:
 
 def load_whole_fetches(store: Store, feed: DataFrame) -> None:
     """Load each fetch completely or not at all, and list those that one bad row had refused."""
-    with computed_once(deliveries.refused_fetches(feed)) as refused:
-        store.refused_fetches.upsert(refused)
-        store.prices.merge(deliveries.accepted_prices(feed, refused), deliveries.newest)
+    refused = cut_lineage(deliveries.refused_fetches(feed))
+    store.refused_fetches.upsert(refused)
+    store.prices.merge(cut_lineage(deliveries.accepted_prices(feed, refused)), deliveries.newest)
 
 
 def load_forecast_feed(store: Store, feed: DataFrame) -> None:
@@ -50,23 +50,22 @@ def load_forecast_feed(store: Store, feed: DataFrame) -> None:
         store.spark,
         [
             lambda: store.forecasts.merge(deliveries.usable_forecasts(feed), deliveries.newest),
-            lambda: store.forecast_quarantine.upsert(deliveries.unusable_forecasts(feed)),
+            lambda: store.forecast_quarantine.upsert(cut_lineage(deliveries.unusable_forecasts(feed))),
         ],
     )
 
 
 def ingest_files(store: Store, files: DataFrame) -> None:
     """Store the good lines of history files as typed bars and the other lines in quarantine."""
-    with computed_once(price_files.parse_lines(files)) as lines:
-        _store_lines(store, lines)
+    _store_lines(store, cut_lineage(price_files.parse_lines(files)))
 
 
 def backfill_prices(store: Store, files: DataFrame) -> None:
     """Ingest history files and let their bars replace stored ones. The latest download of a bar wins."""
-    with computed_once(price_files.parse_lines(files)) as lines:
-        winners = latest(price_files.good_lines(lines), BAR_KEY, ["fetched_at", "file_id", "line_no"])
-        bars = deliveries.without_delivery(deliveries.clean_measures(winners))
-        in_parallel(store.spark, [lambda: _store_lines(store, lines), lambda: store.prices.upsert(bars)])
+    lines = cut_lineage(price_files.parse_lines(files))
+    winners = latest(price_files.good_lines(lines), BAR_KEY, ["fetched_at", "file_id", "line_no"])
+    bars = deliveries.without_delivery(deliveries.clean_measures(winners))
+    in_parallel(store.spark, [lambda: _store_lines(store, lines), lambda: store.prices.upsert(cut_lineage(bars))])
 
 
 def _store_lines(store: Store, lines: DataFrame) -> None:

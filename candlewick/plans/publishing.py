@@ -57,7 +57,7 @@ def take_snapshot(history: Table, rows: DataFrame, keys: Sequence[str], clock: s
     arrivals = snapshots.as_versions(rows, keys, clock)
     if clock in keys:
         # A key's clock can never move, so known keys stay as they are and nothing is rewritten.
-        history.append(arrivals.join(history.read(history.partitions_of(rows)), list(keys), "anti"), step)
+        history.append(arrivals.join(history.read_around(rows), list(keys), "anti"), step)
     else:
         history.merge(arrivals, partial(snapshots.advance, keys=keys), step)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import bars, deliveries
@@ -11,15 +13,19 @@ from candlewick.runtime import in_parallel, scratch_folder
 from candlewick.sources.inputs import read_input
 from candlewick.sources.store import Store, fitting_period
 
+_log = logging.getLogger(__name__)
+
 
-def new_store(spark: SparkSession) -> Store:
-    """An empty store in the shared scratch folder, for tables that are written once and so need no splitting."""
-    return Store(spark, scratch_folder(spark), "all")
+def new_store(spark: SparkSession, period: str = "all") -> Store:
+    """An empty store in the shared scratch folder. Tables that are only ever written whole need no splitting."""
+    store = Store(spark, scratch_folder(spark), period)
+    _log.info("storing tables under %s", store.root)
+    return store
 
 
 def store_sized_for(rows: DataFrame, day: str = "date") -> Store:
-    """An empty store in the shared scratch folder, split so that changes to this many rows rewrite little."""
-    return Store(rows.sparkSession, scratch_folder(rows.sparkSession), fitting_period(rows, day))
+    """An empty store for tables of about these rows, split so that a change rewrites little of them."""
+    return new_store(rows.sparkSession, fitting_period(rows, day))
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ def forecast_next_7_days(spark: SparkSession, data_dir: str, estimator: str = "l
     return table.read()
 
 
+def forecast_next_7_days_by_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast rows from models fitted by exact maximum likelihood, which cannot explode on short fetches."""
+    return forecast_next_7_days(spark, data_dir, "max_likelihood")
+
+
 def forecast_max_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model fitted by exact maximum likelihood for every fetch and measure, with seven forecasts."""
     return forecasts.likelihood_fits(read_feed(spark, data_dir))

@@ -34,6 +34,18 @@ def load_fetches_with_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.prices.read().drop("row_id").withColumnRenamed("run_date", "loaded_on")
 
 
+def quarantined_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the price load: which deliveries were set aside, and why."""
+    store = new_store(spark)
+    loading.quarantine_prices(store, read_feed(spark, data_dir))
+    return store.price_quarantine.read().select("row_id", "run_date", "date", "symbol", "reason")
+
+
+def refused_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that an all-or-nothing load refuses and that must be requested again, with their first bad row."""
+    return deliveries.refused_fetches(read_feed(spark, data_dir))
+
+
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars each run inserted, changed or merely repeated for each symbol."""
     return deliveries.change_counts(read_prices(spark, data_dir), read_feed(spark, data_dir))
@@ -41,7 +53,8 @@ def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table: created by the first run, then overwritten by later runs wherever they forecast again."""
-    store, feed = new_store(spark), read_input(spark, data_dir, "forecast_feed")
+    feed = read_input(spark, data_dir, "forecast_feed")
+    store = store_sized_for(feed)
     (first_run,) = feed.selectExpr("min(run_date)").first()
     # The loader orders the runs itself, so all later ones cost a single upsert.
     for runs in (F.col("run_date") == first_run, F.col("run_date") > first_run):

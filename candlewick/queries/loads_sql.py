@@ -31,6 +31,21 @@ SELECT date, symbol, {MEASURES}, run_date AS loaded_on
 FROM {loaded(f"{USABLE} ANTI JOIN {_BAD_ROWS} USING (run_date, symbol)")}
 """
 
+QUARANTINED_PRICE_ROWS = f"""
+SELECT DISTINCT row_id, run_date, date, symbol,
+    CASE WHEN date IS NULL THEN 'null_date'
+        WHEN symbol IS NULL THEN 'null_symbol'
+        WHEN {each("isinf(#)", separator=" OR ")} THEN 'infinite_measure'
+        ELSE 'volume_overflow'
+    END AS reason
+FROM price_feed ANTI JOIN {USABLE} USING (row_id)
+"""
+
+REFUSED_FETCHES = f"""
+SELECT symbol, run_date, reason, row_id FROM ({QUARANTINED_PRICE_ROWS})
+WHERE symbol IS NOT NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY symbol, run_date)
+"""
+
 LOAD_CHANGE_COUNTS = f"""
 WITH winners AS (SELECT * FROM {USABLE} {LAST_OF_RUN}),
 earlier AS (SELECT * FROM winners UNION ALL BY NAME SELECT *, DATE '0001-01-01' AS run_date FROM daily_prices),

@@ -16,14 +16,14 @@ from candlewick.runtime import in_parallel
 
 def check_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 key checks on indicator tables built from the stored prices, and on ones built from the raw feed."""
+    sources = {"stored": read_indicators(spark, data_dir), "unmerged": _from_raw_feed(spark, data_dir)}
+    results = in_parallel(spark, (partial(_build_and_check, indicators) for indicators in sources.values()))
+    return union_all(result.summary.selectExpr(f"'{name}' AS source_name", "*") for name, result in zip(sources, results))
 
-    def build_and_check(source_name: str, indicators: DataFrame) -> DataFrame:
-        store = new_store(spark)
-        indicator_tables.replace_all(store, indicators)
-        return publishing.run_checks(store).summary.selectExpr(f"'{source_name}' AS source_name", "*")
 
-    sources = {"stored": read_indicators(spark, data_dir), "unmerged": indicators_of_unmerged(read_feed(spark, data_dir))}
-    return union_all(in_parallel(spark, (partial(build_and_check, *source) for source in sources.items())))
+def failing_check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys behind the failed checks of indicator tables built from the raw feed, with their numbers of rows."""
+    return _build_and_check(_from_raw_feed(spark, data_dir)).failing_keys
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,13 @@ def missing_weekday_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap monitor of how many symbols and keys each run delivered, and all runs so far."""
     return sketches.distinct_keys_per_run(read_feed(spark, data_dir))
+
+
+def _from_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators_of_unmerged(read_feed(spark, data_dir))
+
+
+def _build_and_check(indicators: DataFrame) -> publishing.CheckResult:
+    store = new_store(indicators.sparkSession)
+    indicator_tables.replace_all(store, indicators)
+    return publishing.run_checks(store)

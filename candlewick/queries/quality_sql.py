@@ -19,6 +19,16 @@ CHECK_INDICATOR_TABLES = " UNION ALL ".join(
     for source, table in {"stored": "daily_prices", "unmerged": "price_feed"}.items()
 )
 
+FAILING_CHECK_KEYS = f"""
+WITH counted AS (SELECT date, symbol, count(*) AS row_count FROM price_feed GROUP BY ALL)
+SELECT unnest({list(INDICATOR_OF)}) AS model, *
+FROM (
+    SELECT 'not_null_date' AS check_name, * FROM counted WHERE date IS NULL
+    UNION ALL SELECT 'not_null_symbol', * FROM counted WHERE symbol IS NULL
+    UNION ALL SELECT 'unique_date_symbol', * FROM counted WHERE row_count > 1
+)
+"""
+
 DUPLICATE_KEY_REPORT = """
 SELECT run_date, date, symbol, count(*) AS row_count, count(DISTINCT row_id) AS deliveries, max(row_id) AS last_row_id
 FROM price_feed GROUP BY ALL HAVING count(*) > 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.plans import daily, indicator_tables, loading
-from candlewick.queries.common import new_store, read_prices, store_sized_for
+from candlewick.queries.common import new_store, read_feed, read_prices, store_sized_for
 from candlewick.schemas import MEASURES, TRADE_BARS
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.replay import Replay, in_order_of, scattered_by
@@ -25,7 +25,7 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_prices(spark, data_dir)
     store = store_sized_for(prices)
     loading.seed_prices(store, prices)
-    _replay(store, data_dir, "price_feed", feed.keep_prices)
+    _replay(store, feed.keep_prices, scattered_by(read_feed(spark, data_dir), "row_id"))
     return store.prices.read()
 
 
@@ -34,49 +34,54 @@ def stream_indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_prices(spark, data_dir)
     store = store_sized_for(prices)
     daily.initialise(store, prices)
-    _replay(store, data_dir, "price_feed", feed.keep_indicators)
+    _replay(store, feed.keep_indicators, scattered_by(read_feed(spark, data_dir), "row_id"))
     return indicator_tables.read_side_by_side(store)
 
 
 def stream_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history of bars that arrive out of order."""
-    store = new_store(spark)
-    _replay(store, data_dir, "price_feed", feed.keep_price_history)
+    bars = read_feed(spark, data_dir)
+    store = store_sized_for(bars)
+    _replay(store, feed.keep_price_history, scattered_by(bars, "row_id"))
     return store.price_history.read().drop("row_id", "scd_id")
 
 
 def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's counts of null and repeated keys, kept current as its bars arrive."""
-    store = new_store(spark)
-    _replay(store, data_dir, "price_feed", feed.keep_feed_checks)
+    bars = read_feed(spark, data_dir)
+    store = store_sized_for(bars, "run_date")
+    _replay(store, feed.keep_feed_checks, scattered_by(bars, "row_id"))
     return store.feed_checks.read()
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table, refitted whenever a fetch arrives, with the run behind each forecast."""
-    store = new_store(spark)
-    _replay(store, data_dir, "price_feed", feed.keep_forecasts, clock="unix_date(run_date)")
+    bars = read_feed(spark, data_dir)
+    store = store_sized_for(bars, "run_date")
+    _replay(store, feed.keep_forecasts, in_order_of(bars, "unix_date(run_date)"))
     return store.forecasts.read().drop("row_id")
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of history files ingested as they land, each exactly once."""
     store = new_store(spark)
-    _replay(store, data_dir, "price_files", files.keep_ingesting)
+    _replay(store, files.keep_ingesting, scattered_by(read_input(spark, data_dir, "price_files"), "file_id"))
     return store.file_manifest.read()
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars kept current from trades in any order, and revised when trades come late."""
-    store = new_store(spark)
-    _replay(store, data_dir, "trade_ticks", trades.keep_daily_bars)
+    """Daily bars kept current from the trades as they arrived, and revised when trades come late."""
+    ticks = read_input(spark, data_dir, "trade_ticks")
+    store = store_sized_for(ticks, "received_at")
+    _replay(store, trades.keep_daily_bars, in_order_of(ticks, "unix_seconds(received_at)"))
     return store.live_bars.read().select(*TRADE_BARS.names)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars published once each, without the trades that arrived over ten minutes late."""
-    store = new_store(spark)
-    _replay(store, data_dir, "trade_ticks", trades.keep_minute_bars, clock="unix_seconds(received_at)")
+    ticks = read_input(spark, data_dir, "trade_ticks")
+    store = store_sized_for(ticks, "received_at")
+    _replay(store, trades.keep_minute_bars, in_order_of(ticks, "unix_seconds(received_at)"))
     trades.close_minute_bars(store)
     return store.minute_bars.read().select("symbol", "bar_start", *MEASURES, "trades")
 
@@ -84,15 +89,11 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving bar that moves its symbol's relative strength into another zone."""
     store = new_store(spark)
-    _replay(store, data_dir, "daily_prices", alerts.keep_rsi_alerts, clock="unix_date(date)")
+    _replay(store, alerts.keep_rsi_alerts, in_order_of(read_prices(spark, data_dir), "unix_date(date)"))
     return alerts.read_rsi_alerts(store)
 
 
-def _replay(
-    store: Store, data_dir: str, name: str, job: Callable[[Store, DataFrame], StreamingQuery], clock: str | None = None
-) -> None:
-    """Feed a whole input table to a job: in the order of ``clock``, or else scattered by its first column, the id."""
-    rows = read_input(store.spark, data_dir, name)
-    replay = Replay(in_order_of(rows, clock) if clock else scattered_by(rows, rows.columns[0]), f"{store.root}/replay")
+def _replay(store: Store, job: Callable[[Store, DataFrame], StreamingQuery], portioned: DataFrame) -> None:
+    replay = Replay(portioned, f"{store.root}/replay")
     for _ in replay:
-        job(store, stream_input(store.spark, replay.landing, name)).awaitTermination()
+        job(store, stream_input(store.spark, replay.landing, replay.schema)).awaitTermination()

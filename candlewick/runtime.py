@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,25 +38,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Fix the rows and their partitions in the shared folder, where they outlive any executor."""
+    """Compute rows now and keep them, partitioned as they are, in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the several jobs of a block. Lineage is kept, so lost partitions are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side. All of them end before the first failure is raised."""
     jobs = list(jobs)

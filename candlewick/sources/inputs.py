@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlewick.schemas import INPUTS, require_columns
 
@@ -17,6 +18,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(path)
 
 
-def stream_input(spark: SparkSession, landing_folder: str, name: str) -> DataFrame:
-    """Follow the Parquet files that land anywhere below a folder, as rows of the input table ``name``."""
-    return spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True).parquet(landing_folder)
+def stream_input(spark: SparkSession, landing_folder: str, schema: StructType) -> DataFrame:
+    """Follow the Parquet files that land anywhere below a folder, with an input table's declared schema."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing_folder)

@@ -29,6 +29,7 @@ class Replay:
 
     def __init__(self, portioned: DataFrame, folder: str) -> None:
         self._folder = Folder(portioned.sparkSession, folder)
+        self.schema = portioned.drop("portion").schema
         self.landing = f"{self._folder.path}/landing"
         portioned.write.partitionBy("portion").parquet(f"{self._folder.path}/waiting")
         self._folder.make("landing")

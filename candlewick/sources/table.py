@@ -22,7 +22,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from candlewick.runtime import computed_once
 from candlewick.schemas import require_columns
 from candlewick.sources.filesystem import Folder
 
@@ -108,6 +107,11 @@ class Table:
         """The rows as they are now, unaffected by later writes. A missing table reads as empty."""
         return self._read(self.version(), partitions)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Enough of the table to hold every stored row that shares a date with one of ``rows``."""
+        version = self.version()
+        return self._read(version, self.partitions_of(rows) if len(version.writes) > 1 else None)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together: small partitions share a task, and a large one gets many."""
         period = self.version().period
@@ -154,12 +158,11 @@ class Table:
         self._commit(base, kept | written, step)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Let each row replace the stored row of its key, or insert it. Keys must be unique and not null."""
-        if not self.partitions():
-            self.replace(rows)
-            return
-        with computed_once(rows):
-            self.merge(rows, lambda stored, new: stored.join(new, self.keys, "anti").unionByName(self._conform(new)))
+        """Let each row replace the stored row of its key, or insert it. Keys must be unique and not null.
+
+        The rows are read more than once, so costly ones should have their lineage cut first.
+        """
+        self.merge(self._conform(rows), lambda stored, new: stored.join(new, self.keys, "anti").unionByName(new))
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or failed writes used. Ask while no job is writing."""

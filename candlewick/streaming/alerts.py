@@ -14,18 +14,22 @@ from candlewick.functions.numbers import cents
 from candlewick.operators.indicators import INDICATOR_ROWS, LOOKBACK
 from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds
 from candlewick.schemas import RSI_ALERTS
+from candlewick.sources.filesystem import Folder
 from candlewick.sources.store import Store
 from candlewick.streaming.batches import writer_for
 
+_ALERTS = "rsi_alerts"
+
 
 def keep_rsi_alerts(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each alert to the store once. A symbol's bars must arrive in date order."""
-    return writer_for(store, "rsi_alerts", zone_changes(bars), every).format("parquet").start(_alert_path(store))
+    return writer_for(store, _ALERTS, zone_changes(bars), every).format("parquet").start(f"{store.root}/{_ALERTS}")
 
 
 def read_rsi_alerts(store: Store) -> DataFrame:
-    """All alerts raised so far."""
-    return store.spark.read.schema(RSI_ALERTS).parquet(_alert_path(store))
+    """All alerts raised so far; none if the job has never run."""
+    written = [f"{store.root}/{_ALERTS}"] if Folder(store.spark, store.root).exists(_ALERTS) else []
+    return store.spark.read.schema(RSI_ALERTS).parquet(*written)
 
 
 def zone_changes(bars: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
@@ -67,7 +71,3 @@ def zone_changes(bars: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) ->
         )
     )
     return changed.selectExpr("date_from_unix_date(int(day)) AS date", "symbol", "rsi", "zone", "previous_zone")
-
-
-def _alert_path(store: Store) -> str:
-    return f"{store.root}/rsi_alerts"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import checks, deliveries, snapshots
 from candlewick.plans import forecasting, indicator_tables, loading, publishing
-from candlewick.runtime import in_parallel
+from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.sources.store import Store
 from candlewick.sources.table import Step
 from candlewick.streaming.batches import for_each_batch
@@ -51,7 +51,7 @@ def keep_feed_checks(store: Store, feed: DataFrame, every: str | None = None) ->
     def handle(batch: DataFrame, step: Step) -> None:
         counts = store.feed_key_counts
         counts.merge(checks.count_feed_keys(batch), checks.add_key_counts, step)
-        store.feed_checks.upsert(checks.failures_per_run(counts.read(counts.partitions_of(batch))))
+        store.feed_checks.upsert(cut_lineage(checks.failures_per_run(counts.read_around(batch))))
 
     return for_each_batch(store, "feed_checks", feed, handle, every)
 

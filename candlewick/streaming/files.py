@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.runtime import computed_once, in_parallel
+from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.sources import price_files
 from candlewick.sources.store import Store
 from candlewick.sources.table import Step
@@ -17,14 +17,14 @@ def keep_ingesting(store: Store, files: DataFrame, every: str | None = None) ->
 
     def handle(batch: DataFrame, step: Step) -> None:
         unseen = batch.dropDuplicates(["file_id"]).join(store.file_manifest.read(), "file_id", "anti")
-        with computed_once(price_files.parse_lines(unseen)) as lines:
-            in_parallel(
-                store.spark,
-                [
-                    lambda: store.file_bars.append(price_files.good_lines(lines), step),
-                    lambda: store.rejected_lines.append(price_files.rejected_lines(lines), step),
-                ],
-            )
-            store.file_manifest.append(price_files.manifest(lines), step)
+        lines = cut_lineage(price_files.parse_lines(unseen))
+        in_parallel(
+            store.spark,
+            [
+                lambda: store.file_bars.append(store.file_bars.gather(price_files.good_lines(lines)), step),
+                lambda: store.rejected_lines.append(price_files.rejected_lines(lines), step),
+            ],
+        )
+        store.file_manifest.append(price_files.manifest(lines), step)
 
     return for_each_batch(store, "files", files, handle, every)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.calendar import MICROS, utc_date, utc_floor
 from candlewick.functions.formulas import derive
 from candlewick.operators import bars
-from candlewick.runtime import computed_once, in_parallel
+from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.sources.store import Store
 from candlewick.sources.table import Step
 from candlewick.streaming.batches import for_each_batch
@@ -33,10 +33,10 @@ def keep_daily_bars(store: Store, ticks: DataFrame, every: str | None = None) ->
     """Merge trades into their daily bars however late they come, counting each trade once."""
 
     def handle(batch: DataFrame, step: Step) -> None:
-        counted = store.counted_trades.read(store.counted_trades.partitions_of(bars.with_trade_date(batch)))
-        with computed_once(bars.usable_trades(batch).join(counted, "trade_id", "anti")) as new:
-            store.live_bars.merge(bars.daily_bars(new), bars.merge_daily_bars, step)
-            store.counted_trades.append(bars.with_trade_date(new), step)
+        dated = bars.with_trade_date(batch.drop("received_at"))
+        new = cut_lineage(bars.usable_trades(dated).join(store.counted_trades.read_around(dated), "trade_id", "anti"))
+        store.live_bars.merge(bars.daily_bars(new), bars.merge_daily_bars, step)
+        store.counted_trades.append(new, step)
 
     return for_each_batch(store, "daily_bars", ticks, handle, every)
 
@@ -62,17 +62,17 @@ def close_minute_bars(store: Store) -> None:
 def _settle(store: Store, trades: DataFrame, time: str, step: Step) -> None:
     """Move the clock to the greatest ``time``, write out the trades that it has passed, and hold the others."""
     before = store.held_trades.version().progress.get(_CLOCK, _NEVER)
-    with computed_once(trades):
-        (clock,) = trades.selectExpr(f"greatest(max({time}), {before})").first()
-        judged = derive(trades, late=f"{_ARRIVAL} - unix_micros(traded_at) > {_ALLOWED_DELAY} OR {_DEADLINE} <= {before}")
-        # A late trade is held while a copy of it, which has the same arrival time, can still follow.
-        judged = derive(judged, settled=f"if(late, {_ARRIVAL} < {clock}, {_DEADLINE} <= {clock})")
-        finished = derive(bars.minute_bars(judged.where("settled AND NOT late")), date=utc_date("bar_start"))
-        in_parallel(
-            store.spark,
-            [
-                lambda: store.minute_bars.append(finished, step),
-                lambda: store.late_trades.append(judged.where("settled AND late"), step),
-            ],
-        )
-        store.held_trades.replace(judged.where("NOT settled"), step, {_CLOCK: clock})
+    trades = cut_lineage(trades)
+    (clock,) = trades.selectExpr(f"greatest(max({time}), {before})").first()
+    judged = derive(trades, late=f"{_ARRIVAL} - unix_micros(traded_at) > {_ALLOWED_DELAY} OR {_DEADLINE} <= {before}")
+    # A late trade is held while a copy of it, which has the same arrival time, can still follow.
+    judged = derive(judged, settled=f"if(late, {_ARRIVAL} < {clock}, {_DEADLINE} <= {clock})")
+    finished = derive(bars.minute_bars(judged.where("settled AND NOT late")), date=utc_date("bar_start"))
+    in_parallel(
+        store.spark,
+        [
+            lambda: store.minute_bars.append(finished, step),
+            lambda: store.late_trades.append(judged.where("settled AND late"), step),
+        ],
+    )
+    store.held_trades.replace(judged.where("NOT settled"), step, {_CLOCK: clock})

@@ -7,13 +7,13 @@ import math
 import numpy as np
 import pytest
 
-from candlewick.operators.forecasts import forecast_fetches, likelihood_fits
+from candlewick.operators.forecasts import likelihood_fits
 from candlewick.queries import forecasts, streams
 from candlewick.schemas import MEASURES
 from tests import brute_force
 from tests.brute_force import histories, next_values, regress, whole_cent_differences
 from tests.comparison import assert_same_rows, rows_of
-from tests.markets import day, delivered, frame, read_rows, series, walk
+from tests.markets import delivered, frame, read_rows, series
 
 
 def long_close_series(data_dir):
@@ -149,8 +149,10 @@ def test_series_without_a_maximum_do_not_fail_the_job(spark):
     assert fits["FLAT"].forecasts == [3.0] * 7
 
 
-def test_forecasts_can_use_the_likelihood_estimator(spark):
-    feed = frame(spark, "price_feed", delivered(60, series("AAA", walk(60, seed=1))))
-    (fit,) = likelihood_fits(feed).where("measure = 'close'").collect()
-    found = rows_of(forecast_fetches(feed, "max_likelihood").select("date", "close"))
-    assert found == [(date, round(close, 2)) for date, close in zip(brute_force.next_weekdays(day(60)), fit.forecasts)]
+def test_forecast_rows_by_likelihood_are_the_rounded_paths_of_those_fits(spark, data_dir):
+    paths = {fit[:3]: fit.forecasts for fit in forecasts.forecast_max_likelihood(spark, data_dir).collect()}
+    found = rows_of(forecasts.forecast_next_7_days_by_likelihood(spark, data_dir))
+    assert len(found) == 7 * len(brute_force.fetches(read_rows(data_dir, "price_feed")))
+    for run_date, symbol, date, *values in found:
+        step = brute_force.next_weekdays(run_date).index(date)
+        assert_rounded(values, [paths.get((run_date, symbol, measure), [None] * 7)[step] for measure in MEASURES])

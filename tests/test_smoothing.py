@@ -14,7 +14,7 @@ from tests.markets import read_rows, series, walk, write_inputs
 @pytest.fixture(scope="module")
 def long_dir(tmp_path_factory):
     """A history of several stretches, one of which is flat throughout, so that only inherited values remain."""
-    closes = walk(STRETCH_ROWS - 20, seed=1) + [90.0] * (2 * STRETCH_ROWS) + walk(STRETCH_ROWS, seed=2)
+    closes = walk(STRETCH_ROWS - 20, seed=1) + [90.0] * (2 * STRETCH_ROWS) + walk(2 * STRETCH_ROWS, seed=2)
     return write_inputs(tmp_path_factory.mktemp("long"), daily_prices=series("AAA", closes))
 
 

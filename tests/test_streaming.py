@@ -8,6 +8,7 @@ import pytest
 from candlewick.plans import daily, indicator_tables
 from candlewick.queries import loads_sql, streams_sql, trades_sql
 from candlewick.queries.common import read_prices
+from candlewick.schemas import INPUTS
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.replay import Replay, in_order_of
 from candlewick.streaming import alerts, feed, files, trades
@@ -25,7 +26,7 @@ def deliver(store, tmp_path):
     def land_and_run(job, name, rows=None):
         if rows is not None:
             pq.write_table(as_arrow(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
-        job(store, stream_input(store.spark, str(landing), name)).awaitTermination()
+        job(store, stream_input(store.spark, str(landing), INPUTS[name])).awaitTermination()
 
     return land_and_run
 
@@ -118,5 +119,5 @@ def test_an_alert_is_raised_by_the_batch_that_brings_the_bar_however_long_the_pa
 def test_alerts_do_not_depend_on_batch_boundaries(spark, store, awkward_dir, tmp_path):
     replay = Replay(in_order_of(read_input(spark, awkward_dir, "daily_prices"), "unix_date(date)", 8), str(tmp_path))
     for _ in replay:
-        alerts.keep_rsi_alerts(store, stream_input(spark, replay.landing, "daily_prices")).awaitTermination()
+        alerts.keep_rsi_alerts(store, stream_input(spark, replay.landing, replay.schema)).awaitTermination()
     assert_matches_sql(alerts.read_rsi_alerts(store), awkward_dir, streams_sql.STREAM_RSI_ALERTS)
