@@ -39,6 +39,12 @@ STREAMS = {
     "rsi-alerts": (alerts.keep_rsi_alerts, schemas.DAILY_PRICES),
 }
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    # Without this, a stream that runs for weeks would keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+}
+
 _OPTIONS = {
     "--inputs": {"required": True, "help": "folder with the input tables, as <name>.parquet"},
     "--store": {"required": True, "help": "root folder of the stored tables"},
@@ -58,7 +64,7 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a key check fails."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName("candlewick").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("candlewick").config(map=_SESSION_SETTINGS).getOrCreate()
     try:
         options.command(Store(spark, options.store, options.period) if "store" in options else spark, options)
     except publishing.ChecksFailed as failure:

@@ -33,7 +33,7 @@ _MEASURE_SERIES = Series(("symbol", "measure"), ("date",))
 
 
 def continuation(coefficients: str, recent: str, steps: int = HORIZON) -> str:
-    """The next values of a series as an array, from arrays of its coefficients and its last six values, newest first."""
+    """The array of a series' next values, from arrays of its coefficients and its last six values, newest first."""
     change = " + ".join(f"{coefficients}[{lag}] * (known[{lag}] - known[{lag + 1}])" for lag in range(LAGS))
     grow = f"(known, step) -> concat(array(known[0] + ({change})), known)"
     return f"reverse(slice(aggregate(sequence(1, {steps}), CAST({recent} AS ARRAY<DOUBLE>), {grow}), 1, {steps}))"
@@ -85,11 +85,12 @@ def surprising_closes(prices: DataFrame, limit: float = 4, min_variance: float =
     models = _fit(equations, MIN_VALUES_FOR_ERRORS).select("symbol", "coefficients", "residual_variance")
     predicted = " + ".join(f"coefficients[{lag}] * difference_{lag + 1}" for lag in range(LAGS))
     closes = derive(
-        equations.join(models, "symbol").where(f"residual_variance >= {min_variance}"),
+        equations.join(models, "symbol"),
         close=f"value_0 / {_UNITS}",
         expected=f"(value_1 + ({predicted})) / {_UNITS}",
     )
-    scored = derive(closes, score="try_divide(close - expected, sqrt(residual_variance))")
+    score = f"if(residual_variance >= {min_variance}, try_divide(close - expected, sqrt(residual_variance)), NULL)"
+    scored = derive(closes, score=score)
     return scored.where(f"abs(score) > {limit}").select("date", "symbol", "close", "expected", "score")
 
 
@@ -97,13 +98,13 @@ def compare_orders(prices: DataFrame, max_lags: int = 7) -> DataFrame:
     """Fit each symbol's close with 0 to ``max_lags`` lags on the same equations, and choose by Akaike's criterion."""
     sums = _sum_products(_equations(prices, ["close"], max_lags), max_lags, MIN_VALUES_FOR_ERRORS)
     fits = sums.select("symbol", "equations", rss_per_order(_product_matrix(max_lags)).alias("all_rss"))
-    fits = derive(
-        fits.where(f"all_rss[{max_lags}] >= {TOLERANCE}"),
-        all_aic="transform(all_rss, (rss, lags) -> equations * ln(rss / equations) + 2 * lags)",
-    )
-    fits = derive(fits, best=f"array_position(transform(all_aic, aic -> aic - array_min(all_aic) <= {TOLERANCE}), true)")
-    return derive(fits, lags=f"explode(sequence(0, {max_lags}))").selectExpr(
-        "symbol", "lags", "equations", "all_rss[lags] AS rss", "all_aic[lags] AS aic", "lags + 1 = best AS chosen"
+    fits = derive(fits, all_aic="transform(all_rss, (rss, lags) -> equations * ln(rss / equations) + 2 * lags)")
+    good_enough = f"transform(all_aic, aic -> aic - array_min(all_aic) <= {TOLERANCE})"
+    fits = derive(fits, best=f"array_position({good_enough}, true) - 1")
+    # Perfect fits give no rows. Written as a filter, this would make Spark solve every series twice.
+    orders = f"explode(if(all_rss[{max_lags}] >= {TOLERANCE}, sequence(0, {max_lags}), NULL))"
+    return derive(fits, lags=orders).selectExpr(
+        "symbol", "lags", "equations", "all_rss[lags] AS rss", "all_aic[lags] AS aic", "lags = best AS chosen"
     )
 
 
@@ -125,7 +126,9 @@ def _lag_pairs(lags: int) -> list[tuple[int, int]]:
 
 def _sum_products(equations: DataFrame, lags: int, min_values: int = 0) -> DataFrame:
     """One row per series with its cross products and its last values, back in the measure's own unit."""
-    sums = {f"products_{a}_{b}": f"sum(difference_{a} * difference_{b}) / pow({_UNITS}, 2)" for a, b in _lag_pairs(lags)}
+    sums = {
+        f"products_{a}_{b}": f"sum(difference_{a} * difference_{b}) / pow({_UNITS}, 2)" for a, b in _lag_pairs(lags)
+    }
     recent = ", ".join(f"max_by(value_{k}, date) / {_UNITS}" for k in range(lags + 1))
     series = summarise(equations, _MEASURE_SERIES.keys, equations="count(*)", recent=f"array({recent})", **sums)
     return series.where(f"equations + {lags + 1} >= {min_values}")

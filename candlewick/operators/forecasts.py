@@ -78,17 +78,17 @@ def backtest_closes(prices: DataFrame) -> DataFrame:
     )
     trials = trials.where(f"size(train) >= {MIN_VALUES_FOR_ERRORS}").withColumn("model", fit_values("train"))
 
-    def mean_error(forecast: str) -> str:
-        errors = f"transform(test, (actual, step) -> abs({forecast} - actual))"
+    def mean_error(path: str) -> str:
+        errors = f"zip_with(test, slice({path}, 1, size(test)), (actual, forecast) -> abs(forecast - actual))"
         return f"aggregate({errors}, 0D, (total, error) -> total + error) / size(test) / 100"
 
-    return derive(trials, path=_continued("train", "model")).selectExpr(
+    return trials.selectExpr(
         "symbol",
         "origin",
         "bigint(size(train)) AS train_rows",
         "bigint(size(test)) AS test_rows",
-        f"{mean_error('path[step]')} AS mae",
-        f"{mean_error('element_at(train, -1)')} AS naive_mae",
+        f"{mean_error(_continued('train', 'model'))} AS mae",
+        f"{mean_error(f'array_repeat(element_at(train, -1), {HORIZON})')} AS naive_mae",
     )
 
 
@@ -110,7 +110,8 @@ def score_forecasts(feed: DataFrame, actuals: DataFrame) -> DataFrame:
         )"""
         for measure in MEASURES
     }
-    by_measure = summarise(pairs, ["run_date", "step"], **scores).unpivot(["run_date", "step"], None, "measure", "score")
+    groups = ["run_date", "step"]
+    by_measure = summarise(pairs, groups, **scores).unpivot(groups, list(MEASURES), "measure", "score")
     return by_measure.selectExpr("run_date", "measure", "step", "score.*").where("pairs > 0")
 
 

@@ -165,12 +165,9 @@ def with_moves(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     An unknown change is no gain and no loss, and unknown or equal outward moves are no directional movement,
     whereas a true range with an unknown part is unknown.
     """
-    over = series.over()
+    before = {f"{name}_before": f"lag({name}) {series.over()}" for name in ("high", "low", "close")}
     bars = derive(
-        bars, bar_no=f"row_number() {over}", **{f"{name}_before": f"lag({name}) {over}" for name in ("high", "low", "close")}
-    )
-    bars = derive(
-        bars,
+        derive(bars, bar_no=f"row_number() {series.over()}", **before),
         close_cents=cents("close"),
         high_cents=cents("high"),
         low_cents=cents("low"),

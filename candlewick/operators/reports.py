@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.formulas import derive, summarise
+from candlewick.operators.signals import Thresholds
 from candlewick.operators.skew import latest
 from candlewick.schemas import MODEL_VALUES
 
@@ -46,7 +47,7 @@ def trend(indicators: DataFrame, symbol: str | None = None) -> DataFrame:
 
 def measures_long(indicators: DataFrame, captions: Mapping[str, str]) -> DataFrame:
     """One row per bar and known value of the chosen columns, each named by its caption."""
-    named = (F.struct(F.lit(caption).alias("measure"), F.col(name).alias("value")) for name, caption in captions.items())
+    named = (F.struct(F.lit(text).alias("measure"), F.col(name).alias("value")) for name, text in captions.items())
     return indicators.select("date", "symbol", F.inline(F.array(*named))).where("value IS NOT NULL")
 
 
@@ -63,7 +64,7 @@ def yearly_rollup(indicators: DataFrame) -> DataFrame:
     return summarise(derive(indicators, year="year(date)"), ["year"], symbol_count="count(symbol)", **sums)
 
 
-def breadth_by_sector(indicators: DataFrame, watchlist: DataFrame, rsi_low: float, rsi_high: float) -> DataFrame:
+def breadth_by_sector(indicators: DataFrame, watchlist: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Trend and momentum of the watched symbols per day and sector. A symbol's newest entry names its sector."""
     sectors = latest(watchlist.select("symbol", "entry_id", "sector"), ["symbol"], ["entry_id"])
     return summarise(
@@ -71,8 +72,8 @@ def breadth_by_sector(indicators: DataFrame, watchlist: DataFrame, rsi_low: floa
         ["date", "sector"],
         symbols="count(*)",
         above_average="count_if(close > ma_7_day)",
-        rsi_low=f"count_if(rsi < {rsi_low})",
-        rsi_high=f"count_if(rsi > {rsi_high})",
+        rsi_low=f"count_if(rsi < {thresholds.rsi_low})",
+        rsi_high=f"count_if(rsi > {thresholds.rsi_high})",
         mean_rsi="avg(rsi)",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from candlewick.functions.formulas import summarise
 from candlewick.operators.bars import with_trade_date
 from candlewick.operators.deliveries import HAS_KEY
-from candlewick.schemas import INDICATORS
+from candlewick.schemas import BAR_KEY, INDICATORS
 
 # A percentile's rank is off by at most a thousandth of its group.
 PERCENTILE_ACCURACY = 1_000
@@ -31,7 +31,7 @@ def indicator_percentiles(indicators: DataFrame, percents: Sequence[int] = (5, 2
 
 def price_percentiles(trades: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
     """Trade price percentiles per symbol and UTC date: a daily range that a few bad prints cannot stretch."""
-    days = summarise(with_trade_date(trades), ["symbol", "date"], trades="count(*)", found=_percentiles("price", percents))
+    days = summarise(with_trade_date(trades), BAR_KEY, trades="count(*)", found=_percentiles("price", percents))
     return days.selectExpr("date", "symbol", "trades", *_as_columns(percents))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from candlewick.functions.formulas import Series, derive
 from candlewick.runtime import cut_lineage
 
-# A key outside the thousand most frequent holds less than a thousandth of the rows and needs no salt.
-HOT_KEYS = 1_000
+# A key is hot if it holds more than this share of the rows, which fewer than a thousand keys can do.
+HOT_SHARE = 0.001
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 65_536
 
@@ -37,16 +37,16 @@ def salted_join(
     spread_by: str,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join facts to a lookup with unique keys, spreading the facts of frequent keys over many tasks.
+    """Join facts to a lookup with unique keys, spreading the facts of hot keys over many tasks.
 
-    A frequent key gets a salt for every ``rows_per_salt`` facts, and its lookup row is repeated once per salt.
+    A hot key gets a salt for every ``rows_per_salt`` facts, and its lookup row is repeated once per salt.
     Other keys join as they are. ``spread_by`` is a column that varies within a key.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    frequent = facts.groupBy(F.xxhash64(*keys).alias("hot_key")).count().where(f"count > {rows_per_salt}")
-    hottest = frequent.orderBy(F.desc("count"), "hot_key").limit(HOT_KEYS)
-    salts = F.broadcast(hottest.selectExpr("hot_key", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS salts"))
+    sizes = facts.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
+    hot = sizes.where(F.col("count") > HOT_SHARE * sizes.selectExpr("sum(count)").scalar())
+    salts = F.broadcast(hot.selectExpr("hot_key", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS salts"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         # Keys are recognised by their hash, so that a flood of null keys is spread as well.

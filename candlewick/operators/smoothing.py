@@ -15,7 +15,7 @@ from candlewick.operators.indicators import INDICATOR_ROWS, with_moves
 STRETCH_ROWS = 4096
 
 # A stretch shrinks a value to 1e-132 of itself, so no double is left of what lies more than three stretches back.
-_STRETCHES_FELT = 3
+_STRETCHES_BACK = (1, 2, 3)
 
 _KEPT = f"({INDICATOR_ROWS - 1} / {INDICATOR_ROWS})"
 
@@ -58,10 +58,8 @@ def _smooth(rows: DataFrame, first_row: int, **columns: str) -> DataFrame:
 
     def inherited(name: str) -> str:
         at_end = f"if(place = {STRETCH_ROWS - 1}, {name}, NULL)"
-        return " + ".join(
-            f"lag({at_end}, {back + 1}, 0D) IGNORE NULLS {_ACROSS_STRETCHES.over()} * pow({_KEPT}, {back * STRETCH_ROWS})"
-            for back in range(_STRETCHES_FELT)
-        )
+        ends = (f"lag({at_end}, {back}, 0D) IGNORE NULLS {_ACROSS_STRETCHES.over()}" for back in _STRETCHES_BACK)
+        return " + ".join(f"{end} * pow({_KEPT}, {passed * STRETCH_ROWS})" for passed, end in enumerate(ends))
 
     whole = {name: f"if(bar_no < {seed_row}, NULL, {name} + decay * ({inherited(name)}))" for name in columns}
     return derive(rows, **whole)

@@ -97,7 +97,8 @@ def inventory(store: Store) -> DataFrame:
         table.read().selectExpr(f"'{name}' AS table_name", "symbol", "date", f"{value} AS value")
         for name, (table, value) in values.items()
     )
-    return summarise(rows, ["table_name", "symbol"], row_count="count(*)", last_date="max(date)", value_sum="sum(value)")
+    totals = {"row_count": "count(*)", "last_date": "max(date)", "value_sum": "sum(value)"}
+    return summarise(rows, ["table_name", "symbol"], **totals)
 
 
 def _run_log(store: Store) -> Folder:

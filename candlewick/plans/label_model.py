@@ -37,8 +37,8 @@ def learn_labels(store: Store, examples: DataFrame, held_out_from: dt.date) -> D
     its path, held-out accuracy and baseline go to ``store.classifier_scores``. Without training examples there is
     no model and there are no rows.
     """
-    examples = examples.select("note_id", "sheet", "label", *FEATURES, (F.col("date") >= held_out_from).alias("held_out"))
-    examples = cut_lineage(examples)
+    held_out = (F.col("date") >= held_out_from).alias("held_out")
+    examples = cut_lineage(examples.select("note_id", "sheet", "label", *FEATURES, held_out))
     training = examples.where("NOT held_out")
     count = training.count()
     if count == 0:
@@ -69,7 +69,7 @@ def stored_model(store: Store) -> PipelineModel:
 def predict_labels(model: PipelineModel, bars: DataFrame) -> DataFrame:
     """Add ``predicted_label`` to rows with a ``sheet`` and the features, any of which may be null."""
     labels = F.lit(list(model.stages[0].labelsArray[0]))
-    scored = model.transform(_with_features(derive(bars, label="string(NULL)") if "label" not in bars.columns else bars))
+    scored = model.transform(_with_features(bars))
     return scored.select(*bars.columns, labels[F.col("prediction").cast("int")].alias("predicted_label"))
 
 

@@ -23,8 +23,8 @@ def snapshot_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         derive(table.read(), model=f"'{model}'").withColumnRenamed(MODEL_INDICATOR[model], "indicator")
         for model, table in store.snapshots.items()
     )
-    values = ("close", "indicator", "highest_high", "lowest_low")
-    return union_all(snapshots).select("model", "date", "symbol", *values, "updated_at", "valid_from", "valid_to", "scd_id")
+    values = ("date", "symbol", "close", "indicator", "highest_high", "lowest_low")
+    return union_all(snapshots).select("model", *values, "updated_at", "valid_from", "valid_to", "scd_id")
 
 
 def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:

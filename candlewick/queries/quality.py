@@ -18,7 +18,8 @@ def check_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 key checks on indicator tables built from the stored prices, and on ones built from the raw feed."""
     sources = {"stored": read_indicators(spark, data_dir), "unmerged": _from_raw_feed(spark, data_dir)}
     results = in_parallel(spark, (partial(_build_and_check, indicators) for indicators in sources.values()))
-    return union_all(result.summary.selectExpr(f"'{name}' AS source_name", "*") for name, result in zip(sources, results))
+    summaries = (result.summary.selectExpr(f"'{name}' AS source_name", "*") for name, result in zip(sources, results))
+    return union_all(summaries)
 
 
 def failing_check_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,4 +60,4 @@ def report_yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_breadth(spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
     """Trend and momentum of the watched symbols per sector and day."""
     watchlist = read_input(spark, data_dir, "watchlist")
-    return reports.breadth_by_sector(read_indicators(spark, data_dir), watchlist, thresholds.rsi_low, thresholds.rsi_high)
+    return reports.breadth_by_sector(read_indicators(spark, data_dir), watchlist, thresholds)

@@ -68,18 +68,22 @@ class Table:
             raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {period!r}")
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._date_column = date_column
-        self._unwritten = Version(period if date_column else "all")
+        self._last_seen = Version(period if date_column else "all")
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
-    def version(self, number: int | None = None) -> Version:
-        """The current version or an earlier one. Version 0 is the table before its first write."""
-        if number is None:
-            number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
-        if number == 0:
-            return self._unwritten
-        stored = json.loads(self._versions.read_text(_version_file(number)))
-        return Version(**stored | {"writes": {int(partition): ids for partition, ids in stored["writes"].items()}})
+    def version(self) -> Version:
+        """The current version; number 0 is the table before its first write."""
+        # Versions are numbered without gaps, so a few probes find the newest without listing them all.
+        known = self._last_seen
+        number, stride = known.number, 1
+        while stride:
+            if self._versions.exists(_version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = current = known if number == known.number else self._load(number)
+        return current
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -100,7 +104,7 @@ class Table:
         return [partition for (partition,) in rows.selectExpr(self._partition(period)).distinct().collect()]
 
     def partitions_changed_since(self, number: int) -> list[int]:
-        before = self.version(number).writes
+        before = self._load(number).writes if number else {}
         return [partition for partition, ids in self.version().writes.items() if ids != before.get(partition)]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -170,6 +174,10 @@ class Table:
         folders = {f"{self._data.path}/{write}/{name}" for write in writes for name in self._data.names(write)}
         return sorted(folders.difference(self._folders(self.version())))
 
+    def _load(self, number: int) -> Version:
+        stored = json.loads(self._versions.read_text(_version_file(number)))
+        return Version(**stored | {"writes": {int(partition): ids for partition, ids in stored["writes"].items()}})
+
     def _folders(self, version: Version, partitions: Collection[int] | None = None) -> list[str]:
         return [
             f"{self._data.path}/{write}/period={partition}"

@@ -17,7 +17,7 @@ from candlewick.sources.table import Step
 
 
 def writer_for(store: Store, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
-    """A writer whose checkpoint lies in the store. It triggers ``every`` interval, or else drains the stream and ends."""
+    """A writer with its checkpoint in the store. It triggers ``every`` interval, or else catches up and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/{name}").trigger(**trigger)
 

@@ -33,7 +33,8 @@ def bar(symbol: str | None, number: int | None, close: float | None, **changes)
     """A bar on a numbered day, whose range is one above and below its close."""
     high, low = (None, None) if close is None else (round(close + 1, 2), round(close - 1, 2))
     date = None if number is None else day(number)
-    return {"symbol": symbol, "date": date, "open": close, "high": high, "low": low, "close": close, "volume": 100} | changes
+    measures = {"open": close, "high": high, "low": low, "close": close, "volume": 100}
+    return {"symbol": symbol, "date": date} | measures | changes
 
 
 def series(symbol: str, closes: Sequence[float | None], first: int = 0, every: int = 1) -> list[dict]:
@@ -92,7 +93,9 @@ def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
         "forecast_feed": _with_copies(chance, _awkward_forecasts(chance, symbols)),
         "trade_ticks": _with_copies(chance, _awkward_trades(chance)),
         "price_files": _with_copies(chance, _awkward_files(chance)),
-        "watchlist": [{"entry_id": at, "symbol": name, "sector": chance.choice(sectors)} for at, name in enumerate(listed)],
+        "watchlist": [
+            {"entry_id": at, "symbol": name, "sector": chance.choice(sectors)} for at, name in enumerate(listed)
+        ],
         "chart_notes": _with_copies(chance, _awkward_notes(chance, symbols)),
     }
 
@@ -109,7 +112,7 @@ def _spoil(chance: random.Random, row: dict, share: float, **options: Sequence)
 
 
 def _awkward_prices(chance: random.Random) -> list[dict]:
-    def lively(symbol: str, count: int, first: int, every: int = 1, start: int = 10_000, reach: int = 150) -> list[dict]:
+    def lively(symbol: str, count: int, first: int, every=1, start=10_000, reach=150) -> list[dict]:
         rows = series(symbol, walk(count, chance.randrange(10**6), start, reach), first, every)
         for row in rows:
             row["high"] = round(row["close"] + chance.randint(0, reach) / 100, 2)
@@ -159,7 +162,8 @@ def _awkward_forecasts(chance: random.Random, symbols: list[str]) -> list[dict]:
     rows = []
     for run in (88, 95, 96, 101):
         keys = [(symbol, run + ahead) for symbol in chance.sample(symbols, 15) for ahead in (0, 1, 2, 2, 3, 5, 6, 9)]
-        rows += delivered(run, [_spoil(chance, bar(*key, chance.randint(9000, 11000) / 100), 0.04, **dirt) for key in keys])
+        bars = [_spoil(chance, bar(*key, chance.randint(9000, 11000) / 100), 0.04, **dirt) for key in keys]
+        rows += delivered(run, bars)
     return rows
 
 
@@ -185,7 +189,8 @@ def _awkward_files(chance: random.Random) -> list[dict]:
     odd += ["", " ", "\r\r", HEADER, "Date", "date,open", "2024-07-01,1,2", "2024-07-01,1,2,3,4,1,204,300,0,0"]
 
     def history(line_end: str) -> str:
-        lines = (f"{day(at)} 00:00:00+09:00,1,110,90,{chance.uniform(90, 110)},2.5,0,0" for at in [*range(-60, -30), -40])
+        days = map(day, [*range(-60, -30), -40])
+        lines = (f"{date} 00:00:00+09:00,1,110,90,{chance.uniform(90, 110)},2.5,0,0" for date in days)
         return line_end.join([HEADER, *lines, ""])
 
     contents = [("AAA", history("\n")), ("AAA", history("\r\n")), ("AAA", history("\n")), ("OLD", history("\n"))]

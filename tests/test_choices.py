@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from candlewick.operators.signals import Thresholds
 from candlewick.queries import reports, reports_sql, signals, signals_sql
-from candlewick.queries.common_sql import STORED_INDICATORS
 from tests.comparison import assert_matches_sql
 from tests.markets import day
 
@@ -30,7 +29,7 @@ def test_trend_of_one_symbol_with_quotes_in_its_name(spark, awkward_dir):
 
 def test_other_measures_under_other_captions(spark, awkward_dir):
     found = reports.report_measures_long(spark, awkward_dir, {"close": "Day's close"})
-    expected = f"SELECT date, symbol, 'Day''s close' AS measure, close AS value FROM {STORED_INDICATORS} WHERE c NOT NULL"
+    expected = "SELECT date, symbol, 'Day''s close' AS measure, close AS value FROM daily_prices WHERE close NOT NULL"
     assert_matches_sql(found, awkward_dir, expected)
 
 

@@ -25,7 +25,8 @@ def expected_tables(data_dir):
     prices = common_sql.loaded(f"{common_sql.USABLE} SEMI JOIN {LAST_EXTRACT} USING (row_id)")
     indicators = f"""(
         SELECT {common_sql.WIDE} FROM {common_sql.STORED_INDICATORS} UNION ALL
-        SELECT {common_sql.WIDE} FROM {common_sql.indicators(prices)} WHERE date > (SELECT max(date) FROM daily_prices))"""
+        SELECT {common_sql.WIDE} FROM {common_sql.indicators(prices)}
+        WHERE date > (SELECT max(date) FROM daily_prices))"""
     sources = {"prices": (prices, "close"), "forecasts": (f"({loads_sql.LOAD_FORECASTS})", "close")}
     for model, name in common_sql.INDICATOR_OF.items():
         sources[model] = indicators, name
@@ -57,8 +58,8 @@ def first_run(store, data_dir):
 
 
 def contents(store):
-    tables = [store.prices, store.forecasts, store.price_quarantine, *store.indicators.values(), *store.snapshots.values()]
-    return [repr(rows_of(table.read())) for table in tables]
+    loaded = [store.prices, store.forecasts, store.price_quarantine]
+    return [repr(rows_of(table.read())) for table in [*loaded, *store.indicators.values(), *store.snapshots.values()]]
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,8 @@ def evaluate(spark, formula, values, kind="double"):
 
 def test_nearest_cent_rounds_the_value_that_the_double_really_has(spark):
     chance = random.Random(1)
-    near_halves = [chance.randrange(-(10**digits), 10**digits) / 100 + 0.005 for digits in range(1, 16) for _ in range(99)]
+    limits = [10**digits for digits in range(1, 16)] * 99
+    near_halves = [chance.randrange(-limit, limit) / 100 + 0.005 for limit in limits]
     values = [0.125, 0.375, -0.125, 2.675, 1.005, 1e300, -1e300, 1.7e308, *near_halves]
     values += [math.nextafter(value, side) for value in (0.125, 14.375) for side in (0, INF)]
     assert evaluate(spark, numbers.nearest_cent("x"), values) == [round(value, 2) for value in values]

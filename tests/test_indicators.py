@@ -44,7 +44,8 @@ def plan_of(rows, capsys):
 
 
 def test_worked_out_values_in_any_order_and_among_other_symbols(spark):
-    found = values_of(spark, [*series("aaa", walk(30, seed=1)), *reversed(twenty_bars()), *series("AAA ", walk(9, seed=2))])
+    others = series("aaa", walk(30, seed=1)) + series("AAA ", walk(9, seed=2))
+    found = values_of(spark, [*reversed(twenty_bars()), *others])
     for number, expected in WORKED_OUT.items():
         assert tuple(found[number][name] for name in MODEL_VALUES) == pytest.approx(expected, abs=1e-6)
 
@@ -92,8 +93,8 @@ def test_an_absurd_price_fails_nothing_and_spoils_only_its_own_windows(spark):
 def test_the_sweep_takes_any_window_lengths(spark):
     closes = walk(60, seed=5)
     prices = frame(spark, "daily_prices", series("AAA", closes))
-    found = {row.window_rows: row for row in indicators.period_sweep(prices, [1, 15, 28, 29]).collect() if row.date == day(59)}
-    assert {rows: row.moving_average for rows, row in found.items()} == {
+    found = indicators.period_sweep(prices, [1, 15, 28, 29]).collect()
+    assert {row.window_rows: row.moving_average for row in found if row.date == day(59)} == {
         rows: pytest.approx(sum(closes[-rows:]) / rows, abs=0.00501) for rows in (1, 15, 28, 29)
     }
     with pytest.raises(ValueError, match="positive"):

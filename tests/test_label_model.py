@@ -18,7 +18,8 @@ EXAMPLE = "note_id long, date date, sheet string, label string, rsi double, stoc
 def split_examples(data_dir):
     notes = run_sql(data_dir, signals_sql.NOTES_WITH_INDICATORS).to_pylist()
     examples = [note for note in notes if note["label"] is not None and note["rsi"] is not None]
-    return [row for row in examples if row["date"] < REPORT_START], [row for row in examples if row["date"] >= REPORT_START]
+    training = [row for row in examples if row["date"] < REPORT_START]
+    return training, [row for row in examples if row["date"] >= REPORT_START]
 
 
 def test_held_out_accuracy_is_well_above_the_most_frequent_label(spark, sample_dir):

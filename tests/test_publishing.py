@@ -60,4 +60,5 @@ def test_a_snapshot_with_a_real_clock_closes_and_opens_versions(spark, store):
         publishing.take_snapshot(history, spark.createDataFrame(rows, f"{columns}, edition int"), ["name"], "edition")
 
     versions = [("AAA", "energy", 1, 5), ("AAA", "retail", 5, None), ("BBB", "metals", 1, None), ("CCC", None, 2, None)]
-    assert rows_of(history.read()) == [(*row, hashlib.md5(f"{row[0]}|{row[2]}".encode()).hexdigest()) for row in versions]
+    with_ids = [(*row, hashlib.md5(f"{row[0]}|{row[2]}".encode()).hexdigest()) for row in versions]
+    assert rows_of(history.read()) == with_ids

@@ -36,8 +36,8 @@ def test_indicator_percentiles(spark, data_dir):
 
 def test_trade_price_percentiles(spark, data_dir):
     groups = defaultdict(list)
-    for date, symbol, price in rows_of(run_sql(data_dir, f"SELECT utc_time::DATE, symbol, price FROM {trades_sql.TRADES}")):
-        groups[date, symbol].append(price)
+    for row in run_sql(data_dir, f"SELECT * FROM {trades_sql.TRADES}").to_pylist():
+        groups[row["utc_time"].date(), row["symbol"]].append(row["price"])
     assert_percentiles(trades.trade_price_quantiles_approx(spark, data_dir), groups, (0.05, 0.5, 0.95))
 
 

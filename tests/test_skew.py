@@ -26,7 +26,7 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("blocks", [1, 4, 70])
 def test_windows_over_blocks_equal_windows_over_whole_series(spark, blocks):
-    rows = spark.range(200).selectExpr("if(id < 150, 'hot', string(id DIV 9)) AS name", "id DIV 60 AS moment", "-id AS id")
+    rows = derive(spark.range(200), name="if(id < 150, 'hot', string(id DIV 9))", moment="id DIV 60", id="-id")
 
     def compute(part, series):
         return derive(part, recent=f"collect_list(id) {series.over(6)}")
@@ -47,7 +47,7 @@ def test_a_single_instant_of_a_single_series_is_split(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(shuffling, how):
-    facts = shuffling.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 2000 THEN id DIV 10 END AS key")
+    facts = derive(shuffling.range(3000), key="CASE WHEN id < 1000 THEN 0 WHEN id < 2000 THEN id DIV 10 END")
     lookup = shuffling.range(150).selectExpr("id AS key", "-id AS value")
     salted = skew.salted_join(facts, lookup, ["key"], how, spread_by="id", rows_per_salt=20)
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
@@ -66,7 +66,9 @@ def test_a_large_repeat_count_is_shared_out(shuffling):
     assert largest_share(repeated) < 0.25
 
 
-@pytest.mark.parametrize(("rows", "strategy"), [(0, "LocalTableScan"), (10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("rows", "strategy"), [(0, "LocalTableScan"), (10, "BroadcastHashJoin"), (11, "SortMergeJoin")]
+)
 def test_a_join_side_is_broadcast_only_below_the_limit(shuffling, capsys, rows, strategy):
     joined = shuffling.range(100).join(skew.broadcast_if_small(shuffling.range(rows), max_rows=10), "id")
     joined.explain()

@@ -20,7 +20,8 @@ from tests.markets import as_arrow, bar, delivered
 def test_a_missing_or_mistyped_input_column_is_refused(spark, tmp_path):
     feed = as_arrow("price_feed", delivered(1, [bar("AAA", 0, 1.0)])).drop_columns(["close", "volume"])
     pq.write_table(feed.append_column("volume", pa.array(["100"])), tmp_path / "price_feed.parquet")
-    with pytest.raises(SchemaMismatch, match="close should be double but is missing; volume should be double but is string"):
+    problems = "close should be double but is missing; volume should be double but is string"
+    with pytest.raises(SchemaMismatch, match=problems):
         read_feed(spark, str(tmp_path))
 
 

@@ -84,7 +84,8 @@ def test_a_table_keeps_the_period_it_was_created_with(store, bars):
 
 
 def test_rows_must_have_the_declared_columns(table, bars):
-    with pytest.raises(SchemaMismatch, match="low should be double but is missing; volume should be bigint but is string"):
+    problems = "low should be double but is missing; volume should be bigint but is string"
+    with pytest.raises(SchemaMismatch, match=problems):
         table.replace(derive(bars({0: 1.0}), volume="'many'").drop("low"))
 
 
