@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick import schemas
 from candlewick.operators.forecasts import ESTIMATORS
 from candlewick.plans import daily, indicator_tables, loading, publishing
-from candlewick.sources import export
+from candlewick.sources import export, price_files
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.store import Store
 from candlewick.sources.table import PERIODS
@@ -46,7 +46,8 @@ _SESSION_SETTINGS = {
 }
 
 _OPTIONS = {
-    "--inputs": {"required": True, "help": "folder with the input tables, as <name>.parquet"},
+    "--inputs": {"default": ".", "help": "folder with the input tables, as <name>.parquet"},
+    "--downloads": {"help": "folder with history files named <symbol>.csv, instead of the price_files table"},
     "--store": {"required": True, "help": "root folder of the stored tables"},
     "--period": {"choices": PERIODS, "default": "month", "help": "how tables that do not exist yet are split"},
     "--run-date": {"required": True, "type": dt.date.fromisoformat, "help": "day of the run, as YYYY-MM-DD"},
@@ -87,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _initialise, *store, "--inputs")
     add("run", _run, *store, "--inputs", "--run-date", "--symbols", "--estimator")
     add("catch-up", _catch_up, *store, "--inputs", "--symbols", "--estimator")
-    add("backfill", _backfill, *store, "--inputs")
+    add("backfill", _backfill, *store, "--inputs", "--downloads")
     add("refresh", _refresh, *store, "--mode")
     add("check", _check, *store)
     add("export", _export, *store, "--to")
@@ -117,7 +118,10 @@ def _catch_up(store: Store, options: argparse.Namespace) -> None:
 
 def _backfill(store: Store, options: argparse.Namespace) -> None:
     """Upsert the CSV history files into the prices and rebuild the indicator tables."""
-    loading.backfill_prices(store, read_input(store.spark, options.inputs, "price_files"))
+    if options.downloads:
+        loading.backfill_prices(store, price_files.read_downloads(store.spark, options.downloads))
+    else:
+        loading.backfill_prices(store, read_input(store.spark, options.inputs, "price_files"))
     indicator_tables.rebuild(store)
 
 

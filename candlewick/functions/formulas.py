@@ -46,6 +46,16 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
+def struct_of(fields: Mapping[str, str | int]) -> str:
+    """A struct of named formulas."""
+    return f"struct({', '.join(f'{formula} AS {name}' for name, formula in fields.items())})"
+
+
+def one_row_each(structs: Iterable[str]) -> str:
+    """Turn several structs of one shape into as many rows, with their fields as columns."""
+    return f"inline(array({', '.join(structs)}))"
+
+
 def first_that_holds(conditions: Mapping[str, str]) -> str:
     """The name of the first true condition, or null."""
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.fitting import LAGS, fit_products, rss_per_order
-from candlewick.functions.formulas import Series, derive, summarise
+from candlewick.functions.formulas import Series, derive, one_row_each, struct_of, summarise
 from candlewick.functions.numbers import TOLERANCE
 from candlewick.schemas import MEASURES
 
@@ -48,11 +48,8 @@ def design_rows(prices: DataFrame) -> DataFrame:
 
 def cross_products(prices: DataFrame) -> DataFrame:
     """Per series and pair of lags, the sum of their products over all equations."""
-    pairs = (
-        f"struct({a} AS lag_a, {b} AS lag_b, equations, products_{a}_{b} AS product_sum)" for a, b in _lag_pairs(LAGS)
-    )
-    sums = _sum_products(_equations(prices, MEASURES, LAGS), LAGS)
-    return sums.selectExpr("symbol", "measure", f"inline(array({', '.join(pairs)}))")
+    pairs = (f"struct({a} AS lag_a, {b} AS lag_b, equations, sum_{a}_{b} AS product_sum)" for a, b in _lag_pairs(LAGS))
+    return _sum_products(_equations(prices, MEASURES, LAGS), LAGS).selectExpr("symbol", "measure", one_row_each(pairs))
 
 
 def fitted_models(prices: DataFrame) -> DataFrame:
@@ -112,8 +109,8 @@ def _equations(prices: DataFrame, measures: Sequence[str], lags: int) -> DataFra
     """The complete equations of each series: ``value_k`` and ``difference_k`` lie k non-null values back."""
     # Shuffling before the measures become rows moves each bar once rather than once per measure.
     bars = prices.select("symbol", "date", *measures).repartition("symbol")
-    named = ", ".join(f"struct('{measure}' AS measure, double({measure}) AS value)" for measure in measures)
-    values = bars.selectExpr("symbol", "date", f"inline(array({named}))").where("value IS NOT NULL")
+    named = (struct_of({"measure": f"'{measure}'", "value": f"double({measure})"}) for measure in measures)
+    values = bars.selectExpr("symbol", "date", one_row_each(named)).where("value IS NOT NULL")
     values = derive(values, value_0=f"rint(value * {_UNITS})")
     values = derive(values, **{f"value_{k}": f"lag(value_0, {k}) {_MEASURE_SERIES.over()}" for k in range(1, lags + 2)})
     complete = values.where(f"value_{lags + 1} IS NOT NULL")
@@ -126,16 +123,14 @@ def _lag_pairs(lags: int) -> list[tuple[int, int]]:
 
 def _sum_products(equations: DataFrame, lags: int, min_values: int = 0) -> DataFrame:
     """One row per series with its cross products and its last values, back in the measure's own unit."""
-    sums = {
-        f"products_{a}_{b}": f"sum(difference_{a} * difference_{b}) / pow({_UNITS}, 2)" for a, b in _lag_pairs(lags)
-    }
+    sums = {f"sum_{a}_{b}": f"sum(difference_{a} * difference_{b}) / pow({_UNITS}, 2)" for a, b in _lag_pairs(lags)}
     recent = ", ".join(f"max_by(value_{k}, date) / {_UNITS}" for k in range(lags + 1))
     series = summarise(equations, _MEASURE_SERIES.keys, equations="count(*)", recent=f"array({recent})", **sums)
     return series.where(f"equations + {lags + 1} >= {min_values}")
 
 
 def _product_matrix(lags: int) -> Column:
-    cells = (f"products_{min(pair)}_{max(pair)}" for pair in product(range(lags + 1), repeat=2))
+    cells = (f"sum_{min(pair)}_{max(pair)}" for pair in product(range(lags + 1), repeat=2))
     return F.expr(f"array({', '.join(cells)})")
 
 

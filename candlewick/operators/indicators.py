@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import DAILY, Series, derive, summarise
+from candlewick.functions.formulas import DAILY, Series, derive, one_row_each, struct_of, summarise
 from candlewick.functions.numbers import cents, hundredths
 from candlewick.operators.skew import in_blocks, last_rows, repeat_rows
 from candlewick.schemas import BAR_KEY, INDICATORS, MODEL_VALUES, SIDE_BY_SIDE
@@ -96,27 +96,17 @@ def period_sweep(prices: DataFrame, window_rows: Sequence[int]) -> DataFrame:
     if not lengths or lengths[0] < 1:
         raise ValueError("give at least one window length, and only positive ones")
     totals = _CLOSE_TOTALS | _MOVE_TOTALS
-    rests = {rows: (rows - 1) % INDICATOR_ROWS + 1 for rows in lengths}
     pieces = {
         f"{name}_{rows}": f"{aggregate} {DAILY.over(rows)}"
-        for rows in sorted({INDICATOR_ROWS, *rests.values()})
+        for rows in (INDICATOR_ROWS, *map(_rest_of, lengths))
         for name, aggregate in totals.items()
     }
-
-    def assembled(name: str, rows: int) -> str:
-        offsets = range(rests[rows], rows, INDICATOR_ROWS)
-        earlier = [f"lag({name}_{INDICATOR_ROWS}, {offset}) {DAILY.over()}" for offset in offsets]
-        extreme = {"highest_high": "greatest", "lowest_low": "least"}.get(name)
-        if extreme and earlier:
-            return f"{extreme}({name}_{rests[rows]}, {', '.join(earlier)})"
-        return " + ".join([f"{name}_{rests[rows]}", *(f"coalesce({piece}, 0)" for piece in earlier)])
-
-    variants = (
-        f"struct({rows} AS window_rows, {', '.join(f'{assembled(name, rows)} AS {name}' for name in totals)})"
+    wholes = {
+        f"window_{rows}": struct_of({"window_rows": rows} | {name: _from_pieces(name, rows) for name in totals})
         for rows in lengths
-    )
-    windows = derive(derive(with_moves(prices), **pieces), variants=f"array({', '.join(variants)})")
-    windows = windows.selectExpr("date", "symbol", "bar_no", "close_cents", "inline(variants)")
+    }
+    bars = derive(derive(with_moves(prices), **pieces), **wholes)
+    windows = bars.selectExpr("date", "symbol", "bar_no", "close_cents", one_row_each(wholes))
     values = _with_values(windows, "window_rows", "window_rows").select("date", "symbol", "window_rows", *INDICATORS)
     return values.withColumnRenamed("ma_7_day", "moving_average")
 
@@ -195,6 +185,20 @@ def _with_totals(bars: DataFrame, series: Series) -> DataFrame:
     return derive(with_moves(bars, series), **closes, **moves)
 
 
+def _rest_of(rows: int) -> int:
+    """The length of a long window's newest piece; all others have 14 rows."""
+    return (rows - 1) % INDICATOR_ROWS + 1
+
+
+def _from_pieces(total: str, rows: int) -> str:
+    extreme = {"highest_high": "greatest", "lowest_low": "least"}.get(total)
+    absent = "NULL" if extreme else "0"
+    offsets = range(_rest_of(rows), rows, INDICATOR_ROWS)
+    pieces = [f"lag({total}_{INDICATOR_ROWS}, {offset}, {absent}) {DAILY.over()}" for offset in offsets]
+    pieces += [f"{total}_{_rest_of(rows)}", absent]
+    return f"{extreme}({', '.join(pieces)})" if extreme else " + ".join(pieces)
+
+
 def _full_window_mean(total: str) -> str:
     return f"if(bar_no >= {INDICATOR_ROWS}, {total} / {INDICATOR_ROWS}, NULL)"
 

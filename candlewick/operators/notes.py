@@ -16,11 +16,12 @@ def with_bar_in_force(notes: DataFrame, bars: DataFrame) -> DataFrame:
     the bar before them, so no note is ever paired with a whole history.
     """
     columns = [column for column in bars.columns if column != "symbol"]
-    notes = derive(notes.dropDuplicates(["note_id"]), day=utc_date("pinned_at"))
+    notes = derive(notes, day=utc_date("pinned_at"))
     asked = notes.selectExpr("symbol", "day", "true AS asked").dropna().distinct()
     offered = bars.selectExpr("symbol", "date AS day", "false AS asked", f"struct({', '.join(columns)}) AS bar")
 
     timeline = Series(("symbol",), ("day", "asked"))
     answers = derive(union_all([offered, asked]), bar=f"last(bar) IGNORE NULLS {timeline.so_far()}").where("asked")
-    found = salted_join(notes, answers.drop("asked"), ["symbol", "day"], "left", spread_by="note_id")
+    distinct = notes.dropDuplicates(["note_id"])
+    found = salted_join(distinct, answers.drop("asked"), ["symbol", "day"], "left", spread_by="note_id")
     return found.selectExpr("*", "bar.*").drop("day", "bar")

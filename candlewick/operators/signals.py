@@ -6,7 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import DAILY, Series, derive, first_that_holds, one_row_per_match, summarise
+from candlewick.functions.formulas import (
+    DAILY,
+    Series,
+    derive,
+    first_that_holds,
+    one_row_each,
+    one_row_per_match,
+    summarise,
+)
 from candlewick.functions.numbers import exceeds
 
 
@@ -66,8 +74,7 @@ def forward_returns(indicators: DataFrame, thresholds: Thresholds = USUAL_THRESH
         )"""
         for step in steps
     }
-    labels = summarise(cases, ["label"], **outcomes)
-    return labels.selectExpr("label", f"inline(array({', '.join(outcomes)}))").where("cases > 0")
+    return summarise(cases, ["label"], **outcomes).selectExpr("label", one_row_each(outcomes)).where("cases > 0")
 
 
 def crossovers(indicators: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import summarise
+from candlewick.functions.formulas import one_row_each, summarise
 from candlewick.operators.bars import with_trade_date
 from candlewick.operators.deliveries import HAS_KEY
 from candlewick.schemas import BAR_KEY, INDICATORS
@@ -25,7 +25,7 @@ def indicator_percentiles(indicators: DataFrame, percents: Sequence[int] = (5, 2
         for name in INDICATORS
     }
     months = summarise(indicators.selectExpr("*", "trunc(date, 'month') AS month_start"), ["month_start"], **summaries)
-    long = months.selectExpr("month_start", f"inline(array({', '.join(INDICATORS)}))").where("value_count > 0")
+    long = months.selectExpr("month_start", one_row_each(INDICATORS)).where("value_count > 0")
     return long.selectExpr("month_start", "indicator", "value_count", *_as_columns(percents))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.formulas import Series, derive
-from candlewick.runtime import cut_lineage
+from candlewick.runtime import SHUFFLE_SETTING, cut_lineage
 
 # A key is hot if it holds more than this share of the rows, which fewer than a thousand keys can do.
 HOT_SHARE = 0.001
@@ -108,6 +108,6 @@ def in_blocks(
     borrowed = derive(ends, block="explode(needed_by)", borrowed="true").drop("needed_by")
 
     # Placing blocks by number rather than by hash keeps two of them from landing in one task.
-    tasks = blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = blocks or int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
     padded = own.unionByName(borrowed).repartitionById(tasks, "block")
     return compute(padded, per_block).where("NOT borrowed").drop("block", "borrowed")

@@ -89,13 +89,11 @@ def catch_up(store: Store, feed: DataFrame, symbols: DataFrame, estimator: str =
 
 def inventory(store: Store) -> DataFrame:
     """Per table of the daily run and symbol: its rows, its greatest date and a control sum of its main value."""
-    values = {"prices": (store.prices, "close"), "forecasts": (store.forecasts, "close")}
-    for model, indicator in MODEL_INDICATOR.items():
-        values[model] = store.indicators[model], indicator
-        values[f"{model}_snapshot"] = store.snapshots[model], SNAPSHOT_VALUES[model][0]
+    values = {"prices": "close", "forecasts": "close", **MODEL_INDICATOR}
+    values |= {f"{model}_snapshot": columns[0] for model, columns in SNAPSHOT_VALUES.items()}
     rows = union_all(
-        table.read().selectExpr(f"'{name}' AS table_name", "symbol", "date", f"{value} AS value")
-        for name, (table, value) in values.items()
+        table.read().selectExpr(f"'{name}' AS table_name", "symbol", "date", f"{values[name]} AS value")
+        for name, table in store.daily_tables().items()
     )
     totals = {"row_count": "count(*)", "last_date": "max(date)", "value_sum": "sum(value)"}
     return summarise(rows, ["table_name", "symbol"], **totals)

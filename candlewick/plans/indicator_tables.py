@@ -1,7 +1,7 @@
 """Jobs that keep the five indicator tables in step with the price table.
 
-Each job values its bars once and writes the five tables side by side. The incremental ones read old price
-partitions only for the symbols whose windows reach back that far.
+Each job values its bars once and writes the five tables side by side. The incremental ones shuffle only recent
+prices; older partitions are merely scanned, for those symbols whose windows may reach back that far.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ after the first resumes from the checkpoint and the stored tables alone.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -89,7 +90,9 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving bar that moves its symbol's relative strength into another zone."""
     store = new_store(spark)
-    _replay(store, alerts.keep_rsi_alerts, in_order_of(read_prices(spark, data_dir), "unix_date(date)"))
+    # Spark never merges parts of the state, and a replay needs no more of them than there are cores now.
+    job = partial(alerts.keep_rsi_alerts, state_partitions=spark.sparkContext.defaultParallelism)
+    _replay(store, job, in_order_of(read_prices(spark, data_dir), "unix_date(date)"))
     return alerts.read_rsi_alerts(store)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:

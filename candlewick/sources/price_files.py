@@ -6,7 +6,7 @@ numbers, so lines are split and checked against the declared layout with built-i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.formulas import derive, first_that_holds, summarise
 from candlewick.schemas import FILE_BARS, MEASURES, REJECTED_LINES
@@ -19,6 +19,20 @@ _DATE_START = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NUMBER_OR_MISSING = r"\A(-?[0-9]+(\.[0-9]+)?|NaN|)\z"
 
 
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files named ``<symbol>.csv`` anywhere below a folder, as rows of the ``price_files`` table.
+
+    A file's time of modification stands for its download, so a file written anew counts as another one.
+    """
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        r"regexp_extract(path, r'([^/]*)\.csv\z') AS symbol",
+        "modificationTime AS fetched_at",
+        "make_valid_utf8(string(content)) AS content",
+    )
+
+
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line of each distinct file; a file without content gives one empty line.
 

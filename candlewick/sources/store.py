@@ -72,6 +72,16 @@ class Store:
         """The five indicator snapshots by model."""
         return {model: self.table(f"{model}_snapshot", schema) for model, schema in schemas.SNAPSHOTS.items()}
 
+    def daily_tables(self) -> dict[str, Table]:
+        """The twelve tables that the daily run keeps, by name."""
+        snapshots = {f"{model}_snapshot": table for model, table in self.snapshots.items()}
+        return {"prices": self.prices, "forecasts": self.forecasts, **self.indicators, **snapshots}
+
+    def create_views(self) -> None:
+        """Offer those twelve tables, as they are now, to ``spark.sql`` under their names."""
+        for name, table in self.daily_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def table(
         self,
         name: str,

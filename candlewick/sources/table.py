@@ -7,7 +7,8 @@ and a small version file, published last, lists the folders that make up the tab
     prices/versions/0000000007.json
 
 A table is split by calendar period, and a change rewrites only the periods that it touches. Nothing is deleted:
-``unused_folders`` tells a retention job what it may remove. A table expects one writer at a time.
+``unused_folders`` tells a retention job what it may remove, and version files must stay. A table expects one writer
+at a time.
 """
 
 from __future__ import annotations

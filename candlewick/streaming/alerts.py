@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from candlewick.functions.numbers import cents
 from candlewick.operators.indicators import INDICATOR_ROWS, LOOKBACK
 from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds
+from candlewick.runtime import SHUFFLE_SETTING
 from candlewick.schemas import RSI_ALERTS
 from candlewick.sources.filesystem import Folder
 from candlewick.sources.store import Store
@@ -21,9 +22,22 @@ from candlewick.streaming.batches import writer_for
 _ALERTS = "rsi_alerts"
 
 
-def keep_rsi_alerts(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each alert to the store once. A symbol's bars must arrive in date order."""
-    return writer_for(store, _ALERTS, zone_changes(bars), every).format("parquet").start(f"{store.root}/{_ALERTS}")
+def keep_rsi_alerts(
+    store: Store, bars: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append each alert to the store once. A symbol's bars must arrive in date order.
+
+    The first start fixes how many parts the state has: ``state_partitions``, or the session's shuffle partitions.
+    """
+    writer = writer_for(store, _ALERTS, zone_changes(bars), every).format("parquet")
+    settings = bars.sparkSession.conf
+    usual = settings.get(SHUFFLE_SETTING)
+    # A stream takes its own copy of the settings when it starts.
+    settings.set(SHUFFLE_SETTING, state_partitions or usual)
+    try:
+        return writer.start(f"{store.root}/{_ALERTS}")
+    finally:
+        settings.set(SHUFFLE_SETTING, usual)
 
 
 def read_rsi_alerts(store: Store) -> DataFrame:

@@ -18,7 +18,8 @@ def test_a_run_for_chosen_symbols_and_its_export(spark, store, tmp_path):
     assert main(["check", *place]) == 0
     assert main(["export", *place, "--to", f"{tmp_path}/export"]) == 0
     assert rows_of(read_indicator_export(spark, f"{tmp_path}/export").groupBy("symbol").count()) == [("AAA", 25)]
-    assert rows_of(store.forecasts.read().groupBy("symbol").count()) == [("AAA", 7)]
+    store.create_views()
+    assert rows_of(spark.sql("SELECT symbol, count(*) FROM forecasts GROUP BY symbol")) == [("AAA", 7)]
 
     store.indicators["rsi"].append(store.indicators["rsi"].read())
     assert main(["check", *place]) == 1

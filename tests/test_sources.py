@@ -12,9 +12,9 @@ import pytest
 from candlewick import runtime
 from candlewick.queries.common import read_feed, read_indicators
 from candlewick.schemas import INDICATOR_EXPORT, SchemaMismatch
-from candlewick.sources import export, replay
+from candlewick.sources import export, price_files, replay
 from tests.comparison import rows_of
-from tests.markets import as_arrow, bar, delivered
+from tests.markets import HEADER, as_arrow, bar, day, delivered
 
 
 def test_a_missing_or_mistyped_input_column_is_refused(spark, tmp_path):
@@ -25,6 +25,17 @@ def test_a_missing_or_mistyped_input_column_is_refused(spark, tmp_path):
         read_feed(spark, str(tmp_path))
 
 
+def test_downloaded_files_are_tagged_with_the_symbol_in_their_name(spark, tmp_path):
+    # Made-up downloads; one holds a deliberately invalid byte.
+    (tmp_path / "older").mkdir()
+    (tmp_path / "older" / "A B.QX .csv").write_text(f"{HEADER}\r\n{day(0)},1,2,1,1.5,7,0,0\r\n")
+    (tmp_path / "BBB.csv").write_bytes(b"\xff")
+    (tmp_path / "notes.txt").write_text("not a download")
+    lines = price_files.parse_lines(price_files.read_downloads(spark, str(tmp_path)))
+    assert rows_of(price_files.good_lines(lines).select("symbol", "date", "close")) == [("A B.QX ", day(0), 1.5)]
+    assert rows_of(price_files.rejected_lines(lines).select("symbol", "raw_line")) == [("BBB", "\ufffd")]
+
+
 def test_export_files_in_name_order_hold_the_rows_in_order(spark, awkward_dir, tmp_path):
     indicators, folder = read_indicators(spark, awkward_dir), tmp_path / "export"
     export.write_indicator_export(indicators, str(folder), files=12)
