@@ -16,7 +16,7 @@ from candlewick.plans import daily, indicator_tables, loading, publishing
 from candlewick.sources import export, price_files
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.store import Store
-from candlewick.sources.table import PERIODS
+from candlewick.sources.table import PERIODS, Table
 from candlewick.streaming import alerts, feed, files, trades
 
 REFRESHES = {
@@ -99,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _initialise(store: Store, options: argparse.Namespace) -> None:
     """Create a store from the daily prices and the earlier forecasts."""
+    if daily.last_completed_run(store):
+        raise SystemExit(f"{store.root} already holds completed runs; choose another folder")
     tables = (read_input(store.spark, options.inputs, name) for name in ("daily_prices", "forecast_feed"))
     daily.initialise(store, *tables)
 
@@ -127,12 +129,14 @@ def _backfill(store: Store, options: argparse.Namespace) -> None:
 
 def _refresh(store: Store, options: argparse.Namespace) -> None:
     """Bring the indicator tables up to date with the stored prices, then check and snapshot them."""
+    _require(store.prices)
     REFRESHES[options.mode](store)
     publishing.publish(store)
 
 
 def _check(store: Store, _: argparse.Namespace) -> None:
     """Run the 15 key checks on the whole indicator tables."""
+    _require(*store.indicators.values())
     result = publishing.run_checks(store)
     result.summary.orderBy("model", "check_name").show(truncate=False)
     if not result.passed:
@@ -141,6 +145,7 @@ def _check(store: Store, _: argparse.Namespace) -> None:
 
 def _export(store: Store, options: argparse.Namespace) -> None:
     """Write the indicator tables as one sorted CSV data set."""
+    _require(*store.indicators.values())
     export.write_indicator_export(indicator_tables.read_side_by_side(store), options.to)
 
 
@@ -153,10 +158,20 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     module, _, function = options.name.partition(".")
-    query = getattr(importlib.import_module(f"candlewick.queries.{module}"), function)
+    try:
+        query = getattr(importlib.import_module(f"candlewick.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise SystemExit(f"there is no query {options.name}") from error
     query(spark, options.inputs).write.parquet(options.to)
 
 
+def _require(*tables: Table) -> None:
+    """A missing table reads as empty, which would let a mistyped store pass for a sound one."""
+    for table in tables:
+        if not table.exists():
+            raise SystemExit(f"there is no table at {table.path}")
+
+
 def _symbols(store: Store, options: argparse.Namespace) -> DataFrame:
     if options.symbols:
         return store.spark.createDataFrame([(symbol,) for symbol in options.symbols], "symbol string")

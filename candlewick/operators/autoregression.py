@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.fitting import LAGS, fit_products, rss_per_order
-from candlewick.functions.formulas import Series, derive, one_row_each, struct_of, summarise
-from candlewick.functions.numbers import TOLERANCE
+from candlewick.functions.formulas import DAILY, Series, derive, one_row_each, struct_of, summarise
+from candlewick.functions.numbers import TOLERANCE, exceeds
 from candlewick.schemas import MEASURES
 
 HORIZON = 7
@@ -54,9 +54,14 @@ def cross_products(prices: DataFrame) -> DataFrame:
 
 def fitted_models(prices: DataFrame) -> DataFrame:
     """Least-squares coefficients and residual variance of every series with at least 11 values."""
-    phis = (f"coefficients[{lag}] AS phi_{lag + 1}" for lag in range(LAGS))
-    models = _fit(_equations(prices, MEASURES, LAGS), MIN_VALUES)
-    return models.selectExpr("symbol", "measure", "equations", *phis, "residual_variance")
+    return _as_model_table(_sum_products(_equations(prices, MEASURES, LAGS), LAGS))
+
+
+def refit_models(products: DataFrame) -> DataFrame:
+    """The same models from stored ``cross_products``. A series' rows for separate sets of equations add up."""
+    sums = {f"sum_{a}_{b}": f"sum(if(lag_a = {a} AND lag_b = {b}, product_sum, 0))" for a, b in _lag_pairs(LAGS)}
+    equations = "sum(if(lag_b = 0, equations, 0))"
+    return _as_model_table(summarise(products, _MEASURE_SERIES.keys, equations=equations, **sums))
 
 
 def close_intervals(prices: DataFrame, z: float = Z_95) -> DataFrame:
@@ -64,7 +69,7 @@ def close_intervals(prices: DataFrame, z: float = Z_95) -> DataFrame:
     # How a surprise of one unit carries on into later values: the model continued from a unit step.
     unit_step = f"array(1{', 0' * LAGS})"
     paths = derive(
-        _fit(_equations(prices, ["close"], LAGS), MIN_VALUES_FOR_ERRORS),
+        _close_models(_equations(prices, ["close"], LAGS)),
         path=continuation("coefficients", "recent"),
         response=f"concat(array(1D), {continuation('coefficients', unit_step, HORIZON - 1)})",
     )
@@ -76,10 +81,25 @@ def close_intervals(prices: DataFrame, z: float = Z_95) -> DataFrame:
     )
 
 
+def band_coverage(prices: DataFrame, later_prices: DataFrame, z: float = Z_95) -> DataFrame:
+    """Per step ahead, where the closes that followed each symbol's last close fell against its prediction band."""
+    known = summarise(prices.where("close IS NOT NULL"), ["symbol"], known_until="max(date)")
+    outcomes = later_prices.join(known, "symbol").where("close IS NOT NULL AND date > known_until")
+    outcomes = outcomes.selectExpr("symbol", f"row_number() {DAILY.over()} AS step", "close")
+    steps = summarise(
+        close_intervals(prices, z).join(outcomes, ["symbol", "step"]),
+        ["step"],
+        closes="count(*)",
+        below_band=f"count_if({exceeds('lower_bound', 'close')})",
+        above_band=f"count_if({exceeds('close', 'upper_bound')})",
+    )
+    return derive(steps, coverage="1 - (below_band + above_band) / closes")
+
+
 def surprising_closes(prices: DataFrame, limit: float = 4, min_variance: float = 1e-9) -> DataFrame:
     """The closes that lie more than ``limit`` standard errors from what their symbol's model expected."""
     equations = _equations(prices, ["close"], LAGS)
-    models = _fit(equations, MIN_VALUES_FOR_ERRORS).select("symbol", "coefficients", "residual_variance")
+    models = _close_models(equations).select("symbol", "coefficients", "residual_variance")
     predicted = " + ".join(f"coefficients[{lag}] * difference_{lag + 1}" for lag in range(LAGS))
     closes = derive(
         equations.join(models, "symbol"),
@@ -93,7 +113,8 @@ def surprising_closes(prices: DataFrame, limit: float = 4, min_variance: float =
 
 def compare_orders(prices: DataFrame, max_lags: int = 7) -> DataFrame:
     """Fit each symbol's close with 0 to ``max_lags`` lags on the same equations, and choose by Akaike's criterion."""
-    sums = _sum_products(_equations(prices, ["close"], max_lags), max_lags, MIN_VALUES_FOR_ERRORS)
+    sums = _sum_products(_equations(prices, ["close"], max_lags), max_lags)
+    sums = sums.where(_has_values(MIN_VALUES_FOR_ERRORS, max_lags))
     fits = sums.select("symbol", "equations", rss_per_order(_product_matrix(max_lags)).alias("all_rss"))
     fits = derive(fits, all_aic="transform(all_rss, (rss, lags) -> equations * ln(rss / equations) + 2 * lags)")
     good_enough = f"transform(all_aic, aic -> aic - array_min(all_aic) <= {TOLERANCE})"
@@ -121,12 +142,15 @@ def _lag_pairs(lags: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(lags + 1), 2))
 
 
-def _sum_products(equations: DataFrame, lags: int, min_values: int = 0) -> DataFrame:
+def _sum_products(equations: DataFrame, lags: int) -> DataFrame:
     """One row per series with its cross products and its last values, back in the measure's own unit."""
     sums = {f"sum_{a}_{b}": f"sum(difference_{a} * difference_{b}) / pow({_UNITS}, 2)" for a, b in _lag_pairs(lags)}
     recent = ", ".join(f"max_by(value_{k}, date) / {_UNITS}" for k in range(lags + 1))
-    series = summarise(equations, _MEASURE_SERIES.keys, equations="count(*)", recent=f"array({recent})", **sums)
-    return series.where(f"equations + {lags + 1} >= {min_values}")
+    return summarise(equations, _MEASURE_SERIES.keys, equations="count(*)", recent=f"array({recent})", **sums)
+
+
+def _has_values(count: int, lags: int = LAGS) -> str:
+    return f"equations + {lags + 1} >= {count}"
 
 
 def _product_matrix(lags: int) -> Column:
@@ -134,8 +158,16 @@ def _product_matrix(lags: int) -> Column:
     return F.expr(f"array({', '.join(cells)})")
 
 
-def _fit(equations: DataFrame, min_values: int) -> DataFrame:
-    solved = _sum_products(equations, LAGS, min_values).withColumn("fit", fit_products(_product_matrix(LAGS)))
-    return solved.selectExpr(
-        "symbol", "measure", "equations", "recent", "fit.coefficients", "fit.rss / equations AS residual_variance"
-    )
+def _solved(sums: DataFrame) -> DataFrame:
+    fits = sums.withColumn("fit", fit_products(_product_matrix(LAGS)))
+    return derive(fits, coefficients="fit.coefficients", residual_variance="fit.rss / equations")
+
+
+def _close_models(equations: DataFrame) -> DataFrame:
+    return _solved(_sum_products(equations, LAGS).where(_has_values(MIN_VALUES_FOR_ERRORS)))
+
+
+def _as_model_table(sums: DataFrame) -> DataFrame:
+    phis = (f"coefficients[{lag}] AS phi_{lag + 1}" for lag in range(LAGS))
+    models = _solved(sums.where(_has_values(MIN_VALUES)))
+    return models.selectExpr("symbol", "measure", "equations", *phis, "residual_variance")

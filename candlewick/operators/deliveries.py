@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from candlewick.functions.formulas import Series, derive, first_that_holds, summarise, union_all
 from candlewick.functions.numbers import finite_or_null, fits_bigint, is_finite, is_infinite, nearest_cent
-from candlewick.operators.skew import broadcast_if_small, latest, salted_join
+from candlewick.operators.skew import latest, salted_join
 from candlewick.schemas import BAR_KEY, DELIVERY_ORDER, EXTRACT, MEASURES, PRICES
 
 FETCH_DAYS = 90
@@ -107,21 +107,5 @@ def change_counts(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """Restate stored bars by the ``factor`` of all splits that took effect after their symbol's last stored bar."""
-    reported = newest(feed.where(HAS_KEY).selectExpr(*BAR_KEY, "stock_splits", *DELIVERY_ORDER))
-    splits = reported.where(f"{is_finite('stock_splits')} AND stock_splits > 0")
-    unseen = splits.join(summarise(prices, ["symbol"], last_stored="max(date)"), "symbol").where("date > last_stored")
-    product = "aggregate(sort_array(collect_list(stock_splits)), 1D, (so_far, split) -> so_far * split)"
-    factors = broadcast_if_small(summarise(unseen, ["symbol"], factor=product))
-    return derive(prices.join(factors, "symbol", "left"), factor="coalesce(factor, 1D)").selectExpr(
-        "date",
-        "symbol",
-        "factor",
-        *(f"try_divide({price}, factor) AS {price}" for price in PRICES),
-        "volume * factor AS volume",
-    )
-
-
 def _with_reason(feed: DataFrame, faults: dict[str, str]) -> DataFrame:
     return derive(feed, reason=first_that_holds(faults)).where("reason IS NOT NULL").distinct()

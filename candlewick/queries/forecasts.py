@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import autoregression, forecasts
+from candlewick.operators import autoregression, deliveries, forecasts
 from candlewick.queries.common import after_load, new_store, read_feed, read_prices
 from candlewick.sources.inputs import read_input
 
@@ -48,6 +48,12 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoregression.close_intervals(read_prices(spark, data_dir))
 
 
+def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the closes that the feed delivered afterwards lay inside those bands, per step ahead."""
+    delivered = deliveries.newest(deliveries.usable_prices(read_feed(spark, data_dir)))
+    return autoregression.band_coverage(read_prices(spark, data_dir), delivered)
+
+
 def forecast_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-supported number of lags for each symbol's close, as a test of the fixed choice of five."""
     return autoregression.compare_orders(read_prices(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import deliveries
+from candlewick.operators import deliveries, restatements
 from candlewick.plans import indicator_tables, loading
 from candlewick.queries.common import new_store, read_feed, read_prices, store_sized_for
 from candlewick.schemas import DELIVERY_ORDER
@@ -82,7 +82,12 @@ def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole stored histories restated after new share splits, which a 90-day reload would leave on two scales."""
-    return deliveries.adjust_for_splits(read_prices(spark, data_dir), read_feed(spark, data_dir))
+    return restatements.adjust_for_splits(read_prices(spark, data_dir), read_feed(spark, data_dir))
+
+
+def dividend_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole stored histories restated after new dividends, so that they join the reloaded days without a jump."""
+    return restatements.adjust_for_dividends(read_prices(spark, data_dir), read_feed(spark, data_dir))
 
 
 def _store_with_prices(spark: SparkSession, data_dir: str) -> Store:

@@ -23,6 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlewick.functions.formulas import no_rows
 from candlewick.schemas import require_columns
 from candlewick.sources.filesystem import Folder
 
@@ -188,7 +189,8 @@ class Table:
         ]
 
     def _read(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._folders(version, partitions))
+        folders = self._folders(version, partitions)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, self.schema, self.path)

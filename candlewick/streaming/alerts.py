@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candlewick.functions.formulas import no_rows
 from candlewick.functions.numbers import cents
 from candlewick.operators.indicators import INDICATOR_ROWS, LOOKBACK
 from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds
@@ -42,8 +43,9 @@ def keep_rsi_alerts(
 
 def read_rsi_alerts(store: Store) -> DataFrame:
     """All alerts raised so far; none if the job has never run."""
-    written = [f"{store.root}/{_ALERTS}"] if Folder(store.spark, store.root).exists(_ALERTS) else []
-    return store.spark.read.schema(RSI_ALERTS).parquet(*written)
+    if not Folder(store.spark, store.root).exists(_ALERTS):
+        return no_rows(store.spark, RSI_ALERTS)
+    return store.spark.read.schema(RSI_ALERTS).parquet(f"{store.root}/{_ALERTS}")
 
 
 def zone_changes(bars: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:

@@ -139,6 +139,7 @@ def _awkward_feed(chance: random.Random, stored: list[dict], symbols: list[str])
         **dict.fromkeys(PRICES, (None, NAN, INF, -INF, 100.125, 100.375, 102.675, 101.005, -0.001)),
         "volume": (None, NAN, INF, 0.5, 1.5, -2.5),
         "stock_splits": (2.0, 0.125, 0.0, -1.0, NAN, INF),
+        "dividends": (0.5, 1.25, 0.0, -1.0, NAN, INF),
         "date": (None, day(-300), day(130)),
         "symbol": (None,),
     }

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+import pytest
+
 from candlewick.cli import main
 from candlewick.sources.export import read_indicator_export
 from tests.comparison import rows_of
-from tests.markets import day, delivered, series, walk, write_inputs
+from tests.markets import as_arrow, day, delivered, series, walk, write_inputs
 
 
 def test_a_run_for_chosen_symbols_and_its_export(spark, store, tmp_path):
@@ -24,6 +27,21 @@ def test_a_run_for_chosen_symbols_and_its_export(spark, store, tmp_path):
     store.indicators["rsi"].append(store.indicators["rsi"].read())
     assert main(["check", *place]) == 1
     assert main(["refresh", *place, "--mode", "full"]) == 0
+    with pytest.raises(SystemExit, match="already holds completed runs"):
+        main(["init", *place, "--inputs", inputs])
+
+
+@pytest.mark.parametrize("command", ["check", "refresh"])
+def test_a_mistyped_store_is_refused(store, command):
+    with pytest.raises(SystemExit, match="there is no table"):
+        main([command, "--store", store.root])
+
+
+def test_a_stream_that_catches_up_with_its_landing_folder(store, tmp_path):
+    (tmp_path / "landing").mkdir()
+    pq.write_table(as_arrow("price_feed", delivered(1, series("AAA", [7.0]))), tmp_path / "landing" / "first.parquet")
+    assert main(["stream", "prices", "--store", store.root, "--landing", f"{tmp_path}/landing"]) == 0
+    assert rows_of(store.prices.read().select("symbol", "date", "close")) == [("AAA", day(0), 7.0)]
 
 
 def test_a_query_by_name(spark, tmp_path):

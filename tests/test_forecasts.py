@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from candlewick.operators.autoregression import cross_products, fitted_models, refit_models
 from candlewick.operators.forecasts import likelihood_fits
 from candlewick.queries import forecasts, streams
+from candlewick.queries.common import read_prices
+from candlewick.queries.loads_sql import LOAD_PRICES
 from candlewick.schemas import MEASURES
 from tests import brute_force
 from tests.brute_force import histories, next_values, regress, whole_cent_differences
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.markets import delivered, frame, read_rows, series
 
 
@@ -67,18 +71,35 @@ def test_models_of_whole_histories(spark, data_dir):
     assert not found
 
 
+def test_cross_products_alone_give_the_same_models(spark, awkward_dir):
+    prices = read_prices(spark, awkward_dir)
+    assert_same_rows(refit_models(cross_products(prices)), fitted_models(prices))
+
+
+def bands(closes, differences):
+    coefficients, residuals = regress(differences)
+    weights = [1.0]
+    for step, forecast in enumerate(next_values(closes, coefficients), start=1):
+        margin = 1.96 * math.sqrt(np.mean(residuals**2) * sum(np.cumsum(weights) ** 2))
+        yield step, forecast, forecast - margin, forecast + margin
+        weights.append(sum(phi * weight for phi, weight in zip(coefficients, reversed(weights))))
+
+
 def test_prediction_bands(spark, data_dir):
-    expected = []
-    for symbol, _, closes, differences in long_close_series(data_dir):
-        coefficients, residuals = regress(differences)
-        weights = [1.0]
-        for step, forecast in enumerate(next_values(closes, coefficients), start=1):
-            margin = 1.96 * math.sqrt(np.mean(residuals**2) * sum(np.cumsum(weights) ** 2))
-            expected.append((symbol, step, forecast, forecast - margin, forecast + margin))
-            weights.append(sum(phi * weight for phi, weight in zip(coefficients, reversed(weights))))
+    expected = [(symbol, *band) for symbol, _, *history in long_close_series(data_dir) for band in bands(*history)]
     assert_same_rows(forecasts.forecast_intervals(spark, data_dir), expected)
 
 
+def test_band_coverage_counts_the_closes_that_came_later(spark, data_dir):
+    loaded, sides = histories(run_sql(data_dir, LOAD_PRICES).to_pylist(), "close"), defaultdict(list)
+    for symbol, bars, *history in long_close_series(data_dir):
+        later = [bar["close"] for bar in loaded[symbol] if bar["date"] > bars[-1]["date"]]
+        for (step, _, lower, upper), close in zip(bands(*history), later):
+            sides[step].append((close > upper + 1e-6) - (close < lower - 1e-6))
+    expected = [(step, len(at), at.count(-1), at.count(1), at.count(0) / len(at)) for step, at in sides.items()]
+    assert_same_rows(forecasts.forecast_band_coverage(spark, data_dir), expected)
+
+
 def test_order_selection(spark, data_dir):
     expected = []
     for symbol, _, _, differences in long_close_series(data_dir):
