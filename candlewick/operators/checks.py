@@ -31,10 +31,20 @@ BAR_RULES = {
 _RUN_KEY = ("run_date", "date", "symbol")
 
 
+def all_keys_pass(tables: Mapping[str, DataFrame]) -> bool:
+    """Whether no table has a null or repeated key. The answer is exact, and needs no shuffle of the keys.
+
+    A symbol's dates are ticked off as bits, 64 days to a number. Fewer bits than rows mean a null or a repeat.
+    """
+    days = derive(_keys_of(tables), block="shiftright(unix_date(date), 6)", bit="shiftleft(1L, unix_date(date) & 63)")
+    blocks = summarise(days, ["model", "symbol", "block"], surplus="count(*) - bit_count(bit_or(coalesce(bit, 0)))")
+    return blocks.where("symbol IS NULL OR surplus > 0").count() == 0
+
+
 def failing_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, key and check that the key fails, with the number of rows under that key."""
-    keys = union_all(rows.selectExpr(f"'{model}' AS model", *BAR_KEY) for model, rows in tables.items())
-    return one_row_per_match(summarise(keys, ["model", *BAR_KEY], row_count="count(*)"), "check_name", KEY_CHECKS)
+    counted = summarise(_keys_of(tables), ["model", *BAR_KEY], row_count="count(*)")
+    return one_row_per_match(counted, "check_name", KEY_CHECKS)
 
 
 def check_summary(failing: DataFrame, models: Iterable[str]) -> DataFrame:
@@ -107,3 +117,7 @@ def reconcile_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
         "ok": "true",
     }
     return derive(days, status=first_that_holds(statuses)).drop("has_bar")
+
+
+def _keys_of(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(rows.selectExpr(f"'{model}' AS model", *BAR_KEY) for model, rows in tables.items())

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import derive
+from candlewick.functions.formulas import derive, no_rows
 from candlewick.operators import checks, snapshots
 from candlewick.runtime import in_parallel
 from candlewick.sources.store import Store
@@ -39,7 +39,10 @@ class CheckResult:
 def run_checks(store: Store, tables: Mapping[str, DataFrame] | None = None) -> CheckResult:
     """Run the three key checks on each table, by default the five stored ones, and store the failing keys."""
     tables = tables or {model: table.read() for model, table in store.indicators.items()}
-    store.failing_keys.replace(checks.failing_keys(tables))
+    if not checks.all_keys_pass(tables):
+        store.failing_keys.replace(checks.failing_keys(tables))
+    elif store.failing_keys.partitions():
+        store.failing_keys.replace(no_rows(store.spark, store.failing_keys.schema))
     return last_check(store)
 
 

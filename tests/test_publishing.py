@@ -7,11 +7,12 @@ import hashlib
 import pytest
 from pyspark.sql.types import StructType
 
+from candlewick.operators.checks import all_keys_pass
 from candlewick.operators.indicators import indicators_of_unmerged
 from candlewick.plans import indicator_tables, publishing
 from tests.comparison import rows_of
 from tests.failures import stopping_at
-from tests.markets import bar, day, frame
+from tests.markets import bar, day, frame, series
 
 
 def build(store, bars):
@@ -22,6 +23,17 @@ def snapshot_closes(store):
     return [rows_of(table.read().select("date", "close")) for table in store.snapshots.values()]
 
 
+@pytest.mark.parametrize(
+    ("extra", "passes"),
+    [(("AAA ", 0), True), (("AAA", -64), True), (("AAA", 129), False), (("BBB", None), False), ((None, 0), False)],
+)
+def test_one_bad_key_in_one_table_decides_the_verdict(spark, extra, passes):
+    before_1970 = series("AAA", [1.0] * 130, first=-20_000)
+    sound = series("AAA", [1.0] * 130) + before_1970
+    tables = {"dma": sound, "rsi": [*sound, bar(*extra, 1.0)]}
+    assert all_keys_pass({model: frame(spark, "daily_prices", rows) for model, rows in tables.items()}) == passes
+
+
 def test_failed_checks_block_all_snapshots_until_the_tables_are_sound(store):
     build(store, [bar("AAA", 0, 1.0)])
     publishing.publish(store)
