@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from candlewick.functions.calendar import monday_of, utc_date, utc_floor
 from candlewick.functions.formulas import Series, derive, summarise, union_all
 from candlewick.operators.indicators import with_indicators_in_blocks
+from candlewick.operators.skew import is_hot
 from candlewick.runtime import cut_lineage
 from candlewick.schemas import BAR_KEY, INDICATORS, MEASURES
 
@@ -74,15 +75,18 @@ def indicators_per_timeframe(trades: DataFrame) -> DataFrame:
     hours = widen_bars(minutes, "hour")
     frames = {"minute": minutes, "hour": hours, "day": widen_bars(hours, "day")}
     bars = union_all(derive(frame, timeframe=f"'{name}'") for name, frame in frames.items())
-    valued = with_indicators_in_blocks(bars, INTRADAY_BARS)
+    valued = with_indicators_in_blocks(bars, INTRADAY_BARS, long=is_hot(minutes, ["symbol"]))
     return valued.selectExpr("timeframe", "symbol", "bar_start", *MEASURES, *INDICATORS)
 
 
-def indicators_per_trade(trades: DataFrame) -> DataFrame:
-    """Moving average and relative strength after every trade, each trade being a bar of one price."""
+def indicators_per_trade(ticks: DataFrame) -> DataFrame:
+    """Moving average and relative strength after every usable trade, each being a bar of one price."""
     columns = ("trade_id", "symbol", "traded_at")
+    trades = usable_trades(ticks.select(*columns, "price"))
     bars = trades.selectExpr(*columns, "price AS close", "price AS high", "price AS low")
-    return with_indicators_in_blocks(bars, TRADES).selectExpr(*columns, "close AS price", "ma_7_day AS ma_7", "rsi")
+    # Counting the raw ticks, copies and all, reads one column and shuffles next to nothing.
+    valued = with_indicators_in_blocks(bars, TRADES, long=is_hot(ticks, ["symbol"]))
+    return valued.selectExpr(*columns, "close AS price", "ma_7_day AS ma_7", "rsi")
 
 
 def _bar_of_bars(opened: str, closed: str) -> dict[str, str]:

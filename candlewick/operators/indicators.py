@@ -49,9 +49,9 @@ def with_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return values.selectExpr(*bars.columns, *MODEL_VALUES)
 
 
-def with_indicators_in_blocks(bars: DataFrame, series: Series) -> DataFrame:
-    """``with_indicators`` for intraday series, where one symbol can outgrow a task."""
-    return in_blocks(bars, series, LOOKBACK, with_indicators)
+def with_indicators_in_blocks(bars: DataFrame, series: Series, long: str) -> DataFrame:
+    """``with_indicators`` for intraday series; those that meet the condition ``long`` would outgrow a task."""
+    return in_blocks(bars, series, LOOKBACK, with_indicators, long)
 
 
 def daily_indicators(prices: DataFrame) -> DataFrame:

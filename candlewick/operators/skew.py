@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.formulas import Series, derive
+from candlewick.functions.formulas import Series, derive, union_all
 from candlewick.runtime import SHUFFLE_SETTING, cut_lineage
 
-# A key is hot if it holds more than this share of the rows, which fewer than a thousand keys can do.
-HOT_SHARE = 0.001
+# A key is hot if it holds more than this part of an even task's rows, which fewer than four keys per task can do.
+HOT_PART_OF_TASK = 0.25
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 65_536
 
@@ -29,6 +29,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(newest).selectExpr(*keys, "newest.*")
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> str:
+    """Count the keys now and give a condition that is true for the few hot ones and false for all others."""
+    hashes = ", ".join(f"{row.hot_key}L" for row in _hot_keys(rows, keys).collect())
+    return f"xxhash64({', '.join(keys)}) IN ({hashes})" if hashes else "false"
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -44,12 +50,10 @@ def salted_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    sizes = facts.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
-    hot = sizes.where(F.col("count") > HOT_SHARE * sizes.selectExpr("sum(count)").scalar())
-    salts = F.broadcast(hot.selectExpr("hot_key", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS salts"))
+    salt_count = f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS salts"
+    salts = F.broadcast(_hot_keys(facts, keys).selectExpr("hot_key", salt_count))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        # Keys are recognised by their hash, so that a flood of null keys is spread as well.
         counted = side.withColumn("hot_key", F.xxhash64(*keys)).join(salts, "hot_key", "left")
         return derive(counted, salt=salt).drop("hot_key", "salts")
 
@@ -88,26 +92,35 @@ def in_blocks(
     series: Series,
     lookback: int,
     compute: Callable[[DataFrame, Series], DataFrame],
-    blocks: int | None = None,
+    long: str = "true",
 ) -> DataFrame:
-    """Apply windows that reach at most ``lookback`` rows back to series too long for one task.
+    """Apply windows that reach at most ``lookback`` rows back, also to series too long for one task.
 
-    The rows are cut into ordered blocks of similar size, wherever the cuts may fall. Each block is given copies
-    of the ``lookback`` rows before it, ``compute`` treats it as a series of its own, and the copies are dropped
-    again. The result equals ``compute(rows, series)``. Spark sizes the blocks unless ``blocks`` is given.
+    The series whose keys meet the condition ``long`` are cut into ordered blocks of similar size, wherever the cuts
+    may fall. Each block is given copies of the ``lookback`` rows before it, ``compute`` treats it as a series of its
+    own, and the copies are dropped again. Any other series is one block. The result equals ``compute(rows, series)``.
     """
-    ordering = [*series.keys, *series.order]
-    ranges = rows.repartitionByRange(blocks, *ordering) if blocks else rows.repartitionByRange(*ordering)
+    whole = derive(rows.where(f"NOT ({long})"), block=f"hash({', '.join(series.keys)})", borrowed="false")
+    ranges = rows.where(long).repartitionByRange(*series.keys, *series.order)
     # The cuts come from a sample, so they are fixed before two branches rely on them.
-    own = cut_lineage(derive(ranges, block="spark_partition_id()", borrowed="false"))
+    cut = cut_lineage(derive(ranges, block="spark_partition_id()", borrowed="false"))
     per_block = Series((*series.keys, "block"), series.order)
 
     # Only a block's last rows can be needed later, and by exactly the blocks of the next few such rows.
-    ends = last_rows(own, per_block, lookback)
+    ends = last_rows(cut, per_block, lookback)
     ends = derive(ends, needed_by=f"array_remove(collect_set(block) {series.ahead(lookback)}, block)")
     borrowed = derive(ends, block="explode(needed_by)", borrowed="true").drop("needed_by")
 
-    # Placing blocks by number rather than by hash keeps two of them from landing in one task.
-    tasks = blocks or int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
-    padded = own.unionByName(borrowed).repartitionById(tasks, "block")
+    # Placing blocks by number rather than by hash keeps two cut ones from landing in one task.
+    padded = union_all([whole, cut, borrowed]).repartitionById(_tasks(rows), "block")
     return compute(padded, per_block).where("NOT borrowed").drop("block", "borrowed")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys with their counts. They go by their hash, so that a flood of null keys is recognised as well."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
+    return sizes.where(F.col("count") > sizes.selectExpr(f"sum(count) / {_tasks(rows)} * {HOT_PART_OF_TASK}").scalar())

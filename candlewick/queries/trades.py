@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import bars, checks, sketches
 from candlewick.queries.common import new_store, read_prices, read_trades
+from candlewick.sources.inputs import read_input
 
 
 def daily_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def trade_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_level_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average and relative strength after every single trade, however busy the symbol."""
-    return bars.indicators_per_trade(read_trades(spark, data_dir))
+    return bars.indicators_per_trade(read_input(spark, data_dir, "trade_ticks"))
 
 
 def trade_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +22,9 @@ from candlewick.sources.filesystem import Folder
 from candlewick.sources.store import Store
 from candlewick.streaming.batches import writer_for
 
+# The state function travels with its tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ALERTS = "rsi_alerts"
 
 
@@ -62,11 +67,7 @@ def zone_changes(bars: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) ->
         closes = np.concatenate([known, new_closes])
         state.update((closes[-LOOKBACK - 1 :].tolist(),))
 
-        changes = np.nan_to_num(np.diff(closes, prepend=np.nan))
-        gains, moves = (
-            np.convolve(sizes, np.ones(INDICATOR_ROWS))[: len(closes)] for sizes in (changes.clip(0), np.abs(changes))
-        )
-        rsi = np.floor(np.divide(10000 * gains, moves, out=np.full(len(moves), 10000.0), where=moves > 0) + 0.5) / 100
+        rsi = _relative_strength(closes)
         zones = np.select([rsi < low, rsi > high], ["low", "high"], "middle")
 
         candidates = np.arange(max(len(known), INDICATOR_ROWS), len(closes))
@@ -87,3 +88,13 @@ def zone_changes(bars: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) ->
         )
     )
     return changed.selectExpr("date_from_unix_date(int(day)) AS date", "symbol", "rsi", "zone", "previous_zone")
+
+
+def _relative_strength(closes: np.ndarray) -> np.ndarray:
+    """The rounded ``rsi`` at each of a series of closes in cents, NaN standing for null; valid from the 14th on."""
+    changes = np.nan_to_num(np.diff(closes, prepend=np.nan))
+    window = np.ones(INDICATOR_ROWS)
+    gains = np.convolve(changes.clip(0), window)[: len(closes)]
+    moves = np.convolve(np.abs(changes), window)[: len(closes)]
+    quotients = np.divide(10000 * gains, moves, out=np.full(len(closes), 10000.0), where=moves > 0)
+    return np.floor(quotients + 0.5) / 100

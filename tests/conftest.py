@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the session's time zone, so the tests use an awkward one.

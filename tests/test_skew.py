@@ -7,16 +7,20 @@ import pytest
 from candlewick.functions.formulas import Series, derive
 from candlewick.operators import skew
 from candlewick.queries import signals
+from candlewick.runtime import SHUFFLE_SETTING
 from tests.comparison import rows_of
 
 
 @pytest.fixture
 def shuffling(spark):
-    """A session that treats small data as it would large data: no automatic broadcasts, no merged partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    """The session, treating small data as it would large data: no automatic broadcasts, no merged partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in (*settings, SHUFFLE_SETTING)}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark
+    for name, value in usual.items():
+        spark.conf.set(name, value)
 
 
 def largest_share(rows):
@@ -24,25 +28,29 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("blocks", [1, 4, 70])
-def test_windows_over_blocks_equal_windows_over_whole_series(spark, blocks):
-    rows = derive(spark.range(200), name="if(id < 150, 'hot', string(id DIV 9))", moment="id DIV 60", id="-id")
+@pytest.mark.parametrize(("tasks", "long"), [(1, "true"), (4, "true"), (70, "true"), (9, "name = 'hot'"), (4, "false")])
+def test_windows_over_blocks_equal_windows_over_whole_series(shuffling, tasks, long):
+    shuffling.conf.set(SHUFFLE_SETTING, tasks)
+    rows = derive(shuffling.range(200), name="if(id < 150, 'hot', string(id DIV 9))", moment="id DIV 60", id="-id")
 
     def compute(part, series):
         return derive(part, recent=f"collect_list(id) {series.over(6)}")
 
     series = Series(("name",), ("moment", "id"))
-    assert rows_of(skew.in_blocks(rows, series, 5, compute, blocks)) == rows_of(compute(rows, series))
+    assert rows_of(skew.in_blocks(rows, series, 5, compute, long)) == rows_of(compute(rows, series))
 
 
-def test_a_single_instant_of_a_single_series_is_split(spark):
-    rows = spark.range(8000).selectExpr("'hot' AS name", "0 AS moment", "id")
+def test_a_single_instant_of_a_hot_series_is_split(shuffling):
+    rows = derive(shuffling.range(9000), name="if(id < 8000, 'hot', string(id DIV 100))", moment="0")
+    hot = skew.is_hot(rows, ["name"])
+    assert rows_of(rows.where(hot).groupBy("name").count()) == [("hot", 8000)]
 
     def compute(part, series):
         return derive(part, seen=f"row_number() {series.over()}")
 
-    numbered = skew.in_blocks(rows, Series(("name",), ("moment", "id")), 14, compute, blocks=8)
-    assert numbered.selectExpr("count(*) = 8000 AND max(seen) < 1500").first()[0]
+    numbered = skew.in_blocks(rows, Series(("name",), ("moment", "id")), 14, compute, hot)
+    assert numbered.selectExpr("count(*) = 9000 AND max(seen) < 1500").first()[0]
+    assert largest_share(numbered) < 0.25
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
