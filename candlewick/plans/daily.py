@@ -75,6 +75,7 @@ def initialise(store: Store, bars: DataFrame, forecast_feed: DataFrame | None =
 
 
 def last_completed_run(store: Store) -> dt.date | None:
+    """The latest run date whose stages all finished."""
     return max(map(dt.date.fromisoformat, _run_log(store).names()), default=None)
 
 

@@ -29,10 +29,12 @@ def store_sized_for(rows: DataFrame, day: str = "date") -> Store:
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars as they stand before the feed is loaded."""
     return read_input(spark, data_dir, "daily_prices")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars as the provider delivered them to all runs."""
     return read_input(spark, data_dir, "price_feed")
 
 

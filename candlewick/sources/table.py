@@ -88,6 +88,7 @@ class Table:
         return current
 
     def exists(self) -> bool:
+        """Whether the table was ever written, even if with no rows."""
         return self.version().number > 0
 
     def partitions(self) -> list[int]:
@@ -95,6 +96,7 @@ class Table:
         return sorted(self.version().writes)
 
     def partition_of(self, day: dt.date) -> int:
+        """The partition that rows of this date belong in."""
         divisor = PERIODS[self.version().period]
         return (day.year * 10_000 + day.month * 100 + day.day) // divisor if divisor else 0
 
@@ -106,6 +108,7 @@ class Table:
         return [partition for (partition,) in rows.selectExpr(self._partition(period)).distinct().collect()]
 
     def partitions_changed_since(self, number: int) -> list[int]:
+        """The partitions that were written to after version ``number``."""
         before = self._load(number).writes if number else {}
         return [partition for partition, ids in self.version().writes.items() if ids != before.get(partition)]
 
