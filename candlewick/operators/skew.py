@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -42,16 +43,23 @@ def salted_join(
     how: str,
     spread_by: str,
     rows_per_salt: int = ROWS_PER_SALT,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a lookup with unique keys, spreading the facts of hot keys over many tasks.
+    """Join facts to a lookup with few rows per key, spreading the facts of hot keys over many tasks.
 
-    A hot key gets a salt for every ``rows_per_salt`` facts, and its lookup row is repeated once per salt.
-    Other keys join as they are. ``spread_by`` is a column that varies within a key.
+    The keys are counted now, once. A hot key gets a salt for every ``rows_per_salt`` facts, and its lookup rows are
+    repeated once per salt. Other keys join as they are. ``spread_by`` is a column that varies within a key.
+    ``sizes`` (the keys and a ``count``) stands in for counting the facts where that would be costly.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    salt_count = f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS salts"
-    salts = F.broadcast(_hot_keys(facts, keys).selectExpr("hot_key", salt_count))
+    sizes = facts.groupBy(*keys).count() if sizes is None else sizes
+    large = sizes.where(F.col("count") > rows_per_salt).select(F.xxhash64(*keys), "count").orderBy(F.desc("count"))
+    hot = dict(large.take(int(shuffle_tasks(facts) / HOT_PART_OF_TASK)))
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    listed = ", ".join(f"({key}L, {min(math.ceil(count / rows_per_salt), MAX_SALTS)}L)" for key, count in hot.items())
+    salts = F.broadcast(facts.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS hot(hot_key, salts)"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         counted = side.withColumn("hot_key", F.xxhash64(*keys)).join(salts, "hot_key", "left")
@@ -112,15 +120,16 @@ def in_blocks(
     borrowed = derive(ends, block="explode(needed_by)", borrowed="true").drop("needed_by")
 
     # Placing blocks by number rather than by hash keeps two cut ones from landing in one task.
-    padded = union_all([whole, cut, borrowed]).repartitionById(_tasks(rows), "block")
+    padded = union_all([whole, cut, borrowed]).repartitionById(shuffle_tasks(rows), "block")
     return compute(padded, per_block).where("NOT borrowed").drop("block", "borrowed")
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle over."""
     return int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys with their counts. They go by their hash, so that a flood of null keys is recognised as well."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
-    return sizes.where(F.col("count") > sizes.selectExpr(f"sum(count) / {_tasks(rows)} * {HOT_PART_OF_TASK}").scalar())
+    return sizes.where(F.col("count") > sizes.selectExpr(f"sum(count) / {shuffle_tasks(rows)} * {HOT_PART_OF_TASK}").scalar())
