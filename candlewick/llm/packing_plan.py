@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import bisect
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 LENGTH_CLASSES = 128
-PATTERN_PIECES = 4
+
+# Most pieces in a pattern. Deeper patterns fit more mixtures, but use up the short pieces that would close gaps, so
+# a plan is made for each depth.
+PATTERN_DEPTHS = (3, 4)
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,6 @@ class Layout:
 
     repeats: int
     runs: tuple[tuple[int, int], ...]
-    from_pattern: bool = False
 
     @property
     def used(self) -> int:
@@ -32,7 +34,7 @@ class Layout:
 
 
 def plan_sequences(
-    histogram: Mapping[int, int], capacity: int, classes: int = LENGTH_CLASSES, pattern_pieces: int = PATTERN_PIECES
+    histogram: Mapping[int, int], capacity: int, classes: int = LENGTH_CLASSES, depths: Sequence[int] = PATTERN_DEPTHS
 ) -> list[Layout]:
     """Layouts with exactly ``histogram[length]`` places of each length, none holding more than ``capacity``."""
     if any(not 0 < length <= capacity for length in histogram):
@@ -41,10 +43,14 @@ def plan_sequences(
     stock[list(histogram)] = list(histogram.values())
     classes = min(classes, capacity)
     class_of = np.rint(np.arange(capacity + 1) * classes / capacity).astype(np.int64)
-    layouts = []
-    for pattern, repeats in _fitted_patterns(np.bincount(class_of, stock), pattern_pieces):
-        layouts += _realised(pattern, repeats, stock, class_of)
-    return _with_residuals(layouts, stock, capacity)
+
+    def plan(depth: int) -> list[Layout]:
+        layouts, left = [], stock.copy()
+        for pattern, repeats in _fitted_patterns(np.bincount(class_of, stock), depth):
+            layouts += _realised(pattern, repeats, left, class_of)
+        return _with_residuals(layouts, left, capacity)
+
+    return min(map(plan, depths), key=lambda layouts: sum(layout.repeats for layout in layouts))
 
 
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -62,7 +68,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
         free = np.append(free, slopes.argmax())
         while (best := np.linalg.lstsq(matrix[:, free], target)[0]).min(initial=0) < 0:
             current = solution[free]
-            reach = np.where(best < 0, current / np.maximum(current - best, 1e-300), np.inf)
+            reach = np.divide(current, current - best, out=np.full(len(free), np.inf), where=best < 0)
             solution[free] = np.maximum(current + reach.min() * (best - current), 0)
             solution[free[reach.argmin()]] = 0
             free = np.delete(free, reach.argmin())
@@ -70,13 +76,13 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
     return solution
 
 
-def _fitted_patterns(counts: np.ndarray, pattern_pieces: int) -> list[tuple[tuple[int, ...], int]]:
+def _fitted_patterns(counts: np.ndarray, depth: int) -> list[tuple[tuple[int, ...], int]]:
     """The patterns in use, those with the longest pieces first, and their whole repeat counts.
 
     Errors are weighted by length, because short pieces that are left over still pack well and long ones do not.
     """
     full = len(counts) - 1
-    patterns = [pattern for pattern in _patterns(full, full, pattern_pieces) if all(counts[size] for size in pattern)]
+    patterns = [pattern for pattern in _patterns(full, full, depth) if all(counts[size] for size in pattern)]
     uses = np.zeros((len(counts), len(patterns)))
     for column, pattern in enumerate(patterns):
         for size in pattern:
@@ -115,7 +121,7 @@ def _realised(pattern: tuple[int, ...], repeats: int, stock: np.ndarray, class_o
         count = min(repeats, *(int(stock[length]) // times for length, times in taken.items()))
         stock -= count * (stock - left)
         repeats -= count
-        yield Layout(count, tuple(taken.items()), from_pattern=True)
+        yield Layout(count, tuple(taken.items()))
 
 
 def _with_residuals(layouts: list[Layout], stock: np.ndarray, capacity: int) -> list[Layout]:
@@ -129,10 +135,10 @@ def _with_residuals(layouts: list[Layout], stock: np.ndarray, capacity: int) ->
             times = min(room // length, waiting)
             count = min(layout.repeats, waiting // times)
             waiting -= count * times
-            filled = Layout(count, (*layout.runs, (length, times)), layout.from_pattern)
+            filled = Layout(count, (*layout.runs, (length, times)))
             bisect.insort(by_room, (room - length * times, filled), key=_room)
             if layout.runs and count < layout.repeats:
-                bisect.insort(by_room, (room, Layout(layout.repeats - count, layout.runs, layout.from_pattern)), key=_room)
+                bisect.insort(by_room, (room, Layout(layout.repeats - count, layout.runs)), key=_room)
     return [layout for _, layout in by_room]
 
 
