@@ -6,6 +6,7 @@ the patterns miss, such as ``ann [at] example [dot] org`` or a phone number with
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ _PATTERNS = {
 KINDS = tuple(_PATTERNS)
 
 _DIGITS = regex.compile("[0-9]+")
+_RUN = regex.compile("[0-9]+|[a-z]+")
 _AT_SIGN = regex.compile(r"\w\W{0,2}(?:@|\bat\b)\W{0,2}\w.*(?:\.|\bdot\b)\W{0,2}\w", regex.IGNORECASE)
 
 # Other ways in which people write each kind, as replacements. Labelled spans are shown in them during training.
@@ -190,6 +192,7 @@ def _is_valid(kind: str, found: str) -> bool:
 def _variant(found: str, kind: str, random: np.random.Generator) -> np.ndarray:
     """Symbols and tags to show in the place of a labelled span."""
     tag, draw = 1 + KINDS.index(kind), random.random()
+    found = _RUN.sub(lambda run: _reworded(run[0], random), found)
     if draw < 0.2:
         shape = _LOOKALIKES[random.integers(len(_LOOKALIKES))]
         found, tag = "".join(str(random.integers(10)) if mark == "#" else mark for mark in shape), 0
@@ -200,6 +203,14 @@ def _variant(found: str, kind: str, random: np.random.Generator) -> np.ndarray:
     return np.stack([symbols, np.full_like(symbols, tag)])
 
 
+def _reworded(run: str, random: np.random.Generator) -> str:
+    """Often other digits or letters in the place of a run of them, so that shapes are learned rather than values."""
+    if random.random() < 0.6:
+        return run
+    alphabet, length = (string.digits, len(run)) if run.isdigit() else (string.ascii_lowercase, random.integers(2, 10))
+    return "".join(alphabet[place] for place in random.integers(len(alphabet), size=length))
+
+
 def _cut(tagged: np.ndarray, start: int) -> np.ndarray:
     """One training stretch of symbols and tags, padded where it reaches beyond the text."""
     stretch = np.zeros((2, _STEP_CHARACTERS), np.uint8)
