@@ -70,7 +70,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_word
     found = salted_join(passages, windows, ["passage"], "inner", "doc_id").selectExpr(
         "doc_id", "flatten(transform(starts, start -> sequence(start, start + length - 1))) AS hit_words", "item_ids"
     )
-    merged = (f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}" for name in ("hit_words", "item_ids"))
+    names = ("hit_words", "item_ids")
+    merged = (f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}" for name in names)
     return found.groupBy("doc_id").agg(*map(F.expr, merged))
 
 
@@ -86,7 +87,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
     """The places ``doc_id, start, length`` at which a window's rarest shingle stands where the window needs it."""
-    wanted = windows.selectExpr("passage", "length", "split(passage, ' ') AS words", f"least(length, {shingle_words}) AS width")
+    wanted = windows.selectExpr("*", "split(passage, ' ') AS words", f"least(length, {shingle_words}) AS width")
     widths = [row.width for row in wanted.select("width").distinct().collect()] or [shingle_words]
     wanted = wanted.selectExpr("*", "explode(sequence(0, length - width)) AS offset").selectExpr(
         "passage", "length", "offset", "xxhash64(slice(words, offset + 1, width)) AS shingle"

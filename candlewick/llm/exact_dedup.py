@@ -143,7 +143,8 @@ def _refuted(claims: DataFrame, docs: DataFrame, winners: DataFrame) -> DataFram
 def _regrouped(claims: DataFrame, refuted: DataFrame) -> DataFrame:
     """Group the refuted documents by their very texts, and count all groups anew."""
     winners = refuted.groupBy("text").agg(F.max("doc_id").alias("keep_id"))
-    moved = salted_join(refuted, winners, ["text"], "inner", "doc_id", _TEXTS_PER_SALT).withColumn("member", F.lit(False))
+    moved = salted_join(refuted, winners, ["text"], "inner", "doc_id", _TEXTS_PER_SALT)
+    moved = moved.withColumn("member", F.lit(False))
     group = ["digest", "keep_id", "member"]
     claims = cut_lineage(without_ids(claims, refuted).select("doc_id", *group).union(moved.select("doc_id", *group)))
     return salted_join(claims, claims.groupBy(*group).agg(F.count("*").alias("group_size")), group, "inner", "doc_id")

@@ -138,7 +138,8 @@ def _label(model: LanguageModel, contents: pa.Array) -> dict[str, pa.Array]:
     changes = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
     firsts, ends = changes[:-1], changes[1:]
     origins = bounds[owners[firsts]]
-    runs = pa.StructArray.from_arrays([firsts - origins, ends - origins, names.take(labels[firsts])], ["start", "end", "lang"])
+    fields = {"start": firsts - origins, "end": ends - origins, "lang": names.take(labels[firsts])}
+    runs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return {
         "lang": names.take(np.where(lengths > 0, shares.argmax(axis=1), len(model.languages))),
         "score": pa.array(np.minimum(shares.max(axis=1), 1.0)),
@@ -157,9 +158,12 @@ def _words(contents: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct.dictionary, words[words >= 0], lengths
 
 
-def _lexicon(vocabulary: pa.Array, words: np.ndarray, labels: np.ndarray, languages: int) -> tuple[pa.Array, np.ndarray]:
+def _lexicon(
+    vocabulary: pa.Array, words: np.ndarray, labels: np.ndarray, languages: int
+) -> tuple[pa.Array, np.ndarray]:
     """The frequent words and their classes: 1 if languages share the word, else 2 plus its language's number."""
-    uses = np.bincount(words * np.int64(languages) + labels, minlength=len(vocabulary) * languages).reshape(-1, languages)
+    uses = np.zeros((len(vocabulary), languages), np.int32)
+    np.add.at(uses, (words, labels), 1)
     frequent = np.flatnonzero(uses.sum(axis=1) >= _LEXICON_COUNT)
     rates = uses[frequent] / uses.sum(axis=0)
     owned = rates.max(axis=1) >= _LEXICON_SHARE * rates.sum(axis=1)

@@ -73,7 +73,8 @@ def _recurring_lines(docs: DataFrame, min_documents: int, leading_tokens: int, s
     located = cut_lineage(located)
     forms = cut_lineage(_forms_in_crowded_leaves(located, min_documents))
     examples = _tokenised(lines.join(broadcast_if_small(forms.drop("count")), ["doc_id", "line_number"]))
-    templates = _templates(cut_lineage(examples.select("leaf", "form", "documents", "tokens")), min_documents, similarity)
+    examples = cut_lineage(examples.select("leaf", "form", "documents", "tokens"))
+    templates = _templates(examples, min_documents, similarity)
 
     matched = salted_join(located, templates, ["leaf", "form"], "inner", "doc_id, line_number", sizes=forms)
     matched = cut_lineage(matched.select("doc_id", "line_number", "template"))

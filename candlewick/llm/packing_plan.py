@@ -125,7 +125,7 @@ def _realised(pattern: tuple[int, ...], repeats: int, stock: np.ndarray, class_o
 
 
 def _with_residuals(layouts: list[Layout], stock: np.ndarray, capacity: int) -> list[Layout]:
-    """Best fit decreasing on whole layouts: each length goes into the tightest room that holds it, or a new sequence."""
+    """Best fit decreasing on whole layouts: each length goes into the tightest room for it, or a new sequence."""
     by_room = sorted(((capacity - layout.used, layout) for layout in layouts), key=_room)
     for length in np.flatnonzero(stock)[::-1].tolist():
         waiting = int(stock[length])

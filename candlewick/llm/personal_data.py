@@ -67,7 +67,7 @@ class Span(NamedTuple):
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The leftmost non-overlapping matches of each kind that pass its check, by start and then in the order of KINDS."""
+    """Each kind's leftmost non-overlapping matches that pass its check, by start and then in the order of KINDS."""
     kinds = KINDS[:1] * ("@" in text) + KINDS[1:] * bool(_DIGITS.search(text))
     matches = ((kind, match) for kind in kinds for match in _PATTERNS[kind].finditer(text))
     return _in_order([Span(*match.span(), kind) for kind, match in matches if _is_valid(kind, match[0])])

@@ -53,7 +53,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return found.select(
-        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("segments").alias("n_segments")
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+        F.size("segments").alias("n_segments"),
     )
 
 

@@ -85,7 +85,8 @@ def gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray) -> Weight
     (length, count), trace = windows.shape, []
     states = _sweep(weights, windows, trace)
     emissions = _emissions(weights, states).transpose(2, 0, 1).reshape(length * count, -1)
-    by_emission, by_transition = chains.gradients(emissions, np.full(count, length), weights["transitions"], tags.T.ravel())
+    lengths = np.full(count, length)
+    by_emission, by_transition = chains.gradients(emissions, lengths, weights["transitions"], tags.T.ravel())
     by_emission = by_emission.reshape(count, length, -1).transpose(1, 2, 0)
     by_emission = np.stack([by_emission, by_emission[::-1]], axis=1)
     by_output = weights["output"].mT @ by_emission

@@ -82,13 +82,15 @@ def write_token_files(
                 starts = tokens_before + offsets_of([len(array) // id_bytes for array in arrays])
                 file.write(b"".join(frames))
                 tokens_before = starts[-1]
-                columns = [rows["doc_id"], [name] * len(rows), places[:-1], np.diff(places), np.diff(starts), starts[:-1]]
+                extents = places[:-1], np.diff(places), np.diff(starts), starts[:-1]
+                columns = [rows["doc_id"], [name] * len(rows), *extents]
                 yield pa.record_batch(columns, names=[field.split()[0] for field in _INDEX.split(",")])
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
     files = docs.sparkSession.read.schema(_INDEX).parquet(f"{folder}/index").groupBy("file")
-    files.agg(F.min("doc_id").alias("first_doc_id"), F.sum("n_tokens").alias("n_tokens")).write.parquet(f"{folder}/files")
+    files = files.agg(F.min("doc_id").alias("first_doc_id"), F.sum("n_tokens").alias("n_tokens"))
+    files.write.parquet(f"{folder}/files")
     manifest = {
         "id_bytes": id_bytes,
         "end_id": encoder.end_id,
@@ -128,8 +130,9 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: DataFrame | None
     files = spark.read.parquet(f"{folder}/files").select("file", F.sum("n_tokens").over(earlier).alias("before"))
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     index = index if doc_ids is None else with_ids(index, doc_ids)
-    index = index.join(broadcast_if_small(files), "file").withColumn("start", F.expr("coalesce(before, 0) + file_start"))
-    dealt = index.repartition("file", F.expr(f"byte_offset DIV {_TASK_BYTES}")).sortWithinPartitions("file", "byte_offset")
+    index = index.join(broadcast_if_small(files), "file").selectExpr("*", "coalesce(before, 0) + file_start AS start")
+    stretch = F.expr(f"byte_offset DIV {_TASK_BYTES}")
+    dealt = index.repartition("file", stretch).sortWithinPartitions("file", "byte_offset")
     return dealt.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

@@ -22,7 +22,7 @@ _TRACKING = r"(?i)^(utm_[^=]*|ref|gclid|fbclid)(=|$)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A verdict, ``allow`` or ``block``, for the paths starting with ``path`` on a lower-case host and its subdomains."""
+    """``allow`` or ``block`` the paths that start with ``path`` on a lower-case host and its subdomains."""
 
     verdict: str
     host: str
@@ -78,7 +78,8 @@ def judge_urls(
         canonical_url(url).alias("canonical_url"),
     )
     probed = BlockedBloom.of(entries, "canonical_url", bits_per_url, max_blocks).probe(parsed, "canonical_url")
-    checked = salted_join(probed.where("possible_hit"), entries.hint("shuffle_hash"), ["canonical_url"], "left", "page_id")
+    hashed = entries.hint("shuffle_hash")
+    checked = salted_join(probed.where("possible_hit"), hashed, ["canonical_url"], "left", "page_id")
     ruled = probed.where("NOT possible_hit").unionByName(checked, True).withColumn("fit", _longest_fit(rules))
     return ruled.selectExpr(
         "page_id",
@@ -95,7 +96,10 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     """The name and verdict of the deciding rule, or null."""
     dotted_host = F.concat(F.lit("."), "host")
     fits = [
-        F.when(dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path), F.lit([rule.name, rule.verdict]))
+        F.when(
+            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            F.lit([rule.name, rule.verdict]),
+        )
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     ]
     return F.coalesce(*fits, F.lit(None).cast("array<string>"))

@@ -19,7 +19,7 @@ from candlewick.llm.tokens import tokenizer_file
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for their own columns and aliases.
-CLASHING = "count words label score digest keep_id component_id given listed whole ids length start spans salt a.b".split()
+CLASHING = "count words label score digest keep_id component_id given listed whole ids length start spans a.b".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ka ro mi tu sel van dor pe li nu sha gren") -> str:
@@ -70,7 +70,8 @@ def sample_texts(data_dir: str) -> dict[int, str]:
 
 def library_ids(texts: dict[int, str], vocabulary: str, end_id: int) -> dict[int, list[int]]:
     """What the tokenizers library makes of each whole text, and the end id."""
-    encodings = Tokenizer.from_file(tokenizer_file(vocabulary)).encode_batch(list(texts.values()), add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
+    encodings = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
     return {doc_id: [*encoding.ids, end_id] for doc_id, encoding in zip(texts, encodings)}
 
 

@@ -15,7 +15,8 @@ def chances(emissions):
     """Every label sequence with its probability."""
     paths = list(itertools.product(range(3), repeat=len(emissions)))
     scores = [sum(emissions[step] for step in enumerate(path)) for path in paths]
-    scores = np.exp([score + sum(TRANSITIONS[move] for move in itertools.pairwise(path)) for score, path in zip(scores, paths)])
+    moves = [sum(TRANSITIONS[move] for move in itertools.pairwise(path)) for path in paths]
+    scores = np.exp(np.add(scores, moves))
     return dict(zip(paths, scores / scores.sum()))
 
 

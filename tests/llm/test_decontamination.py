@@ -35,7 +35,8 @@ def test_query_equals_its_sql_and_runs_no_python(spark, sample_dir, sql_only):
 
 def test_worked_example(spark):
     items = [(9, "a b c d e f g h i j k"), (10, "Short, ÉTÉ item"), (11, "B c d e f g h i j k")]
-    docs = ["x A-b c d e f g h i j_k y", "a b c d e f g h i", "j i h g f e d c b a", "short ÉTÉ item!", "short été item"]
+    docs = ["x A-b c d e f g h i j_k y", "a b c d e f g h i", "j i h g f e d c b a"]
+    docs += ["short ÉTÉ item!", "short été item"]
     assert by_id(contamination(frame(spark, docs), frame(spark, items, "item_id"))) == {
         0: (13, list(range(1, 12)), ["11", "9"]),
         1: (9, [], []),

@@ -68,7 +68,8 @@ def test_odd_rows(spark):
     assert verdicts(find_copies(docs)) == expected
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
-    assert {key: row[0] for key, row in by_id(kept).items()} == {k: v for k, v in corpora.ODD_DOCUMENTS.items() if k != 1}
+    assert dict(kept.select("doc_id", "text").collect()) | {1: ""} == corpora.ODD_DOCUMENTS
+    assert set(by_id(kept)) == set(expected) - {1}
 
 
 def test_empty_tables(spark):

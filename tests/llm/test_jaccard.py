@@ -28,7 +28,8 @@ def components_of(nodes, links):
 
 
 def sets_of(documents, width):
-    words = {key: re.findall(r"[^\x20\x09-\x0D]+", text.translate(corpora.LOWER_ASCII)) for key, text in documents.items()}
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+    words = {key: word.findall(text.translate(corpora.LOWER_ASCII)) for key, text in documents.items()}
     return {
         key: {tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))}
         for key, own in words.items()
@@ -57,7 +58,8 @@ def edited(text, chance, edits):
 def crowds():
     """Two crowds of near copies that overlap, with many members on either side of the threshold."""
     chance, base = random.Random(3), prose(5, 90)
-    texts = [edited(origin, chance, chance.randint(0, 3)) for origin in (base, edited(base, chance, 3)) for _ in range(90)]
+    origins = base, edited(base, chance, 3)
+    texts = [edited(origin, chance, chance.randint(0, 3)) for origin in origins for _ in range(90)]
     chance.shuffle(texts)
     return dict(enumerate(texts))
 
@@ -105,7 +107,8 @@ def test_the_tree_keeps_every_similar_set_and_prunes_unrelated_ones():
     texts = [edited(prose(number % 100, 80), chance, number % 3) for number in range(600)]
     points = count_vectors(*shingle_sets(pa.array(texts), 5))
     tree, everyone = CountTree(points), np.ones(len(texts), bool)
-    found = {(probe, hit) for probe in range(600) for hit in tree.search(points[probe], Fraction(4, 5), everyone).tolist()}
+    hits = [tree.search(point, Fraction(4, 5), everyone).tolist() for point in points]
+    found = {(probe, hit) for probe, own in enumerate(hits) for hit in own}
     assert set(links_of(sets_of(dict(enumerate(texts)), 5), 80)) <= found
     assert all(probe % 100 == hit % 100 for probe, hit in found)
 

@@ -43,7 +43,8 @@ def test_a_text_is_split_where_its_language_changes_and_judged_as_a_whole(spark,
 
 
 def test_transitions_give_a_shared_word_the_language_around_it(spark, model):
-    found = by_id(identify_languages(frame(spark, ["karo tusel mi vanka selro", "zéouf briel mi ançzé ellebri"]), model))
+    docs = frame(spark, ["karo tusel mi vanka selro", "zéouf briel mi ançzé ellebri"])
+    found = by_id(identify_languages(docs, model))
     assert (found[0][2], found[1][2]) == ([(0, 5, "hill")], [(0, 5, "lake")])
 
 

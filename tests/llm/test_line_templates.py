@@ -46,7 +46,8 @@ def test_query_equals_brute_force_and_runs_no_python(spark, sample_dir, sql_only
 def test_variable_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark):
     names = ["Ann", "Bo", "Cy", "Di", "Ed", "Flo"]
     bodies = [f"This page was {prose(number, 5)}" for number in range(6)]
-    docs = frame(spark, [f"{body}\n\nThis page was  edited by {name} on 0{len(body)}/May" for body, name in zip(bodies, names)])
+    footers = [f"This page was  edited by {name} on 0{number}/May" for number, name in enumerate(names)]
+    docs = frame(spark, [f"{body}\n\n{footer}" for body, footer in zip(bodies, footers)])
     assert by_id(recurring_lines(docs)) == dict.fromkeys(range(6), (2, "This page was edited by <*> on <*>"))
     assert by_id(drop_recurring_lines(docs)) == {number: (f"{body}\n", 3, 1) for number, body in enumerate(bodies)}
 

@@ -25,7 +25,8 @@ def count_sequences(rows, capacity):
 
 def expected_pieces(texts, capacity):
     documents = library_ids(texts, queries.PACKING_VOCABULARY, 1).items()
-    return {(key, at // capacity): ids[at : at + capacity] for key, ids in documents for at in range(0, len(ids), capacity)}
+    cuts = ((key, ids, start) for key, ids in documents for start in range(0, len(ids), capacity))
+    return {(key, start // capacity): ids[start : start + capacity] for key, ids, start in cuts}
 
 
 def test_query_places_every_piece_in_hardly_more_sequences_than_the_tokens_need(spark, sample_dir):
@@ -33,7 +34,8 @@ def test_query_places_every_piece_in_hardly_more_sequences_than_the_tokens_need(
     assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", *["bigint"] * 5]
     rows, pieces = result.collect(), expected_pieces(corpora.sample_texts(sample_dir), 4096)
-    assert sorted(row[:5] for row in rows) == sorted((*key, 4096 * key[1], len(ids), checksum(ids)) for key, ids in pieces.items())
+    expected = ((*key, 4096 * key[1], len(ids), checksum(ids)) for key, ids in pieces.items())
+    assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_sequences(rows, 4096) <= 1.005 * sum(map(len, pieces.values())) / 4096 + 1
 
 
@@ -67,7 +69,8 @@ def test_a_plan_has_exactly_one_place_for_every_piece(capacity, pieces, scale):
 
 
 def test_one_very_common_length(spark):
-    pieces = spark.range(6_000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 5, id % 40 + 1) AS length", "-1 AS offset")
+    lengths = "if(id % 3 = 0, 5, id % 40 + 1) AS length"
+    pieces = spark.range(6_000).selectExpr("id AS doc_id", "0 AS piece", lengths, "-1 AS offset")
     rows = pack_pieces(pieces, 64).collect()
     assert sorted(row.doc_id for row in rows) == list(range(6_000))
     assert count_sequences(rows, 64) <= 1.01 * sum(row.length for row in rows) / 64
@@ -76,7 +79,8 @@ def test_one_very_common_length(spark):
 def test_odd_rows_come_back_from_their_sequences(spark):
     encoder = Encoder(spark, tokenizer_file(queries.PACKING_VOCABULARY), 1)
     packed = pack_pieces(cut_pieces(corpora.odd_frame(spark), encoder, 512), 512)
-    rows, sequences = packed.collect(), {row[0]: np.frombuffer(row.ids, "<u4") for row in join_sequences(packed).collect()}
+    rows = packed.collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in join_sequences(packed).collect()}
     assert count_sequences(rows, 512) == len(sequences)
     found = {(row.doc_id, row.piece): sequences[row.sequence_id][row.offset :][: row.length].tolist() for row in rows}
     assert found == expected_pieces(corpora.ODD_DOCUMENTS, 512) and len(found) == len(rows)

@@ -90,7 +90,8 @@ def test_training_on_labelled_spans_teaches_a_new_format(spark):
         return seed, f"{before} {number} {prose(-seed, 12)}", [(len(before) + 1, len(before) + 13, "phone")]
 
     rows = [*map(labelled, range(60)), (60, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, marks array<struct<start: int, end: int, kind: string>>")
+    marks = "array<struct<start: int, end: int, kind: string>>"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, marks {marks}")
     unseen = labelled(100)
     found = find_personal_data(frame(spark, [unseen[:2]]), fit_tagger(docs, "marks", steps=100))
     assert by_id(found) == {100: ([(*unseen[2][0], "tagger")],)}
@@ -111,11 +112,13 @@ def test_gradients_equal_finite_differences():
 
     for name, gradient in tagger.gradients(weights, windows, tags).items():
         nudge = 1e-7 * chance.normal(size=gradient.shape)
-        assert loss(weights | {name: weights[name] + nudge}) - loss(weights) == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+        change = loss(weights | {name: weights[name] + nudge}) - loss(weights)
+        assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
 def test_windows_agree_with_decoding_the_text_in_one_piece(weights):
-    symbols, bounds = tagger.symbols_of(pa.array([" ".join(f"the and of {n}.20.30.41 to the in" for n in range(10, 90))]))
+    text = " ".join(f"the and of {number}.20.30.41 to the in" for number in range(10, 90))
+    symbols, bounds = tagger.symbols_of(pa.array([text]))
     whole = chains.best_paths(tagger.tag_scores(weights, symbols[:, None]), weights["transitions"])[:, 0]
     windowed = np.zeros_like(whole)
     for _, tag, start, end in tagger.tagged_runs(weights, symbols, bounds):

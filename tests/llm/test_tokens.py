@@ -56,7 +56,8 @@ def write(docs, folder, end_id=2):
 
 
 def test_query_accounts_for_every_id(spark, sample_dir):
-    expected = {key: (start, len(ids), checksum(ids)) for key, (start, ids) in stored(corpora.sample_texts(sample_dir)).items()}
+    documents = stored(corpora.sample_texts(sample_dir))
+    expected = {key: (start, len(ids), checksum(ids)) for key, (start, ids) in documents.items()}
     result = queries.token_files(spark, sample_dir)
     assert by_id(result) == expected and {kind for _, kind in result.dtypes} == {"bigint"}
 
@@ -68,7 +69,8 @@ def test_single_documents_are_read_by_offset_and_the_dictionary_pays(spark, tmp_
     assert len({entry["file"] for entry in index}) > 1
     (tmp_path / "frames" / "left-by-a-lost-task.bin").write_bytes(b"unfinished")
     wanted = [0, 17, 18, 29_999]
-    assert read_back(spark, tmp_path, frame(spark, [(key, "") for key in wanted])) == {key: expected[key] for key in wanted}
+    found = read_back(spark, tmp_path, frame(spark, [(key, "") for key in wanted]))
+    assert found == {key: expected[key] for key in wanted}
 
     entry, plain = index[17], np.array(expected[17][1], "<u2").tobytes()
     one = (tmp_path / "frames" / entry["file"]).read_bytes()[entry["byte_offset"] :][: entry["byte_length"]]
