@@ -5,14 +5,17 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import importlib
+import json
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
+from candlewick.operators.column_checks import run_declared_checks
 from candlewick.operators.forecasts import ESTIMATORS
-from candlewick.plans import daily, indicator_tables, loading, publishing
+from candlewick.plans import daily, indicator_tables, loading, publishing, reporting
 from candlewick.sources import export, price_files
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.store import Store
@@ -24,6 +27,7 @@ REFRESHES = {
     "symbol-marks": indicator_tables.refresh_per_symbol,
     "repair": lambda store: indicator_tables.repair(store, store.prices.read()),
     "full": indicator_tables.rebuild,
+    "further": indicator_tables.rebuild_further,
 }
 
 # Each streaming job, and the schema of the files that it expects in the landing folder.
@@ -53,17 +57,24 @@ _OPTIONS = {
     "--run-date": {"required": True, "type": dt.date.fromisoformat, "help": "day of the run, as YYYY-MM-DD"},
     "--symbols": {"nargs": "+", "help": "symbols to extract, instead of those on the watchlist"},
     "--estimator": {"choices": ESTIMATORS, "default": "least_squares", "help": "how forecast models are fitted"},
+    "--whole-fetches": {"action": "store_true", "help": "let one unusable row refuse its symbol's whole fetch"},
     "--mode": {"choices": REFRESHES, "default": "common-mark", "help": "which rows are computed"},
     "--to": {"required": True, "help": "new folder for the result"},
     "--landing": {"required": True, "help": "folder in which the stream's Parquet files land"},
     "--every": {"help": "trigger interval, such as '1 minute'; without it the job ends when it has caught up"},
+    "--symbol": {"help": "the symbol to show, instead of all"},
+    "--soc-symbol": {"help": "whose oscillator to show beside the true range, instead of the symbol's own"},
+    "--start": {"type": dt.date.fromisoformat, "default": dt.date.min, "help": "first day to show, as YYYY-MM-DD"},
+    "--end": {"type": dt.date.fromisoformat, "default": dt.date.max, "help": "last day to show, as YYYY-MM-DD"},
+    "report": {"choices": reporting.REPORTS},
+    "declarations": {"type": Path, "help": 'JSON file with a list of checks such as ["prices", "not_null", ["close"]]'},
     "job": {"choices": STREAMS},
     "name": {"help": "module and function in candlewick.queries, such as reports.report_dma"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a key check fails."""
+    """Run one command. The exit status is 1 if a check fails."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("candlewick").config(map=_SESSION_SETTINGS).getOrCreate()
     try:
@@ -86,13 +97,17 @@ def _parser() -> argparse.ArgumentParser:
 
     store = ("--store", "--period")
     add("init", _initialise, *store, "--inputs")
-    add("run", _run, *store, "--inputs", "--run-date", "--symbols", "--estimator")
-    add("catch-up", _catch_up, *store, "--inputs", "--symbols", "--estimator")
+    add("run", _run, *store, "--inputs", "--run-date", "--symbols", "--estimator", "--whole-fetches")
+    add("catch-up", _catch_up, *store, "--inputs", "--symbols", "--estimator", "--whole-fetches")
     add("backfill", _backfill, *store, "--inputs", "--downloads")
     add("refresh", _refresh, *store, "--mode")
     add("check", _check, *store)
+    add("check-columns", _check_columns, "declarations", *store, "--inputs")
+    add("audit", _audit, *store, "--to")
+    add("report", _report, "report", *store, "--to", "--symbol", "--soc-symbol", "--start", "--end")
     add("export", _export, *store, "--to")
     add("stream", _stream, "job", *store, "--landing", "--every")
+    add("close-minutes", _close_minutes, *store)
     add("query", _query, "name", "--inputs", "--to")
     return parser
 
@@ -108,13 +123,13 @@ def _initialise(store: Store, options: argparse.Namespace) -> None:
 def _run(store: Store, options: argparse.Namespace) -> None:
     """Perform one scheduled run: extract, load, forecast, refresh, check, snapshot."""
     price_feed = read_input(store.spark, options.inputs, "price_feed")
-    daily.DailyRun(store, options.run_date, price_feed, _symbols(store, options), options.estimator).perform()
+    daily.DailyRun(store, options.run_date, price_feed, _symbols(store, options), **_choices(options)).perform()
 
 
 def _catch_up(store: Store, options: argparse.Namespace) -> None:
     """Perform every run of the feed that is still pending, oldest first."""
     price_feed = read_input(store.spark, options.inputs, "price_feed")
-    for run_date in daily.catch_up(store, price_feed, _symbols(store, options), options.estimator):
+    for run_date in daily.catch_up(store, price_feed, _symbols(store, options), **_choices(options)):
         print(f"completed the run of {run_date}")
 
 
@@ -143,6 +158,32 @@ def _check(store: Store, _: argparse.Namespace) -> None:
         raise publishing.ChecksFailed(store)
 
 
+def _check_columns(store: Store, options: argparse.Namespace) -> None:
+    """Run declared not-null and uniqueness checks on stored tables and input tables."""
+    declarations = json.loads(options.declarations.read_text())
+    names = {table for table, _, _ in declarations}
+    stored = {name: table for name, table in store.daily_tables().items() if name in names}
+    _require(*stored.values())
+    inputs = {name: read_input(store.spark, options.inputs, name) for name in names & schemas.INPUTS.keys()}
+    report = run_declared_checks(inputs | {name: table.read() for name, table in stored.items()}, declarations)
+    report.summary.orderBy("table_name", "check_name", "column_names").show(len(declarations), truncate=False)
+    if not report.passed:
+        raise SystemExit("declared checks failed")
+
+
+def _audit(store: Store, options: argparse.Namespace) -> None:
+    """Write, as Parquet, every stored indicator or snapshot value that the stored prices would not give now."""
+    _require(store.prices)
+    reporting.audit(store).write.parquet(options.to)
+
+
+def _report(store: Store, options: argparse.Namespace) -> None:
+    """Write the data of a report, taken from the stored indicator tables, as Parquet."""
+    _require(*store.indicators.values())
+    choices = options.symbol, options.soc_symbol, options.start, options.end
+    reporting.stored_report(store, options.report, *choices).write.parquet(options.to)
+
+
 def _export(store: Store, options: argparse.Namespace) -> None:
     """Write the indicator tables as one sorted CSV data set."""
     _require(*store.indicators.values())
@@ -155,6 +196,12 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
     job(store, stream_input(store.spark, options.landing, schema), options.every).awaitTermination()
 
 
+def _close_minutes(store: Store, _: argparse.Namespace) -> None:
+    """Publish the minute bars that are still open, once their stream has ended."""
+    _require(store.held_trades)
+    trades.close_minute_bars(store)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     module, _, function = options.name.partition(".")
@@ -172,6 +219,10 @@ def _require(*tables: Table) -> None:
             raise SystemExit(f"there is no table at {table.path}")
 
 
+def _choices(options: argparse.Namespace) -> dict[str, str | bool]:
+    return {"estimator": options.estimator, "whole_fetches": options.whole_fetches}
+
+
 def _symbols(store: Store, options: argparse.Namespace) -> DataFrame:
     if options.symbols:
         return store.spark.createDataFrame([(symbol,) for symbol in options.symbols], "symbol string")

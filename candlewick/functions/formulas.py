@@ -30,6 +30,10 @@ class Series:
         """Window over up to ``rows`` rows after this one."""
         return self._window(f"ROWS BETWEEN 1 FOLLOWING AND {rows} FOLLOWING")
 
+    def around(self, rows: int) -> str:
+        """Window over the row and up to ``rows`` rows on either side."""
+        return self._window(f"ROWS BETWEEN {rows} PRECEDING AND {rows} FOLLOWING")
+
     def newest_first(self) -> Series:
         """The same series in reverse order."""
         return Series(self.keys, tuple(f"{column} DESC" for column in self.order))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from candlewick.functions.calendar import weekdays_between
 from candlewick.functions.formulas import DAILY, derive, first_that_holds, one_row_per_match, summarise, union_all
-from candlewick.operators.bars import with_trade_date
+from candlewick.operators.bars import usable_trades, with_trade_date
 from candlewick.operators.skew import salted_join
 from candlewick.schemas import BAR_KEY, MEASURES, PRICES
 
@@ -98,12 +98,13 @@ def weekday_gaps(prices: DataFrame) -> DataFrame:
     return gaps.where("missing_weekdays > 0")
 
 
-def reconcile_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per symbol and day with trades, how many were priced outside the stored bar's range."""
+def reconcile_trades(ticks: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per symbol and day with usable trades, how many were priced outside the stored bar's range."""
     bars = prices.selectExpr(*BAR_KEY, "high", "low", "true AS has_bar")
-    prints = with_trade_date(trades).selectExpr(*BAR_KEY, "trade_id", "price")
+    prints = with_trade_date(usable_trades(ticks.select("trade_id", "symbol", "traded_at", "price")))
+    sizes = with_trade_date(ticks).groupBy(*BAR_KEY).count()
     days = summarise(
-        salted_join(prints, bars, BAR_KEY, "left", spread_by="trade_id"),
+        salted_join(prints, bars, BAR_KEY, "left", spread_by="trade_id", sizes=sizes),
         ["date", "symbol"],
         trades="count(*)",
         above_high="sum(int(price > high))",

@@ -30,7 +30,8 @@ def extract(feed: DataFrame, symbols: DataFrame) -> DataFrame:
     wanted = feed.where(f"{HAS_KEY} AND {IN_FETCH_RANGE} AND NOT ({_PRICE_FAULTS['infinite_measure']})")
     wanted = derive(wanted, **{measure: finite_or_null(measure) for measure in MEASURES})
     once = wanted.selectExpr(*EXTRACT.names).distinct()
-    return salted_join(once, symbols.select("symbol").distinct(), ["symbol"], "semi", spread_by="row_id")
+    listed, sizes = symbols.select("symbol").distinct(), feed.groupBy("symbol").count()
+    return salted_join(once, listed, ["symbol"], "semi", spread_by="row_id", sizes=sizes)
 
 
 def unusable_prices(feed: DataFrame) -> DataFrame:
@@ -73,6 +74,17 @@ def newest(*parts: DataFrame) -> DataFrame:
     return latest(union_all(parts), BAR_KEY, DELIVERY_ORDER)
 
 
+def take_newer(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A table with unique keys after taking in deliveries. A stored row yields to any delivery that is not older."""
+    return _beside_stored(stored, delivered, "full").selectExpr(*BAR_KEY, "inline(array(if(wins, new, old)))")
+
+
+def changed_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The keys that ``take_newer`` would insert or give another high, low or close: those that indicators notice."""
+    moved = " OR ".join(f"NOT new.{price} <=> old.{price}" for price in ("high", "low", "close"))
+    return _beside_stored(stored, delivered, "left").where(f"wins AND (old IS NULL OR {moved})").select(*BAR_KEY)
+
+
 def newest_per_run(deliveries: DataFrame) -> DataFrame:
     """One row per run, date and symbol: the one that the run received last."""
     return latest(deliveries, [*BAR_KEY, "run_date"], ["row_id"])
@@ -107,5 +119,13 @@ def change_counts(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _beside_stored(stored: DataFrame, delivered: DataFrame, how: str) -> DataFrame:
+    """Each key's newest delivery, ``new``, beside its stored row, ``old``. Only the deliveries are aggregated."""
+    row = f"struct({', '.join([*MEASURES, *DELIVERY_ORDER])})"
+    new, old = newest(delivered).selectExpr(*BAR_KEY, f"{row} AS new"), stored.selectExpr(*BAR_KEY, f"{row} AS old")
+    not_older = "struct(new.run_date, new.row_id) >= struct(old.run_date, old.row_id)"
+    return derive(new.join(old, list(BAR_KEY), how), wins=f"new IS NOT NULL AND {not_older}")
+
+
 def _with_reason(feed: DataFrame, faults: dict[str, str]) -> DataFrame:
     return derive(feed, reason=first_that_holds(faults)).where("reason IS NOT NULL").distinct()

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import derive, first_that_holds, summarise, union_all
+from candlewick.functions.formulas import derive, first_that_holds, one_row_each, summarise, union_all
 from candlewick.functions.numbers import differs
 from candlewick.schemas import BAR_KEY, INDICATORS, MODEL_INDICATOR, MODEL_VALUES, MODELS
 
@@ -61,5 +61,36 @@ def audit_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return by_model.selectExpr("model", "symbol", "audit.*")
 
 
+def findings(expected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, key and value column that is 'missing', an 'orphan' or 'stale', with both values.
+
+    All tables meet in one shuffle, and each column of a table that is also expected is compared.
+    """
+    values = ["close", *MODEL_VALUES]
+    compared = {name: [column for column in values if column in rows.columns] for name, rows in tables.items()}
+    sides = {"expected": (expected, values)} | {name: (tables[name], compared[name]) for name in tables}
+    stacked = union_all(
+        rows.selectExpr(*BAR_KEY, f"{number} AS side", f"array({', '.join(columns)}) AS held")
+        for number, (rows, columns) in enumerate(sides.values())
+    )
+    cells = {}
+    for number, (name, (_, columns)) in enumerate(sides.items()):
+        cells[f"in_{name}"] = f"bool_or(side = {number})"
+        for place, column in enumerate(columns):
+            cells[f"{name}_{column}"] = f"max(if(side = {number}, get(held, {place}), NULL))"
+    pairs = (
+        f"""struct('{name}' AS table_name, '{column}' AS column_name, in_{name} AS in_table,
+            {name}_{column} AS stored_value, expected_{column} AS expected_value)"""
+        for name, columns in compared.items()
+        for column in columns
+    )
+    keys = summarise(stacked.repartition(*BAR_KEY), BAR_KEY, **cells)
+    verdicts = {"missing": "in_expected AND NOT in_table", "orphan": "in_table AND NOT in_expected"}
+    finding = first_that_holds(verdicts | {"stale": differs("stored_value", "expected_value")})
+    found = derive(keys.selectExpr(*BAR_KEY, "in_expected", one_row_each(pairs)), finding=finding)
+    columns = ("table_name", "date", "symbol", "column_name", "finding", "stored_value", "expected_value")
+    return found.where("finding IS NOT NULL").select(*columns)
+
+
 def _with_common_mark(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.withColumn("mark", stored.selectExpr("max(date)").scalar())

@@ -7,20 +7,23 @@ would lose.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import add_weekdays, weekdays_between
 from candlewick.functions.fitting import LAGS, fit_exact_likelihood, fit_values
-from candlewick.functions.formulas import Series, derive, summarise
-from candlewick.functions.numbers import cents, is_finite, nearest_cent, round_up
+from candlewick.functions.formulas import Series, derive, one_row_each, struct_of, summarise
+from candlewick.functions.numbers import cents, exceeds, is_finite, nearest_cent, round_up
 from candlewick.operators.autoregression import HORIZON, MIN_VALUES, MIN_VALUES_FOR_ERRORS, continuation
 from candlewick.operators.deliveries import FETCH_DAYS, HAS_KEY, IN_FETCH_RANGE, newest_per_run, usable_forecasts
 from candlewick.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES, PRICES
 
-# How the coefficients of a list of values are estimated.
+# How a list of values is fitted. Least squares has a closed form, so it always converges.
 ESTIMATORS = {
-    "least_squares": fit_values,
-    "max_likelihood": lambda values: fit_exact_likelihood(values)["coefficients"],
+    "least_squares": lambda values: F.struct(fit_values(values).alias("coefficients"), F.lit(True).alias("converged")),
+    "max_likelihood": fit_exact_likelihood,
 }
 
 
@@ -28,12 +31,14 @@ def forecast_fetches(feed: DataFrame, estimator: str = "least_squares") -> DataF
     """For every fetch of at least 11 dates, all five measures on the seven weekdays after its run.
 
     Each measure has a model of its own and is null with fewer than 11 finite values. Prices are rounded to cents
-    and volume up to whole shares; nothing is clamped.
+    and volume up to whole shares; nothing is clamped. ``converged`` is false if the fit of a measure that moved
+    stopped short of its optimum.
     """
     fit = ESTIMATORS[estimator]
     fetches = _fetch_series(feed).withColumns({f"{measure}_model": fit(measure) for measure in MEASURES})
-    paths = {m: f"if(size({m}) >= {MIN_VALUES}, {_continued(m, f'{m}_model')}, NULL)" for m in MEASURES}
-    steps = derive(derive(fetches, **paths), step=f"explode(sequence(1, {HORIZON}))")
+    paths = {m: f"if(size({m}) >= {MIN_VALUES}, {_continued(m, f'{m}_model.coefficients')}, NULL)" for m in MEASURES}
+    sound = (f"({m}_model.converged OR size({m}) < {MIN_VALUES} OR array_min({m}) = array_max({m}))" for m in MEASURES)
+    steps = derive(derive(fetches, **paths, converged=" AND ".join(sound)), step=f"explode(sequence(1, {HORIZON}))")
     steps = derive(steps, **{measure: f"{measure}[step - 1]" for measure in MEASURES})
     return steps.selectExpr(
         "run_date",
@@ -41,6 +46,7 @@ def forecast_fetches(feed: DataFrame, estimator: str = "least_squares") -> DataF
         f"{add_weekdays('run_date', 'step')} AS date",
         *(f"{nearest_cent(price)} AS {price}" for price in PRICES),
         f"{round_up('volume')} AS volume",
+        "converged",
     )
 
 
@@ -60,35 +66,43 @@ def likelihood_fits(feed: DataFrame) -> DataFrame:
 
 def backtest_closes(prices: DataFrame) -> DataFrame:
     """At every month start, the error of the close forecast from the 90 days before, and that of no change."""
-    closes = derive(prices.where("close IS NOT NULL"), origin="trunc(date, 'month')", close=cents("close"))
-    months = summarise(
-        closes.repartition("symbol"), ["symbol", "origin"], bars="sort_array(collect_list(struct(date, close)))"
-    )
-    months = derive(months, dates="bars.date", closes="bars.close")
+    trials = _trials(prices, {"close": 100}, MIN_VALUES_FOR_ERRORS).withColumn("model", fit_values("train"))
+    errors = (f"{_mean_error(_continued('train', 'model'))} AS mae", "naive_mae")
+    return trials.selectExpr("symbol", "origin", "train_rows", "test_rows", *errors)
 
-    def earlier(column: str) -> str:
-        # Ninety days reach into the fourth month back at most.
-        over = Series(("symbol",), ("origin",)).over()
-        return f"concat({', '.join(f'lag({column}, {back}, array()) {over}' for back in (4, 3, 2, 1))})"
 
-    months = derive(months, earlier_dates=earlier("dates"), earlier_closes=earlier("closes"))
-    too_old = f"size(filter(earlier_dates, day -> datediff(origin, day) > {FETCH_DAYS}))"
-    trials = derive(
-        months, train=f"slice(earlier_closes, {too_old} + 1, {FETCH_DAYS})", test=f"slice(closes, 1, {HORIZON})"
+def compare_estimators(prices: DataFrame) -> DataFrame:
+    """At every month start and for every measure, the errors of both estimators' forecasts and that of no change."""
+    trials = _trials(prices, dict.fromkeys(PRICES, 100) | {"volume": 1}, MIN_VALUES)
+    return trials.withColumns({"model": fit_values("train"), "fit": fit_exact_likelihood("train")}).selectExpr(
+        "symbol",
+        "measure",
+        "origin",
+        "train_rows",
+        "test_rows",
+        f"{_mean_error(_continued('train', 'model'))} AS ls_mae",
+        f"{_mean_error(_continued('train', 'fit.coefficients'))} AS ml_mae",
+        "naive_mae",
+        "fit.coefficients AS ml_coefficients",
+        "fit.converged AS converged",
     )
-    trials = trials.where(f"size(train) >= {MIN_VALUES_FOR_ERRORS}").withColumn("model", fit_values("train"))
 
-    def mean_error(path: str) -> str:
-        errors = f"zip_with(test, slice({path}, 1, size(test)), (actual, forecast) -> abs(forecast - actual))"
-        return f"aggregate({errors}, 0D, (total, error) -> total + error) / size(test) / 100"
 
-    return trials.selectExpr(
-        "symbol",
-        "origin",
-        "bigint(size(train)) AS train_rows",
-        "bigint(size(test)) AS test_rows",
-        f"{mean_error(_continued('train', 'model'))} AS mae",
-        f"{mean_error(f'array_repeat(element_at(train, -1), {HORIZON})')} AS naive_mae",
+def score_estimators(comparison: DataFrame) -> DataFrame:
+    """Per measure and estimator, over the same cases: mean and approximate median error, and outright wins."""
+    errors = {"least_squares": "ls_mae", "max_likelihood": "ml_mae", "no_change": "naive_mae"}
+    all_three = f"array({', '.join(errors.values())})"
+    entries = (
+        struct_of({"estimator": f"'{name}'", "error": own, "runner_up": f"sort_array({all_three})[1]"})
+        for name, own in errors.items()
+    )
+    return summarise(
+        comparison.where(" AND ".join(map(is_finite, errors.values()))).selectExpr("measure", one_row_each(entries)),
+        ["measure", "estimator"],
+        cases="count(*)",
+        mean_error="avg(error)",
+        median_error="approx_percentile(error, 0.5)",
+        wins=f"count_if({exceeds('runner_up', 'error')})",
     )
 
 
@@ -139,5 +153,34 @@ def _fetch_series(feed: DataFrame) -> DataFrame:
     return fetches.where(f"size(bars) >= {MIN_VALUES}").selectExpr("run_date", "symbol", *series)
 
 
+def _trials(prices: DataFrame, units: Mapping[str, int], min_values: int) -> DataFrame:
+    """Per series and month start, the ``train`` values of the 90 days before and the month's first seven as ``test``.
+
+    A measure is counted in whole ``units``, cents or shares, so that its differences are exact.
+    """
+    bars = derive(prices.select(*BAR_KEY, *units).repartition("symbol"), origin="trunc(date, 'month')")
+    values = ", ".join(f"rint(double({measure}) * {unit}) AS {measure}" for measure, unit in units.items())
+    months = summarise(bars, ["symbol", "origin"], bars=f"sort_array(collect_list(struct(date, {values})))")
+    # Ninety days reach into the fourth month back at most.
+    over = Series(("symbol",), ("origin",)).over()
+    earlier = ", ".join(f"lag(bars, {back}, array()) {over}" for back in (4, 3, 2, 1))
+    months = derive(months, earlier=f"concat({earlier})")
+    months = derive(months, earlier=f"filter(earlier, bar -> datediff(origin, bar.date) <= {FETCH_DAYS})")
+    series = (
+        f"""struct('{measure}' AS measure, {unit} AS unit, array_compact(earlier.{measure}) AS train,
+            slice(array_compact(bars.{measure}), 1, {HORIZON}) AS test)"""
+        for measure, unit in units.items()
+    )
+    trials = months.selectExpr("symbol", "origin", one_row_each(series))
+    trials = derive(trials, train_rows="bigint(size(train))", test_rows="bigint(size(test))")
+    trials = trials.where(f"train_rows >= {min_values} AND test_rows > 0")
+    return derive(trials, naive_mae=_mean_error(f"array_repeat(element_at(train, -1), {HORIZON})"))
+
+
+def _mean_error(path: str) -> str:
+    errors = f"zip_with(test, slice({path}, 1, size(test)), (actual, forecast) -> abs(forecast - actual))"
+    return f"aggregate({errors}, 0D, (total, error) -> total + error) / size(test) / unit"
+
+
 def _continued(series: str, coefficients: str) -> str:
     return continuation(coefficients, f"reverse(slice({series}, {-LAGS - 1}, {LAGS + 1}))")

@@ -7,6 +7,7 @@ prunes the ones that the caller does not select, down to the columns it scans.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -75,6 +76,20 @@ def indicators_from(prices: DataFrame, start: str) -> DataFrame:
     return with_indicators(needed).where(f"date >= {start}")
 
 
+def indicators_between(prices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Indicators from ``start`` through ``end``. Both dates reach the scan, and each task cuts earlier bars down."""
+    shown = f"date BETWEEN DATE '{start}' AND DATE '{end}'"
+    lookback = last_rows(prices.where(f"date < DATE '{start}'"), DAILY, LOOKBACK)
+    return with_indicators(prices.where(shown).unionByName(lookback)).where(shown)
+
+
+def indicators_affected_by(prices: DataFrame, changed: str) -> DataFrame:
+    """Indicators of the bars whose column ``changed`` is true and of the 14 after each: all that these can alter."""
+    near = f"bool_or({changed}) {DAILY.around(LOOKBACK)}"
+    bars = derive(prices, near=near, affected=f"bool_or({changed}) {DAILY.over(LOOKBACK + 1)}")
+    return with_indicators(bars.where("near")).where("affected").drop("near", "affected")
+
+
 def indicators_ahead(prices: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Continue each price history with its forecasts for later dates; give those rows' indicators by ``step``."""
     columns = (*BAR_KEY, "high", "low", "close")

@@ -22,6 +22,6 @@ def with_bar_in_force(notes: DataFrame, bars: DataFrame) -> DataFrame:
 
     timeline = Series(("symbol",), ("day", "asked"))
     answers = derive(union_all([offered, asked]), bar=f"last(bar) IGNORE NULLS {timeline.so_far()}").where("asked")
-    distinct = notes.dropDuplicates(["note_id"])
-    found = salted_join(distinct, answers.drop("asked"), ["symbol", "day"], "left", spread_by="note_id")
+    distinct, sizes = notes.dropDuplicates(["note_id"]), notes.groupBy("symbol", "day").count()
+    found = salted_join(distinct, answers.drop("asked"), ["symbol", "day"], "left", spread_by="note_id", sizes=sizes)
     return found.selectExpr("*", "bar.*").drop("day", "bar")

@@ -7,7 +7,6 @@ the number of symbols, which is why it may be broadcast.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -19,12 +18,22 @@ from candlewick.operators.skew import latest
 from candlewick.schemas import MODEL_VALUES
 
 
-def market_strength(indicators: DataFrame, start: dt.date, end: dt.date, symbol: str | None = None) -> DataFrame:
+def market_strength(adx: DataFrame, rsi: DataFrame, symbol: str | None = None) -> DataFrame:
     """A symbol's ``adx`` beside the highest ``rsi`` of all symbols on each date; for every symbol if none is chosen."""
-    shown = indicators.where(F.col("date").between(start, end))
-    strongest = F.broadcast(summarise(shown, ["date"], rsi="max(rsi)"))
-    own = _of_symbol(shown, symbol).select("symbol", "date", "adx")
-    return own.join(strongest, "date").select("symbol", "date", "adx", "rsi")
+    strongest = F.broadcast(summarise(rsi, ["date"], rsi="max(rsi)"))
+    own = _of_symbol(adx, symbol).select("symbol", "date", "adx")
+    return own.join(strongest, "date", "left").select("symbol", "date", "adx", "rsi")
+
+
+def volatility_beside_momentum(
+    atr: DataFrame, soc: DataFrame, symbol: str | None = None, soc_symbol: str | None = None
+) -> DataFrame:
+    """From two tables, a symbol's ``atr`` beside its own oscillator or ``soc_symbol``'s, on their common dates."""
+    own = _of_symbol(atr, symbol).select("symbol", "date", "atr")
+    if soc_symbol is None:
+        return own.join(_of_symbol(soc, symbol).select("symbol", "date", "stochastic_oscillator"), ["symbol", "date"])
+    chosen = F.broadcast(_of_symbol(soc, soc_symbol).select("date", "stochastic_oscillator"))
+    return own.join(chosen, "date").select("symbol", "date", "atr", "stochastic_oscillator")
 
 
 def volatility_and_momentum(indicators: DataFrame, atr_symbol: str | None, soc_symbol: str) -> DataFrame:

@@ -7,46 +7,80 @@ counts if it took effect after its symbol's last stored bar, and as its newest d
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlewick.functions.formulas import DAILY, derive, summarise
 from candlewick.functions.numbers import is_finite
-from candlewick.operators.deliveries import HAS_KEY, newest
+from candlewick.operators.deliveries import HAS_KEY, newest, usable_prices
 from candlewick.operators.skew import broadcast_if_small
 from candlewick.schemas import BAR_KEY, DELIVERY_ORDER, PRICES
 
+# Events after a delivered close, newest first. That close already reflects the event and the later ones that its run
+# knew of. With those undone, the dividend left close / (close + dividend) of the share's value.
+_FROM_DELIVERED = """aggregate(
+    reverse(filter(events, event -> event.before IS NOT NULL)),
+    CAST(array() AS ARRAY<STRUCT<date: DATE, split: DOUBLE, remains: DOUBLE>>),
+    (later, event) -> array_append(later, named_struct('date', event.date, 'split', event.split, 'remains',
+        event.before.close / (event.before.close + aggregate(later, event.dividend,
+            (paid, next) -> if(next.date <= event.before.run_date, paid * next.remains / next.split, paid))))),
+    undone -> aggregate(undone, 1D, (part, event) -> part * event.remains))"""
+
+# Events with no delivered close before them, oldest first: each payout is taken off the last stored close.
+_FROM_STORED = """aggregate(
+    filter(events, event -> event.before IS NULL),
+    named_struct('worth', stored.close, 'shares', 1D),
+    (held, event) -> named_struct(
+        'worth', if(held.worth > held.shares * event.split * event.dividend,
+            held.worth - held.shares * event.split * event.dividend, held.worth),
+        'shares', held.shares * event.split),
+    held -> coalesce(held.worth / stored.close, 1D))"""
+
 
 def adjust_for_splits(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """Divide prices, and multiply volume, by ``factor``: the new shares per old share of all new splits."""
-    splits = derive(_reported(feed, "stock_splits"), effect=_if_positive("stock_splits"))
+    bars = derive(_with_factors(prices, prices, feed), factor="split_factor")
     restated = (f"try_divide({price}, factor) AS {price}" for price in PRICES)
-    return _with_factor(prices, splits).selectExpr("date", "symbol", "factor", *restated, "volume * factor AS volume")
+    return bars.selectExpr("date", "symbol", "factor", *restated, "volume * factor AS volume")
 
 
 def adjust_for_dividends(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """Multiply prices by ``factor``: the part of a share's value that all new dividends left in it.
 
-    The delivered close before a dividend already lacks the payout, so that part is close / (close + dividend).
-    A dividend with no earlier close in the feed is passed over.
+    A dividend is set against the latest positive close before it, delivered or else stored. One that has no such
+    close, or would take all of the stored one, is passed over.
     """
-    close_before = f"lag({_if_positive('close')}) IGNORE NULLS {DAILY.over()}"
-    bars = derive(_reported(feed, "close", "dividends"), close_before=close_before)
-    dividends = derive(bars, effect=f"close_before / (close_before + {_if_positive('dividends')})")
-    restated = (f"{price} * factor AS {price}" for price in PRICES)
-    return _with_factor(prices, dividends).selectExpr("date", "symbol", "factor", *restated, "volume")
+    bars = derive(_with_factors(prices, prices, feed), factor="dividend_factor")
+    return bars.selectExpr("date", "symbol", "factor", *(f"{price} * factor AS {price}" for price in PRICES), "volume")
 
 
-def _reported(feed: DataFrame, *columns: str) -> DataFrame:
-    return newest(feed.where(HAS_KEY).select(*BAR_KEY, *columns, *DELIVERY_ORDER))
+def closes_on_stored_scale(prices: DataFrame, feed: DataFrame) -> DataFrame:
+    """The delivered closes with all new splits and dividends undone, so that they continue the stored history."""
+    delivered = _with_factors(newest(usable_prices(feed)), prices, feed)
+    return delivered.selectExpr(*BAR_KEY, "try_divide(close * split_factor, dividend_factor) AS close")
 
 
-def _if_positive(value: str) -> str:
-    return f"if({is_finite(value)} AND {value} > 0, {value}, NULL)"
+def _with_factors(bars: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add each symbol's ``split_factor`` and ``dividend_factor``, which are 1 without new events."""
+    reported = newest(feed.where(HAS_KEY).select(*BAR_KEY, "close", "dividends", "stock_splits", *DELIVERY_ORDER))
+    events = derive(
+        reported,
+        split=f"if({_is_positive('stock_splits')}, stock_splits, 1D)",
+        dividend=f"if({_is_positive('dividends')}, dividends, 0D)",
+        before=f"lag(if({_is_positive('close')}, struct(date, close, run_date), NULL)) IGNORE NULLS {DAILY.over()}",
+    )
+    last_close = "max(if(close > 0, struct(date, close), NULL))"
+    ends = summarise(prices, ["symbol"], last_stored="max(date)", stored=last_close)
+    unseen = events.where("split != 1 OR dividend > 0").join(ends, "symbol").where("date > last_stored")
+    unseen = derive(unseen, before="if(before.date < stored.date, NULL, before)")
+    in_order = "sort_array(collect_list(struct(date, split, dividend, before)))"
+    listed = summarise(unseen, ["symbol", "stored"], events=in_order)
+    factors = listed.selectExpr(
+        "symbol",
+        "aggregate(events, 1D, (shares, event) -> shares * event.split) AS split_factor",
+        f"{_FROM_DELIVERED} * {_FROM_STORED} AS dividend_factor",
+    )
+    joined = bars.join(broadcast_if_small(factors), "symbol", "left")
+    return derive(joined, split_factor="coalesce(split_factor, 1D)", dividend_factor="coalesce(dividend_factor, 1D)")
 
 
-def _with_factor(prices: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the product of the known ``effect`` values dated after the symbol's last bar, or 1."""
-    last_stored = summarise(prices, ["symbol"], last_stored="max(date)")
-    unseen = events.where("effect IS NOT NULL").join(last_stored, "symbol").where("date > last_stored")
-    factors = broadcast_if_small(unseen.groupBy("symbol").agg(F.product("effect").alias("factor")))
-    return derive(prices.join(factors, "symbol", "left"), factor="coalesce(factor, 1D)")
+def _is_positive(value: str) -> str:
+    return f"{is_finite(value)} AND {value} > 0"

@@ -11,15 +11,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import Series, derive, union_all
+from candlewick.functions.formulas import Series, derive, summarise, union_all
 from candlewick.functions.numbers import differs
 from candlewick.operators.deliveries import newest_per_run, usable_prices
 from candlewick.operators.indicators import LOOKBACK, with_indicators
+from candlewick.runtime import cut_lineage
 from candlewick.schemas import BAR_KEY, INDICATORS
 
 _VALUES = ("close", *INDICATORS)
 _RUNS_OF_BAR = Series(BAR_KEY, ("run_date",))
 _BARS_OF_RUN = Series(("symbol", "run_date"), ("date",))
+_RUNS_OF_SYMBOL = Series(("symbol",), ("run_date",))
+
+# A run asks for its bars by stretches of this many places, which makes the range a plain join key.
+_STRETCH_PLACES = 16
 
 
 def run_dates(feed: DataFrame) -> list[dt.date]:
@@ -30,8 +35,7 @@ def run_dates(feed: DataFrame) -> list[dt.date]:
 def indicator_history(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """One version per bar and span of runs over which its close and five indicators stayed the same."""
     states = _bar_states(stored, feed, run_dates(feed))
-    states = derive(states, earliest=f"row_number() {_BARS_OF_RUN.over()} = 1")
-    valued = _value_again(states, when="earliest", first_date="date", first_place="place")
+    valued = _value_again(states, derive(_changing_runs(states), first="earliest"))
 
     before = {f"{value}_before": f"lag({value}) {_RUNS_OF_BAR.over()}" for value in _VALUES}
     valued = derive(valued, is_new=f"row_number() {_RUNS_OF_BAR.over()} = 1", **before)
@@ -44,18 +48,11 @@ def indicator_history(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def newest_known_indicators(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """For every run and every symbol known by then, its newest bar's indicators and its number of bars."""
     runs = run_dates(feed)
-    by_run = Series(("symbol",), ("run_date", "date"))
-    states = derive(
-        _bar_states(stored, feed, runs),
-        ends_run=f"NOT lead(run_date) {by_run.over()} <=> run_date",
-        newest_date=f"max(date) {by_run.so_far()}",
-        newest_place=f"max(place) {by_run.so_far()}",
-        bars=f"count_if(is_first) {by_run.so_far()}",
-    )
-    valued = _value_again(states, when="ends_run", first_date="newest_date", first_place="newest_place", carry=["bars"])
+    states = _bar_states(stored, feed, runs)
+    valued = _value_again(states, derive(_changing_runs(states), first="newest"))
 
     # A symbol's values hold for every run until the next one that changes its bars.
-    valued = derive(valued, next_change=f"lead(run_date) {Series(('symbol',), ('run_date',)).over()}")
+    valued = derive(valued, next_change=f"lead(run_date) {_RUNS_OF_SYMBOL.over()}")
     held_for = f"filter({_date_array(runs)}, run -> run >= run_date AND (next_change IS NULL OR run < next_change))"
     return derive(valued, known_at=f"explode({held_for})").selectExpr(
         "known_at AS run_date", "symbol", "date", "bars", *_VALUES
@@ -65,8 +62,8 @@ def newest_known_indicators(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def _bar_states(stored: DataFrame, feed: DataFrame, runs: Sequence[dt.date]) -> DataFrame:
     """The distinct successive states of each bar, each valid from ``run_date`` until ``replaced_on``.
 
-    ``place`` counts the symbol's bars up to this date that exist from the first run on. As bars are never
-    removed, two bars are at least as far apart in any run as their places are.
+    ``place`` numbers all bars that the symbol ever has. From run ``full_on`` on, the 14 places before a bar are all
+    filled. Before that, ``sure_place`` is far enough back, because bars of the first run are never removed.
     """
     first_run = f"array_min({_date_array(runs)})"
     columns = (*BAR_KEY, "high", "low", "close")
@@ -77,29 +74,43 @@ def _bar_states(stored: DataFrame, feed: DataFrame, runs: Sequence[dt.date]) ->
     over = Series(BAR_KEY, ("run_date", "row_id NULLS FIRST")).over()
     rows = derive(rows, overwritten=f"lead(run_date) {over} <=> run_date").where("NOT overwritten")
     rows = derive(rows, before=f"lag(struct(high, low, close)) {over}").where("NOT before <=> struct(high, low, close)")
-    return rows.selectExpr(
+    in_order = Series(("symbol",), ("date", "run_date"))
+    rows = derive(rows, is_first="before IS NULL", replaced_on=f"lead(run_date) {over}")
+    places_before = f"OVER (PARTITION BY symbol ORDER BY place RANGE BETWEEN {LOOKBACK} PRECEDING AND 1 PRECEDING)"
+    states = derive(rows, place=f"count_if(is_first) {in_order.so_far()}").selectExpr(
         *columns,
         "run_date",
-        "before IS NULL AS is_first",
-        f"lead(run_date) {over} AS replaced_on",
-        f"count_if(run_date = {first_run}) {Series(('symbol',), ('date', 'run_date')).so_far()} AS place",
+        "is_first",
+        "replaced_on",
+        "place",
+        f"max(if(is_first, run_date, NULL)) {places_before} AS full_on",
+        f"lag(if(run_date = {first_run}, place, NULL), {LOOKBACK + 1}) IGNORE NULLS {in_order.over()} AS sure_place",
     )
+    return cut_lineage(states)
 
 
-def _value_again(
-    states: DataFrame, when: str, first_date: str, first_place: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """For each state marked by ``when``, value its symbol's bars from ``first_date`` on, as known at its run."""
-    fields = ", ".join(["run_date", f"{first_date} AS first_date", f"{first_place} AS first_place", *carry])
-    requests = f"collect_list(if({when}, struct({fields}), NULL)) OVER (PARTITION BY symbol)"
-    serves = (
-        "request.run_date >= run_date AND (replaced_on IS NULL OR request.run_date < replaced_on)"
-        f" AND place >= request.first_place - {LOOKBACK}"
-    )
-    # A symbol has at most one request per run date.
-    bars = derive(states, requests=requests).selectExpr(
-        *BAR_KEY, "high", "low", "close", f"inline(filter(requests, request -> {serves}))"
+def _changing_runs(states: DataFrame) -> DataFrame:
+    """Per symbol and run that changes it: the ``earliest`` bar changed, the ``newest`` known, and how many ``bars``."""
+    bar = "struct(date, place, full_on, sure_place)"
+    ends = {"earliest": f"min({bar})", "newest": f"max({bar})"}
+    runs = summarise(states, ["symbol", "run_date"], **ends, bars="count_if(is_first)")
+    return derive(runs, newest=f"max(newest) {_RUNS_OF_SYMBOL.so_far()}", bars=f"sum(bars) {_RUNS_OF_SYMBOL.so_far()}")
+
+
+def _value_again(states: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each of a symbol's runs, value its bars from the one named ``first`` on, as they were known at that run."""
+    lowest = f"greatest(if(first.full_on <= run_date, first.place - {LOOKBACK}, first.sure_place), 1)"
+    requests = derive(runs, lowest=lowest).selectExpr(
+        "symbol",
+        "run_date",
+        "bars",
+        "lowest",
+        "first.date AS first_date",
+        f"explode(sequence(lowest DIV {_STRETCH_PLACES}, newest.place DIV {_STRETCH_PLACES})) AS stretch",
     )
+    offered = derive(states.withColumnRenamed("run_date", "known_on"), stretch=f"place DIV {_STRETCH_PLACES}")
+    serves = "place >= lowest AND known_on <= run_date AND (replaced_on IS NULL OR run_date < replaced_on)"
+    bars = offered.join(requests, ["symbol", "stretch"]).where(serves)
     return with_indicators(bars, _BARS_OF_RUN).where("date >= first_date")
 
 

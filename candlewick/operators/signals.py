@@ -87,6 +87,47 @@ def crossovers(indicators: DataFrame) -> DataFrame:
     )
 
 
+def zone_changes(indicators: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
+    """The bars whose ``rsi`` lies in another ``zone`` than that of the bar before. A null has no zone."""
+    zones = {"low": f"rsi < {thresholds.rsi_low}", "high": f"rsi > {thresholds.rsi_high}", "middle": "rsi IS NOT NULL"}
+    zoned = derive(indicators, zone=first_that_holds(zones))
+    return derive(zoned, previous_zone=f"lag(zone) {DAILY.over()}").where("zone != previous_zone")
+
+
+def positions(
+    bars: DataFrame, entry_label: str, exit_label: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
+    """Replay buying at the first positive open after one signal and selling at the first after another.
+
+    The latest signal before a bar decides, and a bar with both counts as an exit. Each position comes with its return
+    before costs, null while it is open, and its deepest fall from a peak along entry, positive closes and exit.
+    """
+    rules = _signals(thresholds)
+    if entry_label == exit_label or not {entry_label, exit_label} <= rules.keys():
+        raise ValueError(f"choose two different labels among {', '.join(rules)}")
+    advice = f"CASE WHEN {rules[exit_label]} THEN false WHEN {rules[entry_label]} THEN true END"
+    rows = derive(derive(with_previous_values(bars), advice=advice), advised=f"lag(advice) IGNORE NULLS {DAILY.over()}")
+    rows = derive(rows, holds=f"coalesce(last(if(open > 0, advised, NULL)) IGNORE NULLS {DAILY.so_far()}, false)")
+    rows = derive(rows, held=f"lag(holds, 1, false) {DAILY.over()}").where("holds OR held")
+    rows = derive(
+        rows,
+        entry_date=f"max(if(held, NULL, date)) {DAILY.so_far()}",
+        bought_at="if(held, NULL, open)",
+        worth="if(holds, if(close > 0, close, NULL), open)",
+    )
+    position = Series(("symbol", "entry_date"), ("date",))
+    return summarise(
+        derive(rows, peak=f"max(greatest(bought_at, worth)) {position.so_far()}"),
+        position.keys,
+        entry_price="max(bought_at)",
+        exit_date="max(if(holds, NULL, date))",
+        exit_price="max(if(holds, NULL, open))",
+        bars_held="count_if(holds)",
+        trade_return="max(if(holds, NULL, open)) / max(bought_at) - 1",
+        max_drawdown="coalesce(max((peak - worth) / peak), 0D)",
+    )
+
+
 def rsi_extremes(bars: DataFrame, places: int = 10) -> DataFrame:
     """The symbols with the highest and the lowest ``rsi`` of each date; greater volume, then name, breaks ties.
 

@@ -132,4 +132,5 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys with their counts. They go by their hash, so that a flood of null keys is recognised as well."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
-    return sizes.where(F.col("count") > sizes.selectExpr(f"sum(count) / {shuffle_tasks(rows)} * {HOT_PART_OF_TASK}").scalar())
+    limit = sizes.selectExpr(f"sum(count) / {shuffle_tasks(rows)} * {HOT_PART_OF_TASK}")
+    return sizes.where(F.col("count") > limit.scalar())

@@ -1,33 +1,48 @@
-"""Wilder's recursively smoothed indicators, in which the whole earlier history counts.
+"""Recursively smoothed indicators, in which the whole earlier history counts.
 
-The recursion ``s = k * s + x / 14`` with ``k = 13 / 14`` is a running sum of values weighted by powers of ``k``,
-which a window computes in one pass. The powers would overflow on a long history, so they start again in every
-stretch of rows, and each stretch inherits the decayed result of the stretches before it.
+The recursion ``s = k * s + (1 - k) * x`` is a running sum of values weighted by powers of ``k``, which a window
+computes in one pass. The powers would overflow on a long history, so they start again in every stretch of rows, and
+each stretch inherits the decayed result of the stretches before it.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import Series, derive
+from candlewick.functions.formulas import DAILY, Series, derive
 from candlewick.operators.indicators import INDICATOR_ROWS, with_moves
 
-STRETCH_ROWS = 4096
+BAND_ROWS = 20
 
-# A stretch shrinks a value to 1e-132 of itself, so no double is left of what lies more than three stretches back.
+# A stretch shrinks a value to between 1e-132 and 1e-34 of itself, depending on the average. Nothing that could be
+# measured is left of what lies more than three stretches back.
+STRETCH_ROWS = 4096
+_SHORT_STRETCH_ROWS = 1024
 _STRETCHES_BACK = (1, 2, 3)
 
-_KEPT = f"({INDICATOR_ROWS - 1} / {INDICATOR_ROWS})"
-
 # Both windows need the same sort order, so Spark sorts once for all of them.
 _WITHIN_STRETCH = Series(("symbol", "stretch"), ("place",))
 _ACROSS_STRETCHES = Series(("symbol",), ("stretch", "place"))
 
 
+class _Average(NamedTuple):
+    """Starts as the mean of its first ``rows`` values, then moves ``step`` of the way towards each next one."""
+
+    rows: int
+    step: float
+    stretch_rows: int
+
+
+_WILDER = _Average(INDICATOR_ROWS, 1 / INDICATOR_ROWS, STRETCH_ROWS)
+_FAST, _SLOW, _SIGNAL = (_Average(rows, 2 / (rows + 1), _SHORT_STRETCH_ROWS) for rows in (12, 26, 9))
+
+
 def smoothed_rsi_atr(prices: DataFrame) -> DataFrame:
     """Wilder's relative strength and average true range of the bars with high, low and close; from row 15."""
-    moves = _in_stretches(prices.where("high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL"))
-    return _smooth(moves, 2, gains="gain_cents", losses="loss_cents", ranges="range_cents").selectExpr(
+    moves = _in_stretches(prices.where("high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL"), _WILDER)
+    return _smooth(moves, _WILDER, 2, gains="gain_cents", losses="loss_cents", ranges="range_cents").selectExpr(
         "date",
         "symbol",
         "if(losses = 0, 100D, 100 * (gains / (gains + losses))) AS wilder_rsi",
@@ -37,29 +52,57 @@ def smoothed_rsi_atr(prices: DataFrame) -> DataFrame:
 
 def smoothed_adx(prices: DataFrame) -> DataFrame:
     """Wilder's directional index (from row 15) and its smoothed average (from row 28) of bars with high and low."""
-    moves = _in_stretches(prices.where("high IS NOT NULL AND low IS NOT NULL"))
-    moves = _smooth(moves, 2, plus="plus_cents", minus="minus_cents")
+    moves = _in_stretches(prices.where("high IS NOT NULL AND low IS NOT NULL"), _WILDER)
+    moves = _smooth(moves, _WILDER, 2, plus="plus_cents", minus="minus_cents")
     index = derive(moves, dx="if(plus + minus = 0, 0D, 100 * (abs(plus - minus) / (plus + minus)))")
-    return _smooth(index, INDICATOR_ROWS + 1, wilder_adx="dx").selectExpr("date", "symbol", "dx", "wilder_adx")
+    return _smooth(index, _WILDER, INDICATOR_ROWS + 1, wilder_adx="dx").select("date", "symbol", "dx", "wilder_adx")
+
+
+def trend_band_and_volume_indicators(prices: DataFrame) -> DataFrame:
+    """Three unrounded indicators of the bars that have a close.
+
+    - ``macd``: the 12-row exponential average of the closes less the 26-row one, from row 26. ``macd_signal`` is its
+      own 9-row average, from row 34.
+    - ``band_lower`` and ``band_upper``: the mean of 20 closes, less and plus twice their standard deviation.
+    - ``obv``: the volume of all rising days so far, less that of all falling days.
+    """
+    bars = derive(
+        _in_stretches(prices.where("close IS NOT NULL"), _SLOW),
+        middle=f"if(bar_no >= {BAND_ROWS}, avg(close_cents) {DAILY.over(BAND_ROWS)}, NULL)",
+        deviation=f"stddev_pop(close_cents) {DAILY.over(BAND_ROWS)}",
+        obv=f"sum(coalesce(signum(close_cents - previous_cents) * volume, 0D)) {DAILY.so_far()}",
+    )
+    averaged = _smooth(_smooth(bars, _FAST, 1, fast="close"), _SLOW, 1, slow="close")
+    return _smooth(derive(averaged, macd="fast - slow"), _SIGNAL, _SLOW.rows, macd_signal="macd").selectExpr(
+        "date",
+        "symbol",
+        "close",
+        "macd",
+        "macd_signal",
+        "(middle - 2 * deviation) / 100 AS band_lower",
+        "(middle + 2 * deviation) / 100 AS band_upper",
+        "obv",
+    )
 
 
-def _in_stretches(prices: DataFrame) -> DataFrame:
-    rows = derive(with_moves(prices), stretch=f"bar_no DIV {STRETCH_ROWS}", place=f"pmod(bar_no, {STRETCH_ROWS})")
-    return derive(rows, decay=f"pow({_KEPT}, place + 1)")
+def _in_stretches(prices: DataFrame, average: _Average) -> DataFrame:
+    length = average.stretch_rows
+    return derive(with_moves(prices), stretch=f"bar_no DIV {length}", place=f"pmod(bar_no, {length})")
 
 
-def _smooth(rows: DataFrame, first_row: int, **columns: str) -> DataFrame:
-    """Smooth columns whose values begin on ``first_row``, starting from the plain mean of the first 14."""
-    seed_row = first_row + INDICATOR_ROWS - 1
-    # The first 14 values are weighted as if they had all arrived on the seed row.
-    weight = f"if(bar_no < {first_row}, 0D, pow({_KEPT}, least(bar_no - {seed_row}, 0)) / decay / {INDICATOR_ROWS})"
+def _smooth(rows: DataFrame, average: _Average, first_row: int, **columns: str) -> DataFrame:
+    """Smooth columns whose values begin on ``first_row``."""
+    seed_row, kept, length = first_row + average.rows - 1, f"{1 - average.step}D", average.stretch_rows
+    # The values that make the first mean are weighted as if they had all arrived on the seed row.
+    share = f"if(bar_no > {seed_row}, {average.step}D, pow({kept}, bar_no - {seed_row}) / {average.rows})"
+    rows = derive(rows, decay=f"pow({kept}, place + 1)")
+    rows = derive(rows, weight=f"if(bar_no < {first_row}, 0D, {share} / decay)")
     own = {name: f"decay * sum({column} * weight) {_WITHIN_STRETCH.so_far()}" for name, column in columns.items()}
-    rows = derive(derive(rows, weight=weight), **own)
 
     def inherited(name: str) -> str:
-        at_end = f"if(place = {STRETCH_ROWS - 1}, {name}, NULL)"
+        at_end = f"if(place = {length - 1}, {name}, NULL)"
         ends = (f"lag({at_end}, {back}, 0D) IGNORE NULLS {_ACROSS_STRETCHES.over()}" for back in _STRETCHES_BACK)
-        return " + ".join(f"{end} * pow({_KEPT}, {passed * STRETCH_ROWS})" for passed, end in enumerate(ends))
+        return " + ".join(f"{end} * pow({kept}, {passed * length})" for passed, end in enumerate(ends))
 
     whole = {name: f"if(bar_no < {seed_row}, NULL, {name} + decay * ({inherited(name)}))" for name in columns}
-    return derive(rows, **whole)
+    return derive(derive(rows, **own), **whole)

@@ -38,4 +38,6 @@ def slot_in(history: DataFrame, arrivals: DataFrame, keys: Sequence[str], order:
 
 
 def _close_superseded(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return derive(versions, valid_to=f"lead(valid_from) {Series(tuple(keys), ('valid_from',)).over()}")
+    """A closed version whose successor is not among the rows stays as it is."""
+    successor = f"lead(valid_from) {Series(tuple(keys), ('valid_from',)).over()}"
+    return derive(versions, valid_to=f"coalesce({successor}, valid_to)")

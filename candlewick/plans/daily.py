@@ -12,25 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.formulas import summarise, union_all
-from candlewick.operators.indicators import daily_indicators
+from candlewick.functions.formulas import derive, first_that_holds, summarise, union_all
 from candlewick.operators.revisions import run_dates
-from candlewick.plans import forecasting, indicator_tables, loading, publishing
+from candlewick.plans import coverage, forecasting, indicator_tables, loading, publishing
 from candlewick.runtime import in_parallel
-from candlewick.schemas import MODEL_INDICATOR, SNAPSHOT_VALUES
+from candlewick.schemas import MODEL_INDICATOR, RUN_FIGURES, SNAPSHOT_VALUES
 from candlewick.sources.filesystem import Folder
 from candlewick.sources.store import Store
 
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run for the symbols in the column ``symbols.symbol``, taking its own rows from the price feed."""
+    """One run for the symbols in the column ``symbols.symbol``, taking its own rows from the price feed.
+
+    With ``whole_fetches``, one unusable row refuses its symbol's whole fetch, which then loads and forecasts nothing.
+    """
 
     store: Store
     run_date: dt.date
     feed: DataFrame
     symbols: DataFrame
     estimator: str = "least_squares"
+    whole_fetches: bool = False
 
     def perform(self) -> None:
         """Go through all stages. Raises ``ChecksFailed``, leaving the snapshots alone, if a key check fails."""
@@ -48,7 +51,10 @@ class DailyRun:
         delivered = self.feed.where(F.col("run_date") == self.run_date)
 
         def load() -> None:
-            loading.store_extract(self.store, delivered, self.symbols)
+            symbols = self.symbols
+            if self.whole_fetches:
+                symbols = symbols.join(loading.refuse_fetches(self.store, delivered), "symbol", "anti")
+            loading.store_extract(self.store, delivered, symbols)
             loading.upsert_prices(self.store, self._extract())
 
         in_parallel(self.store.spark, [load, lambda: loading.quarantine_prices(self.store, delivered)])
@@ -57,6 +63,30 @@ class DailyRun:
         """Forecast from the run's extract and upsert the forecast table."""
         forecasting.refresh_forecasts(self.store, self._extract(), self.estimator)
 
+    def figures(self) -> DataFrame:
+        """Per listed symbol, how its fetch fared and what four of the tables hold for it at this moment."""
+        store = self.store
+        sources = {
+            "listed": (self.symbols.where("symbol IS NOT NULL"), "NULL"),
+            "refused": (store.refused_fetches.read_between(self.run_date, self.run_date), "NULL"),
+            "extracted": (self._extract(), "NULL"),
+            "price": (store.prices.read(), "close"),
+            "forecast": (store.forecasts.read(), "close"),
+            "rsi": (store.indicators["rsi"].read(), "rsi"),
+            "rsi_snapshot": (store.snapshots["rsi"].read(), "NULL"),
+        }
+        rows = union_all(
+            rows.selectExpr("symbol", f"'{name}' AS source", f"double({value}) AS value")
+            for name, (rows, value) in sources.items()
+        )
+        counts = {f"{name}_rows": f"count_if(source = '{name}')" for name in sources}
+        summed = {"close_sum": "price", "forecast_close_sum": "forecast", "rsi_sum": "rsi"}
+        sums = {total: f"sum(if(source = '{name}', value, NULL))" for total, name in summed.items()}
+        status = first_that_holds({"refused": "refused_rows > 0", "empty": "extracted_rows = 0", "loaded": "true"})
+        symbols = summarise(rows, ["symbol"], **counts, **sums).where("listed_rows > 0")
+        figures = derive(symbols, run_date=f"DATE '{self.run_date}'", status=status)
+        return figures.select(*RUN_FIGURES.names)
+
     def _extract(self) -> DataFrame:
         return self.store.extracts.read([self.store.extracts.partition_of(self.run_date)])
 
@@ -64,11 +94,15 @@ class DailyRun:
 def initialise(store: Store, bars: DataFrame, forecast_feed: DataFrame | None = None) -> None:
     """Set up a store from a price history: prices, indicator tables, first snapshots and any earlier forecasts."""
 
+    def seed() -> None:
+        loading.seed_prices(store, bars)
+        coverage.price_coverage(store)
+
     def build_and_publish() -> None:
-        indicator_tables.replace_all(store, daily_indicators(bars))
+        indicator_tables.rebuild(store, bars)
         publishing.publish(store)
 
-    jobs = [lambda: loading.seed_prices(store, bars), build_and_publish]
+    jobs = [seed, build_and_publish]
     if forecast_feed is not None:
         jobs.append(lambda: loading.load_forecast_feed(store, forecast_feed))
     in_parallel(store.spark, jobs)
@@ -79,13 +113,19 @@ def last_completed_run(store: Store) -> dt.date | None:
     return max(map(dt.date.fromisoformat, _run_log(store).names()), default=None)
 
 
-def catch_up(store: Store, feed: DataFrame, symbols: DataFrame, estimator: str = "least_squares") -> list[dt.date]:
-    """Perform, oldest first, the feed's runs after the last completed one, and return their dates."""
+def pending_runs(store: Store, feed: DataFrame, symbols: DataFrame, **choices: str | bool) -> list[DailyRun]:
+    """The feed's runs after the last completed one, oldest first, with the given choices of ``DailyRun``."""
     last = last_completed_run(store)
     pending = run_dates(feed if last is None else feed.where(F.col("run_date") > last))
-    for run_date in pending:
-        DailyRun(store, run_date, feed, symbols, estimator).perform()
-    return pending
+    return [DailyRun(store, run_date, feed, symbols, **choices) for run_date in pending]
+
+
+def catch_up(store: Store, feed: DataFrame, symbols: DataFrame, **choices: str | bool) -> list[dt.date]:
+    """Perform the ``pending_runs`` and return their dates."""
+    runs = pending_runs(store, feed, symbols, **choices)
+    for run in runs:
+        run.perform()
+    return [run.run_date for run in runs]
 
 
 def inventory(store: Store) -> DataFrame:

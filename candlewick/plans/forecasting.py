@@ -1,4 +1,4 @@
-"""The job that issues forecasts and loads them into the forecast table."""
+"""The jobs that issue forecasts and load them into the forecast table."""
 
 from __future__ import annotations
 
@@ -13,5 +13,13 @@ from candlewick.sources.store import Store
 
 def refresh_forecasts(store: Store, feed: DataFrame, estimator: str = "least_squares") -> None:
     """Forecast every fetch and overwrite the stored forecasts of the same dates; among several runs the latest wins."""
-    issued = deliveries.usable_forecasts(forecast_fetches(feed, estimator))
-    store.forecasts.upsert(cut_lineage(deliveries.newest(derive(issued, row_id="bigint(NULL)"))))
+    store.forecasts.upsert(cut_lineage(deliveries.newest(_issued(feed, estimator))))
+
+
+def merge_forecasts(store: Store, feed: DataFrame, estimator: str = "least_squares") -> None:
+    """Like ``refresh_forecasts`` for fetches that may come late or again: a later run's stored forecast stays."""
+    store.forecasts.merge(cut_lineage(_issued(feed, estimator)), deliveries.take_newer)
+
+
+def _issued(feed: DataFrame, estimator: str) -> DataFrame:
+    return derive(deliveries.usable_forecasts(forecast_fetches(feed, estimator)), row_id="bigint(NULL)")

@@ -1,48 +1,57 @@
-"""Jobs that keep the five indicator tables in step with the price table.
+"""Jobs that keep the indicator tables in step with the price table.
 
-Each job values its bars once and writes the five tables side by side. The incremental ones shuffle only recent
-prices; older partitions are merely scanned, for those symbols whose windows may reach back that far.
+Each job values its bars once and writes the tables side by side. The incremental ones open only the months that
+their symbols need, which they learn from the summaries in ``coverage``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from candlewick.functions.formulas import derive, summarise, union_all
 from candlewick.operators.drift import needed_changes
-from candlewick.operators.indicators import LOOKBACK, daily_indicators, indicators_from
-from candlewick.operators.skew import broadcast_if_small
+from candlewick.operators.indicators import LOOKBACK, daily_indicators, indicators_affected_by, indicators_from
+from candlewick.operators.smoothing import trend_band_and_volume_indicators
+from candlewick.plans import coverage, publishing
 from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.schemas import BAR_KEY, MODELS, SIDE_BY_SIDE
 from candlewick.sources.store import Store
 from candlewick.sources.table import Table
 
-# For nearly all symbols this many days hold a full lookback. It affects how much is read, never the result.
-USUAL_LOOKBACK_DAYS = 31
 
+def read_side_by_side(store: Store, tables: Mapping[str, Table] | None = None) -> DataFrame:
+    """Stored indicator tables, by default the five, as one row per date and symbol that all of them hold."""
+    tables = tables or store.indicators
+    rows = union_all(table.read() for table in tables.values())
+    values = {column: f"max({column})" for column in rows.columns if column not in BAR_KEY}
+    keys = summarise(rows.repartition(*BAR_KEY), ["date", "symbol"], held_by="count(*)", **values)
+    return keys.where(f"held_by >= {len(tables)}").drop("held_by")
 
-def read_side_by_side(store: Store) -> DataFrame:
-    """The five stored tables as one row per date and symbol."""
-    first, *others = (table.read() for table in store.indicators.values())
-    # The tables are equally long, so however well one compresses, it is no side to broadcast.
-    joined = reduce(lambda left, right: left.join(right.drop("close").hint("merge"), list(BAR_KEY)), others, first)
-    return joined.selectExpr(*SIDE_BY_SIDE)
 
+def replace_all(store: Store, indicators: DataFrame) -> DataFrame:
+    """Make ready-computed indicator rows the whole content of the five tables, and return them."""
+    return _write_each(store.indicators, indicators, _replace)
 
-def replace_all(store: Store, indicators: DataFrame) -> None:
-    """Make ready-computed indicator rows the whole content of the five tables."""
-    # The five tables are split alike, so gathering the rows once serves them all.
-    gathered = store.indicators["dma"].gather(indicators)
-    _write_each(store, gathered, lambda _, table, rows: table.replace(rows, gathered=True))
 
+def rebuild(store: Store, prices: DataFrame | None = None) -> None:
+    """Full refresh: compute the five tables anew from the whole price table, or from the given bars."""
+    rows = replace_all(store, daily_indicators(store.prices.read() if prices is None else prices))
+    coverage.note_marks(store, rows, dict.fromkeys(MODELS, "date"))
+    if prices is None:
+        coverage.price_coverage(store)
 
-def rebuild(store: Store) -> None:
-    """Full refresh: compute the five tables anew from the whole price table."""
-    replace_all(store, daily_indicators(store.prices.read()))
+
+def rebuild_further(store: Store, prices: DataFrame | None = None) -> None:
+    """Compute the three further tables anew and run the key checks on them; raises ``ChecksFailed``."""
+    rows = trend_band_and_volume_indicators(store.prices.read() if prices is None else prices)
+    _write_each(store.further_indicators, rows, _replace)
+    written = {model: table.read() for model, table in store.further_indicators.items()}
+    if not publishing.run_checks(store, written).passed:
+        raise publishing.ChecksFailed(store)
 
 
 def refresh(store: Store) -> None:
@@ -51,91 +60,57 @@ def refresh(store: Store) -> None:
     Stored rows are never revised, and bars that arrive dated at or before the mark are never added. Rows past
     the mark can match no stored key, so merging them needs no rewrite.
     """
-    tables = store.indicators
-    marks = dict(zip(tables, in_parallel(store.spark, (partial(_greatest_date, table) for table in tables.values()))))
-
-    def extend(model: str, table: Table, rows: DataFrame) -> None:
-        if marks[model] is None:
-            table.replace(rows)
-        else:
-            table.append(rows.where(_after(marks[model])))
-
-    if None in marks.values():
-        _write_each(store, daily_indicators(store.prices.read()), extend)
-    else:
-        oldest = min(marks.values())
-        due = store.prices.read(_partitions_from(store.prices, oldest)).where(_after(oldest))
-        _write_each(store, _value_from(store.prices, _first_dates(due)), extend)
+    starts = in_parallel(store.spark, (partial(_first_date_due, table) for table in store.indicators.values()))
+    due_from = {f"{model}_from": f"DATE '{start}'" for model, start in zip(store.indicators, starts)}
+    bars = coverage.prices_around(store, coverage.price_coverage(store), f"last_date >= DATE '{min(starts)}'", LOOKBACK)
+    _extend(store, derive(bars, **due_from))
 
 
 def refresh_per_symbol(store: Store) -> None:
     """Like ``refresh``, but every symbol has a mark of its own, so lagging and new symbols catch up."""
-    sources = {"prices": store.prices, **store.indicators}
-    dates = union_all(table.read().selectExpr("symbol", f"date AS {name}") for name, table in sources.items())
-    marks = summarise(
-        dates, ["symbol"], first_price="min(prices)", **{f"{name}_mark": f"max({name})" for name in sources}
-    )
-    due_from = {f"{model}_from": f"coalesce(date_add({model}_mark, 1), first_price)" for model in MODELS}
-    starts = derive(derive(marks, **due_from), start=f"least({', '.join(due_from)})").where("start <= prices_mark")
-    rows = _value_from(store.prices, starts.select("symbol", "start", *due_from))
-    _write_each(store, rows, lambda model, table, rows: table.append(rows.where(f"date >= {model}_from")))
-
+    marks = coverage.symbol_marks(store)
+    due_from = {f"{model}_from": f"coalesce(date_add({model}_mark, 1), DATE '{dt.date.min}')" for model in MODELS}
+    months = derive(coverage.price_coverage(store).join(marks, "symbol", "left"), **due_from)
+    bars = coverage.prices_around(store, months, f"last_date >= least({', '.join(due_from)})", LOOKBACK)
+    _extend(store, derive(bars.join(marks, "symbol", "left"), **due_from))
 
-def recompute(store: Store, touched: DataFrame) -> None:
-    """Value again, and upsert, each symbol's bars from its earliest date in ``touched`` on."""
-    _write_each(store, _value_from(store.prices, _first_dates(touched)), lambda _, table, rows: table.upsert(rows))
 
+def affected_rows(store: Store, changed: DataFrame) -> DataFrame:
+    """The true indicators of each bar whose date and symbol are in ``changed``, and of the 14 bars after it."""
+    changed = cut_lineage(changed.selectExpr(*BAR_KEY, "true AS changed").distinct())
+    changed_months = changed.selectExpr("symbol", f"{store.prices.partition_formula()} AS part", "changed").distinct()
+    months = coverage.price_coverage(store).join(changed_months, ["symbol", "part"], "left")
+    bars = coverage.prices_around(store, months, "changed", before=LOOKBACK, after=LOOKBACK)
+    return indicators_affected_by(bars.join(changed, list(BAR_KEY), "left"), "changed").selectExpr(*SIDE_BY_SIDE)
 
-def repair(store: Store, touched: DataFrame) -> DataFrame:
-    """Like ``recompute``, but merge only the rows that really change, and return them with their ``action``."""
-    true = cut_lineage(_value_from(store.prices, _first_dates(touched)))
-    stored = {model: table.read_around(true) for model, table in store.indicators.items()}
-    return _write_each(store, needed_changes(true, stored), lambda _, table, rows: table.upsert(rows))
-
-
-def _write_each(store: Store, indicators: DataFrame, write: Callable[[str, Table, DataFrame], None]) -> DataFrame:
-    """Compute the rows once, hand them to ``write`` for each model and table, and return them."""
-    rows = cut_lineage(indicators)
-    in_parallel(store.spark, (partial(write, model, table, rows) for model, table in store.indicators.items()))
-    return rows
 
+def repair(store: Store, changed: DataFrame) -> DataFrame:
+    """Merge those of the ``affected_rows`` that differ from the stored ones, and return them with their ``action``."""
+    true = cut_lineage(affected_rows(store, changed))
+    months = store.indicators["dma"].partitions_of(true)
+    stored = {model: table.read(months) for model, table in store.indicators.items()}
+    return _write_each(store.indicators, needed_changes(true, stored), lambda _, table, rows: table.upsert(rows))
 
-def _greatest_date(table: Table) -> dt.date | None:
-    newest = table.partitions()[-1:]
-    return table.read(newest).selectExpr("max(date)").first()[0] if newest else None
 
+def _extend(store: Store, bars: DataFrame) -> None:
+    """Append to each table the indicators of the bars dated on or after their ``<model>_from``."""
+    due_from = [f"{model}_from" for model in MODELS]
+    rows = indicators_from(bars, f"least({', '.join(due_from)})").selectExpr(*SIDE_BY_SIDE, *due_from)
+    _write_each(store.indicators, rows, lambda model, table, rows: table.append(rows.where(f"date >= {model}_from")))
 
-def _after(mark: dt.date) -> str:
-    return f"date > DATE '{mark}'"
 
+def _replace(_: str, table: Table, rows: DataFrame) -> None:
+    table.replace(rows, gathered=True)
 
-def _first_dates(bars: DataFrame) -> DataFrame:
-    return summarise(bars, ["symbol"], start="min(date)")
 
+def _write_each(
+    tables: Mapping[str, Table], indicators: DataFrame, write: Callable[[str, Table, DataFrame], None]
+) -> DataFrame:
+    """Compute and gather the rows once for tables that are split alike, hand them to ``write``, and return them."""
+    rows = cut_lineage(next(iter(tables.values())).gather(indicators))
+    in_parallel(rows.sparkSession, (partial(write, model, table, rows) for model, table in tables.items()))
+    return rows
 
-def _partitions_from(table: Table, day: dt.date) -> set[int]:
-    first = table.partition_of(day)
-    return {partition for partition in table.partitions() if partition >= first}
-
-
-def _value_from(prices: Table, starts: DataFrame) -> DataFrame:
-    """Indicators of the symbols in ``starts`` from their ``start`` date on, with the columns of ``starts``."""
-    carried = (column for column in starts.columns if column != "symbol")
-    return indicators_from(_bars_for(prices, starts), "start").selectExpr(*SIDE_BY_SIDE, *carried)
-
-
-def _bars_for(prices: Table, starts: DataFrame) -> DataFrame:
-    """Each symbol's bars from its ``start`` on and at least a full lookback before it, if it has that many."""
-    if len(prices.partitions()) <= 1:
-        return prices.read().join(starts, "symbol")
-
-    starts = cut_lineage(starts)
-    # Most symbols start within days of each other; the few early ones must not drag in old partitions for all.
-    (reach,) = starts.selectExpr(f"date_sub(approx_percentile(start, 0.05), {USUAL_LOOKBACK_DAYS})").first()
-    recent_partitions = _partitions_from(prices, reach or dt.date.max)
-    recent = prices.read(recent_partitions).join(starts, "symbol")
 
-    served = summarise(recent.where("date < start"), ["symbol"], bars="count(*)").where(f"bars >= {LOOKBACK}")
-    short = broadcast_if_small(starts.join(served, "symbol", "anti"))
-    older = prices.read(set(prices.partitions()).difference(recent_partitions)).join(short, "symbol")
-    return recent.unionByName(older)
+def _first_date_due(table: Table) -> dt.date:
+    return table.read(table.partitions()[-1:]).selectExpr("date_add(max(date), 1)").first()[0] or dt.date.min

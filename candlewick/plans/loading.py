@@ -24,7 +24,7 @@ def store_extract(store: Store, feed: DataFrame, symbols: DataFrame) -> None:
 
 def upsert_prices(store: Store, feed: DataFrame) -> None:
     """Merge the usable feed rows into the price table. A stored bar gives way only to a newer delivery."""
-    store.prices.merge(deliveries.usable_prices(feed), deliveries.newest)
+    store.prices.merge(deliveries.usable_prices(feed), deliveries.take_newer)
 
 
 def quarantine_prices(store: Store, feed: DataFrame) -> None:
@@ -39,9 +39,15 @@ def load_price_feed(store: Store, feed: DataFrame) -> None:
 
 def load_whole_fetches(store: Store, feed: DataFrame) -> None:
     """Load each fetch completely or not at all, and list those that one bad row had refused."""
+    accepted = deliveries.accepted_prices(feed, refuse_fetches(store, feed))
+    store.prices.merge(cut_lineage(accepted), deliveries.take_newer)
+
+
+def refuse_fetches(store: Store, feed: DataFrame) -> DataFrame:
+    """List, and return, the fetches that hold an unusable row, each with the reason of its first."""
     refused = cut_lineage(deliveries.refused_fetches(feed))
     store.refused_fetches.upsert(refused)
-    store.prices.merge(cut_lineage(deliveries.accepted_prices(feed, refused)), deliveries.newest)
+    return refused
 
 
 def load_forecast_feed(store: Store, feed: DataFrame) -> None:
@@ -49,14 +55,14 @@ def load_forecast_feed(store: Store, feed: DataFrame) -> None:
     in_parallel(
         store.spark,
         [
-            lambda: store.forecasts.merge(deliveries.usable_forecasts(feed), deliveries.newest),
+            lambda: store.forecasts.merge(deliveries.usable_forecasts(feed), deliveries.take_newer),
             lambda: store.forecast_quarantine.upsert(cut_lineage(deliveries.unusable_forecasts(feed))),
         ],
     )
 
 
 def ingest_files(store: Store, files: DataFrame) -> None:
-    """Store the good lines of history files as typed bars and the other lines in quarantine."""
+    """Store the good lines of history files as typed bars, the others in quarantine, and the files' manifest."""
     _store_lines(store, cut_lineage(price_files.parse_lines(files)))
 
 
@@ -76,3 +82,5 @@ def _store_lines(store: Store, lines: DataFrame) -> None:
             lambda: store.rejected_lines.upsert(price_files.rejected_lines(lines)),
         ],
     )
+    # The streaming ingest takes a listed file for stored, so the manifest is written last.
+    store.file_manifest.upsert(cut_lineage(price_files.manifest(lines)))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import derive, no_rows
+from candlewick.functions.formulas import derive, no_rows, summarise
 from candlewick.operators import checks, snapshots
 from candlewick.runtime import in_parallel
+from candlewick.sources.history import History
 from candlewick.sources.store import Store
 from candlewick.sources.table import Step, Table
 
@@ -52,36 +54,42 @@ def last_check(store: Store) -> CheckResult:
     return CheckResult(not store.failing_keys.partitions(), checks.check_summary(failing, store.indicators), failing)
 
 
-def take_snapshot(history: Table, rows: DataFrame, keys: Sequence[str], clock: str, step: Step | None = None) -> None:
+def take_snapshot(history: Table, rows: DataFrame, keys: Sequence[str], clock: str) -> None:
     """Record rows in a history: a new key opens a version, and a later ``clock`` closes one and opens the next.
 
-    The history must be split by a key column or not at all, so that a key's versions share a partition.
+    The history's open versions must be split by a key column or not at all. A ``History`` never rewrites closed ones.
     """
+    history.merge(snapshots.as_versions(rows, keys, clock), partial(snapshots.advance, keys=keys))
+
+
+def slot_into(history: History, rows: DataFrame, keys: Sequence[str], clock: str, order: Sequence[str]) -> None:
+    """Like ``take_snapshot`` for rows in any order. Closed versions are opened only for a row that precedes them."""
     arrivals = snapshots.as_versions(rows, keys, clock)
-    if clock in keys:
-        # A key's clock can never move, so known keys stay as they are and nothing is rewritten.
-        history.append(arrivals.join(history.read_around(rows), list(keys), "anti"), step)
-    else:
-        history.merge(arrivals, partial(snapshots.advance, keys=keys), step)
+    disturbed = history.closed_after(rows.selectExpr(f"min({clock})").first()[0] or dt.date.max)
+    if disturbed:
+        closed = history.read(disturbed).join(summarise(rows, keys, arrived=f"min({clock})"), list(keys))
+        disturbed = history.partitions_of(closed.where("arrived < valid_to"))
+    history.merge(arrivals, partial(snapshots.slot_in, keys=keys, order=order), also=disturbed)
 
 
 def publish(store: Store) -> None:
     """Check the five indicator tables and, only if all 15 checks pass, add their new keys to the snapshots.
 
-    A key lies in a single partition, so partitions untouched since they last passed need neither step again.
+    A key lies in a single partition, so partitions untouched since they last passed need neither step again. The
+    snapshots' clock is the key's own date and can never move, so known keys stay as they are and nothing is rewritten.
     """
-    pending, steps = {}, {}
+    pending, months, steps = {}, {}, {}
     for model, table in store.indicators.items():
-        taken = store.snapshots[model].version().progress.get(_SOURCE_VERSION, 0)
         steps[model] = Step(_SOURCE_VERSION, table.version().number)
-        pending[model] = derive(table.read(table.partitions_changed_since(taken)), updated_at="date")
+        taken = store.snapshots[model].version().progress.get(_SOURCE_VERSION, 0)
+        months[model] = table.partitions_changed_since(taken)
+        pending[model] = derive(table.read(months[model]), updated_at="date")
+
+    def add_new_keys(model: str, snapshot: Table) -> None:
+        split_alike = snapshot.version().period == store.indicators[model].version().period
+        new = pending[model].join(snapshot.read(months[model] if split_alike else None), list(SNAPSHOT_KEY), "anti")
+        snapshot.append(snapshots.as_versions(snapshot.gather(new), SNAPSHOT_KEY, "date"), steps[model])
 
     if not run_checks(store, pending).passed:
         raise ChecksFailed(store)
-    in_parallel(
-        store.spark,
-        (
-            partial(take_snapshot, snapshot, pending[model], SNAPSHOT_KEY, "date", steps[model])
-            for model, snapshot in store.snapshots.items()
-        ),
-    )
+    in_parallel(store.spark, (partial(add_new_keys, *named) for named in store.snapshots.items()))

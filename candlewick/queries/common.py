@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import bars, deliveries
 from candlewick.operators.indicators import daily_indicators
-from candlewick.plans import indicator_tables
+from candlewick.plans import coverage, daily, indicator_tables
 from candlewick.runtime import in_parallel, scratch_folder
 from candlewick.sources.inputs import read_input
-from candlewick.sources.store import Store, fitting_period
+from candlewick.sources.store import Store
 
 _log = logging.getLogger(__name__)
 
 
-def new_store(spark: SparkSession, period: str = "all") -> Store:
-    """An empty store in the shared scratch folder. Tables that are only ever written whole need no splitting."""
+def new_store(spark: SparkSession, period: str = "month") -> Store:
+    """An empty store in the shared scratch folder, laid out as an installation's is."""
     store = Store(spark, scratch_folder(spark), period)
     _log.info("storing tables under %s", store.root)
     return store
 
 
-def store_sized_for(rows: DataFrame, day: str = "date") -> Store:
-    """An empty store for tables of about these rows, split so that a change rewrites little of them."""
-    return new_store(rows.sparkSession, fitting_period(rows, day))
+def write_once_store(spark: SparkSession) -> Store:
+    """An empty store for results that are written whole and never changed; splitting would only cost a shuffle."""
+    return new_store(spark, period="all")
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +50,31 @@ def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def after_load(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """The price table as loading the whole feed leaves it, not stored."""
-    return deliveries.newest(prices, deliveries.usable_prices(feed))
+    return deliveries.take_newer(deliveries.without_delivery(prices), deliveries.usable_prices(feed))
 
 
 def store_due_for_refresh(spark: SparkSession, data_dir: str) -> Store:
     """A store whose indicator tables were built from the daily prices, and whose prices have taken in the feed."""
-    prices = read_prices(spark, data_dir)
-    store = store_sized_for(prices)
-    in_parallel(
-        spark,
-        [
-            lambda: indicator_tables.replace_all(store, daily_indicators(prices)),
-            lambda: store.prices.replace(after_load(prices, read_feed(spark, data_dir))),
-        ],
-    )
+    store, prices = new_store(spark), read_prices(spark, data_dir)
+
+    def load() -> None:
+        store.prices.replace(after_load(prices, read_feed(spark, data_dir)))
+        coverage.price_coverage(store)
+
+    in_parallel(spark, [load, lambda: indicator_tables.rebuild(store, prices)])
+    return store
+
+
+def initialised_store(spark: SparkSession, data_dir: str) -> Store:
+    """A store with the twelve tables that the first scheduled run finds."""
+    store = new_store(spark)
+    daily.initialise(store, read_prices(spark, data_dir), read_input(spark, data_dir, "forecast_feed"))
+    return store
+
+
+def store_after_latest_run(spark: SparkSession, data_dir: str) -> Store:
+    """An initialised store on which the feed's latest run, and no earlier one, has been performed."""
+    store, feed = initialised_store(spark, data_dir), read_feed(spark, data_dir)
+    for run in daily.pending_runs(store, feed, read_input(spark, data_dir, "watchlist"))[-1:]:
+        run.perform()
     return store

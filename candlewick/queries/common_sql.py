@@ -85,10 +85,22 @@ FORECASTS = f"""(
     SELECT * REPLACE ({each("if(isfinite(#), #, NULL) AS #")})
     FROM forecast_feed WHERE date IS NOT NULL AND symbol IS NOT NULL)"""
 
-REFRESHED = f"""(
+
+def refreshed(prices: str) -> str:
+    """A subquery with the stored indicators, extended past their mark from a newer price table."""
+    return f"""(
     SELECT {WIDE} FROM {STORED_INDICATORS}
     UNION ALL
-    SELECT {WIDE} FROM {LOADED_INDICATORS} WHERE coalesce(date > (SELECT max(date) FROM daily_prices), true))"""
+    SELECT {WIDE} FROM {indicators(prices)} WHERE coalesce(date > (SELECT max(date) FROM daily_prices), true))"""
+
+
+REFRESHED = refreshed(LOADED)
+
+EXTRACTED = f"""(
+    SELECT * FROM {USABLE}
+    WHERE symbol IN (SELECT symbol FROM watchlist) AND date >= run_date - 90 AND date < run_date)"""
+
+PRICES_AFTER_LATEST_RUN = loaded(f"(FROM {EXTRACTED} WHERE run_date = (SELECT max(run_date) FROM price_feed))")
 
 
 def known_at_runs(deliveries: str = USABLE) -> str:

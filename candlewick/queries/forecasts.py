@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import autoregression, deliveries, forecasts
-from candlewick.queries.common import after_load, new_store, read_feed, read_prices
+from candlewick.operators import autoregression, forecasts, restatements
+from candlewick.queries.common import after_load, read_feed, read_prices, write_once_store
+from candlewick.runtime import cut_lineage
 from candlewick.sources.inputs import read_input
 
 
 def forecast_next_7_days(spark: SparkSession, data_dir: str, estimator: str = "least_squares") -> DataFrame:
     """All five measures of every fetched symbol for the seven weekdays after each run, stored for the loader."""
-    table = new_store(spark).issued_forecasts
-    table.replace(forecasts.forecast_fetches(read_feed(spark, data_dir), estimator))
-    return table.read()
+    return _issue(spark, data_dir, estimator).drop("converged")
 
 
 def forecast_next_7_days_by_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same forecast rows from models fitted by exact maximum likelihood, which cannot explode on short fetches."""
-    return forecast_next_7_days(spark, data_dir, "max_likelihood")
+    """The same forecast rows from models fitted by exact maximum likelihood, flagged where a fit fell short."""
+    return _issue(spark, data_dir, "max_likelihood")
 
 
 def forecast_max_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def ar_cross_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ar_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model of every symbol and measure, fitted on its whole history."""
-    table = new_store(spark).forecast_models
+    table = write_once_store(spark).forecast_models
     table.replace(autoregression.fitted_models(read_prices(spark, data_dir)))
     return table.read()
 
@@ -49,9 +48,9 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the closes that the feed delivered afterwards lay inside those bands, per step ahead."""
-    delivered = deliveries.newest(deliveries.usable_prices(read_feed(spark, data_dir)))
-    return autoregression.band_coverage(read_prices(spark, data_dir), delivered)
+    """How often the closes that the feed delivered afterwards lay inside those bands, splits and dividends apart."""
+    prices = read_prices(spark, data_dir)
+    return autoregression.band_coverage(prices, restatements.closes_on_stored_scale(prices, read_feed(spark, data_dir)))
 
 
 def forecast_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,25 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_closes(read_prices(spark, data_dir))
 
 
+def forecast_estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares and maximum-likelihood errors side by side at every month start; their scores are stored too."""
+    comparison = cut_lineage(forecasts.compare_estimators(read_prices(spark, data_dir)))
+    write_once_store(spark).estimator_scores.replace(forecasts.score_estimators(comparison))
+    return comparison
+
+
+def forecast_estimator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which estimator the daily run should use: mean and median error and wins of each, per measure."""
+    return forecasts.score_estimators(cut_lineage(forecasts.compare_estimators(read_prices(spark, data_dir))))
+
+
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued forecasts scored against the prices that came true, by run, measure and weekdays ahead."""
     actuals = after_load(read_prices(spark, data_dir), read_feed(spark, data_dir))
     return forecasts.score_forecasts(read_input(spark, data_dir, "forecast_feed"), actuals)
+
+
+def _issue(spark: SparkSession, data_dir: str, estimator: str) -> DataFrame:
+    table = write_once_store(spark).issued_forecasts
+    table.replace(forecasts.forecast_fetches(read_feed(spark, data_dir), estimator))
+    return table.read()

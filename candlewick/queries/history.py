@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.formulas import derive, union_all
 from candlewick.operators import deliveries, forecasts, revisions
 from candlewick.plans import indicator_tables, publishing
-from candlewick.queries.common import new_store, read_feed, read_prices, store_due_for_refresh, store_sized_for
+from candlewick.queries.common import new_store, read_feed, read_prices, store_due_for_refresh, write_once_store
 from candlewick.schemas import MODEL_INDICATOR
 from candlewick.sources.inputs import read_input
 
@@ -30,7 +30,7 @@ def snapshot_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A slowly changing history of the delivered bars, snapshotted run by run with the run date as its clock."""
     feed = read_feed(spark, data_dir)
-    history = store_sized_for(feed).price_history
+    history = new_store(spark).price_history
     delivered = deliveries.newest_per_run(deliveries.usable_prices(feed))
     for run_date in revisions.run_dates(feed):
         run = delivered.where(F.col("run_date") == run_date)
@@ -40,7 +40,7 @@ def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An indicator history that records the corrections which date-clocked snapshots miss."""
-    history = new_store(spark).indicator_history
+    history = write_once_store(spark).indicator_history
     history.replace(revisions.indicator_history(read_prices(spark, data_dir), read_feed(spark, data_dir)))
     return history.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.functions.formulas import Series
 from candlewick.operators import bars, deliveries, indicators, sketches, smoothing
 from candlewick.plans import indicator_tables
-from candlewick.queries.common import new_store, read_indicators, read_prices
+from candlewick.queries.common import read_indicators, read_prices, write_once_store
 from candlewick.runtime import scratch_folder
 from candlewick.schemas import INDICATORS
 from candlewick.sources import export
@@ -18,11 +18,18 @@ from candlewick.sources.inputs import read_input
 
 def build_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five indicator tables, computed in one pass, stored, and read back side by side."""
-    store = new_store(spark)
+    store = write_once_store(spark)
     indicator_tables.replace_all(store, read_indicators(spark, data_dir))
     return indicator_tables.read_side_by_side(store)
 
 
+def build_macd_bollinger_obv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving-average convergence, Bollinger bands and on-balance volume: three checked tables, read side by side."""
+    store = write_once_store(spark)
+    indicator_tables.rebuild_further(store, read_prices(spark, data_dir))
+    return indicator_tables.read_side_by_side(store, store.further_indicators)
+
+
 def dma_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of seven-row moving averages of the close."""
     return _build_one(spark, data_dir, "dma")
@@ -105,6 +112,6 @@ def indicator_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_one(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    table = new_store(spark).indicators[model]
+    table = write_once_store(spark).indicators[model]
     table.replace(read_indicators(spark, data_dir))
     return table.read()

@@ -111,19 +111,3 @@ SELECT date, symbol, coalesce(product, 1) AS factor, {each("# / factor AS #", "o
     volume * factor AS volume
 FROM daily_prices LEFT JOIN factors USING (symbol)
 """
-
-DIVIDEND_ADJUSTED_HISTORY = f"""
-WITH reported AS (SELECT * FROM price_feed WHERE date IS NOT NULL {LAST_OF_KEY}),
-payouts AS (
-    SELECT * FROM reported r
-    WHERE isfinite(dividends) AND dividends > 0
-        AND date > (SELECT max(date) FROM daily_prices p WHERE p.symbol = r.symbol)
-), factors AS (
-    SELECT d.symbol, product(c.close / (c.close + d.dividends)) AS product
-    FROM payouts d ASOF JOIN (FROM reported WHERE isfinite(close) AND close > 0) c
-        ON d.symbol = c.symbol AND d.date > c.date
-    GROUP BY d.symbol
-)
-SELECT date, symbol, coalesce(product, 1) AS factor, {each("# * factor AS #", "open, high, low, close")}, volume
-FROM daily_prices LEFT JOIN factors USING (symbol)
-"""

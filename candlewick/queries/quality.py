@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.formulas import union_all
 from candlewick.operators import checks, sketches
+from candlewick.operators.column_checks import Check, run_declared_checks
 from candlewick.operators.indicators import indicators_of_unmerged
 from candlewick.plans import indicator_tables, publishing
-from candlewick.queries.common import new_store, read_feed, read_indicators, read_prices
+from candlewick.queries.common import read_feed, read_indicators, read_prices, write_once_store
 from candlewick.runtime import in_parallel
+from candlewick.schemas import INPUTS
+from candlewick.sources.inputs import read_input
+
+# The key that each input table ought to have.
+_INPUT_KEYS = {
+    "daily_prices": ("date", "symbol"),
+    "price_feed": ("run_date", "date", "symbol"),
+    "forecast_feed": ("run_date", "date", "symbol"),
+    "trade_ticks": ("trade_id",),
+    "watchlist": ("symbol",),
+}
+INPUT_CHECKS = (
+    *(Check(table, "not_null", (column,)) for table in _INPUT_KEYS for column in INPUTS[table].names),
+    *(Check(table, "unique", key) for table, key in _INPUT_KEYS.items()),
+)
 
 
 def check_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +44,14 @@ def failing_check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_and_check(_from_raw_feed(spark, data_dir)).failing_keys
 
 
+def declared_column_checks(
+    spark: SparkSession, data_dir: str, declarations: Sequence[Check] = INPUT_CHECKS
+) -> DataFrame:
+    """The outcome of declared checks on the input tables: by default, no null anywhere and no key twice."""
+    names = INPUTS.keys() & {table for table, _, _ in declarations}
+    return run_declared_checks({name: read_input(spark, data_dir, name) for name in names}, declarations).summary
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a run delivered more than once."""
     return checks.repeated_deliveries(read_feed(spark, data_dir))
@@ -52,6 +77,6 @@ def _from_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_and_check(indicators: DataFrame) -> publishing.CheckResult:
-    store = new_store(indicators.sparkSession)
+    store = write_once_store(indicators.sparkSession)
     indicator_tables.replace_all(store, indicators)
     return publishing.run_checks(store)

@@ -1,6 +1,7 @@
 """The results of the quality queries in DuckDB's SQL."""
 
 from candlewick.queries.common_sql import INDICATOR_OF, each
+from candlewick.queries.quality import INPUT_CHECKS
 
 
 def key_failures(table: str) -> str:
@@ -54,3 +55,16 @@ WITH pairs AS (
 SELECT symbol, date_before, date_after, count(*)::INT AS missing_weekdays
 FROM skipped WHERE isodow(day) <= 5 GROUP BY ALL
 """
+
+_FAILING_GROUPS = {
+    "not_null": "SELECT 1 AS n FROM {table} WHERE {columns} IS NULL",
+    "unique": "SELECT count(*) AS n FROM {table} GROUP BY {columns} HAVING n > 1",
+}
+
+DECLARED_COLUMN_CHECKS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{check}' AS check_name, '{",".join(columns)}' AS column_names,
+        (SELECT count(*) FROM {table}) AS checked_rows, count(*) AS failures,
+        coalesce(sum(n), 0)::BIGINT AS failing_rows, count(*) = 0 AS passed
+    FROM ({_FAILING_GROUPS[check].format(table=table, columns=", ".join(columns))})"""
+    for table, check, columns in INPUT_CHECKS
+)

@@ -4,23 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.functions.formulas import no_rows, union_all
 from candlewick.operators import deliveries, drift
 from candlewick.operators.indicators import daily_indicators
-from candlewick.plans import daily, indicator_tables
-from candlewick.queries.common import after_load, read_feed, read_prices, store_due_for_refresh, store_sized_for
+from candlewick.plans import daily, indicator_tables, reporting
+from candlewick.queries.common import (
+    after_load,
+    initialised_store,
+    read_feed,
+    read_prices,
+    store_after_latest_run,
+    store_due_for_refresh,
+)
 from candlewick.runtime import cut_lineage
+from candlewick.schemas import RUN_FIGURES
 from candlewick.sources.inputs import read_input
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's latest run from end to end, and an inventory of the twelve tables afterwards."""
-    prices, feed = read_prices(spark, data_dir), read_feed(spark, data_dir)
-    store = store_sized_for(prices)
-    daily.initialise(store, prices, read_input(spark, data_dir, "forecast_feed"))
-    (run_date,) = feed.selectExpr("max(run_date)").first()
-    if run_date is not None:
-        daily.DailyRun(store, run_date, feed, read_input(spark, data_dir, "watchlist")).perform()
-    return daily.inventory(store)
+    return daily.inventory(store_after_latest_run(spark, data_dir))
+
+
+def daily_runs_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run in order, each fetch loaded whole or not at all, and what each run left for each listed symbol."""
+    store, watchlist = initialised_store(spark, data_dir), read_input(spark, data_dir, "watchlist")
+    figures = [no_rows(spark, RUN_FIGURES)]
+    for run in daily.pending_runs(store, read_feed(spark, data_dir), watchlist, whole_fetches=True):
+        run.perform()
+        figures.append(cut_lineage(run.figures()))
+    return union_all(figures)
+
+
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the latest run, every stored indicator or snapshot value that is missing, stale or has no bar."""
+    return reporting.audit(store_after_latest_run(spark, data_dir))
 
 
 def refresh_indicator_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +58,8 @@ def refresh_per_symbol_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest inserts and updates that make the stored tables equal a full rebuild; they are also applied."""
     store = store_due_for_refresh(spark, data_dir)
-    return indicator_tables.repair(store, deliveries.usable_prices(read_feed(spark, data_dir)))
+    before, feed = deliveries.without_delivery(read_prices(spark, data_dir)), read_feed(spark, data_dir)
+    return indicator_tables.repair(store, deliveries.changed_bars(before, deliveries.usable_prices(feed)))
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:

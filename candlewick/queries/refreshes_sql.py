@@ -4,11 +4,14 @@ from candlewick.queries.common_sql import (
     INDICATOR_OF,
     LOADED,
     LOADED_INDICATORS,
+    PRICES_AFTER_LATEST_RUN,
     REFRESHED,
     STORED_INDICATORS,
     WIDE,
     apart,
     each,
+    indicators,
+    refreshed,
 )
 
 REFRESH_INDICATOR_TABLES = f"SELECT * FROM {REFRESHED}"
@@ -52,3 +55,21 @@ SELECT model, symbol, count(*) AS expected_rows, count(*) FILTER (missing) AS mi
     count(*) FILTER (other AND NOT missing) AS stale_rows, min(date) FILTER (missing OR other) AS first_drift_date
 FROM ({_DRIFT_PER_MODEL}) GROUP BY ALL
 """
+
+_RANGE = ["highest_high", "lowest_low"]
+_AUDITED = {f"{model}{kind}": [name] for model, name in INDICATOR_OF.items() for kind in ("", "_snapshot")}
+_AUDITED |= {"soc": [*_RANGE, "stochastic_oscillator"], "soc_snapshot": _RANGE}
+
+_FINDINGS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, date, symbol, '{name}' AS column_name,
+        if(kept.date IS NULL, 'missing', 'stale') AS finding,
+        kept.{name} AS stored_value, fresh.{name} AS expected_value
+    FROM fresh LEFT JOIN kept USING (date, symbol)
+    WHERE kept.date IS NULL OR {apart(f"fresh.{name}", f"kept.{name}")}"""
+    for table, names in _AUDITED.items()
+    for name in ("close", *names)
+)
+
+AUDIT_STORED_TABLES = f"""
+WITH fresh AS {indicators(PRICES_AFTER_LATEST_RUN)}, kept AS {refreshed(PRICES_AFTER_LATEST_RUN)} {_FINDINGS}
+"""

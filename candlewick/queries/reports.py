@@ -7,9 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.functions.formulas import union_all
 from candlewick.operators import reports
+from candlewick.operators.indicators import indicators_between
 from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds
-from candlewick.queries.common import read_indicators
+from candlewick.plans.reporting import REPORTS, stored_report
+from candlewick.queries.common import read_indicators, read_prices, store_after_latest_run
+from candlewick.runtime import cut_lineage
 from candlewick.sources.inputs import read_input
 
 # What the reports show unless a reader chooses otherwise.
@@ -27,7 +31,9 @@ def report_adx_rsi(
     symbol: str | None = None,
 ) -> DataFrame:
     """Market strength: a symbol's directional index beside the day's highest relative strength of all symbols."""
-    return reports.market_strength(read_indicators(spark, data_dir), start, end, symbol)
+    shown = indicators_between(read_prices(spark, data_dir), start, end)
+    shown = cut_lineage(shown.select("symbol", "date", "adx", "rsi"))
+    return reports.market_strength(shown, shown, symbol)
 
 
 def report_atr_soc(
@@ -42,6 +48,14 @@ def report_dma(spark: SparkSession, data_dir: str, symbol: str | None = None) ->
     return reports.trend(read_indicators(spark, data_dir), symbol)
 
 
+def reports_from_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reports for every symbol, served from the tables that the latest run leaves, its new days included."""
+    store, choices = store_after_latest_run(spark, data_dir), {"adx_rsi": {"start": REPORT_START, "end": REPORT_END}}
+    return union_all(
+        stored_report(store, name, **choices.get(name, {})).selectExpr(f"'{name}' AS report", "*") for name in REPORTS
+    )
+
+
 def report_measures_long(spark: SparkSession, data_dir: str, captions: Mapping[str, str] = CAPTIONS) -> DataFrame:
     """Chosen indicators as named measure rows, as charts coloured by measure need them."""
     return reports.measures_long(read_indicators(spark, data_dir), captions)

@@ -1,6 +1,6 @@
 """The results of the report queries, with their default choices, in DuckDB's SQL."""
 
-from candlewick.queries.common_sql import STORED_INDICATORS, WIDE, each
+from candlewick.queries.common_sql import PRICES_AFTER_LATEST_RUN, STORED_INDICATORS, WIDE, each, refreshed
 
 REPORT_ADX_RSI = f"""
 SELECT symbol, date, adx, max(rsi) OVER (PARTITION BY date) AS rsi
@@ -16,6 +16,14 @@ FROM pairs JOIN bars a ON a.symbol = atr_symbol JOIN bars s ON s.symbol = soc_sy
 
 REPORT_DMA = f"SELECT DISTINCT symbol, date, ma_7_day FROM {STORED_INDICATORS} WHERE ma_7_day IS NOT NULL"
 
+REPORTS_FROM_STORED_TABLES = f"""
+WITH stored AS {refreshed(PRICES_AFTER_LATEST_RUN)}
+SELECT 'adx_rsi' AS report, symbol, date, adx, max(rsi) OVER (PARTITION BY date) AS rsi
+FROM stored WHERE date BETWEEN DATE '2024-09-05' AND DATE '2024-11-12'
+UNION ALL BY NAME SELECT 'atr_soc' AS report, symbol, date, atr, stochastic_oscillator FROM stored
+UNION ALL BY NAME SELECT 'dma' AS report, symbol, date, ma_7_day FROM stored WHERE ma_7_day IS NOT NULL
+"""
+
 REPORT_MEASURES_LONG = f"""
 SELECT * FROM (
     SELECT date, symbol, unnest(['ADX', 'RSI', 'ATR', 'Stochastic Oscillator']) AS measure,

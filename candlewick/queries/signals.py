@@ -10,7 +10,7 @@ from candlewick.operators import notes, signals
 from candlewick.operators.indicators import with_indicators
 from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds
 from candlewick.plans import label_model
-from candlewick.queries.common import new_store, read_indicators, read_prices
+from candlewick.queries.common import read_indicators, read_prices, write_once_store
 from candlewick.queries.reports import REPORT_START
 from candlewick.schemas import INDICATORS
 from candlewick.sources.inputs import read_input
@@ -31,6 +31,17 @@ def signal_forward_returns(spark: SparkSession, data_dir: str, thresholds: Thres
     return signals.forward_returns(read_indicators(spark, data_dir), thresholds)
 
 
+def signal_trade_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    entry_label: str = "buy",
+    exit_label: str = "overbought",
+    thresholds: Thresholds = USUAL_THRESHOLDS,
+) -> DataFrame:
+    """Every position that acting on the signals at the next open would have held, with its return and deepest fall."""
+    return signals.positions(with_indicators(read_prices(spark, data_dir)), entry_label, exit_label, thresholds)
+
+
 def dma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend turns, where the close crosses its seven-row moving average."""
     return signals.crossovers(read_indicators(spark, data_dir))
@@ -51,5 +62,5 @@ def notes_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_label_classifier(spark: SparkSession, data_dir: str, held_out_from: dt.date = REPORT_START) -> DataFrame:
     """The labels that a model trained on the earlier notes gives to the later ones, beside the analysts' own."""
     examples = notes_with_indicators(spark, data_dir).where("label IS NOT NULL AND rsi IS NOT NULL")
-    predictions = label_model.learn_labels(new_store(spark), examples, held_out_from)
+    predictions = label_model.learn_labels(write_once_store(spark), examples, held_out_from)
     return predictions.select("note_id", "label", "predicted_label")

@@ -40,6 +40,29 @@ FROM cases c JOIN bars later ON later.symbol = c.symbol AND later.n = c.n + hori
 WHERE c.close > 0 AND later.close > 0 GROUP BY ALL
 """
 
+SIGNAL_TRADE_BACKTEST = f"""
+WITH advice AS (
+    SELECT symbol, date, bool_and(label = 'buy') AS buys FROM {_LABELLED}
+    WHERE label IN ('buy', 'overbought') GROUP BY symbol, date
+), turns AS (
+    SELECT p.symbol, p.date, p.open, buys
+    FROM (FROM daily_prices WHERE open > 0) p ASOF JOIN advice a ON p.symbol = a.symbol AND p.date > a.date
+    QUALIFY buys <> lag(buys, 1, false) OVER (PARTITION BY p.symbol ORDER BY p.date)
+), held AS (
+    SELECT symbol, date AS entry_date, open AS entry_price,
+        lead(date) OVER s AS exit_date, lead(open) OVER s AS exit_price
+    FROM turns WINDOW s AS (PARTITION BY symbol ORDER BY date) QUALIFY buys
+), paths AS (
+    SELECT h.symbol, entry_date, entry_price, exit_date, exit_price, count(*) AS bars_held,
+        list_concat([entry_price], coalesce(list(close ORDER BY date) FILTER (close > 0), []), [exit_price]) AS path
+    FROM held h JOIN daily_prices p ON p.symbol = h.symbol AND date >= entry_date AND coalesce(date < exit_date, true)
+    GROUP BY h.symbol, entry_date, entry_price, exit_date, exit_price
+)
+SELECT * EXCLUDE (path), exit_price / entry_price - 1 AS trade_return,
+    list_max([1 - path[i] / list_max(path[:i]) FOR i IN range(1, len(path) + 1)]) AS max_drawdown
+FROM paths
+"""
+
 DMA_CROSSOVERS = f"""
 WITH turns AS (
     SELECT date, symbol, if(close > ma_7_day, 'up', 'down') AS direction, close, ma_7_day

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import bars, checks, sketches
-from candlewick.queries.common import new_store, read_prices, read_trades
+from candlewick.queries.common import read_prices, read_trades, write_once_store
 from candlewick.sources.inputs import read_input
 
 
 def daily_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars built from trades, stored in the form that the indicator jobs read."""
-    table = new_store(spark).trade_bars
+    table = write_once_store(spark).trade_bars
     table.replace(bars.daily_bars(read_trades(spark, data_dir)))
     return table.read()
 
@@ -33,4 +33,4 @@ def trade_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def trades_against_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades reconciled with the provider's daily bars, to find bad prints and missing bars."""
-    return checks.reconcile_trades(read_trades(spark, data_dir), read_prices(spark, data_dir))
+    return checks.reconcile_trades(read_input(spark, data_dir, "trade_ticks"), read_prices(spark, data_dir))

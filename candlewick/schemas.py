@@ -66,6 +66,9 @@ SIDE_BY_SIDE = ("date", "symbol", "close", *MODEL_VALUES)
 # The oscillator's snapshot keeps the range, from which the oscillator follows.
 SNAPSHOT_VALUES = {**MODELS, "soc": ("highest_high", "lowest_low")}
 
+# Three more models, which depend on a symbol's whole history and are therefore always built in full.
+FURTHER_MODELS = {"macd": ("macd", "macd_signal"), "bollinger": ("band_lower", "band_upper"), "obv": ("obv",)}
+
 # Input tables
 
 DAILY_PRICES = _schema(date=_DATE, **_doubles(*PRICES), volume=_BIGINT, symbol=_STRING)
@@ -94,13 +97,23 @@ INPUTS = {
 
 # Stored tables
 
-BARS = _schema(date=_DATE, symbol=_STRING, **_doubles(*PRICES), volume=_BIGINT)
+BAR_KEYS = _schema(date=_DATE, symbol=_STRING)
+CLOSES = _schema(BAR_KEYS, close=_DOUBLE)
+BARS = _schema(BAR_KEYS, **_doubles(*PRICES), volume=_BIGINT)
 STORED_PRICES = _schema(BARS, run_date=_DATE, row_id=_BIGINT)
+PRICE_COVERAGE = _schema(symbol=_STRING, part=_INT, bars=_BIGINT, first_date=_DATE, last_date=_DATE)
 EXTRACT = _schema(row_id=_BIGINT, run_date=_DATE, date=_DATE, symbol=_STRING, **_doubles(*MEASURES))
 PRICE_QUARANTINE = _schema(PRICE_FEED, reason=_STRING)
 REFUSED_FETCHES = _schema(run_date=_DATE, symbol=_STRING, reason=_STRING, row_id=_BIGINT)
+RUN_FIGURES = _schema(
+    run_date=_DATE,
+    symbol=_STRING,
+    status=_STRING,
+    **dict.fromkeys(("price_rows", "forecast_rows", "rsi_rows", "rsi_snapshot_rows"), _BIGINT),
+    **_doubles("close_sum", "forecast_close_sum", "rsi_sum"),
+)
 
-ISSUED_FORECASTS = _schema(run_date=_DATE, symbol=_STRING, date=_DATE, **_doubles(*MEASURES))
+ISSUED_FORECASTS = _schema(run_date=_DATE, symbol=_STRING, date=_DATE, **_doubles(*MEASURES), converged=_BOOLEAN)
 STORED_FORECASTS = _schema(date=_DATE, symbol=_STRING, **_doubles(*MEASURES), run_date=_DATE, row_id=_BIGINT)
 FORECAST_QUARANTINE = _schema(FORECAST_FEED, reason=_STRING)
 FORECAST_MODELS = _schema(
@@ -109,10 +122,13 @@ FORECAST_MODELS = _schema(
     equations=_BIGINT,
     **_doubles("phi_1", "phi_2", "phi_3", "phi_4", "phi_5", "residual_variance"),
 )
+ESTIMATOR_SCORES = _schema(
+    measure=_STRING, estimator=_STRING, cases=_BIGINT, **_doubles("mean_error", "median_error"), wins=_BIGINT
+)
 
-INDICATOR_TABLES = {
-    model: _schema(date=_DATE, symbol=_STRING, **_doubles("close", *columns)) for model, columns in MODELS.items()
-}
+INDICATOR_TABLES = {model: _schema(CLOSES, **_doubles(*columns)) for model, columns in MODELS.items()}
+FURTHER_TABLES = {model: _schema(CLOSES, **_doubles(*columns)) for model, columns in FURTHER_MODELS.items()}
+SYMBOL_MARKS = _schema(symbol=_STRING, **{f"{model}_mark": _DATE for model in MODELS})
 INDICATOR_EXPORT = _schema(row_no=_BIGINT, date=_DATE, symbol=_STRING, **_doubles("close", *MODEL_VALUES))
 _VALIDITY = {"valid_from": _DATE, "valid_to": _DATE, "scd_id": _STRING}
 SNAPSHOTS = {
@@ -140,7 +156,7 @@ TRADE_BARS = _schema(BARS, trades=_BIGINT)
 _TRADE_PLACE = _schema(traded_at=_TIMESTAMP, trade_id=_BIGINT)
 LIVE_BARS = _schema(TRADE_BARS, first_trade=_TRADE_PLACE, last_trade=_TRADE_PLACE)
 MINUTE_BARS = _schema(TRADE_BARS, bar_start=_TIMESTAMP)
-COUNTED_TRADES = _schema(date=_DATE, trade_id=_BIGINT)
+COUNTED_TRADES = _schema(BAR_KEYS, trade_id=_BIGINT)
 
 RSI_ALERTS = _schema(date=_DATE, symbol=_STRING, rsi=_DOUBLE, zone=_STRING, previous_zone=_STRING)
 CLASSIFIER_SCORES = _schema(

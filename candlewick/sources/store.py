@@ -5,21 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
 from candlewick.schemas import BAR_KEY
+from candlewick.sources.history import History
 from candlewick.sources.table import Table
 
-MIN_ROWS_PER_MONTH = 25_000
-
-
-def fitting_period(rows: DataFrame, day: str = "date") -> str:
-    """'month' if an average month holds enough of these rows to be worth files of its own, else 'all'."""
-    (per_month,) = rows.selectExpr(f"count(*) / (months_between(max({day}), min({day})) + 1)").first()
-    return "month" if (per_month or 0) >= MIN_ROWS_PER_MONTH else "all"
-
 
 def _table(name: str, schema: StructType, keys: Sequence[str] = BAR_KEY, **layout: str | None) -> cached_property:
     return cached_property(lambda store: store.table(name, schema, keys, **layout))
@@ -32,7 +25,11 @@ class Store:
     extracts = _table("extracts", schemas.EXTRACT, ["row_id"], date_column="run_date", period="day")
     price_quarantine = _table("price_quarantine", schemas.PRICE_QUARANTINE, ["row_id"], date_column="run_date")
     refused_fetches = _table("refused_fetches", schemas.REFUSED_FETCHES, ["symbol", "run_date"], date_column="run_date")
-    price_history = _table("price_history", schemas.PRICE_HISTORY, [*BAR_KEY, "valid_from"])
+    price_coverage = _table(
+        "price_coverage", schemas.PRICE_COVERAGE, ["symbol", "part"], date_column="first_date", period="year"
+    )
+    changed_bars = _table("changed_bars", schemas.BAR_KEYS, date_column=None)
+    symbol_marks = _table("symbol_marks", schemas.SYMBOL_MARKS, ["symbol"], date_column=None)
     indicator_history = _table("indicator_history", schemas.INDICATOR_HISTORY, [*BAR_KEY, "valid_from"])
 
     forecasts = _table("forecasts", schemas.STORED_FORECASTS)
@@ -41,9 +38,12 @@ class Store:
     )
     forecast_quarantine = _table("forecast_quarantine", schemas.FORECAST_QUARANTINE, ["row_id"], date_column="run_date")
     forecast_models = _table("forecast_models", schemas.FORECAST_MODELS, ["symbol", "measure"], date_column=None)
+    estimator_scores = _table("estimator_scores", schemas.ESTIMATOR_SCORES, ["measure", "estimator"], date_column=None)
 
     failing_keys = _table("failing_keys", schemas.FAILING_KEYS, ["model", "check_name", *BAR_KEY], date_column=None)
-    feed_key_counts = _table("feed_key_counts", schemas.FEED_KEY_COUNTS, [*BAR_KEY, "run_date"], date_column="run_date")
+    feed_key_counts = _table(
+        "feed_key_counts", schemas.FEED_KEY_COUNTS, [*BAR_KEY, "run_date"], date_column="run_date", period="day"
+    )
     feed_checks = _table("feed_checks", schemas.FEED_CHECKS, ["run_date"], date_column=None)
 
     file_bars = _table("file_bars", schemas.FILE_BARS, ["file_id", "line_no"])
@@ -51,12 +51,14 @@ class Store:
     file_manifest = _table("file_manifest", schemas.FILE_MANIFEST, ["file_id"], date_column=None)
 
     trade_bars = _table("trade_bars", schemas.TRADE_BARS)
-    live_bars = _table("live_bars", schemas.LIVE_BARS)
-    counted_trades = _table("counted_trades", schemas.COUNTED_TRADES, ["trade_id"])
+    live_bars = _table("live_bars", schemas.LIVE_BARS, period="day")
+    counted_trades = _table("counted_trades", schemas.COUNTED_TRADES, ["trade_id"], period="day")
     minute_bars = _table("minute_bars", schemas.MINUTE_BARS, ["symbol", "bar_start"])
     held_trades = _table("held_trades", schemas.TRADE_TICKS, ["trade_id"], date_column=None)
     late_trades = _table("late_trades", schemas.TRADE_TICKS, ["trade_id"], date_column=None)
 
+    recent_closes = _table("recent_closes", schemas.CLOSES, date_column=None)
+    rsi_alerts = _table("rsi_alerts", schemas.RSI_ALERTS)
     classifier_scores = _table("classifier_scores", schemas.CLASSIFIER_SCORES, ["model_path"], date_column=None)
 
     def __init__(self, spark: SparkSession, root: str, period: str = "month") -> None:
@@ -72,6 +74,17 @@ class Store:
         """The five indicator snapshots by model."""
         return {model: self.table(f"{model}_snapshot", schema) for model, schema in schemas.SNAPSHOTS.items()}
 
+    @cached_property
+    def further_indicators(self) -> dict[str, Table]:
+        """The tables of moving-average convergence, Bollinger bands and on-balance volume."""
+        return {model: self.table(model, schema) for model, schema in schemas.FURTHER_TABLES.items()}
+
+    @cached_property
+    def price_history(self) -> History:
+        """Every version of every delivered bar."""
+        keys = [*BAR_KEY, "valid_from"]
+        return History(self.spark, f"{self.root}/price_history", schemas.PRICE_HISTORY, keys, period=self.period)
+
     def daily_tables(self) -> dict[str, Table]:
         """The twelve tables that the daily run keeps, by name."""
         snapshots = {f"{model}_snapshot": table for model, table in self.snapshots.items()}

@@ -23,22 +23,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from candlewick.functions.formulas import no_rows
+from candlewick.functions.formulas import derive, no_rows
 from candlewick.schemas import require_columns
 from candlewick.sources.filesystem import Folder
 
 # A row's partition is its date as the number YYYYMMDD divided by this. Rows without a date go to partition 0.
 PERIODS = {"day": 1, "month": 100, "year": 10_000, "all": None}
 
-# A merge into more partitions than this would have every task write many small files, so its rows are gathered.
-_FEW_PARTITIONS = 6
-
 
 class Step(NamedTuple):
-    """A numbered piece of one writer's work, such as a micro-batch. A table takes each step once."""
+    """A numbered piece of one writer's work, such as a micro-batch. A table takes each step once.
+
+    ``origin`` names what does the numbering, such as a stream's checkpoint. Numbers of two origins cannot be compared.
+    """
 
     writer: str
     number: int
+    origin: str = ""
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,11 @@ class Version:
     number: int = 0
     writes: dict[int, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    origins: dict[str, str] = field(default_factory=dict)
 
     def has_taken(self, step: Step | None) -> bool:
+        if step is not None and self.origins.get(step.writer, step.origin) != step.origin:
+            raise RuntimeError(f"the job {step.writer} has a new checkpoint; restore the old one or use a new store")
         return step is not None and step.number <= self.progress.get(step.writer, -1)
 
 
@@ -100,12 +104,14 @@ class Table:
         divisor = PERIODS[self.version().period]
         return (day.year * 10_000 + day.month * 100 + day.day) // divisor if divisor else 0
 
+    def partition_formula(self) -> str:
+        """The SQL formula for the partition that a row belongs in."""
+        return partition_number(self._date_column, self.version().period)
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that the rows belong in: at most one number per calendar period."""
-        period = self.version().period
-        if period == "all":
-            return [0]
-        return [partition for (partition,) in rows.selectExpr(self._partition(period)).distinct().collect()]
+        formula = self.partition_formula()
+        return [0] if formula == "0" else [partition for (partition,) in rows.selectExpr(formula).distinct().collect()]
 
     def partitions_changed_since(self, number: int) -> list[int]:
         """The partitions that were written to after version ``number``."""
@@ -118,15 +124,18 @@ class Table:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Enough of the table to hold every stored row that shares a date with one of ``rows``."""
-        version = self.version()
-        return self._read(version, self.partitions_of(rows) if len(version.writes) > 1 else None)
+        return self.read(self.partitions_of(rows))
+
+    def read_between(self, start: dt.date = dt.date.min, end: dt.date = dt.date.max) -> DataFrame:
+        """The rows dated from ``start`` through ``end``, without opening other partitions."""
+        rows = self.read(range(self.partition_of(start), self.partition_of(end) + 1))
+        return rows.where(f"{self._date_column} BETWEEN DATE '{start}' AND DATE '{end}'")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together: small partitions share a task, and a large one gets many."""
-        period = self.version().period
-        if period == "all":
+        if self.version().period == "all":
             return rows
-        return rows.selectExpr("*", self._partition(period)).hint("rebalance", "period").drop("period")
+        return derive(rows, period=self.partition_formula()).hint("rebalance", "period").drop("period")
 
     def replace(
         self,
@@ -149,22 +158,26 @@ class Table:
         """Add rows whose keys are known to be new. They should fall in few partitions or be gathered."""
         base = self.version()
         if not base.has_taken(step):
-            added = self._write(base, rows)
-            grown = {partition: base.writes.get(partition, []) + ids for partition, ids in added.items()}
-            self._commit(base, base.writes | grown, step)
+            self._commit(base, _extended(base.writes, self._write(base, rows)), step)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        step: Step | None = None,
+        also: Collection[int] = (),
     ) -> None:
-        """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``."""
+        """Rewrite the partitions that the changes touch, and those in ``also``, as ``combine(stored rows, changes)``.
+
+        Resulting rows that belong in other partitions are appended to those.
+        """
         base = self.version()
         if base.has_taken(step):
             return
-        touched = set(self.partitions_of(changes))
-        rows = combine(self._read(base, touched), changes)
-        written = self._write(base, self.gather(rows) if len(touched) > _FEW_PARTITIONS else rows)
+        touched = {*self.partitions_of(changes), *also}
+        written = self._write(base, self.gather(combine(self._read(base, touched), changes))) if touched else {}
         kept = {partition: ids for partition, ids in base.writes.items() if partition not in touched}
-        self._commit(base, kept | written, step)
+        self._commit(base, _extended(kept, written), step)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each row replace the stored row of its key, or insert it. Keys must be unique and not null.
@@ -199,14 +212,12 @@ class Table:
         require_columns(rows.schema, self.schema, self.path)
         return rows.selectExpr(*self.schema.names)
 
-    def _partition(self, period: str) -> str:
-        day, divisor = self._date_column, PERIODS[period]
-        number = f"int((year({day}) * 10000L + month({day}) * 100 + day({day})) DIV {divisor})"
-        return f"{f'coalesce({number}, 0)' if divisor else 0} AS period"
-
     def _write(self, base: Version, rows: DataFrame) -> dict[int, list[str]]:
         write = uuid.uuid4().hex
-        rows = self._conform(rows).selectExpr("*", self._partition(base.period))
+        rows = derive(self._conform(rows), period=self.partition_formula())
+        if base.period != "all":
+            # Spark sorts by partition to write anyway; with the keys in order too, readers can skip row groups.
+            rows = rows.sortWithinPartitions("period", *self.keys)
         rows.write.partitionBy("period").parquet(f"{self._data.path}/{write}")
         return {int(name.removeprefix("period=")): [write] for name in self._data.names(write)}
 
@@ -218,10 +229,22 @@ class Table:
         progress: Mapping[str, int] | None = None,
     ) -> None:
         """Publish the next version; fails if another writer has published one since ``base``."""
-        progress = {**base.progress, **(progress or {}), **dict([step] if step else [])}
-        version = Version(base.period, base.number + 1, writes, progress)
+        progress = {**base.progress, **(progress or {}), **({step.writer: step.number} if step else {})}
+        origins = base.origins | ({step.writer: step.origin} if step else {})
+        version = Version(base.period, base.number + 1, writes, progress, origins)
         self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
+def partition_number(day: str | None, period: str) -> str:
+    """The SQL formula for the calendar period of a date."""
+    if period == "all":
+        return "0"
+    return f"coalesce(int((year({day}) * 10000L + month({day}) * 100 + day({day})) DIV {PERIODS[period]}), 0)"
+
+
+def _extended(writes: dict[int, list[str]], added: dict[int, list[str]]) -> dict[int, list[str]]:
+    return writes | {partition: writes.get(partition, []) + ids for partition, ids in added.items()}
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

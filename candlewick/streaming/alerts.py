@@ -1,100 +1,32 @@
-"""Alerts on changes of a symbol's relative-strength zone, from a small piece of streaming state per symbol."""
+"""Alerts on changes of a symbol's relative-strength zone."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlewick.functions.formulas import no_rows
-from candlewick.functions.numbers import cents
-from candlewick.operators.indicators import INDICATOR_ROWS, LOOKBACK
-from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds
-from candlewick.runtime import SHUFFLE_SETTING
-from candlewick.schemas import RSI_ALERTS
-from candlewick.sources.filesystem import Folder
+from candlewick.functions.formulas import DAILY, derive, union_all
+from candlewick.operators.indicators import LOOKBACK, with_indicators
+from candlewick.operators.signals import USUAL_THRESHOLDS, Thresholds, zone_changes
+from candlewick.operators.skew import last_rows
+from candlewick.schemas import CLOSES
 from candlewick.sources.store import Store
-from candlewick.streaming.batches import writer_for
-
-# The state function travels with its tasks, so executors do not need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ALERTS = "rsi_alerts"
+from candlewick.sources.table import Step
+from candlewick.streaming.batches import for_each_batch
 
 
 def keep_rsi_alerts(
-    store: Store, bars: DataFrame, every: str | None = None, state_partitions: int | None = None
+    store: Store, bars: DataFrame, every: str | None = None, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> StreamingQuery:
     """Append each alert to the store once. A symbol's bars must arrive in date order.
 
-    The first start fixes how many parts the state has: ``state_partitions``, or the session's shuffle partitions.
+    The store keeps each symbol's last 15 closes for ever, which is enough to value its newest bar again.
     """
-    writer = writer_for(store, _ALERTS, zone_changes(bars), every).format("parquet")
-    settings = bars.sparkSession.conf
-    usual = settings.get(SHUFFLE_SETTING)
-    # A stream takes its own copy of the settings when it starts.
-    settings.set(SHUFFLE_SETTING, state_partitions or usual)
-    try:
-        return writer.start(f"{store.root}/{_ALERTS}")
-    finally:
-        settings.set(SHUFFLE_SETTING, usual)
-
-
-def read_rsi_alerts(store: Store) -> DataFrame:
-    """All alerts raised so far; none if the job has never run."""
-    if not Folder(store.spark, store.root).exists(_ALERTS):
-        return no_rows(store.spark, RSI_ALERTS)
-    return store.spark.read.schema(RSI_ALERTS).parquet(f"{store.root}/{_ALERTS}")
-
-
-def zone_changes(bars: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
-    """From a stream of daily bars, those whose ``rsi`` lies in another zone than that of the bar before.
-
-    A symbol's state is its last 15 closes, enough to value its newest bar again. It never times out.
-    """
-    low, high = thresholds.rsi_low, thresholds.rsi_high
-
-    def follow(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = np.concatenate([np.column_stack([part["day"], part["cents"]]) for part in parts])
-        days, new_closes = arrived[arrived[:, 0].argsort()].T
-        known = state.get[0] if state.exists else []
-        closes = np.concatenate([known, new_closes])
-        state.update((closes[-LOOKBACK - 1 :].tolist(),))
-
-        rsi = _relative_strength(closes)
-        zones = np.select([rsi < low, rsi > high], ["low", "high"], "middle")
-
-        candidates = np.arange(max(len(known), INDICATOR_ROWS), len(closes))
-        at = candidates[zones[candidates] != zones[candidates - 1]]
-        if len(at):
-            alerts = {"day": days[at - len(known)], "rsi": rsi[at], "zone": zones[at], "previous_zone": zones[at - 1]}
-            yield pd.DataFrame({**alerts, "symbol": key[0]})
-
-    changed = (
-        bars.selectExpr("symbol", "unix_date(date) AS day", f"{cents('close')} AS cents")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            follow,
-            outputStructType="day double, rsi double, zone string, previous_zone string, symbol string",
-            stateStructType="closes array<double>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return changed.selectExpr("date_from_unix_date(int(day)) AS date", "symbol", "rsi", "zone", "previous_zone")
 
+    def handle(batch: DataFrame, step: Step) -> None:
+        closes = union_all([store.recent_closes.read(), batch.selectExpr(*CLOSES.names, "true AS arrived")])
+        alerts = zone_changes(with_indicators(derive(closes, high="close", low="close")), thresholds).where("arrived")
+        store.rsi_alerts.append(store.rsi_alerts.gather(alerts), step)
+        store.recent_closes.replace(last_rows(closes, DAILY, LOOKBACK + 1), step)
 
-def _relative_strength(closes: np.ndarray) -> np.ndarray:
-    """The rounded ``rsi`` at each of a series of closes in cents, NaN standing for null; valid from the 14th on."""
-    changes = np.nan_to_num(np.diff(closes, prepend=np.nan))
-    window = np.ones(INDICATOR_ROWS)
-    gains = np.convolve(changes.clip(0), window)[: len(closes)]
-    moves = np.convolve(np.abs(changes), window)[: len(closes)]
-    quotients = np.divide(10000 * gains, moves, out=np.full(len(closes), 10000.0), where=moves > 0)
-    return np.floor(quotients + 0.5) / 100
+    return for_each_batch(store, "rsi_alerts", bars, handle, every)

@@ -2,29 +2,32 @@
 
 After a stop, Spark hands over the unfinished batch again. A job survives that because each of its writes either
 gives the same table when repeated or carries the batch's ``Step``, which a table takes only once; and because the
-table that remembers what has been seen is written last.
+table that remembers what has been seen is written last. Batch numbers mean something only together with their
+checkpoint, so such a job refuses to go on with a new one.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.sources.filesystem import Folder
 from candlewick.sources.store import Store
 from candlewick.sources.table import Step
 
 
-def writer_for(store: Store, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
-    """A writer with its checkpoint in the store. It triggers ``every`` interval, or else catches up and ends."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/{name}").trigger(**trigger)
-
-
 def for_each_batch(
     store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, Step], None], every: str | None
 ) -> StreamingQuery:
-    """Start calling ``handle`` with the rows and the step of each batch."""
-    writer = writer_for(store, name, stream, every)
-    return writer.foreachBatch(lambda rows, number: handle(rows, Step(name, number))).start()
+    """Start calling ``handle`` with each batch's rows and step, ``every`` interval or else until it has caught up."""
+    checkpoint = Folder(store.spark, f"{store.root}/checkpoints/{name}")
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        handle(rows, Step(name, number, origin=json.loads(checkpoint.read_text("metadata"))["id"]))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path).trigger(**trigger)
+    return writer.foreachBatch(on_batch).start()

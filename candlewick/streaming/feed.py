@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators import checks, deliveries, snapshots
+from candlewick.operators import checks, deliveries
 from candlewick.plans import forecasting, indicator_tables, loading, publishing
 from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.sources.store import Store
@@ -23,24 +21,27 @@ def keep_prices(store: Store, feed: DataFrame, every: str | None = None) -> Stre
 def keep_indicators(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert prices, update the indicators of the bars they affect, check and snapshot. A failed check ends the job."""
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, step: Step) -> None:
+        # Once the prices are written, a repeated batch could no longer tell what it changed, so that is noted first.
+        delivered = deliveries.usable_prices(batch)
+        store.changed_bars.replace(deliveries.changed_bars(store.prices.read_around(delivered), delivered), step)
         loading.upsert_prices(store, batch)
-        indicator_tables.recompute(store, deliveries.usable_prices(batch))
+        if store.changed_bars.partitions():
+            indicator_tables.repair(store, store.changed_bars.read())
         publishing.publish(store)
 
-    def handle(batch: DataFrame, _: Step) -> None:
-        in_parallel(store.spark, [lambda: update(batch), lambda: loading.quarantine_prices(store, batch)])
+    def handle(batch: DataFrame, step: Step) -> None:
+        in_parallel(store.spark, [lambda: update(batch, step), lambda: loading.quarantine_prices(store, batch)])
 
     return for_each_batch(store, "indicators", feed, handle, every)
 
 
 def keep_price_history(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one version per bar and run, slotting late deliveries in between their neighbours."""
-    slot_in = partial(snapshots.slot_in, keys=publishing.SNAPSHOT_KEY, order=["row_id"])
 
     def handle(batch: DataFrame, _: Step) -> None:
-        arrivals = snapshots.as_versions(deliveries.usable_prices(batch), publishing.SNAPSHOT_KEY, "run_date")
-        store.price_history.merge(arrivals, slot_in)
+        delivered = deliveries.usable_prices(batch)
+        publishing.slot_into(store.price_history, delivered, publishing.SNAPSHOT_KEY, "run_date", order=["row_id"])
 
     return for_each_batch(store, "price_history", feed, handle, every)
 
@@ -57,5 +58,5 @@ def keep_feed_checks(store: Store, feed: DataFrame, every: str | None = None) ->
 
 
 def keep_forecasts(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Forecast each arriving fetch and upsert the forecast table. Fetches must arrive whole and in run order."""
-    return for_each_batch(store, "forecasts", feed, lambda batch, _: forecasting.refresh_forecasts(store, batch), every)
+    """Forecast each arriving fetch and upsert the forecast table. Fetches must arrive whole; the latest run wins."""
+    return for_each_batch(store, "forecasts", feed, lambda batch, _: forecasting.merge_forecasts(store, batch), every)

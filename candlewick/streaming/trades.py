@@ -7,12 +7,15 @@ of a trade to one task, and its watermark would let one trade stamped in the fut
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.calendar import MICROS, utc_date, utc_floor
-from candlewick.functions.formulas import derive
+from candlewick.functions.formulas import derive, summarise
 from candlewick.operators import bars
+from candlewick.operators.skew import broadcast_if_small
 from candlewick.runtime import cut_lineage, in_parallel
+from candlewick.schemas import BAR_KEY
 from candlewick.sources.store import Store
 from candlewick.sources.table import Step
 from candlewick.streaming.batches import for_each_batch
@@ -33,10 +36,10 @@ def keep_daily_bars(store: Store, ticks: DataFrame, every: str | None = None) ->
     """Merge trades into their daily bars however late they come, counting each trade once."""
 
     def handle(batch: DataFrame, step: Step) -> None:
-        dated = bars.with_trade_date(batch.drop("received_at"))
-        new = cut_lineage(bars.usable_trades(dated).join(store.counted_trades.read_around(dated), "trade_id", "anti"))
+        arrived = bars.with_trade_date(batch.drop("received_at"))
+        new = cut_lineage(bars.usable_trades(arrived).join(_counted_among(store, arrived), "trade_id", "anti"))
         store.live_bars.merge(bars.daily_bars(new), bars.merge_daily_bars, step)
-        store.counted_trades.append(new, step)
+        store.counted_trades.append(store.counted_trades.gather(new), step)
 
     return for_each_batch(store, "daily_bars", ticks, handle, every)
 
@@ -59,6 +62,13 @@ def close_minute_bars(store: Store) -> None:
     _settle(store, store.held_trades.read(), f"greatest({_DEADLINE}, {_ARRIVAL} + 1)", step)
 
 
+def _counted_among(store: Store, trades: DataFrame) -> DataFrame:
+    """The counted trades that these may repeat: those of the same days and symbols, within their range of ids."""
+    days = broadcast_if_small(summarise(trades, BAR_KEY, lowest="min(trade_id)", highest="max(trade_id)"))
+    id_range = F.col("trade_id").between(*days.selectExpr("min(lowest)", "max(highest)").first())
+    return store.counted_trades.read_around(days).where(id_range).join(days, list(BAR_KEY), "semi")
+
+
 def _settle(store: Store, trades: DataFrame, time: str, step: Step) -> None:
     """Move the clock to the greatest ``time``, write out the trades that it has passed, and hold the others."""
     before = store.held_trades.version().progress.get(_CLOCK, _NEVER)

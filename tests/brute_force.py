@@ -97,3 +97,40 @@ def wilder(values: Sequence[float]) -> list[float]:
     for value in values[14:]:
         smoothed.append((13 * smoothed[-1] + value) / 14)
     return smoothed
+
+
+def exponential(values: Sequence[float], rows: int) -> list[float]:
+    """The exponential average from the value numbered ``rows`` on."""
+    smoothed = [sum(values[:rows]) / rows] if len(values) >= rows else []
+    for value in values[rows:]:
+        smoothed.append(smoothed[-1] + (value - smoothed[-1]) * 2 / (rows + 1))
+    return smoothed
+
+
+def restatement_factors(prices: Sequence[dict], feed: Sequence[dict]) -> dict[str, tuple[float, float]]:
+    """Per stored symbol, the new shares per old one and the part of their value that new dividends left."""
+
+    def positive(value: float | None, otherwise: float = 0.0) -> float:
+        return value if value is not None and 0 < value < math.inf else otherwise
+
+    ordered = sorted((row for row in feed if row["date"]), key=lambda row: (row["run_date"], row["row_id"]))
+    reported, factors = histories(list({(row["symbol"], row["date"]): row for row in ordered}.values())), {}
+    for symbol, bars in histories(prices).items():
+        stored = [bar for bar in bars if positive(bar["close"])][-1:]
+        since = stored[0]["date"] if stored else dt.date.min
+        quoted = [row for row in reported[symbol] if positive(row["close"]) and row["date"] >= since]
+        new = [row for row in reported[symbol] if row["date"] > bars[-1]["date"]]
+        splits, remains = {row["date"]: positive(row["stock_splits"], 1.0) for row in new}, {}
+        for event in reversed(new):
+            for before in [row for row in quoted if row["date"] < event["date"]][-1:]:
+                known = [at for at in remains if at <= before["run_date"]]
+                close = before["close"] * math.prod(splits[at] / remains[at] for at in known)
+                remains[event["date"]] = close / (close + positive(event["dividends"]))
+        close = stored[0]["close"] if stored else 0.0
+        for event in [row for row in new if row["date"] not in remains]:
+            close /= splits[event["date"]]
+            if close > positive(event["dividends"]):
+                remains[event["date"]] = 1 - positive(event["dividends"]) / close
+                close -= positive(event["dividends"])
+        factors[symbol] = math.prod(splits.values(), start=1.0), math.prod(remains.values(), start=1.0)
+    return factors

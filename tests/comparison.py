@@ -39,11 +39,17 @@ def assert_same_rows(found, expected, relative: float = 1e-9, absolute: float =
 
 
 def assert_matches_sql(found: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert found.columns == expected.column_names
+    """Names, types and rows must all agree."""
+    found, expected = found.toArrow(), run_sql(data_dir, sql)
+    assert _types(found) == _types(expected), f"found {_types(found)}, expected {_types(expected)}"
     assert_same_rows(found, expected)
 
 
+def _types(table: pa.Table) -> list[tuple[str, str]]:
+    """The columns with their types, whatever time zone an instant is shown in."""
+    return [(field.name, str(field.type).partition("[us")[0]) for field in table.schema]
+
+
 def _plain(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)

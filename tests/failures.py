@@ -1,8 +1,9 @@
-"""Stopping a job at the worst moment: a table's new files are written, but not yet published."""
+"""Stopping a job when a table's new files are written but not yet published, and making files unreadable."""
 
 from __future__ import annotations
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -22,3 +23,15 @@ def stopping_at(table_name: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "publish_text", publish_or_stop)
         yield
+
+
+@contextmanager
+def unreadable(root: str, table: str, partition: int | str):
+    """Deliberately corrupt a partition's files for the block, so that a job which opens them fails."""
+    saved = {path: path.read_bytes() for path in Path(root).glob(f"{table}/data/*/period={partition}/*.parquet")}
+    assert saved
+    for path in saved:
+        path.write_bytes(b"not Parquet")
+    yield
+    for path, content in saved.items():
+        path.write_bytes(content)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from candlewick.cli import main
 from candlewick.sources.export import read_indicator_export
 from tests.comparison import rows_of
-from tests.markets import as_arrow, day, delivered, series, walk, write_inputs
+from tests.markets import INF, as_arrow, bar, day, delivered, series, walk, write_inputs
 
 
 def test_a_run_for_chosen_symbols_and_its_export(spark, store, tmp_path):
@@ -21,16 +23,37 @@ def test_a_run_for_chosen_symbols_and_its_export(spark, store, tmp_path):
     assert main(["check", *place]) == 0
     assert main(["export", *place, "--to", f"{tmp_path}/export"]) == 0
     assert rows_of(read_indicator_export(spark, f"{tmp_path}/export").groupBy("symbol").count()) == [("AAA", 25)]
+    chosen = ["--symbol", "AAA", "--start", str(day(22)), "--end", str(day(40))]
+    for report in ("adx_rsi", "atr_soc", "dma"):
+        assert main(["report", report, *place, *chosen, "--to", f"{tmp_path}/{report}"]) == 0
+        dates = spark.read.parquet(f"{tmp_path}/{report}").select("date")
+        assert rows_of(dates) == [(day(22),), (day(23),), (day(24),)]
+    assert main(["audit", *place, "--to", f"{tmp_path}/audit"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/audit").isEmpty()
+    declarations = tmp_path / "checks.json"
+    declarations.write_text(json.dumps([["rsi", "unique", ["date"]], ["price_feed", "not_null", ["close"]]]))
+    assert main(["check-columns", str(declarations), *place, "--inputs", inputs]) == 0
     store.create_views()
     assert rows_of(spark.sql("SELECT symbol, count(*) FROM forecasts GROUP BY symbol")) == [("AAA", 7)]
 
     store.indicators["rsi"].append(store.indicators["rsi"].read())
     assert main(["check", *place]) == 1
+    with pytest.raises(SystemExit, match="declared checks failed"):
+        main(["check-columns", str(declarations), *place, "--inputs", inputs])
     assert main(["refresh", *place, "--mode", "full"]) == 0
     with pytest.raises(SystemExit, match="already holds completed runs"):
         main(["init", *place, "--inputs", inputs])
 
 
+def test_catching_up_with_whole_fetches(store, tmp_path):
+    feed = delivered(3, [bar("AAA", 0, 1.0), bar("BBB", 0, 1.0), bar("BBB", -200, INF)])
+    inputs = write_inputs(tmp_path, price_feed=feed)
+    options = ["--inputs", inputs, "--whole-fetches", "--symbols", "AAA", "BBB"]
+    assert main(["catch-up", "--store", store.root, *options]) == 0
+    assert rows_of(store.prices.read().select("symbol")) == [("AAA",)]
+    assert rows_of(store.refused_fetches.read().select("symbol", "reason")) == [("BBB", "infinite_measure")]
+
+
 @pytest.mark.parametrize("command", ["check", "refresh"])
 def test_a_mistyped_store_is_refused(store, command):
     with pytest.raises(SystemExit, match="there is no table"):

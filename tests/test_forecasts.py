@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from candlewick.operators.autoregression import cross_products, fitted_models, refit_models
-from candlewick.operators.forecasts import likelihood_fits
+from candlewick.operators.forecasts import forecast_fetches, likelihood_fits, score_estimators
 from candlewick.queries import forecasts, streams
 from candlewick.queries.common import read_prices
 from candlewick.queries.loads_sql import LOAD_PRICES
@@ -92,8 +92,10 @@ def test_prediction_bands(spark, data_dir):
 
 def test_band_coverage_counts_the_closes_that_came_later(spark, data_dir):
     loaded, sides = histories(run_sql(data_dir, LOAD_PRICES).to_pylist(), "close"), defaultdict(list)
+    factors = brute_force.restatement_factors(read_rows(data_dir, "daily_prices"), read_rows(data_dir, "price_feed"))
     for symbol, bars, *history in long_close_series(data_dir):
-        later = [bar["close"] for bar in loaded[symbol] if bar["date"] > bars[-1]["date"]]
+        shares, remains = factors[symbol]
+        later = [bar["close"] * shares / remains for bar in loaded[symbol] if bar["date"] > bars[-1]["date"]]
         for (step, _, lower, upper), close in zip(bands(*history), later):
             sides[step].append((close > upper + 1e-6) - (close < lower - 1e-6))
     expected = [(step, len(at), at.count(-1), at.count(1), at.count(0) / len(at)) for step, at in sides.items()]
@@ -168,12 +170,42 @@ def test_series_without_a_maximum_do_not_fail_the_job(spark):
     assert not any(fit.converged for fit in fits.values())
     assert fits["RAMP"].forecasts == pytest.approx(range(40, 47), abs=0.01)
     assert fits["FLAT"].forecasts == [3.0] * 7
+    flags = forecast_fetches(feed, "max_likelihood").select("symbol", "converged").distinct()
+    assert rows_of(flags) == [("FLAT", True), ("HUGE", False), ("RAMP", False)]
 
 
 def test_forecast_rows_by_likelihood_are_the_rounded_paths_of_those_fits(spark, data_dir):
     paths = {fit[:3]: fit.forecasts for fit in forecasts.forecast_max_likelihood(spark, data_dir).collect()}
     found = rows_of(forecasts.forecast_next_7_days_by_likelihood(spark, data_dir))
     assert len(found) == 7 * len(brute_force.fetches(read_rows(data_dir, "price_feed")))
-    for run_date, symbol, date, *values in found:
+    for run_date, symbol, date, *values, _ in found:
         step = brute_force.next_weekdays(run_date).index(date)
         assert_rounded(values, [paths.get((run_date, symbol, measure), [None] * 7)[step] for measure in MEASURES])
+
+
+def test_both_estimators_are_replayed_for_every_measure_and_month(spark, data_dir):
+    found = {row[:3]: row for row in forecasts.forecast_estimator_comparison(spark, data_dir).collect()}
+    prices, outcomes = read_rows(data_dir, "daily_prices"), []
+    for measure in MEASURES:
+        for symbol, bars in histories(prices, measure).items():
+            for origin in {bar["date"].replace(day=1) for bar in bars}:
+                train = [float(bar[measure]) for bar in bars if 1 <= (origin - bar["date"]).days <= 90]
+                test = np.array([bar[measure] for bar in bars if bar["date"].replace(day=1) == origin][:7])
+                if len(train) >= 11:
+                    row = found.pop((symbol, measure, origin))
+                    models = regress(whole_cent_differences(train))[0], row.ml_coefficients, [0] * 5
+                    errors = [np.abs(test - next_values(train, model)[: len(test)]).mean() for model in models]
+                    assert row[3:8] == pytest.approx([len(train), len(test), *errors], rel=1e-7, abs=1e-7)
+                    outcomes += [row.converged] * (len(train) >= 30 and len(set(train)) > 1)
+    assert not found and np.mean(outcomes) >= 0.99
+
+
+def test_estimator_scores_worked_by_hand(spark):
+    cases = [(1.0, 2.0, 3.0), (2.0, 2.0, 3.0), (9.0, 2.0, 0.0), (math.nan, 1.0, 1.0)]
+    errors = spark.createDataFrame(cases, "ls_mae double, ml_mae double, naive_mae double")
+    scores = score_estimators(errors.selectExpr("'close' AS measure", "*"))
+    assert rows_of(scores.drop("measure")) == [
+        ("least_squares", 3, 4.0, 2.0, 1),
+        ("max_likelihood", 3, 2.0, 2.0, 0),
+        ("no_change", 3, 2.0, 3.0, 1),
+    ]

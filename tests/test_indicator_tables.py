@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import shutil
-from pathlib import Path
 
 import pytest
 
 from candlewick.operators import deliveries
+from candlewick.operators.indicators import daily_indicators
 from candlewick.plans import indicator_tables, loading
 from candlewick.queries import refreshes_sql, streams_sql
 from candlewick.queries.common import read_feed, read_prices
 from candlewick.sources.store import Store
-from tests.comparison import assert_matches_sql
-from tests.failures import stopping_at
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.failures import stopping_at, unreadable
 from tests.markets import bar, day, delivered, frame, series, walk
 
 FULL_REBUILD = streams_sql.STREAM_INDICATOR_REFRESH
@@ -67,15 +67,50 @@ def test_missing_and_empty_tables_are_built_in_full(spark, store):
     assert indicator_tables.read_side_by_side(store).count() == 40
 
 
-def test_a_refresh_does_not_open_old_months_when_recent_ones_hold_the_lookback(spark, store):
-    loading.seed_prices(store, frame(spark, "daily_prices", series("AAA", walk(120, seed=1))))
+def built_from(store, bars):
+    loading.seed_prices(store, frame(store.spark, "daily_prices", bars))
     indicator_tables.rebuild(store)
-    loading.upsert_prices(store, frame(spark, "price_feed", delivered(121, [bar("AAA", 120, 100.0)])))
-    # The oldest month's files are deliberately corrupted, so that reading them would fail.
-    for path in Path(store.root).glob("*/data/*/period=202407/*.parquet"):
-        path.write_bytes(b"not Parquet")
 
-    indicator_tables.refresh(store)
-    newest = store.indicators["rsi"].read([202410]).orderBy("date", ascending=False).first()
-    assert newest.date == day(120)
-    assert newest.rsi is not None
+
+def assert_equals_a_rebuild(store, but_for="false"):
+    rebuilt = daily_indicators(store.prices.read()).where(f"NOT ({but_for})")
+    assert_same_rows(indicator_tables.read_side_by_side(store), rebuilt)
+
+
+@pytest.mark.parametrize("job", [indicator_tables.refresh, indicator_tables.refresh_per_symbol])
+def test_tables_left_a_day_and_a_week_behind_catch_up(store, job):
+    built_from(store, series("AAA", walk(65, seed=1)))
+    for model, last in {"rsi": 63, "soc": 57, "atr": -1}.items():
+        store.indicators[model].replace(store.indicators[model].read_between(end=day(last)))
+    job(store)
+    assert [table.read().count() for table in store.indicators.values()] == [65] * 5
+    assert_equals_a_rebuild(store)
+
+
+@pytest.mark.parametrize(
+    ("job", "skipped"),
+    [
+        (indicator_tables.refresh, f"symbol = 'LAGGING' AND date = '{day(100)}'"),
+        (indicator_tables.refresh_per_symbol, "false"),
+    ],
+    ids=["common mark", "symbol marks"],
+)
+def test_a_refresh_opens_no_month_that_neither_a_new_nor_a_lagging_symbol_needs(spark, store, job, skipped):
+    behind = series("LAGGING", walk(50, seed=2)) + series("GONE", [1.0] * 9)
+    built_from(store, series("AAA", walk(120, seed=1)) + behind)
+    arrivals = [bar("AAA", 120, 100.0), bar("NEW", 120, 5.0), bar("LAGGING", 100, 99.0), bar("LAGGING", 120, 98.0)]
+    loading.upsert_prices(store, frame(spark, "price_feed", delivered(121, arrivals)))
+    with unreadable(store.root, "*", 202407):
+        job(store)
+    assert_equals_a_rebuild(store, but_for=skipped)
+
+
+def test_one_correction_values_its_own_row_and_the_next_fourteen(spark, store):
+    built_from(store, series("AAA", walk(200, seed=1)))
+    correction = frame(spark, "price_feed", delivered(201, [bar("AAA", 58, 500.0)]))
+    loading.upsert_prices(store, correction)
+    with unreadable(store.root, "*", 202410):
+        valued = indicator_tables.affected_rows(store, correction)
+        assert rows_of(valued.select("date")) == [(day(number),) for number in range(58, 73)]
+        assert indicator_tables.repair(store, correction).count() == 15
+    assert_equals_a_rebuild(store)

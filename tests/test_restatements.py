@@ -1,4 +1,4 @@
-"""Restated histories against the provider's own restatement of the days that it delivered again."""
+"""Restated histories against the provider's own restatement, brute force and cases worked by hand."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ import pytest
 
 from candlewick.functions.formulas import summarise
 from candlewick.operators import deliveries
-from candlewick.queries import loads
+from candlewick.queries import forecasts, loads
 from candlewick.queries.common import read_feed
+from candlewick.schemas import PRICES
+from tests.brute_force import restatement_factors
+from tests.comparison import assert_same_rows, rows_of
+from tests.markets import bar, delivered, read_rows, series, walk, write_inputs
 
 
 @pytest.mark.parametrize("query", [loads.split_adjusted_history, loads.dividend_adjusted_history])
@@ -18,3 +22,40 @@ def test_restated_closes_meet_the_reloaded_ones(spark, sample_dir, query):
     gaps = summarise(both, ["symbol"], gap="median(abs(try_divide(close, reloaded) - 1))").collect()
     assert gaps
     assert max(gap for _, gap in gaps) < 0.001
+
+
+def test_dividend_factors_worked_by_hand(spark, tmp_path):
+    fetches = [
+        bar("NO EARLIER CLOSE", 1, 90.0, dividends=10.0),
+        *(bar("TWO", 0, 80.0), bar("TWO", 1, 80.0, dividends=10.0), bar("TWO", 2, 80.0, dividends=10.0)),
+        *(bar("TWO, LATE START", 1, 80.0, dividends=10.0), bar("TWO, LATE START", 2, 80.0, dividends=10.0)),
+        *(bar("SPLIT", 0, 45.0), bar("SPLIT", 1, 45.0, dividends=10.0), bar("SPLIT", 2, 45.0, stock_splits=2.0)),
+        bar("ALREADY STORED", 0, 100.0, dividends=10.0),
+        bar("ABSURD", 1, 1.0, dividends=100.0),
+    ]
+    factors = {"NO EARLIER CLOSE": 0.9, "TWO": 0.8, "TWO, LATE START": 0.8, "SPLIT": 0.9}
+    factors |= {"ALREADY STORED": 1.0, "ABSURD": 1.0}
+    stored = [bar(name, 0, 100.0) for name in factors]
+    inputs = write_inputs(tmp_path, daily_prices=stored, price_feed=delivered(3, fetches))
+    found = loads.dividend_adjusted_history(spark, inputs).select("symbol", "factor", "close")
+    assert_same_rows(found, [(name, factor, 100 * factor) for name, factor in factors.items()])
+
+
+def test_dividend_adjusted_history_equals_brute_force(spark, data_dir):
+    prices = read_rows(data_dir, "daily_prices")
+    factors, expected = restatement_factors(prices, read_rows(data_dir, "price_feed")), []
+    for row in prices:
+        factor = factors[row["symbol"]][1]
+        restated = (row[price] and row[price] * factor for price in PRICES)
+        expected.append((row["date"], row["symbol"], factor, *restated, row["volume"]))
+    assert_same_rows(loads.dividend_adjusted_history(spark, data_dir), expected)
+
+
+def test_a_split_or_dividend_without_a_real_move_misses_no_band(spark, tmp_path):
+    closes = walk(60, seed=1)
+    events = {"SPLIT": {"stock_splits": 2.0}, "PAID": {"dividends": closes[-1] / 2}, "CRASHED": {}}
+    halved = delivered(61, [bar(symbol, 60, closes[-1] / 2, **event) for symbol, event in events.items()])
+    stored = [row for symbol in events for row in series(symbol, closes)]
+    inputs = write_inputs(tmp_path, daily_prices=stored, price_feed=halved)
+    found = forecasts.forecast_band_coverage(spark, inputs)
+    assert rows_of(found.select("step", "closes", "below_band", "above_band")) == [(1, 3, 1, 0)]

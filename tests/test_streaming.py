@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
-from candlewick.plans import daily, indicator_tables
+from candlewick.cli import main
+from candlewick.plans import daily, indicator_tables, loading
 from candlewick.queries import loads_sql, streams_sql, trades_sql
 from candlewick.queries.common import read_prices
 from candlewick.schemas import INPUTS
 from candlewick.sources.inputs import read_input, stream_input
 from candlewick.sources.replay import Replay, in_order_of
+from candlewick.sources.store import Store
 from candlewick.streaming import alerts, feed, files, trades
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.failures import stopping_at
-from tests.markets import as_arrow, day, instant, read_rows, series, trade
+from tests.failures import stopping_at, unreadable
+from tests.markets import HEADER, as_arrow, bar, day, delivered, frame, instant, read_rows, series, trade, walk
 
 
 @pytest.fixture
@@ -110,14 +114,94 @@ def test_a_minute_is_published_when_no_trade_can_be_on_time_for_it(store, delive
 
 def test_an_alert_is_raised_by_the_batch_that_brings_the_bar_however_long_the_pause(store, deliver):
     deliver(alerts.keep_rsi_alerts, "daily_prices", series("AAA", [float(close) for close in range(100, 114)]))
-    assert alerts.read_rsi_alerts(store).isEmpty()
+    assert store.rsi_alerts.read().isEmpty()
     deliver(alerts.keep_rsi_alerts, "daily_prices", series("BBB", [1.0], first=500))
     deliver(alerts.keep_rsi_alerts, "daily_prices", series("AAA", [100.0], first=1000))
-    assert rows_of(alerts.read_rsi_alerts(store)) == [(day(1000), "AAA", 50.0, "middle", "high")]
+    assert rows_of(store.rsi_alerts.read()) == [(day(1000), "AAA", 50.0, "middle", "high")]
 
 
 def test_alerts_do_not_depend_on_batch_boundaries(spark, store, awkward_dir, tmp_path):
     replay = Replay(in_order_of(read_input(spark, awkward_dir, "daily_prices"), "unix_date(date)", 8), str(tmp_path))
     for _ in replay:
         alerts.keep_rsi_alerts(store, stream_input(spark, replay.landing, replay.schema)).awaitTermination()
-    assert_matches_sql(alerts.read_rsi_alerts(store), awkward_dir, streams_sql.STREAM_RSI_ALERTS)
+    assert_matches_sql(store.rsi_alerts.read(), awkward_dir, streams_sql.STREAM_RSI_ALERTS)
+
+
+def test_alerts_are_stored_once(store, deliver_with_stop, awkward_dir):
+    deliver_with_stop(alerts.keep_rsi_alerts, "daily_prices", stop_at="recent_closes", order="date")
+    assert_holds(store.rsi_alerts, awkward_dir, streams_sql.STREAM_RSI_ALERTS)
+
+
+def download(file_id):
+    """A made-up history file with one bar."""
+    content = f"{HEADER}\n{day(file_id)},1,2,1,1,7,0,0"
+    return [{"file_id": file_id, "symbol": "AAA", "fetched_at": instant(0), "content": content}]
+
+
+def test_a_new_checkpoint_fails_instead_of_passing_batches_over(spark, store, deliver, tmp_path):
+    deliver(files.keep_ingesting, "price_files", download(1))
+    copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    landing = stream_input(spark, str(tmp_path / "landing"), INPUTS["price_files"])
+    with pytest.raises(Exception, match="new checkpoint"):
+        files.keep_ingesting(Store(spark, str(copy)), landing).awaitTermination()
+
+
+def test_a_backfilled_file_that_lands_later_is_stored_once(spark, store, deliver):
+    loading.backfill_prices(store, frame(spark, "price_files", download(1)))
+    deliver(files.keep_ingesting, "price_files", download(1) + download(2))
+    assert rows_of(store.file_bars.read().select("file_id")) == [(1,), (2,)]
+
+
+def test_an_old_fetch_never_overwrites_newer_forecasts_even_after_a_stop(store, deliver):
+    with stopping_at("forecasts"):
+        deliver(feed.keep_forecasts, "price_feed", delivered(22, series("AAA", [2.0] * 20)))
+    deliver(feed.keep_forecasts, "price_feed", delivered(21, series("AAA", [1.0] * 20)))
+    newer = [(day(number), 2.0) for number in (23, 24, 25, 28, 29, 30, 31)]
+    assert rows_of(store.forecasts.read().select("date", "close")) == [(day(22), 1.0), *newer]
+
+
+def test_the_command_line_closes_the_last_minutes(store, deliver):
+    deliver(trades.keep_minute_bars, "trade_ticks", [trade(1, 0, 4.0)])
+    assert store.minute_bars.read().isEmpty()
+    assert main(["close-minutes", "--store", store.root]) == 0
+    assert rows_of(store.minute_bars.read().select("close")) == [(4.0,)]
+
+
+def test_a_redelivery_that_moves_no_price_rewrites_no_indicator_file(spark, store, deliver):
+    bars = series("AAA", walk(40, seed=1))
+    daily.initialise(store, frame(spark, "daily_prices", bars))
+    before = [table.read().inputFiles() for table in store.indicators.values()]
+    deliver(feed.keep_indicators, "price_feed", delivered(41, [row | {"volume": 5} for row in bars]))
+    assert rows_of(store.prices.read().select("volume").distinct()) == [(5,)]
+    assert [table.read().inputFiles() for table in store.indicators.values()] == before
+
+
+def test_a_batch_opens_no_other_day(store, deliver):
+    deliver(trades.keep_daily_bars, "trade_ticks", [trade(2, 0, 1.0)])
+    with unreadable(store.root, "*", f"{day(100):%Y%m%d}"):
+        deliver(trades.keep_daily_bars, "trade_ticks", [trade(1, 86_400, 2.0), trade(3, 86_401, 3.0)])
+    assert rows_of(store.live_bars.read().select("date", "trades")) == [(day(100), 1), (day(101), 2)]
+
+
+def test_feed_checks_open_no_other_run(store, deliver):
+    deliver(feed.keep_feed_checks, "price_feed", delivered(1, [bar("AAA", 0, 1.0)] * 2))
+    with unreadable(store.root, "feed_key_counts", f"{day(1):%Y%m%d}"):
+        deliver(feed.keep_feed_checks, "price_feed", delivered(2, [bar("AAA", 0, 1.0)]))
+    assert rows_of(store.feed_checks.read().select("run_date", "passed")) == [(day(1), False), (day(2), True)]
+
+
+def test_closed_versions_are_opened_only_for_a_delivery_that_comes_before_them(store, deliver):
+    def run(number, *symbols):
+        deliver(feed.keep_price_history, "price_feed", delivered(number, [bar(symbol, 0, 1.0) for symbol in symbols]))
+
+    run(1, "AAA", "BBB")
+    run(3, "AAA")
+    closed = store.price_history.closed_after(day(2))
+    files_before = store.price_history.read(closed).inputFiles()
+    with unreadable(store.root, "price_history", *closed):
+        run(5, "BBB")
+    run(2, "BBB")
+    assert store.price_history.read(closed).inputFiles() == files_before
+    spans = [("AAA", 1, 3), ("AAA", 3, None), ("BBB", 1, 2), ("BBB", 2, 5), ("BBB", 5, None)]
+    found = store.price_history.read().select("symbol", "valid_from", "valid_to")
+    assert rows_of(found) == [(symbol, day(start), end and day(end)) for symbol, start, end in spans]

@@ -7,7 +7,6 @@ from pyspark.errors import PySparkException
 
 from candlewick.functions.formulas import derive
 from candlewick.schemas import DAILY_PRICES, SchemaMismatch
-from candlewick.sources.store import MIN_ROWS_PER_MONTH, fitting_period
 from candlewick.sources.table import Step
 from tests.comparison import rows_of
 from tests.markets import bar, day, frame
@@ -89,8 +88,12 @@ def test_rows_must_have_the_declared_columns(table, bars):
         table.replace(derive(bars({0: 1.0}), volume="'many'").drop("low"))
 
 
-def test_only_well_filled_months_are_worth_splitting_by(spark):
-    rows = spark.range(4 * MIN_ROWS_PER_MONTH)
-    assert fitting_period(derive(rows, date="date_from_unix_date(int(pmod(id, 60)))")) == "month"
-    assert fitting_period(derive(rows, date="date_from_unix_date(int(id))")) == "all"
-    assert fitting_period(derive(rows, date="date(NULL)")) == "all"
+def test_a_merge_writes_one_file_per_small_month_however_its_rows_are_spread(table, bars):
+    table.upsert(bars(dict.fromkeys(range(62), 1.0)).repartition(8))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_steps_that_another_origin_numbered_are_refused(table, bars):
+    table.append(bars({0: 1.0}), Step("one", 0, "first"))
+    with pytest.raises(RuntimeError, match="new checkpoint"):
+        table.append(bars({1: 1.0}), Step("one", 0, "second"))
