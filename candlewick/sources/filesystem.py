@@ -16,6 +16,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark takes a bare path to mean."""
+        return self._system.makeQualified(self._locate("")).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
