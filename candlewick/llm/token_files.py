@@ -17,10 +17,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
-import os
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +32,7 @@ from candlewick.llm.corpus import one_row_per_id, texts, with_ids
 from candlewick.llm.learning import bounded_sample
 from candlewick.llm.tokens import Encoder
 from candlewick.operators.skew import broadcast_if_small
+from candlewick.sources.filesystem import Folder
 
 # A task reads about this many bytes of frames, and holds this many at once.
 _TASK_BYTES, _READ_BYTES = 1 << 23, 1 << 20
@@ -56,7 +55,7 @@ def write_token_files(
     in ``one_row_per_id``, other columns are ignored, and an empty table gives a folder that reads back as no rows.
     A repeated task writes a file of its own, and only the attempt that Spark commits gets into the index.
     """
-    system, root = _open(folder)
+    system, root = _open(docs.sparkSession, folder)
     if system.get_file_info(pyarrow.fs.FileSelector(root, allow_not_found=True)):
         raise FileExistsError(folder)
     system.create_dir(f"{root}/frames")
@@ -108,7 +107,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: DataFrame | None
     ``start`` counts the ids of all documents before, and ``ids`` are little-endian unsigned 32-bit integers.
     An unfinished folder, a foreign dictionary and a damaged frame all raise.
     """
-    system, root = _open(folder)
+    system, root = _open(spark, folder)
     with system.open_input_stream(f"{root}/manifest.json") as file:
         manifest = json.loads(file.read())
     with system.open_input_stream(f"{root}/dictionary.bin") as file:
@@ -158,7 +157,6 @@ def _adjacent_frames(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield rows.slice(start, stop - start)
 
 
-def _open(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if urlparse(folder).scheme:
-        return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return pyarrow.fs.LocalFileSystem(), os.path.abspath(folder)
+def _open(spark: SparkSession, folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The place that Spark means by the path, so that a bare one never turns into each executor's own disk."""
+    return pyarrow.fs.FileSystem.from_uri(Folder(spark, folder).uri().replace("s3a://", "s3://", 1))
