@@ -53,13 +53,16 @@ def _messages(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarra
     starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
     visit = starts[ranges(np.zeros_like(running), running)] + np.repeat(np.arange(len(running)), running)
     bounds = offsets_of(running).tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(bounds, bounds[1:], bounds[2:])]
+
+    def rows_of(step: int) -> tuple[slice, slice]:
+        previous, start, stop = bounds[step - 1 : step + 2]
+        return slice(previous, previous + stop - start), slice(start, stop)
 
     moves, seen = np.exp(transitions), evidence.take(visit, axis=0)
     forward, backward = seen.copy(), np.ones_like(seen)
-    for before, now in steps:
+    for before, now in map(rows_of, range(1, len(running))):
         forward[now] = _normalised((forward[before] @ moves) * seen[now])
-    for before, now in reversed(steps):
+    for before, now in map(rows_of, range(len(running) - 1, 0, -1)):
         backward[before] = _normalised((backward[now] * seen[now]) @ moves.T)
 
     place = np.empty_like(visit)
