@@ -1,7 +1,8 @@
 """Score the quality of documents with a small convolutional network over their bytes.
 
-A document is covered by overlapping chunks. Learned filters slide over each chunk's embedded bytes and are max-pooled,
-a hidden layer turns the pooled values into the chunk's score, and the mean over all chunks gives one probability.
+A document is covered by overlapping chunks. Learned filters slide over each chunk's embedded bytes and are max-pooled
+over each half of it. A hidden layer scores the chunk from the greater of the two peaks and from their difference,
+which vanishes where a text repeats itself, and the mean over all chunks gives one probability.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from candlewick.operators.skew import broadcast_if_small
 CHUNK_BYTES, OVERLAP_BYTES = 128, 8
 
 _PADDING = 256
+_LETTERS = np.arange(ord("a"), ord("z") + 1)
 _EMBEDDING, _FILTER_BYTES, _FILTERS, _HIDDEN = 8, 5, 32, 32
 
 # Chunks are scored this many at a time, which keeps the intermediate arrays in the processor's cache.
@@ -52,7 +54,7 @@ class QualityModel:
         for first in range(0, len(starts), _BLOCK_CHUNKS):
             block = slice(first, first + _BLOCK_CHUNKS)
             _, responses = _convolve(self.weights, _chunks(data, starts[block], bounds[owners[block] + 1]))
-            logits[block] = _head(self.weights, responses.max(axis=0))[1]
+            logits[block] = _head(self.weights, responses.max(axis=1))[-1]
         return _sigmoid(np.add.reduceat(logits, offsets_of(counts)[:-1]) / counts + self.prior)
 
 
@@ -86,6 +88,10 @@ def fit_quality(
         chosen = random.choice(len(targets), _STEP_DOCUMENTS, p=chances)
         owners = np.repeat(chosen, _STEP_CHUNKS)
         chunks = _chunks(data, bounds[owners] + random.integers(spare[owners] + 1), bounds[owners + 1])
+        # Half the documents have their letters swapped, so that a few bad texts teach their form, not their words.
+        cipher = np.arange(_PADDING + 1)
+        cipher[_LETTERS] = random.permutation(_LETTERS)
+        chunks[len(chunks) // 2 :] = cipher[chunks[len(chunks) // 2 :]]
         optimiser.step(loss_and_gradients(weights, chunks, targets[chosen])[1])
     return QualityModel(weights, prior)
 
@@ -123,7 +129,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
         "embedding": random.normal(0, 0.5, (_PADDING + 1, _EMBEDDING)),
         "filters": random.normal(0, span**-0.5, (span, _FILTERS)),
         "filter_bias": np.full(_FILTERS, -1.0),
-        "hidden": random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
+        "hidden": random.normal(0, (2 * _FILTERS) ** -0.5, (2 * _FILTERS, _HIDDEN)),
         "hidden_bias": np.zeros(_HIDDEN),
         "output": random.normal(0, _HIDDEN**-0.5, _HIDDEN),
         "output_bias": np.zeros(1),
@@ -134,21 +140,24 @@ def initial_weights(random: np.random.Generator) -> Weights:
 def loss_and_gradients(weights: Weights, chunks: np.ndarray, targets: np.ndarray) -> tuple[float, Weights]:
     """Mean cross-entropy and its gradients, for documents given as equally many consecutive chunks each."""
     windows, responses = _convolve(weights, chunks)
-    peaks, pooled = responses.argmax(axis=0), responses.max(axis=0)
-    hidden, logits = _head(weights, pooled)
+    peaks, pooled = responses.argmax(axis=1), responses.max(axis=1)
+    features, hidden, logits = _head(weights, pooled)
     logits = logits.reshape(len(targets), -1).mean(axis=1)
     by_logit = np.repeat(_sigmoid(logits) - targets, len(chunks) // len(targets)).astype(hidden.dtype) / len(chunks)
     by_hidden = np.outer(by_logit, weights["output"]) * (hidden > 0)
-    by_pooled = by_hidden @ weights["hidden"].T
+    by_greater, by_difference = np.split(by_hidden @ weights["hidden"].T, 2, axis=1)
+    lead = np.sign(pooled - pooled[::-1])
+    by_pooled = by_greater * (1 + lead) / 2 + by_difference * lead
 
     rows = np.arange(len(chunks))[:, None]
+    peaks[1] += responses.shape[1]
     peak_bytes = sliding_window_view(chunks, _FILTER_BYTES, axis=1)[rows, peaks]
-    by_peak_byte = (by_pooled[:, :, None] * weights["filters"].T).reshape(-1, _EMBEDDING)
+    by_peak_byte = (by_pooled[..., None] * weights["filters"].T).reshape(-1, _EMBEDDING)
     gradients = {
         "embedding": sum_by_row(peak_bytes, by_peak_byte, _PADDING + 1),
-        "filters": np.einsum("cfw,cf->wf", windows[peaks, rows], by_pooled),
-        "filter_bias": by_pooled.sum(axis=0),
-        "hidden": (pooled + weights["filter_bias"]).T @ by_hidden,
+        "filters": np.einsum("hcfw,hcf->wf", windows[peaks, rows], by_pooled),
+        "filter_bias": by_greater.sum(axis=0),
+        "hidden": features.T @ by_hidden,
         "hidden_bias": by_hidden.sum(axis=0),
         "output": hidden.T @ by_logit,
         "output_bias": by_logit.sum(keepdims=True),
@@ -165,15 +174,16 @@ def _chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The embedded windows and the filters' responses to them, both indexed by position and then by chunk."""
+    """The embedded windows (position, chunk, value) and the filters' responses (half, position, chunk, filter)."""
     embedded = weights["embedding"].take(chunks, axis=0).reshape(len(chunks), -1)
     windows = sliding_window_view(embedded, _FILTER_BYTES * _EMBEDDING, axis=1)[:, ::_EMBEDDING].transpose(1, 0, 2)
-    return windows, windows @ weights["filters"]
+    return windows, (windows @ weights["filters"]).reshape(2, -1, len(chunks), _FILTERS)
 
 
-def _head(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = np.maximum((pooled + weights["filter_bias"]) @ weights["hidden"] + weights["hidden_bias"], 0)
-    return hidden, (hidden * weights["output"]).sum(axis=1) + weights["output_bias"]
+def _head(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    features = np.hstack([pooled.max(axis=0) + weights["filter_bias"], np.abs(pooled[0] - pooled[1])])
+    hidden = np.maximum(features @ weights["hidden"] + weights["hidden_bias"], 0)
+    return features, hidden, (hidden * weights["output"]).sum(axis=1) + weights["output_bias"]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
