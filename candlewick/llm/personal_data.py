@@ -73,6 +73,16 @@ def pattern_spans(text: str) -> list[Span]:
     return _in_order([Span(*match.span(), kind) for kind, match in matches if _is_valid(kind, match[0])])
 
 
+def tagger_spans(weights: Weights, contents: Sequence[str]) -> list[list[Span]]:
+    """Each text's tagged runs that pass their kind's check, which the network cannot compute."""
+    spans = [[] for _ in contents]
+    for number, tag, start, end in tagger.tagged_runs(weights, *tagger.symbols_of(pa.array(contents, pa.string()))):
+        kind, found = KINDS[tag - 1], contents[number][start:end]
+        if _AT_SIGN.search(found) if kind == "email" else _is_valid(kind, found):
+            spans[number].append(Span(start, end, kind, "tagger"))
+    return spans
+
+
 def fit_tagger(
     docs: DataFrame,
     spans: str | None = None,
@@ -127,7 +137,7 @@ def train_tagger(examples: Sequence[tuple[str, list[Span]]], steps: int = 600, s
 def find_personal_data(docs: DataFrame, weights: Weights | None, mask: bool = False) -> DataFrame:
     """Give ``doc_id, spans`` for every row without a shuffle, and with ``mask`` also the ``masked_text``.
 
-    All ``pattern_spans`` stay. A span of the tagger is added if it touches none of them and passes its kind's check.
+    All ``pattern_spans`` stay. Of the ``tagger_spans``, those are added that overlap none of them.
     Without weights, only the patterns are used. A null or empty text has no spans, and texts of any length are read
     whole. Repeated rows and rows with a null id are treated like any other, other columns are ignored, and an empty
     table gives no rows.
@@ -136,10 +146,7 @@ def find_personal_data(docs: DataFrame, weights: Weights | None, mask: bool = Fa
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             contents = rows["text"].to_pylist()
-            proposed = [[] for _ in contents]
-            if weights:
-                for number, tag, start, end in tagger.tagged_runs(weights, *tagger.symbols_of(rows["text"])):
-                    proposed[number].append(Span(start, end, KINDS[tag - 1], "tagger"))
+            proposed = tagger_spans(weights, contents) if weights else [[]] * len(contents)
             spans = list(map(_reconciled, contents, proposed))
             masked = {"masked_text": list(map(masked_text, contents, spans))} if mask else {}
             yield pa.record_batch({"doc_id": rows["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN)), **masked})
@@ -165,12 +172,7 @@ def _reconciled(text: str, proposed: list[Span]) -> list[Span]:
     for span in spans:
         covered[span.start : span.end] = True
     spans = [span._replace(found_by="both") if span[:3] in agreed else span for span in spans]
-    for span in proposed:
-        found = text[span.start : span.end]
-        plausible = _AT_SIGN.search(found) if span.kind == "email" else _is_valid(span.kind, found)
-        if plausible and not covered[span.start : span.end].any():
-            spans.append(span)
-    return _in_order(spans)
+    return _in_order(spans + [span for span in proposed if not covered[span.start : span.end].any()])
 
 
 def _in_order(spans: list[Span]) -> list[Span]:

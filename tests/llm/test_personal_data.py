@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from candlewick.llm import chains, queries, tagger
-from candlewick.llm.personal_data import KINDS, find_personal_data, fit_tagger, masked_text, pattern_spans
+from candlewick.llm.personal_data import KINDS, find_personal_data, fit_tagger, masked_text, pattern_spans, tagger_spans
 from tests.llm import corpora
 from tests.llm.corpora import by_id, frame, prose
 
@@ -69,8 +69,7 @@ def test_patterns_cope_with_endless_runs():
 def test_the_tagger_alone_finds_the_spans_of_held_out_documents(sample_dir, weights):
     texts = [text for doc_id, text in corpora.sample_texts(sample_dir).items() if doc_id >= 700]
     expected = {(number, *span) for number, text in enumerate(texts) for span in brute_force(text)}
-    runs = tagger.tagged_runs(weights, *tagger.symbols_of(pa.array(texts)))
-    found = {(number, start, end, KINDS[tag - 1]) for number, tag, start, end in runs}
+    found = {(number, *span[:3]) for number, spans in enumerate(tagger_spans(weights, texts)) for span in spans}
     assert len(found & expected) >= 0.9 * max(len(expected), len(found)) > 20
 
 
