@@ -6,8 +6,8 @@ Spark first deals the documents into *cells* such that any two similar ones meet
 1. Documents with equal sets are represented by one of them.
 2. Similar sets share their first few common shingles within their rarest ones, their *prefixes*. A document that
    shares too little of its prefix with the rest of the corpus is like no other and leaves here, as most do.
-3. A document's home is the smallest id that it shares a prefix shingle with. It goes to that cell, and to the
-   smaller homes of the documents that it shares one with.
+3. Each shared shingle is named after the smallest id that has it, and a document's home is its most frequent name.
+   It goes to that cell, and to every smaller one whose residents share enough of its prefix.
 4. A task builds the tree of one *tile*, which is a cell or a bounded part of it. It searches the tree for each
    document and verifies the surviving pairs, passing over those already known to be connected.
 5. In a cell too large for one tile, step 4 connects most members. Those outside its largest component are then
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import offsets_of, ranges, slices
+from candlewick.llm.bloom import BlockedBloom
 from candlewick.llm.components import connected_components
 from candlewick.llm.corpus import one_row_per_id, texts, with_ids, without_ids
 from candlewick.llm.count_tree import CountTree, count_vectors
@@ -36,8 +37,9 @@ from candlewick.runtime import cut_lineage
 TILE_SHINGLES = 500_000
 RARITY_COUNTERS = 1 << 20
 
-# Prefixes are lengthened by this much, so that similar sets share as many more shingles and chance matches fall short.
-_PREFIX_EXTRA = 16
+# Prefixes are lengthened by a few shingles and a small part of the set. Similar sets then share as many more of them,
+# while chance matches, which also grow with a document's length, fall short.
+_EXTRA_SHINGLES, _EXTRA_PART = 8, 24
 
 # A document weighs this much in a tile besides its shingles, which bounds the number of short ones.
 _DOCUMENT_WEIGHT = 300
@@ -116,19 +118,20 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction, rarity: Rarity)
             tokens, sizes = shingle_sets(rows["text"], width)
             sets = np.split(tokens, offsets_of(sizes)[1:-1])
             least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-            needed = np.minimum(least_overlap, _PREFIX_EXTRA + 1)
-            lengths = sizes - least_overlap + needed
+            # The smallest set that can be similar has just the least overlap, and so the least lengthened prefix.
+            needed = np.minimum(least_overlap, 1 + _EXTRA_SHINGLES + least_overlap // _EXTRA_PART)
+            lengths = np.minimum(sizes, sizes - least_overlap + 1 + _EXTRA_SHINGLES + sizes // _EXTRA_PART)
             prefixes = np.concatenate([rarity.rarest_first(one)[:length] for one, length in zip(sets, lengths)])
             columns = {
                 "doc_id": rows["doc_id"],
                 "n_shingles": sizes,
                 "digest": [xxhash.xxh3_128_digest(one.tobytes()) for one in sets],
-                "needed": needed.astype(np.int8),
+                "needed": needed,
                 "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes.view(np.int64)),
             }
             yield pa.record_batch(columns)
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, needed byte, prefix array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, needed long, prefix array<long>")
 
 
 def _with_representatives(profiles: DataFrame) -> DataFrame:
@@ -140,24 +143,20 @@ def _with_representatives(profiles: DataFrame) -> DataFrame:
 
 
 def _cells(profiles: DataFrame) -> DataFrame:
-    """``cell, doc_id``. A shingle is ``early`` if it can be the first that the document shares with a similar one."""
-    postings = profiles.selectExpr("doc_id", "needed", "size(prefix) AS length", "posexplode(prefix) AS (place, shingle)")
-    postings = postings.selectExpr("shingle", "doc_id", "place <= length - needed AS early")
-    hub = F.expr("if(count_if(early) > 1, min(doc_id) FILTER (WHERE early), NULL) AS hub")
+    """``cell, doc_id`` such that any two similar documents meet in the smaller of their homes."""
+    postings = profiles.selectExpr("doc_id", "needed", "explode(prefix) AS shingle")
     shared = cut_lineage(postings.groupBy("shingle").count().where("count > 1"))
-    postings = cut_lineage(salted_join(postings, shared.select("shingle"), ["shingle"], "semi", "doc_id", sizes=shared))
+    postings = cut_lineage(BlockedBloom.of(shared, "shingle").probe(postings, "shingle").where("possible_hit"))
 
-    hubs = salted_join(postings, postings.groupBy("shingle").agg(hub), ["shingle"], "inner", "doc_id", sizes=shared)
-    homes = hubs.groupBy("doc_id").agg(
-        F.count("*").alias("shared"),
-        F.expr("min(hub) FILTER (WHERE early) AS home"),
-        F.expr("collect_list(shingle) FILTER (WHERE early AND hub IS NOT NULL) AS shingles"),
+    names = postings.groupBy("shingle").agg(F.min("doc_id").alias("name"), F.count("*").alias("count")).where("count > 1")
+    named = salted_join(postings, names, ["shingle"], "inner", "doc_id", sizes=shared)
+    homes = named.groupBy("doc_id", "needed").agg(
+        F.mode("name", deterministic=True).alias("home"), F.collect_list("shingle").alias("shingles")
     )
-    homes = homes.join(profiles.select("doc_id", "needed"), "doc_id").where("shared >= needed AND home IS NOT NULL")
-    residents = cut_lineage(homes).selectExpr("doc_id", "home", "explode(shingles) AS shingle")
+    residents = cut_lineage(homes.where("size(shingles) >= needed")).withColumn("shingle", F.explode("shingles"))
     hosts = residents.selectExpr("shingle", "home AS cell").distinct()
-    visits = salted_join(residents, hosts, ["shingle"], "inner", "doc_id", sizes=shared)
-    return visits.where("cell <= home").select("cell", "doc_id").distinct()
+    visits = salted_join(residents, hosts, ["shingle"], "inner", "doc_id", sizes=shared).where("cell <= home")
+    return visits.groupBy("doc_id", "cell", "needed").count().where("count >= needed").select("cell", "doc_id")
 
 
 def _with_tile_counts(placed: DataFrame, tile_shingles: int) -> DataFrame:
