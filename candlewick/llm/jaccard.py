@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.formulas import summarise
 from candlewick.llm.arrays import offsets_of, ranges, slices
 from candlewick.llm.bloom import BlockedBloom
 from candlewick.llm.components import connected_components
@@ -79,7 +80,8 @@ def near_copy_groups(
         remaining = _link_tiles(_remaining_tiles(crowded, components, tile_shingles), candidates, shingle_words, limit)
         components = connected_components(components.union(remaining))
 
-    named = salted_join(members, components.toDF("representative", "component_id"), ["representative"], "left", "doc_id")
+    components = components.withColumnRenamed("doc_id", "representative")
+    named = salted_join(members, components, ["representative"], "left", "doc_id")
     return named.selectExpr("doc_id", "n_shingles", "coalesce(component_id, representative) AS component_id")
 
 
@@ -136,9 +138,10 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction, rarity: Rarity)
 
 def _with_representatives(profiles: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, representative``, the last being the smallest id with the same non-empty set."""
-    sets = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+    members = profiles.select("doc_id", "n_shingles", "digest")
+    sets = summarise(members.where("n_shingles > 0"), ["digest"], first="min(doc_id)", count="count(*)")
     sets = cut_lineage(sets.where("count > 1"))
-    joined = salted_join(profiles.select("doc_id", "n_shingles", "digest"), sets, ["digest"], "left", "doc_id", sizes=sets)
+    joined = salted_join(members, sets, ["digest"], "left", "doc_id", sizes=sets)
     return joined.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS representative")
 
 
@@ -148,7 +151,7 @@ def _cells(profiles: DataFrame) -> DataFrame:
     shared = cut_lineage(postings.groupBy("shingle").count().where("count > 1"))
     postings = cut_lineage(BlockedBloom.of(shared, "shingle").probe(postings, "shingle").where("possible_hit"))
 
-    names = postings.groupBy("shingle").agg(F.min("doc_id").alias("name"), F.count("*").alias("count")).where("count > 1")
+    names = summarise(postings, ["shingle"], name="min(doc_id)", count="count(*)").where("count > 1")
     named = salted_join(postings, names, ["shingle"], "inner", "doc_id", sizes=shared)
     homes = named.groupBy("doc_id", "needed").agg(
         F.mode("name", deterministic=True).alias("home"), F.collect_list("shingle").alias("shingles")
@@ -170,7 +173,8 @@ def _with_tile_counts(placed: DataFrame, tile_shingles: int) -> DataFrame:
 def _first_tiles(placed: DataFrame) -> DataFrame:
     """A large cell is dealt into tiles twice, independently, so that what each tile connects joins up."""
     dealt = placed.selectExpr("*", "explode(if(tiles > 1, array(0L, 1L), array(0L))) AS deal")
-    return dealt.selectExpr("array(cell, deal, pmod(xxhash64(doc_id, deal), tiles)) AS tile", "doc_id", "doc_id AS label")
+    tile = "array(cell, deal, pmod(xxhash64(doc_id, deal), tiles)) AS tile"
+    return dealt.selectExpr(tile, "doc_id", "doc_id AS label")
 
 
 def _remaining_tiles(crowded: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
