@@ -193,10 +193,12 @@ def test_both_estimators_are_replayed_for_every_measure_and_month(spark, data_di
                 test = np.array([bar[measure] for bar in bars if bar["date"].replace(day=1) == origin][:7])
                 if len(train) >= 11:
                     row = found.pop((symbol, measure, origin))
-                    models = regress(whole_cent_differences(train))[0], row.ml_coefficients, [0] * 5
+                    coefficients, residuals = regress(whole_cent_differences(train))
+                    models = coefficients, row.ml_coefficients, [0] * 5
                     errors = [np.abs(test - next_values(train, model)[: len(test)]).mean() for model in models]
                     assert row[3:8] == pytest.approx([len(train), len(test), *errors], rel=1e-7, abs=1e-7)
-                    outcomes += [row.converged] * (len(train) >= 30 and len(set(train)) > 1)
+                    # The likelihood of a series that the model fits exactly, such as a ramp, has no maximum.
+                    outcomes += [row.converged] * bool(len(train) >= 30 and np.abs(residuals).max() > 1e-9)
     assert not found and np.mean(outcomes) >= 0.99
 
 
