@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +19,18 @@ from candlewick.llm.arrays import offsets_of, utf8_bytes
 
 # A worker remembers the ids of this many words, about 40 bytes each. Further words are encoded whenever they come.
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 2_000
 
 # Byte classes. A solid byte begins neither white space, in any script, nor a special token such as <|endoftext|>.
 _BYTES = np.arange(256)
 _SOLID = ((_BYTES > 0x20) & (_BYTES < 0x7F)) | ((_BYTES > 0xC2) & ((_BYTES < 0xE1) | (_BYTES > 0xE3)))
 _SOLID[ord("<")] = False
 _LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
+_MARKS = ".,;:!?)*&%$#"
+_MARK = np.isin(_BYTES, list(_MARKS.encode()))
+
+# The letters of ASCII and Latin-1, which normalisers treat one by one.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 
 # A text with every kind of cut in it, to try whether a vocabulary's tokens ever reach across one.
 _TRIAL = "It's the end of  the line.\nAnd so, on\n\nto été 12 345.\r\nOf the\t(last) one,\n  at last... "
@@ -85,10 +91,17 @@ class Encoder:
         memory = self._memory.value
         if "tokenizer" not in memory:
             memory["tokenizer"] = _loaded(memory["definition"])
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            parts.append(pa.array(_ids(memory["tokenizer"], words[first : first + _WORDS_PER_CALL]), parts[0].type))
-        return pa.concat_arrays(parts)
+            memory["spelling"] = _spelling(memory["tokenizer"]) if self._by_word else None
+        tokenizer, spelling = memory["tokenizer"], memory["spelling"]
+        merge = tokenizer.model.tokenize
+        ids, ends = array("I"), array("i", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            if spelling and _PLAIN_WORD.fullmatch(word):
+                ids.extend([token.id for token in merge(word.translate(spelling))])
+            else:
+                ids.extend(_ids(tokenizer, word))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
 
 def _loaded(definition: str) -> Tokenizer:
@@ -100,9 +113,24 @@ def _loaded(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _ids(tokenizer: Tokenizer, texts: pa.Array) -> list[list[int]]:
-    encodings = tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer spells a plain word for its model, letter by letter; None unless it keeps such words whole.
+
+    With this table most words go to the model directly, which takes a third of the time of a full call.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    table = {ord(letter): "".join(pieces(letter)) for letter in _PLAIN_LETTERS}
+    table[ord(" ")] = "".join(pieces(" a")).removesuffix(table[ord("a")])
+    trials = _PLAIN_LETTERS, " " + _PLAIN_LETTERS[::-1]
+    return table if all(pieces(word) == [word.translate(table)] for word in trials) else None
 
 
 def _splits_at_words(definition: str, tokenizer: Tokenizer) -> bool:
@@ -110,25 +138,25 @@ def _splits_at_words(definition: str, tokenizer: Tokenizer) -> bool:
     if "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
         return False
     for token in settings["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[^\s.,]*", token["content"]):
+        if token["lstrip"] or token["rstrip"] or not re.fullmatch(rf"<[^\s{_MARKS}]*", token["content"]):
             return False
-    whole = pa.array([_TRIAL])
-    return [[token for word in _ids(tokenizer, _cut_into_words(whole)[0]) for token in word]] == _ids(tokenizer, whole)
+    words = _cut_into_words(pa.array([_TRIAL]))[0].to_pylist()
+    return [token for word in words for token in _ids(tokenizer, word)] == _ids(tokenizer, _TRIAL)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts in pieces, without a copy, and the number of each text's first piece followed by their count.
 
     A cut falls before a blank that leads a word, on both sides of a line feed that does, and between an ASCII letter
-    and a full stop or comma.
+    and a punctuation mark.
     """
     data, bounds = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
     leads = np.flatnonzero(((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~is_cut[1:-1])
     leads = leads[_SOLID[data[leads + 1]]]
-    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    for places in (leads, leads[data[leads] == ord("\n")] + 1, stops[_LETTER[data[stops - 1]]]):
+    stops = 1 + np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
+    for places in (leads, leads[data[leads] == ord("\n")] + 1, stops[_MARK[data[stops]] & _LETTER[data[stops - 1]]]):
         is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -21,6 +21,7 @@ from tests.llm.corpora import by_id, checksum, frame, library_ids
 def assert_encodes_as_the_library(spark, path):
     chance, library, encoder = random.Random(0), Tokenizer.from_file(path), Encoder(spark, path, 2)
     parts = [*"   \n\n\t\r.,'!1Σςİé文🙂  ́\x85\x1f\x00", "the", "The", "'s", "'ll", "<|endoftext|>"]
+    parts += [*"ÉßÿÀ×;:?)*&%$#", " wordCase"]
     for _ in range(3):
         texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(1_500)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
