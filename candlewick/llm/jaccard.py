@@ -147,21 +147,24 @@ def _with_representatives(profiles: DataFrame) -> DataFrame:
 
 def _cells(profiles: DataFrame) -> DataFrame:
     """``cell, doc_id`` such that any two similar documents meet in the smaller of their homes."""
-    postings = profiles.selectExpr("doc_id", "needed", "explode(prefix) AS shingle")
-    shared = cut_lineage(postings.groupBy("shingle").count().where("count > 1"))
-    postings = cut_lineage(BlockedBloom.of(shared, "shingle").probe(postings, "shingle").where("possible_hit"))
+    prefixes = profiles.selectExpr("doc_id", "needed", "explode(prefix) AS shingle")
+    shared = cut_lineage(prefixes.groupBy("shingle").count().where("count > 1"))
+    postings = _with_enough(BlockedBloom.of(shared, "shingle").probe(prefixes, "shingle").where("possible_hit"))
 
     names = summarise(postings, ["shingle"], name="min(doc_id)", count="count(*)").where("count > 1")
     named = salted_join(postings, names, ["shingle"], "inner", "doc_id", sizes=shared)
-    homes = named.groupBy("doc_id", "needed").agg(
-        F.mode("name", deterministic=True).alias("home"), F.collect_list("shingle").alias("shingles")
-    )
-    residents = cut_lineage(homes.where("size(shingles) >= needed")).withColumn("shingle", F.explode("shingles"))
+    residents = _with_enough(named, home="mode(name, true)")
     hosts = residents.selectExpr("shingle", "home AS cell").distinct()
     visits = salted_join(residents, hosts, ["shingle"], "inner", "doc_id", sizes=shared).where("cell <= home")
     return visits.groupBy("doc_id", "cell", "needed").count().where("count >= needed").select("cell", "doc_id")
 
 
+def _with_enough(postings: DataFrame, **aggregates: str) -> DataFrame:
+    """The postings of the documents that have as many as they need, stored compactly as one row per document."""
+    documents = summarise(postings, ["doc_id", "needed"], shingles="collect_list(shingle)", **aggregates)
+    return cut_lineage(documents.where("size(shingles) >= needed")).withColumn("shingle", F.explode("shingles"))
+
+
 def _with_tile_counts(placed: DataFrame, tile_shingles: int) -> DataFrame:
     """``cell, doc_id, weight, tiles`` for the cells with more than one document."""
     placed = cut_lineage(placed.selectExpr("cell", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight"))
