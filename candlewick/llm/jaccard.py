@@ -77,7 +77,8 @@ def near_copy_groups(
     components = connected_components(_link_tiles(_first_tiles(placed), candidates, shingle_words, limit))
     crowded = placed.where("tiles > 1")
     if crowded.count():
-        remaining = _link_tiles(_remaining_tiles(crowded, components, tile_shingles), candidates, shingle_words, limit)
+        tiles = _remaining_tiles(crowded, components, tile_shingles)
+        remaining = _link_tiles(tiles, with_ids(candidates, crowded), shingle_words, limit)
         components = connected_components(components.union(remaining))
 
     components = components.withColumnRenamed("doc_id", "representative")
