@@ -17,9 +17,12 @@ from candlewick.llm.jaccard import drop_near_copies
 from candlewick.llm.quality import drop_low_quality
 from candlewick.runtime import scratch_folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality network, trained on the folder's labelled documents, rejects."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
@@ -30,6 +33,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -40,6 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of the remaining documents its place in a training sequence."""
+    _use_small_batches(spark)
     return queries.packed_pieces(docs)
 
 
@@ -59,3 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, where stages that follow one another have little room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
