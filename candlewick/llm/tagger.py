@@ -22,7 +22,7 @@ _EMBEDDING, _HIDDEN = 8, 12
 # Windows overlap by two margins, and each answers for the characters between its margins.
 WINDOW, MARGIN = 320, 24
 
-_BLOCK_WINDOWS = 384
+_BLOCK_WINDOWS = 1024
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,8 +33,8 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def initial_weights(random: np.random.Generator, tags: int) -> Weights:
     """Random weights for a tagger whose tag 0 means outside any span."""
-    gates = random.normal(0, 0.3, (2, 4 * _HIDDEN, _HIDDEN + _EMBEDDING + 1))
-    gates[:, :_HIDDEN, -1] = 1
+    gates = random.normal(0, 0.3, (2, 4, _HIDDEN, _HIDDEN + _EMBEDDING + 1)).swapaxes(0, 1).copy()
+    gates[0, :, :, -1] = 1
     weights = {
         "embedding": random.normal(0, 0.3, (PADDING + 1, _EMBEDDING)),
         "gates": gates,
@@ -64,7 +64,7 @@ def tagged_runs(weights: Weights, symbols: np.ndarray, bounds: np.ndarray) -> li
     tags = np.empty((len(starts), core), np.uint8)
     for first in range(0, len(starts), _BLOCK_WINDOWS):
         block = slice(first, first + _BLOCK_WINDOWS)
-        emissions = _emissions(weights, _sweep(weights, windows[starts[block]].T))
+        emissions = tag_scores(weights, windows[starts[block]].T)
         tags[block] = chains.best_paths(emissions, weights["transitions"])[MARGIN:-MARGIN].T
 
     places = np.flatnonzero(tags)
@@ -75,72 +75,65 @@ def tagged_runs(weights: Weights, symbols: np.ndarray, bounds: np.ndarray) -> li
     return [(*first, last + 1) for first, last in zip(tagged[is_edge[:-1]].tolist(), tagged[is_edge[1:], 2].tolist())]
 
 
-def tag_scores(weights: Weights, windows: np.ndarray) -> np.ndarray:
-    """The network's scores (position, tag, window) for symbols (position, window), before any transitions."""
-    return _emissions(weights, _sweep(weights, windows))
+def tag_scores(weights: Weights, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """The network's scores (position, tag, window) for symbols (position, window), before any transitions.
+
+    Both LSTMs advance together, the second reading the windows backwards. Their ``state`` is the hidden values, the
+    embedded input and a constant 1, and is small enough to stay in the cache. ``trace`` receives what
+    back-propagation needs of every step.
+    """
+    (length, count), kind = windows.shape, weights["gates"].dtype
+    both_ways = np.stack([windows, windows[::-1]], axis=1)
+    state, cell = np.zeros((2, _HIDDEN + _EMBEDDING + 1, count), kind), np.zeros((2, _HIDDEN, count), kind)
+    state[:, -1], hidden = 1, state[:, :_HIDDEN]
+    scores = np.tile(weights["output_bias"], (length, 1, count))
+    for step, symbols in enumerate(both_ways):
+        state[:, _HIDDEN:-1] = weights["embedding"].take(symbols, axis=0).mT
+        gates = weights["gates"] @ state
+        np.tanh(gates, out=gates)
+        gates[:3] += 1
+        gates[:3] *= 0.5
+        keep, write, show, update = gates
+        previous, cell = cell, keep * cell + write * update
+        squashed = np.tanh(cell)
+        if trace is not None:
+            trace.append((state.copy(), show * squashed, gates, previous, squashed))
+        np.multiply(show, squashed, out=hidden)
+        forwards, backwards = weights["output"] @ hidden
+        scores[step] += forwards
+        scores[-1 - step] += backwards
+    return scores
 
 
 def gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray) -> Weights:
     """Gradients of the CRF's mean negative log-likelihood, by back-propagation through time."""
     (length, count), trace = windows.shape, []
-    states = _sweep(weights, windows, trace)
-    emissions = _emissions(weights, states).transpose(2, 0, 1).reshape(length * count, -1)
+    emissions = tag_scores(weights, windows, trace).transpose(2, 0, 1).reshape(length * count, -1)
+    states, hidden = (np.stack([step[part] for step in trace]) for part in (0, 1))
     lengths = np.full(count, length)
     by_emission, by_transition = chains.gradients(emissions, lengths, weights["transitions"], tags.T.ravel())
     by_emission = by_emission.reshape(count, length, -1).transpose(1, 2, 0)
     by_emission = np.stack([by_emission, by_emission[::-1]], axis=1)
     by_output = weights["output"].mT @ by_emission
 
-    by_gates = np.empty((length, 2, 4, _HIDDEN, count), states.dtype)
-    by_states, by_cell = np.zeros_like(states), 0
+    by_gates = np.empty((length, 4, 2, _HIDDEN, count), states.dtype)
+    by_states, by_cell = np.zeros((length + 1, *states.shape[1:]), states.dtype), 0
     for step in range(length - 1, -1, -1):
-        (keep, write, show, update), previous, squashed = trace[step]
+        (keep, write, show, update), previous, squashed = trace[step][2:]
         by_hidden = by_output[step] + by_states[step + 1, :, :_HIDDEN]
         by_cell = by_cell + by_hidden * show * (1 - squashed * squashed)
-        by_gates[step, :, 0] = by_cell * previous * 2 * keep * (1 - keep)
-        by_gates[step, :, 1] = by_cell * update * 2 * write * (1 - write)
-        by_gates[step, :, 2] = by_hidden * squashed * 2 * show * (1 - show)
-        by_gates[step, :, 3] = by_cell * write * (1 - update * update)
-        by_states[step] = weights["gates"].mT @ by_gates[step].reshape(2, -1, count)
+        by_gates[step, 0] = by_cell * previous * 2 * keep * (1 - keep)
+        by_gates[step, 1] = by_cell * update * 2 * write * (1 - write)
+        by_gates[step, 2] = by_hidden * squashed * 2 * show * (1 - show)
+        by_gates[step, 3] = by_cell * write * (1 - update * update)
+        by_states[step] = (weights["gates"].mT @ by_gates[step]).sum(axis=0)
         by_cell = by_cell * keep
 
     by_inputs = by_states[:-1, :, _HIDDEN:-1]
     return {
         "embedding": sum_by_row(windows, (by_inputs[:, 0] + by_inputs[::-1, 1]).mT, PADDING + 1),
-        "gates": (by_gates.reshape(length, 2, -1, count) @ states[:-1].mT).sum(axis=0),
-        "output": (by_emission @ states[1:, :, :_HIDDEN].mT).sum(axis=0),
+        "gates": (by_gates @ states[:, None].mT).sum(axis=0),
+        "output": (by_emission @ hidden.mT).sum(axis=0),
         "output_bias": by_emission[:, 0].sum(axis=(0, 2))[:, None],
         "transitions": by_transition,
     }
-
-
-def _sweep(weights: Weights, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """Run both LSTMs. Entry (step, direction) holds the hidden state before that step, its input, and a constant 1.
-
-    The backward direction reads the windows reversed. ``trace`` receives what back-propagation needs.
-    """
-    length, count = windows.shape
-    embedded = weights["embedding"].take(windows, axis=0).mT
-    states = np.empty((length + 1, 2, _HIDDEN + _EMBEDDING + 1, count), embedded.dtype)
-    states[0, :, :_HIDDEN], states[:, :, -1] = 0, 1
-    states[:-1, 0, _HIDDEN:-1] = embedded
-    states[:-1, 1, _HIDDEN:-1] = embedded[::-1]
-    cell = np.zeros((2, _HIDDEN, count), embedded.dtype)
-    for step in range(length):
-        gates = weights["gates"] @ states[step]
-        np.tanh(gates, out=gates)
-        logistic = gates[:, : 3 * _HIDDEN]
-        logistic += 1
-        logistic *= 0.5
-        keep, write, show, update = opened = gates.reshape(2, 4, _HIDDEN, count).swapaxes(0, 1)
-        previous, cell = cell, keep * cell + write * update
-        squashed = np.tanh(cell)
-        np.multiply(show, squashed, out=states[step + 1, :, :_HIDDEN])
-        if trace is not None:
-            trace.append((opened, previous, squashed))
-    return states
-
-
-def _emissions(weights: Weights, states: np.ndarray) -> np.ndarray:
-    scores = weights["output"] @ states[1:, :, :_HIDDEN]
-    return scores[:, 0] + scores[::-1, 1] + weights["output_bias"]
