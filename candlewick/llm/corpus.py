@@ -7,7 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import broadcast_if_small
+from candlewick.llm.bloom import BlockedBloom
+from candlewick.operators.skew import BROADCAST_ROWS
+from candlewick.runtime import cut_lineage
+
+_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 
 
 def lower_ascii(text: Column | str) -> Column:
@@ -17,7 +21,7 @@ def lower_ascii(text: Column | str) -> Column:
 
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row, a null text being empty. Other columns cannot clash once they are gone."""
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text")
+    return docs.selectExpr(_ID, "coalesce(CAST(text AS STRING), '') AS text")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -35,16 +39,33 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return without_ids(docs, repeated).union(chosen)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among ``ids``. Texts are not shuffled if the ids, counted first, are few."""
-    return _match_ids(docs, ids, "semi")
+def with_ids(docs: DataFrame, ids: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``; a null id is among none.
+
+    Up to ``max_broadcast`` ids, counted first, are broadcast, and no text is shuffled. Of more ids, a Bloom filter of
+    bounded size is broadcast instead, and only the texts that pass it are shuffled for the exact join.
+    """
+    return _match_ids(docs, ids, "semi", max_broadcast)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows that ``with_ids`` leaves out, shuffling no more texts than it does."""
+    return _match_ids(docs, ids, "anti", max_broadcast)
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among ``ids``."""
-    return _match_ids(docs, ids, "anti")
+def _match_ids(docs: DataFrame, ids: DataFrame, how: str, max_broadcast: int) -> DataFrame:
+    ids = cut_lineage(ids.selectExpr(_ID))
+    count = ids.count()
+    if count > max_broadcast:
+        return _match_many_ids(docs, ids, how)
+    listed = F.broadcast(ids) if count else ids.where("false")
+    return docs.alias("given").join(listed.alias("listed"), F.expr("given.doc_id = listed.doc_id"), how)
 
 
-def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(ids.select("doc_id")).alias("listed")
-    return docs.alias("given").join(listed, F.expr("given.doc_id = listed.doc_id"), how)
+def _match_many_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    probed = BlockedBloom.of(ids, "doc_id").probe(docs.selectExpr(_ID, "struct(*) AS whole"), "doc_id")
+    # Spark would move a semi or anti join below the filter, where it shuffles every row. An outer join stays above.
+    checked = probed.where("possible_hit").join(ids.distinct().withColumn("listed", F.lit(True)), "doc_id", "left")
+    if how == "semi":
+        return checked.where("listed").select("whole.*")
+    return checked.where("listed IS NULL").select("whole.*").union(probed.where("NOT possible_hit").select("whole.*"))
