@@ -8,6 +8,7 @@ texts move only to be compared, byte for byte, with the winner that they appear
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,17 @@ def build_index(history: DataFrame, slots_per_shard: int = SLOTS_PER_SHARD) -> D
     return _index(cut_lineage(_groups(_digests(texts(one_row_per_id(history))))), slots_per_shard)
 
 
+def extend_index(index: DataFrame, accepted: DataFrame, slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
+    """The index of a history that has grown by ``accepted``, made from the old slots without reading the old texts.
+
+    A text that the index already holds keeps its winner. The number of shards grows with the slots.
+    """
+    known = index.select("digests", "winners").mapInArrow(_slots, "digest binary, winner long")
+    merged = _groups(_digests(texts(one_row_per_id(accepted)))).join(known, "digest", "full")
+    winners = merged.selectExpr("digest", "coalesce(winner, largest_id) AS largest_id")
+    return _index(cut_lineage(winners), slots_per_shard)
+
+
 def find_copies(
     docs: DataFrame,
     history: DataFrame | None = None,
@@ -110,6 +122,13 @@ def _index(groups: DataFrame, slots_per_shard: int) -> DataFrame:
     return groups.withColumn("shard", _shard(shard_count)).groupBy("shard").applyInArrow(build_shard, _INDEX)
 
 
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shards in batches:
+        for digests, winners in zip(shards["digests"], shards["winners"]):
+            keys = [key.tobytes() for key in _keys(digests.as_py())]
+            yield pa.record_batch({"digest": keys, "winner": np.frombuffer(winners.as_py(), "<i8")})
+
+
 def _look_up(groups: DataFrame, index: DataFrame, slots_per_shard: int) -> DataFrame:
     """Add each distinct digest's ``winner``, or null. A shard is copied as often as its lookups need tasks."""
     shard_count = index.agg(F.max("shard_count")).first()[0] or 1

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.llm import exact_dedup, queries, queries_sql
-from candlewick.llm.exact_dedup import build_index, drop_copies, find_copies
+from candlewick.llm.exact_dedup import build_index, drop_copies, extend_index, find_copies
 from candlewick.llm.perfect_hash import PerfectHash
 from tests.llm import corpora
 from tests.llm.corpora import by_id, frame
@@ -77,3 +77,14 @@ def test_empty_tables(spark):
     assert verdicts(find_copies(frame(spark, ["a", "a"]), frame(spark, []))) == {0: (1, 2, False), 1: (1, 2, True)}
     with pytest.raises(ValueError, match="history"):
         find_copies(frame(spark, []), index=frame(spark, []))
+
+
+def test_an_extended_index_keeps_old_winners_and_grows_more_shards(spark):
+    old = [(number, f"text {number}") for number in range(20)]
+    accepted = [(100, "TEXT 3"), (101, None), (102, ""), *((number, f"text {number}") for number in range(20, 39))]
+    index = extend_index(build_index(frame(spark, [])), frame(spark, old), slots_per_shard=10)
+    index = extend_index(index, corpora.with_clashing_columns(frame(spark, accepted)), slots_per_shard=10).checkpoint()
+    assert {row.shard_count for row in index.collect()} == {4}
+    asked = frame(spark, [(200, "text 3"), (201, "text 38"), (202, None), (203, "unseen")])
+    found = find_copies(asked, frame(spark, old + accepted), index).select("doc_id", "keep_id")
+    assert dict(found.collect()) == {200: 3, 201: 38, 202: 102, 203: 203}
