@@ -8,6 +8,8 @@ row without one is left out, and of rows that repeat one, one stays. No document
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm import queries
@@ -16,6 +18,7 @@ from candlewick.llm.exact_dedup import drop_copies
 from candlewick.llm.jaccard import drop_near_copies
 from candlewick.llm.quality import drop_low_quality
 from candlewick.runtime import scratch_folder
+from candlewick.sources.filesystem import Folder
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
@@ -57,12 +60,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    folder, docs = scratch_folder(spark), queries.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    Results go to ``work_dir``, by default a new folder in the shared one. A stage is finished once ``<name>.done``
+    there names its result, so a run that stopped goes on from its last finished stage if given the same folder.
+    """
+    results = Folder(spark, work_dir or scratch_folder(spark))
+    if not results.exists("input"):
+        results.publish_text("input", sf_dir)
+    if (earlier := results.read_text("input")) != sf_dir:
+        raise ValueError(f"{results.path} holds the results for {earlier}; choose another folder")
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not results.exists(f"{name}.done"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{attempt}")
+            results.publish_text(f"{name}.done", attempt)
+        docs = spark.read.parquet(f"{results.path}/{results.read_text(f'{name}.done')}")
     return docs
 
 

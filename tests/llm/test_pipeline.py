@@ -29,6 +29,20 @@ def test_junk_copies_and_quotations_go_and_the_rest_is_packed(spark, folder):
     assert len({row.sequence_id for row in packed}) == -(-sum(row.length for row in packed) // 4096)
 
 
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def stages(first, second):
+        return [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+
+    failing = "assert_true(doc_id < 0, 'stopped by the test') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id < 10", failing))
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages(failing, "doc_id > 7"))
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect()) == [8, 9]
+    with pytest.raises(ValueError, match="another folder"):
+        corpus_pipeline.run(spark, f"{folder}/other", str(tmp_path))
+
+
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder):
     docs = corpora.odd_frame(spark)
     for _, stage in corpus_pipeline.STAGES:
