@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from candlewick.functions.formulas import derive, summarise, union_all
 from candlewick.operators.drift import needed_changes
 from candlewick.operators.indicators import LOOKBACK, daily_indicators, indicators_affected_by, indicators_from
+from candlewick.operators.key_filter import KeyFilter
 from candlewick.operators.smoothing import trend_band_and_volume_indicators
 from candlewick.plans import coverage, publishing
 from candlewick.runtime import cut_lineage, in_parallel
@@ -87,9 +88,9 @@ def affected_rows(store: Store, changed: DataFrame) -> DataFrame:
 def repair(store: Store, changed: DataFrame) -> DataFrame:
     """Merge those of the ``affected_rows`` that differ from the stored ones, and return them with their ``action``."""
     true = cut_lineage(affected_rows(store, changed))
-    months = store.indicators["dma"].partitions_of(true)
-    stored = {model: table.read(months) for model, table in store.indicators.items()}
-    return _write_each(store.indicators, needed_changes(true, stored), lambda _, table, rows: table.upsert(rows))
+    months, keys = store.indicators["dma"].partitions_of(true), KeyFilter(true, BAR_KEY)
+    stored = {model: keys.candidates(table.read(months)) for model, table in store.indicators.items()}
+    return _write_each(store.indicators, needed_changes(true, stored), lambda _, table, rows: table.upsert(rows, keys))
 
 
 def _extend(store: Store, bars: DataFrame) -> None:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick.functions.formulas import derive, no_rows
+from candlewick.operators.key_filter import KeyFilter
 from candlewick.schemas import require_columns
 from candlewick.sources.filesystem import Folder
 
@@ -166,25 +167,31 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         step: Step | None = None,
         also: Collection[int] = (),
+        among: KeyFilter | None = None,
     ) -> None:
         """Rewrite the partitions that the changes touch, and those in ``also``, as ``combine(stored rows, changes)``.
 
-        Resulting rows that belong in other partitions are appended to those.
+        Resulting rows that belong in other partitions are appended to those. With ``among``, a filter that holds all
+        keys of the changes, only its candidates are combined; the other rows are copied without a shuffle.
         """
         base = self.version()
         if base.has_taken(step):
             return
         touched = {*self.partitions_of(changes), *also}
-        written = self._write(base, self.gather(combine(self._read(base, touched), changes))) if touched else {}
+        stored, written = self._read(base, touched), {}
+        if touched:
+            rows = self.gather(combine(among.candidates(stored) if among else stored, changes))
+            written = self._write(base, rows.unionByName(among.others(stored)) if among else rows)
         kept = {partition: ids for partition, ids in base.writes.items() if partition not in touched}
         self._commit(base, _extended(kept, written), step)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, among: KeyFilter | None = None) -> None:
         """Let each row replace the stored row of its key, or insert it. Keys must be unique and not null.
 
-        The rows are read more than once, so costly ones should have their lineage cut first.
+        The rows are read more than once, so costly ones should have their lineage cut first. For ``among``, see ``merge``.
         """
-        self.merge(self._conform(rows), lambda stored, new: stored.join(new, self.keys, "anti").unionByName(new))
+        rows = self._conform(rows)
+        self.merge(rows, lambda stored, new: stored.join(new, self.keys, "anti").unionByName(new), among=among)
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or failed writes used. Ask while no job is writing."""
