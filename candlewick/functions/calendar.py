@@ -20,6 +20,11 @@ def monday_of(day: str) -> str:
     return f"date_sub({day}, weekday({day}))"
 
 
+def block_of(day: str, bits: int = 6) -> str:
+    """The number of the block of ``2 ** bits`` consecutive days that holds ``day``."""
+    return f"shiftright(unix_date({day}), {bits})"
+
+
 def weekdays_between(after: str, through: str) -> str:
     """How many Monday-to-Friday dates follow ``after``, up to and including ``through``."""
     weeks = f"datediff({monday_of(through)}, {monday_of(after)}) DIV 7"

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.calendar import weekdays_between
+from candlewick.functions.calendar import block_of, weekdays_between
 from candlewick.functions.formulas import DAILY, derive, first_that_holds, one_row_per_match, summarise, union_all
 from candlewick.operators.bars import usable_trades, with_trade_date
+from candlewick.operators.key_filter import KeyFilter
 from candlewick.operators.skew import salted_join
 from candlewick.schemas import BAR_KEY, MEASURES, PRICES
 
@@ -36,14 +37,13 @@ def all_keys_pass(tables: Mapping[str, DataFrame]) -> bool:
 
     A symbol's dates are ticked off as bits, 64 days to a number. Fewer bits than rows mean a null or a repeat.
     """
-    days = derive(_keys_of(tables), block="shiftright(unix_date(date), 6)", bit="shiftleft(1L, unix_date(date) & 63)")
-    blocks = summarise(days, ["model", "symbol", "block"], surplus="count(*) - bit_count(bit_or(coalesce(bit, 0)))")
-    return blocks.where("symbol IS NULL OR surplus > 0").count() == 0
+    return _failing_blocks(tables).count() == 0
 
 
 def failing_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, key and check that the key fails, with the number of rows under that key."""
-    counted = summarise(_keys_of(tables), ["model", *BAR_KEY], row_count="count(*)")
+    suspects = KeyFilter(_failing_blocks(tables), ["model", "symbol", "block"]).candidates(_keys_of(tables))
+    counted = summarise(suspects, ["model", *BAR_KEY], row_count="count(*)")
     return one_row_per_match(counted, "check_name", KEY_CHECKS)
 
 
@@ -120,5 +120,13 @@ def reconcile_trades(ticks: DataFrame, prices: DataFrame) -> DataFrame:
     return derive(days, status=first_that_holds(statuses)).drop("has_bar")
 
 
+def _failing_blocks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    surplus = "count(*) - bit_count(bit_or(coalesce(bit, 0)))"
+    blocks = summarise(_keys_of(tables), ["model", "symbol", "block"], surplus=surplus)
+    return blocks.where("symbol IS NULL OR surplus > 0")
+
+
 def _keys_of(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.selectExpr(f"'{model}' AS model", *BAR_KEY) for model, rows in tables.items())
+    """All keys by model, each date also as a ``bit`` in its ``block`` of 64 days."""
+    keys = union_all(rows.selectExpr(f"'{model}' AS model", *BAR_KEY) for model, rows in tables.items())
+    return derive(keys, block=block_of("date"), bit="shiftleft(1L, unix_date(date) & 63)")

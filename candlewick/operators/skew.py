@@ -83,9 +83,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = 100_000) -> DataFrame:
-    """Give each row as often as its column ``times`` says, sharing out large counts among tasks."""
-    shares = derive(rows, done=f"explode(sequence(0L, {times} - 1, {rows_per_task}))")
-    shares = shares.repartition(F.xxhash64(*shares.columns))
+    """Give each row as often as its column ``times`` says, shuffling only large counts to share them out."""
+    large = f"{times} > {rows_per_task}"
+    shares = derive(rows.where(large), done=f"explode(sequence(0L, {times} - 1, {rows_per_task}))")
+    shares = shares.repartition(F.xxhash64(*shares.columns)).unionByName(derive(rows.where(f"NOT {large}"), done="0L"))
     copies = derive(shares, copy=f"explode(sequence(1L, least({times} - done, {rows_per_task})))")
     return copies.drop(times, "done", "copy")
 

@@ -23,6 +23,9 @@ from candlewick.schemas import BAR_KEY, MODELS, SIDE_BY_SIDE
 from candlewick.sources.store import Store
 from candlewick.sources.table import Table
 
+# In a full build a task may write its symbols into this many partitions. More would make its files too small.
+FILES_PER_TASK = 48
+
 
 def read_side_by_side(store: Store, tables: Mapping[str, Table] | None = None) -> DataFrame:
     """Stored indicator tables, by default the five, as one row per date and symbol that all of them hold."""
@@ -35,7 +38,7 @@ def read_side_by_side(store: Store, tables: Mapping[str, Table] | None = None) -
 
 def replace_all(store: Store, indicators: DataFrame) -> DataFrame:
     """Make ready-computed indicator rows the whole content of the five tables, and return them."""
-    return _write_each(store.indicators, indicators, _replace)
+    return _replace_each(store.indicators, indicators)
 
 
 def rebuild(store: Store, prices: DataFrame | None = None) -> None:
@@ -49,7 +52,7 @@ def rebuild(store: Store, prices: DataFrame | None = None) -> None:
 def rebuild_further(store: Store, prices: DataFrame | None = None) -> None:
     """Compute the three further tables anew and run the key checks on them; raises ``ChecksFailed``."""
     rows = trend_band_and_volume_indicators(store.prices.read() if prices is None else prices)
-    _write_each(store.further_indicators, rows, _replace)
+    _replace_each(store.further_indicators, rows)
     written = {model: table.read() for model, table in store.further_indicators.items()}
     if not publishing.run_checks(store, written).passed:
         raise publishing.ChecksFailed(store)
@@ -100,8 +103,15 @@ def _extend(store: Store, bars: DataFrame) -> None:
     _write_each(store.indicators, rows, lambda model, table, rows: table.append(rows.where(f"date >= {model}_from")))
 
 
-def _replace(_: str, table: Table, rows: DataFrame) -> None:
-    table.replace(rows, gathered=True)
+def _replace_each(tables: Mapping[str, Table], indicators: DataFrame) -> DataFrame:
+    """Compute the rows once, make them each table's content, and return them. Only long histories are gathered."""
+    first = next(iter(tables.values()))
+    ordered = derive(indicators, period=first.partition_formula()).sortWithinPartitions("period", *first.keys)
+    rows = cut_lineage(ordered.drop("period"))
+    if len(first.partitions_of(rows)) > FILES_PER_TASK:
+        rows = cut_lineage(first.gather(rows))
+    in_parallel(rows.sparkSession, (partial(table.replace, rows, gathered=True) for table in tables.values()))
+    return rows
 
 
 def _write_each(
