@@ -47,6 +47,18 @@ def failing_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return one_row_per_match(counted, "check_name", KEY_CHECKS)
 
 
+def keys_missing_from(copies: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys that some table holds and its copy of the same name lacks. Only their bits are shuffled."""
+    keys = union_all([derive(_keys_of(tables), held="bit"), derive(_keys_of(copies), copied="bit")])
+    gaps = (
+        f"(bit_or(if(model = '{model}', nvl(held, 0), 0)) & ~bit_or(if(model = '{model}', nvl(copied, 0), 0)))"
+        for model in tables
+    )
+    blocks = summarise(keys, ["symbol", "block"], missing=" | ".join(gaps)).where("missing != 0")
+    days = derive(blocks, place="explode(sequence(0, 63))").where("getbit(missing, place) = 1")
+    return days.selectExpr("symbol", "date_from_unix_date(64 * block + place) AS date")
+
+
 def check_summary(failing: DataFrame, models: Iterable[str]) -> DataFrame:
     """The outcome of every check of every model. Null checks count rows; the uniqueness check counts keys."""
     checks = ", ".join(f"('{model}', '{check}', 0L)" for model in models for check in KEY_CHECKS)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from candlewick.functions.formulas import derive, no_rows, summarise
 from candlewick.operators import checks, snapshots
+from candlewick.operators.key_filter import KeyFilter
 from candlewick.runtime import in_parallel
 from candlewick.sources.history import History
 from candlewick.sources.store import Store
@@ -77,19 +78,28 @@ def publish(store: Store) -> None:
 
     A key lies in a single partition, so partitions untouched since they last passed need neither step again. The
     snapshots' clock is the key's own date and can never move, so known keys stay as they are and nothing is rewritten.
+    Partitions that a snapshot lacks are copied as they lie. Of the others, only rows that may be new are shuffled.
     """
-    pending, months, steps = {}, {}, {}
+    fresh, revised, known, steps = {}, {}, {}, {}
     for model, table in store.indicators.items():
+        snapshot = store.snapshots[model]
         steps[model] = Step(_SOURCE_VERSION, table.version().number)
-        taken = store.snapshots[model].version().progress.get(_SOURCE_VERSION, 0)
-        months[model] = table.partitions_changed_since(taken)
-        pending[model] = derive(table.read(months[model]), updated_at="date")
+        months = set(table.partitions_changed_since(snapshot.version().progress.get(_SOURCE_VERSION, 0)))
+        split_alike = snapshot.version().period == table.version().period
+        shared = months.intersection(snapshot.partitions()) if split_alike else months
+        fresh[model], revised[model] = table.read(months - shared), table.read(shared)
+        if shared:
+            known[model] = snapshot.read(shared if split_alike else None)
+
+    if not run_checks(store, {model: rows.unionByName(revised[model]) for model, rows in fresh.items()}).passed:
+        raise ChecksFailed(store)
+    missing = KeyFilter(checks.keys_missing_from(known, revised), SNAPSHOT_KEY) if known else None
 
     def add_new_keys(model: str, snapshot: Table) -> None:
-        split_alike = snapshot.version().period == store.indicators[model].version().period
-        new = pending[model].join(snapshot.read(months[model] if split_alike else None), list(SNAPSHOT_KEY), "anti")
-        snapshot.append(snapshots.as_versions(snapshot.gather(new), SNAPSHOT_KEY, "date"), steps[model])
+        new = fresh[model]
+        if model in known:
+            added = missing.candidates(revised[model]).join(missing.candidates(known[model]), [*SNAPSHOT_KEY], "anti")
+            new = new.unionByName(snapshot.gather(added))
+        snapshot.append(snapshots.as_versions(derive(new, updated_at="date"), SNAPSHOT_KEY, "date"), steps[model])
 
-    if not run_checks(store, pending).passed:
-        raise ChecksFailed(store)
     in_parallel(store.spark, (partial(add_new_keys, *named) for named in store.snapshots.items()))
