@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from candlewick.functions.formulas import Series, derive, first_that_holds, summarise, union_all
 from candlewick.functions.numbers import finite_or_null, fits_bigint, is_finite, is_infinite, nearest_cent
-from candlewick.operators.skew import latest, salted_join
+from candlewick.operators.skew import is_hot, latest, salted_join
 from candlewick.schemas import BAR_KEY, DELIVERY_ORDER, EXTRACT, MEASURES, PRICES
 
 FETCH_DAYS = 90
@@ -76,13 +76,15 @@ def newest(*parts: DataFrame) -> DataFrame:
 
 def take_newer(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """A table with unique keys after taking in deliveries. A stored row yields to any delivery that is not older."""
-    return _beside_stored(stored, delivered, "full").selectExpr(*BAR_KEY, "inline(array(if(wins, new, old)))")
+    kept = (f"if(wins, new.{column}, old.{column}) AS {column}" for column in (*MEASURES, *DELIVERY_ORDER))
+    return _beside_stored(stored, delivered, MEASURES).selectExpr(*BAR_KEY, *kept)
 
 
 def changed_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The keys that ``take_newer`` would insert or give another high, low or close: those that indicators notice."""
-    moved = " OR ".join(f"NOT new.{price} <=> old.{price}" for price in ("high", "low", "close"))
-    return _beside_stored(stored, delivered, "left").where(f"wins AND (old IS NULL OR {moved})").select(*BAR_KEY)
+    noticed = ("high", "low", "close")
+    moved = " OR ".join(f"NOT new.{price} <=> old.{price}" for price in noticed)
+    return _beside_stored(stored, delivered, noticed).where(f"wins AND (old IS NULL OR {moved})").select(*BAR_KEY)
 
 
 def newest_per_run(deliveries: DataFrame) -> DataFrame:
@@ -90,6 +92,12 @@ def newest_per_run(deliveries: DataFrame) -> DataFrame:
     return latest(deliveries, [*BAR_KEY, "run_date"], ["row_id"])
 
 
+def without_floods(deliveries: DataFrame) -> DataFrame:
+    """Cut the hot symbols, found now, down to their ``newest_per_run``, so that the rows can be dealt by symbol."""
+    hot = is_hot(deliveries, ["symbol"])
+    return deliveries.where(f"NOT ({hot})").unionByName(newest_per_run(deliveries.where(hot)))
+
+
 def refused_fetches(feed: DataFrame) -> DataFrame:
     """The fetches that hold an unusable row, with the ``row_id`` and ``reason`` of the first."""
     faulty = derive(feed, reason=first_that_holds(_PRICE_FAULTS)).where("symbol IS NOT NULL AND reason IS NOT NULL")
@@ -119,12 +127,21 @@ def change_counts(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _beside_stored(stored: DataFrame, delivered: DataFrame, how: str) -> DataFrame:
-    """Each key's newest delivery, ``new``, beside its stored row, ``old``. Only the deliveries are aggregated."""
-    row = f"struct({', '.join([*MEASURES, *DELIVERY_ORDER])})"
-    new, old = newest(delivered).selectExpr(*BAR_KEY, f"{row} AS new"), stored.selectExpr(*BAR_KEY, f"{row} AS old")
+def _beside_stored(stored: DataFrame, delivered: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each key's newest delivery, ``new``, beside its stored row, ``old``, from one shuffle by symbol."""
+    columns = (*DELIVERY_ORDER, *measures)
+    sides = {"true": stored, "false": without_floods(delivered.select(*BAR_KEY, *columns))}
+    rows = union_all(side.selectExpr(*BAR_KEY, *columns, f"{held} AS held") for held, side in sides.items())
+    row = f"struct({', '.join(columns)})"
+    newest_delivery_first = Series(BAR_KEY, ("held", *(f"{column} DESC" for column in columns)))
+    rows = derive(
+        rows.repartition("symbol"),
+        new=f"first(if(held, NULL, {row})) {newest_delivery_first.so_far()}",
+        is_last=f"lead(held) {newest_delivery_first.over()} IS NULL",
+    )
+    pairs = derive(rows.where("held OR is_last"), old=f"if(held, {row}, NULL)")
     not_older = "struct(new.run_date, new.row_id) >= struct(old.run_date, old.row_id)"
-    return derive(new.join(old, list(BAR_KEY), how), wins=f"new IS NOT NULL AND {not_older}")
+    return derive(pairs, wins=f"new IS NOT NULL AND {not_older}")
 
 
 def _with_reason(feed: DataFrame, faults: dict[str, str]) -> DataFrame:

@@ -12,7 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlewick.functions.formulas import derive, summarise, union_all
+from candlewick.functions.calendar import block_of
+from candlewick.functions.formulas import derive, one_row_each, struct_of, summarise, union_all
 from candlewick.operators.drift import needed_changes
 from candlewick.operators.indicators import LOOKBACK, daily_indicators, indicators_affected_by, indicators_from
 from candlewick.operators.key_filter import KeyFilter
@@ -21,19 +22,32 @@ from candlewick.plans import coverage, publishing
 from candlewick.runtime import cut_lineage, in_parallel
 from candlewick.schemas import BAR_KEY, MODELS, SIDE_BY_SIDE
 from candlewick.sources.store import Store
-from candlewick.sources.table import Table
-
-# In a full build a task may write its symbols into this many partitions. More would make its files too small.
-FILES_PER_TASK = 48
+from candlewick.sources.table import FILES_PER_TASK, Table
 
 
 def read_side_by_side(store: Store, tables: Mapping[str, Table] | None = None) -> DataFrame:
-    """Stored indicator tables, by default the five, as one row per date and symbol that all of them hold."""
+    """Stored indicator tables, by default the five, as one row per date and symbol that all of them hold.
+
+    A symbol's rows cross the shuffle as lists, 64 days at a time, which spares each its key and the others' columns.
+    """
     tables = tables or store.indicators
-    rows = union_all(table.read() for table in tables.values())
-    values = {column: f"max({column})" for column in rows.columns if column not in BAR_KEY}
-    keys = summarise(rows.repartition(*BAR_KEY), ["date", "symbol"], held_by="count(*)", **values)
-    return keys.where(f"held_by >= {len(tables)}").drop("held_by")
+    own = {model: [name for name in table.schema.names if name != "symbol"] for model, table in tables.items()}
+    rows = union_all(
+        derive(tables[model].read(), block=block_of("date"), **{f"in_{model}": f"struct({', '.join(names)})"})
+        for model, names in own.items()
+    )
+    lists = {f"in_{model}": f"collect_list(in_{model})" for model in own}
+    blocks = summarise(rows, ["symbol", "block"], **lists)
+    rows = blocks.selectExpr("symbol", "block", f"inline(arrays_zip({', '.join(lists)}))")
+    absent = {name: "NULL" for names in own.values() for name in names}
+    sides = (
+        struct_of(absent | {name: f"in_{model}.{name}" for name in names} | {"held": f"in_{model} IS NOT NULL"})
+        for model, names in own.items()
+    )
+    rows = rows.selectExpr("symbol", "block", one_row_each(sides)).where("held")
+    values = {column: f"max({column})" for column in absent if column != "date"}
+    keys = summarise(rows, ["date", "symbol", "block"], held_by="count(*)", **values)
+    return keys.where(f"held_by >= {len(tables)}").drop("held_by", "block")
 
 
 def replace_all(store: Store, indicators: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def store_extract(store: Store, feed: DataFrame, symbols: DataFrame) -> None:
 
 def upsert_prices(store: Store, feed: DataFrame) -> None:
     """Merge the usable feed rows into the price table. A stored bar gives way only to a newer delivery."""
-    store.prices.merge(deliveries.usable_prices(feed), deliveries.take_newer)
+    store.prices.merge(deliveries.usable_prices(feed), deliveries.take_newer, shuffles=True)
 
 
 def quarantine_prices(store: Store, feed: DataFrame) -> None:
@@ -40,7 +40,7 @@ def load_price_feed(store: Store, feed: DataFrame) -> None:
 def load_whole_fetches(store: Store, feed: DataFrame) -> None:
     """Load each fetch completely or not at all, and list those that one bad row had refused."""
     accepted = deliveries.accepted_prices(feed, refuse_fetches(store, feed))
-    store.prices.merge(cut_lineage(accepted), deliveries.take_newer)
+    store.prices.merge(cut_lineage(accepted), deliveries.take_newer, shuffles=True)
 
 
 def refuse_fetches(store: Store, feed: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def load_forecast_feed(store: Store, feed: DataFrame) -> None:
     in_parallel(
         store.spark,
         [
-            lambda: store.forecasts.merge(deliveries.usable_forecasts(feed), deliveries.take_newer),
+            lambda: store.forecasts.merge(deliveries.usable_forecasts(feed), deliveries.take_newer, shuffles=True),
             lambda: store.forecast_quarantine.upsert(cut_lineage(deliveries.unusable_forecasts(feed))),
         ],
     )

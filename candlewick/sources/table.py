@@ -28,6 +28,9 @@ from candlewick.operators.key_filter import KeyFilter
 from candlewick.schemas import require_columns
 from candlewick.sources.filesystem import Folder
 
+# A task may write its rows into this many partitions without gathering them. More would make its files too small.
+FILES_PER_TASK = 48
+
 # A row's partition is its date as the number YYYYMMDD divided by this. Rows without a date go to partition 0.
 PERIODS = {"day": 1, "month": 100, "year": 10_000, "all": None}
 
@@ -168,11 +171,13 @@ class Table:
         step: Step | None = None,
         also: Collection[int] = (),
         among: KeyFilter | None = None,
+        shuffles: bool = False,
     ) -> None:
         """Rewrite the partitions that the changes touch, and those in ``also``, as ``combine(stored rows, changes)``.
 
         Resulting rows that belong in other partitions are appended to those. With ``among``, a filter that holds all
-        keys of the changes, only its candidates are combined; the other rows are copied without a shuffle.
+        keys of the changes, only its candidates are combined; the other rows are copied without a shuffle. If
+        ``combine`` itself ``shuffles`` its rows into tasks of a good size, a few partitions need no gathering.
         """
         base = self.version()
         if base.has_taken(step):
@@ -180,7 +185,8 @@ class Table:
         touched = {*self.partitions_of(changes), *also}
         stored, written = self._read(base, touched), {}
         if touched:
-            rows = self.gather(combine(among.candidates(stored) if among else stored, changes))
+            rows = combine(among.candidates(stored) if among else stored, changes)
+            rows = rows if shuffles and len(touched) <= FILES_PER_TASK else self.gather(rows)
             written = self._write(base, rows.unionByName(among.others(stored)) if among else rows)
         kept = {partition: ids for partition, ids in base.writes.items() if partition not in touched}
         self._commit(base, _extended(kept, written), step)
