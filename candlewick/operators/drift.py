@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from candlewick.functions.calendar import block_of
 from candlewick.functions.formulas import derive, first_that_holds, one_row_each, summarise, union_all
-from candlewick.functions.numbers import differs
+from candlewick.functions.numbers import differs, is_finite
+from candlewick.operators.key_filter import KeyFilter
 from candlewick.schemas import BAR_KEY, INDICATORS, MODEL_INDICATOR, MODEL_VALUES, MODELS
 
+# An audit first compares a symbol's rows in stretches of 32 days.
+_STRETCH = block_of("date", bits=5)
+
 
 def marks_and_backlog(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per symbol, how far it has come, and how many of its new keys the common mark would add or skip."""
@@ -64,13 +69,15 @@ def audit_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def findings(expected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, key and value column that is 'missing', an 'orphan' or 'stale', with both values.
 
-    All tables meet in one shuffle, and each column of a table that is also expected is compared.
+    Each column of a table that is also expected is compared. Checksums of all rows, taken now, show the stretches in
+    which some table differs at all; only the rows of those meet in a shuffle.
     """
     values = ["close", *MODEL_VALUES]
     compared = {name: [column for column in values if column in rows.columns] for name, rows in tables.items()}
     sides = {"expected": (expected, values)} | {name: (tables[name], compared[name]) for name in tables}
+    suspects = KeyFilter(_unequal_stretches(expected, tables, compared), ["symbol", _STRETCH])
     stacked = union_all(
-        rows.selectExpr(*BAR_KEY, f"{number} AS side", f"array({', '.join(columns)}) AS held")
+        suspects.candidates(rows).selectExpr(*BAR_KEY, f"{number} AS side", f"array({', '.join(columns)}) AS held")
         for number, (rows, columns) in enumerate(sides.values())
     )
     cells = {}
@@ -92,5 +99,26 @@ def findings(expected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return found.where("finding IS NOT NULL").select(*columns)
 
 
+def _unequal_stretches(
+    expected: DataFrame, tables: Mapping[str, DataFrame], compared: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """A symbol and date of each stretch whose stored and expected rows do not cancel out in two sums of hashes."""
+
+    def checksum(name: str, seed: int) -> str:
+        # A hash skips nulls, so their places go into it as well. 48 bits leave the sums room.
+        cells = ", ".join(f"{column} IS NULL, {column}" for column in ("date", *compared[name]))
+        return f"shiftright(xxhash64({seed}, '{name}', {cells}), 16)"
+
+    def entries(rows: DataFrame, names: Sequence[str], sign: int) -> DataFrame:
+        sums = (f"{sign} * ({' + '.join(checksum(name, seed) for name in names)}) AS sum_{seed}" for seed in (0, 1))
+        # NaN and the infinities differ even from themselves.
+        finite = " AND ".join(dict.fromkeys(is_finite(column) for name in names for column in compared[name]))
+        return rows.selectExpr(*BAR_KEY, f"{_STRETCH} AS stretch", *sums, f"NOT ({finite or 'true'}) AS odd")
+
+    both = union_all([entries(expected, list(tables), -1), *(entries(tables[name], [name], 1) for name in tables)])
+    unequal = "bool_or(odd) OR NOT (try_sum(sum_0) <=> 0 AND try_sum(sum_1) <=> 0)"
+    return summarise(both, ["symbol", "stretch"], date="min(date)", unequal=unequal).where("unequal")
+
+
 def _with_common_mark(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.withColumn("mark", stored.selectExpr("max(date)").scalar())
