@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.formulas import derive, one_row_each, summarise, union_all
-from candlewick.operators.skew import salted_join
+from candlewick.operators.skew import is_hot, salted_join, tasks_for
 from candlewick.runtime import cut_lineage
 
 CHECK_NAMES = ("not_null", "unique")
 
+# About so many rows show which keys are hot. That only decides where a key is counted; every row is counted.
+_PROBE_ROWS = 100_000
+
 
 class Check(NamedTuple):
     """``not_null`` fails the rows with a null in any of the columns, ``unique`` the rows that share their values.
@@ -104,5 +107,8 @@ def _key(check: Check) -> Column:
 
 
 def _repeated(rows: DataFrame, check: Check) -> DataFrame:
-    groups = rows.select(_key(check)).groupBy("key").count()
-    return groups.where("count > 1")
+    """The repeated keys with their counts. Hot keys are counted where they lie, the others in tasks of bounded size."""
+    keys, count = rows.select(_key(check)), rows.count()
+    hot = is_hot(keys.sample(_PROBE_ROWS / count, seed=0), ["key"]) if count > _PROBE_ROWS else "false"
+    spread = keys.where(f"NOT ({hot})").repartition(tasks_for(rows.sparkSession, count), "key")
+    return union_all(part.groupBy("key").count() for part in (keys.where(hot), spread)).where("count > 1")

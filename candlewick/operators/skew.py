@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.formulas import Series, derive, union_all
@@ -19,6 +19,10 @@ MAX_SALTS = 65_536
 # Narrow rows (a key and a few numbers) up to this count take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A task sorts or groups the most rows within a few hundred megabytes, and is not worth starting for under the fewest.
+MOST_ROWS_PER_TASK = 500_000
+FEWEST_ROWS_PER_TASK = 20_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that is greatest in ``order`` for each key; null is least.
@@ -130,6 +134,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that sort or group so many rows in bounded memory.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory of narrow rows, and never makes more
+    tasks than the session's setting.
+    """
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, row_count // FEWEST_ROWS_PER_TASK)
+    return max(math.ceil(row_count / MOST_ROWS_PER_TASK), to_fill_cores, 1)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys with their counts. They go by their hash, so that a flood of null keys is recognised as well."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
