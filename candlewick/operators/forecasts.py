@@ -17,7 +17,14 @@ from candlewick.functions.fitting import LAGS, fit_exact_likelihood, fit_values
 from candlewick.functions.formulas import Series, derive, one_row_each, struct_of, summarise
 from candlewick.functions.numbers import cents, exceeds, is_finite, nearest_cent, round_up
 from candlewick.operators.autoregression import HORIZON, MIN_VALUES, MIN_VALUES_FOR_ERRORS, continuation
-from candlewick.operators.deliveries import FETCH_DAYS, HAS_KEY, IN_FETCH_RANGE, newest_per_run, usable_forecasts
+from candlewick.operators.deliveries import (
+    FETCH_DAYS,
+    HAS_KEY,
+    IN_FETCH_RANGE,
+    newest_per_run,
+    usable_forecasts,
+    without_floods,
+)
 from candlewick.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES, PRICES
 
 # How a list of values is fitted. Least squares has a closed form, so it always converges.
@@ -148,7 +155,9 @@ def _fetch_series(feed: DataFrame) -> DataFrame:
     """One row per fetch of at least 11 dates, each measure an array of its finite values in date order."""
     delivered = feed.where(f"{HAS_KEY} AND {IN_FETCH_RANGE}").select(*BAR_KEY, *MEASURES, *DELIVERY_ORDER)
     bars = f"sort_array(collect_list(struct(date, {', '.join(MEASURES)})))"
-    fetches = summarise(newest_per_run(delivered), ["symbol", "run_date"], bars=bars)
+    # One shuffle by symbol serves both to choose each date's row and to gather the fetch.
+    once = newest_per_run(without_floods(delivered).repartition("symbol"))
+    fetches = summarise(once, ["symbol", "run_date"], bars=bars)
     series = (f"filter(bars.{measure}, value -> {is_finite('value')}) AS {measure}" for measure in MEASURES)
     return fetches.where(f"size(bars) >= {MIN_VALUES}").selectExpr("run_date", "symbol", *series)
 

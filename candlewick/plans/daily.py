@@ -76,10 +76,10 @@ class DailyRun:
             "rsi_snapshot": (store.snapshots["rsi"].read(), "NULL"),
         }
         rows = union_all(
-            rows.selectExpr("symbol", f"'{name}' AS source", f"double({value}) AS value")
+            summarise(rows, ["symbol"], source=f"'{name}'", held="count(*)", value=f"sum(double({value}))")
             for name, (rows, value) in sources.items()
         )
-        counts = {f"{name}_rows": f"count_if(source = '{name}')" for name in sources}
+        counts = {f"{name}_rows": f"sum(if(source = '{name}', held, 0))" for name in sources}
         summed = {"close_sum": "price", "forecast_close_sum": "forecast", "rsi_sum": "rsi"}
         sums = {total: f"sum(if(source = '{name}', value, NULL))" for total, name in summed.items()}
         status = first_that_holds({"refused": "refused_rows > 0", "empty": "extracted_rows = 0", "loaded": "true"})
