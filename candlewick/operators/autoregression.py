@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.fitting import LAGS, fit_products, rss_per_order
 from candlewick.functions.formulas import DAILY, Series, derive, one_row_each, struct_of, summarise
 from candlewick.functions.numbers import TOLERANCE, exceeds
+from candlewick.operators.skew import tasks_for
 from candlewick.schemas import MEASURES
 
 HORIZON = 7
@@ -129,7 +130,8 @@ def compare_orders(prices: DataFrame, max_lags: int = 7) -> DataFrame:
 def _equations(prices: DataFrame, measures: Sequence[str], lags: int) -> DataFrame:
     """The complete equations of each series: ``value_k`` and ``difference_k`` lie k non-null values back."""
     # Shuffling before the measures become rows moves each bar once rather than once per measure.
-    bars = prices.select("symbol", "date", *measures).repartition("symbol")
+    tasks = tasks_for(prices.sparkSession, prices.count() * len(measures))
+    bars = prices.select("symbol", "date", *measures).repartition(tasks, "symbol")
     named = (struct_of({"measure": f"'{measure}'", "value": f"double({measure})"}) for measure in measures)
     values = bars.selectExpr("symbol", "date", one_row_each(named)).where("value IS NOT NULL")
     values = derive(values, value_0=f"rint(value * {_UNITS})")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from candlewick.functions.formulas import derive
-from candlewick.operators import column_checks, skew
+from candlewick.operators import autoregression, column_checks, skew
 from tests.comparison import rows_of
-from tests.costs import cost_of, market
+from tests.costs import DAYS, SYMBOLS, cost_of, market
 
 TASK_ROWS = 1000
 
@@ -30,3 +30,10 @@ def test_a_flood_of_one_key_is_counted_exactly_and_not_shuffled(spark):
         report = column_checks.run_declared_checks({"ids": rows}, [("ids", "unique", ["id"])])
     assert rows_of(report.summary) == [("ids", "unique", "id", 120_000, 2, 119_002, False)]
     assert 0 < cost.shuffled_rows < 4000
+
+
+def test_design_rows_allow_for_each_bar_becoming_five_values(spark):
+    with cost_of(spark) as cost:
+        equations = autoregression.design_rows(market(spark)).count()
+    assert equations == 5 * SYMBOLS * (DAYS - 6)
+    assert 0 < 5 * cost.most_rows_per_task <= TASK_ROWS
