@@ -34,6 +34,9 @@ FILES_PER_TASK = 48
 # A row's partition is its date as the number YYYYMMDD divided by this. Rows without a date go to partition 0.
 PERIODS = {"day": 1, "month": 100, "year": 10_000, "all": None}
 
+# Spark's default codec only finds repeats, and hexadecimal version ids have none; this one halves them.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Step(NamedTuple):
     """A numbered piece of one writer's work, such as a micro-batch. A table takes each step once.
@@ -231,7 +234,7 @@ class Table:
         if base.period != "all":
             # Spark sorts by partition to write anyway; with the keys in order too, readers can skip row groups.
             rows = rows.sortWithinPartitions("period", *self.keys)
-        rows.write.partitionBy("period").parquet(f"{self._data.path}/{write}")
+        rows.write.options(**_COMPRESSION).partitionBy("period").parquet(f"{self._data.path}/{write}")
         return {int(name.removeprefix("period=")): [write] for name in self._data.names(write)}
 
     def _commit(
