@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.formulas import derive, first_that_holds, summarise, union_all
 from candlewick.operators.revisions import run_dates
-from candlewick.plans import coverage, forecasting, indicator_tables, loading, publishing
+from candlewick.plans import forecasting, indicator_tables, loading, publishing
 from candlewick.runtime import in_parallel
 from candlewick.schemas import MODEL_INDICATOR, RUN_FIGURES, SNAPSHOT_VALUES
 from candlewick.sources.filesystem import Folder
@@ -94,15 +94,11 @@ class DailyRun:
 def initialise(store: Store, bars: DataFrame, forecast_feed: DataFrame | None = None) -> None:
     """Set up a store from a price history: prices, indicator tables, first snapshots and any earlier forecasts."""
 
-    def seed() -> None:
-        loading.seed_prices(store, bars)
-        coverage.price_coverage(store)
-
     def build_and_publish() -> None:
-        indicator_tables.rebuild(store, bars)
+        indicator_tables.seed_and_build(store, bars)
         publishing.publish(store)
 
-    jobs = [seed, build_and_publish]
+    jobs = [build_and_publish]
     if forecast_feed is not None:
         jobs.append(lambda: loading.load_forecast_feed(store, forecast_feed))
     in_parallel(store.spark, jobs)

@@ -14,16 +14,26 @@ from pyspark.sql import DataFrame
 
 from candlewick.functions.calendar import block_of
 from candlewick.functions.formulas import derive, one_row_each, struct_of, summarise, union_all
+from candlewick.operators.deliveries import without_delivery
 from candlewick.operators.drift import needed_changes
-from candlewick.operators.indicators import LOOKBACK, daily_indicators, indicators_affected_by, indicators_from
+from candlewick.operators.indicators import (
+    LOOKBACK,
+    daily_indicators,
+    indicators_affected_by,
+    indicators_from,
+    with_indicators,
+)
 from candlewick.operators.key_filter import KeyFilter
 from candlewick.operators.smoothing import trend_band_and_volume_indicators
 from candlewick.plans import coverage, publishing
 from candlewick.runtime import cut_lineage, in_parallel
-from candlewick.schemas import BAR_KEY, MODELS, SIDE_BY_SIDE
+from candlewick.schemas import BAR_KEY, MEASURES, MODELS, SIDE_BY_SIDE
 from candlewick.sources.store import Store
 from candlewick.sources.table import FILES_PER_TASK, Table
 
+# A full build joins tasks until their files hold so many rows on average.
+_FEWEST_ROWS_PER_FILE = 20_000
+
 
 def read_side_by_side(store: Store, tables: Mapping[str, Table] | None = None) -> DataFrame:
     """Stored indicator tables, by default the five, as one row per date and symbol that all of them hold.
@@ -63,6 +73,13 @@ def rebuild(store: Store, prices: DataFrame | None = None) -> None:
         coverage.price_coverage(store)
 
 
+def seed_and_build(store: Store, bars: DataFrame) -> None:
+    """Make clean bars the whole price table and their indicators the five tables, all from one shuffle."""
+    tables = {**store.indicators, "prices": store.prices}
+    rows = _replace_each(tables, without_delivery(with_indicators(bars.select(*BAR_KEY, *MEASURES))))
+    coverage.note_marks(store, coverage.price_coverage(store), dict.fromkeys(MODELS, "last_date"))
+
+
 def rebuild_further(store: Store, prices: DataFrame | None = None) -> None:
     """Compute the three further tables anew and run the key checks on them; raises ``ChecksFailed``."""
     rows = trend_band_and_volume_indicators(store.prices.read() if prices is None else prices)
@@ -122,9 +139,12 @@ def _replace_each(tables: Mapping[str, Table], indicators: DataFrame) -> DataFra
     first = next(iter(tables.values()))
     ordered = derive(indicators, period=first.partition_formula()).sortWithinPartitions("period", *first.keys)
     rows = cut_lineage(ordered.drop("period"))
-    if len(first.partitions_of(rows)) > FILES_PER_TASK:
-        rows = cut_lineage(first.gather(rows))
-    in_parallel(rows.sparkSession, (partial(table.replace, rows, gathered=True) for table in tables.values()))
+    sizes = dict(derive(rows, period=first.partition_formula()).groupBy("period").count().collect())
+    if len(sizes) > FILES_PER_TASK:
+        dealt = cut_lineage(first.gather(rows))
+    else:
+        dealt = rows.coalesce(max(sum(sizes.values()) // (max(len(sizes), 1) * _FEWEST_ROWS_PER_FILE), 1))
+    in_parallel(rows.sparkSession, (partial(table.replace, dealt, gathered=True) for table in tables.values()))
     return rows
 
 
