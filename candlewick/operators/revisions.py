@@ -15,6 +15,7 @@ from candlewick.functions.formulas import Series, derive, summarise, union_all
 from candlewick.functions.numbers import differs
 from candlewick.operators.deliveries import newest_per_run, usable_prices
 from candlewick.operators.indicators import LOOKBACK, with_indicators
+from candlewick.operators.skew import tasks_for
 from candlewick.runtime import cut_lineage
 from candlewick.schemas import BAR_KEY, INDICATORS
 
@@ -69,7 +70,8 @@ def _bar_states(stored: DataFrame, feed: DataFrame, runs: Sequence[dt.date]) ->
     columns = (*BAR_KEY, "high", "low", "close")
     before_runs = stored.selectExpr(*columns, f"{first_run} AS run_date").where("run_date IS NOT NULL")
     delivered = newest_per_run(usable_prices(feed).selectExpr(*columns, "run_date", "row_id"))
-    rows = union_all([before_runs, delivered]).repartition("symbol")
+    tasks = tasks_for(stored.sparkSession, stored.count() + feed.count())
+    rows = union_all([before_runs, delivered]).repartition(tasks, "symbol")
 
     over = Series(BAR_KEY, ("run_date", "row_id NULLS FIRST")).over()
     rows = derive(rows, overwritten=f"lead(run_date) {over} <=> run_date").where("NOT overwritten")
@@ -110,8 +112,9 @@ def _value_again(states: DataFrame, runs: DataFrame) -> DataFrame:
     )
     offered = derive(states.withColumnRenamed("run_date", "known_on"), stretch=f"place DIV {_STRETCH_PLACES}")
     serves = "place >= lowest AND known_on <= run_date AND (replaced_on IS NULL OR run_date < replaced_on)"
-    bars = offered.join(requests, ["symbol", "stretch"]).where(serves)
-    return with_indicators(bars, _BARS_OF_RUN).where("date >= first_date")
+    tasks, stretch = tasks_for(states.sparkSession, states.count()), ["symbol", "stretch"]
+    bars = offered.repartition(tasks, *stretch).join(requests.repartition(tasks, *stretch), stretch).where(serves)
+    return with_indicators(bars.repartition(tasks, "symbol"), _BARS_OF_RUN).where("date >= first_date")
 
 
 def _date_array(days: Sequence[dt.date]) -> str:

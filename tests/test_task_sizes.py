@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from candlewick.functions.formulas import derive
-from candlewick.operators import autoregression, column_checks, skew
+from candlewick.operators import autoregression, column_checks, revisions, skew
 from tests.comparison import rows_of
-from tests.costs import DAYS, SYMBOLS, cost_of, market
+from tests.costs import BARS, DAYS, SYMBOLS, cost_of, market
+from tests.markets import bar, delivered, frame
 
 TASK_ROWS = 1000
 
@@ -37,3 +38,11 @@ def test_design_rows_allow_for_each_bar_becoming_five_values(spark):
         equations = autoregression.design_rows(market(spark)).count()
     assert equations == 5 * SYMBOLS * (DAYS - 6)
     assert 0 < 5 * cost.most_rows_per_task <= TASK_ROWS
+
+
+def test_an_indicator_history_is_built_in_bounded_tasks(spark):
+    feed = frame(spark, "price_feed", delivered(DAYS + 1, [bar("S7", DAYS, 20.0)]))
+    with cost_of(spark) as cost:
+        versions = revisions.indicator_history(market(spark), feed).count()
+    assert versions == BARS + 1
+    assert 0 < cost.most_rows_per_task <= 1.1 * TASK_ROWS
