@@ -46,3 +46,11 @@ def test_an_indicator_history_is_built_in_bounded_tasks(spark):
         versions = revisions.indicator_history(market(spark), feed).count()
     assert versions == BARS + 1
     assert 0 < cost.most_rows_per_task <= 1.1 * TASK_ROWS
+
+
+def test_the_newest_known_indicators_are_found_in_bounded_tasks(spark):
+    feed = frame(spark, "price_feed", delivered(DAYS + 1, [bar("S7", DAYS, 20.0)]))
+    with cost_of(spark) as cost:
+        bars = dict(rows_of(revisions.newest_known_indicators(market(spark), feed).select("symbol", "bars")))
+    assert bars == {f"S{number}": DAYS + (number == 7) for number in range(SYMBOLS)}
+    assert 0 < cost.most_rows_per_task <= 1.1 * TASK_ROWS
