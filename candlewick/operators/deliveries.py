@@ -92,9 +92,12 @@ def newest_per_run(deliveries: DataFrame) -> DataFrame:
     return latest(deliveries, [*BAR_KEY, "run_date"], ["row_id"])
 
 
-def without_floods(deliveries: DataFrame) -> DataFrame:
-    """Cut the hot symbols, found now, down to their ``newest_per_run``, so that the rows can be dealt by symbol."""
-    hot = is_hot(deliveries, ["symbol"])
+def without_floods(deliveries: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Cut the hot symbols, found now, down to their ``newest_per_run``, so that the rows can be dealt by symbol.
+
+    ``tasks`` is the number of tasks that they will be dealt over, if it is not the session's.
+    """
+    hot = is_hot(deliveries, ["symbol"], tasks)
     return deliveries.where(f"NOT ({hot})").unionByName(newest_per_run(deliveries.where(hot)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from candlewick.functions.formulas import Series, derive, summarise, union_all
 from candlewick.functions.numbers import differs
-from candlewick.operators.deliveries import newest_per_run, usable_prices
+from candlewick.operators.deliveries import newest_per_run, usable_prices, without_floods
 from candlewick.operators.indicators import LOOKBACK, with_indicators
 from candlewick.operators.skew import tasks_for
 from candlewick.runtime import cut_lineage
@@ -36,7 +36,7 @@ def run_dates(feed: DataFrame) -> list[dt.date]:
 def indicator_history(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """One version per bar and span of runs over which its close and five indicators stayed the same."""
     states = _bar_states(stored, feed, run_dates(feed))
-    valued = _value_again(states, derive(_changing_runs(states), first="earliest"))
+    valued = _value_again(states, first="earliest")
 
     before = {f"{value}_before": f"lag({value}) {_RUNS_OF_BAR.over()}" for value in _VALUES}
     valued = derive(valued, is_new=f"row_number() {_RUNS_OF_BAR.over()} = 1", **before)
@@ -50,7 +50,7 @@ def newest_known_indicators(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """For every run and every symbol known by then, its newest bar's indicators and its number of bars."""
     runs = run_dates(feed)
     states = _bar_states(stored, feed, runs)
-    valued = _value_again(states, derive(_changing_runs(states), first="newest"))
+    valued = _value_again(states, first="newest")
 
     # A symbol's values hold for every run until the next one that changes its bars.
     valued = derive(valued, next_change=f"lead(run_date) {_RUNS_OF_SYMBOL.over()}")
@@ -69,12 +69,12 @@ def _bar_states(stored: DataFrame, feed: DataFrame, runs: Sequence[dt.date]) ->
     first_run = f"array_min({_date_array(runs)})"
     columns = (*BAR_KEY, "high", "low", "close")
     before_runs = stored.selectExpr(*columns, f"{first_run} AS run_date").where("run_date IS NOT NULL")
-    delivered = newest_per_run(usable_prices(feed).selectExpr(*columns, "run_date", "row_id"))
     tasks = tasks_for(stored.sparkSession, stored.count() + feed.count())
-    rows = union_all([before_runs, delivered]).repartition(tasks, "symbol")
+    delivered = without_floods(usable_prices(feed).selectExpr(*columns, "run_date", "row_id"), tasks)
+    # Dealing the rows first keeps the sort small. A stored bar has no row_id, so it yields to the first run's delivery.
+    rows = newest_per_run(union_all([before_runs, delivered]).repartition(tasks, "symbol"))
 
-    over = Series(BAR_KEY, ("run_date", "row_id NULLS FIRST")).over()
-    rows = derive(rows, overwritten=f"lead(run_date) {over} <=> run_date").where("NOT overwritten")
+    over = _RUNS_OF_BAR.over()
     rows = derive(rows, before=f"lag(struct(high, low, close)) {over}").where("NOT before <=> struct(high, low, close)")
     in_order = Series(("symbol",), ("date", "run_date"))
     rows = derive(rows, is_first="before IS NULL", replaced_on=f"lead(run_date) {over}")
@@ -99,8 +99,10 @@ def _changing_runs(states: DataFrame) -> DataFrame:
     return derive(runs, newest=f"max(newest) {_RUNS_OF_SYMBOL.so_far()}", bars=f"sum(bars) {_RUNS_OF_SYMBOL.so_far()}")
 
 
-def _value_again(states: DataFrame, runs: DataFrame) -> DataFrame:
+def _value_again(states: DataFrame, first: str) -> DataFrame:
     """For each of a symbol's runs, value its bars from the one named ``first`` on, as they were known at that run."""
+    spark, state_count = states.sparkSession, states.count()
+    runs = derive(_changing_runs(states.repartition(tasks_for(spark, state_count), "symbol")), first=first)
     lowest = f"greatest(if(first.full_on <= run_date, first.place - {LOOKBACK}, first.sure_place), 1)"
     requests = derive(runs, lowest=lowest).selectExpr(
         "symbol",
@@ -110,11 +112,15 @@ def _value_again(states: DataFrame, runs: DataFrame) -> DataFrame:
         "first.date AS first_date",
         f"explode(sequence(lowest DIV {_STRETCH_PLACES}, newest.place DIV {_STRETCH_PLACES})) AS stretch",
     )
+    requests = cut_lineage(requests)
+    request_count = requests.count()
     offered = derive(states.withColumnRenamed("run_date", "known_on"), stretch=f"place DIV {_STRETCH_PLACES}")
     serves = "place >= lowest AND known_on <= run_date AND (replaced_on IS NULL OR run_date < replaced_on)"
-    tasks, stretch = tasks_for(states.sparkSession, states.count()), ["symbol", "stretch"]
+    tasks, stretch = tasks_for(spark, state_count + request_count), ["symbol", "stretch"]
     bars = offered.repartition(tasks, *stretch).join(requests.repartition(tasks, *stretch), stretch).where(serves)
-    return with_indicators(bars.repartition(tasks, "symbol"), _BARS_OF_RUN).where("date >= first_date")
+    # A state can serve many runs, so it is the requests that bound the number of bars to value.
+    bars = bars.repartition(tasks_for(spark, request_count * _STRETCH_PLACES), "symbol")
+    return with_indicators(bars, _BARS_OF_RUN).where("date >= first_date")
 
 
 def _date_array(days: Sequence[dt.date]) -> str:

@@ -34,9 +34,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(newest).selectExpr(*keys, "newest.*")
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> str:
-    """Count the keys now and give a condition that is true for the few hot ones and false for all others."""
-    hashes = ", ".join(f"{row.hot_key}L" for row in _hot_keys(rows, keys).collect())
+def is_hot(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> str:
+    """Count the keys now and give a condition that is true for the few hot ones and false for all others.
+
+    ``tasks`` is the number of tasks that the rows will be dealt over, if it is not the session's.
+    """
+    hashes = ", ".join(f"{row.hot_key}L" for row in _hot_keys(rows, keys, tasks or shuffle_tasks(rows)).collect())
     return f"xxhash64({', '.join(keys)}) IN ({hashes})" if hashes else "false"
 
 
@@ -144,8 +147,8 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / MOST_ROWS_PER_TASK), to_fill_cores, 1)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The hot keys with their counts. They go by their hash, so that a flood of null keys is recognised as well."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
-    limit = sizes.selectExpr(f"sum(count) / {shuffle_tasks(rows)} * {HOT_PART_OF_TASK}")
+    limit = sizes.selectExpr(f"sum(count) / {tasks} * {HOT_PART_OF_TASK}")
     return sizes.where(F.col("count") > limit.scalar())

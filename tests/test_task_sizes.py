@@ -8,7 +8,7 @@ from candlewick.functions.formulas import derive
 from candlewick.operators import autoregression, column_checks, revisions, skew
 from tests.comparison import rows_of
 from tests.costs import BARS, DAYS, SYMBOLS, cost_of, market
-from tests.markets import bar, delivered, frame
+from tests.markets import bar, day, delivered, frame
 
 TASK_ROWS = 1000
 
@@ -54,3 +54,35 @@ def test_the_newest_known_indicators_are_found_in_bounded_tasks(spark):
         bars = dict(rows_of(revisions.newest_known_indicators(market(spark), feed).select("symbol", "bars")))
     assert bars == {f"S{number}": DAYS + (number == 7) for number in range(SYMBOLS)}
     assert 0 < cost.most_rows_per_task <= 1.1 * TASK_ROWS
+
+
+def market_as_feed(spark, run_date):
+    return derive(market(spark), run_date=run_date, row_id="xxhash64(date, symbol)", volume="double(volume)")
+
+
+@pytest.mark.parametrize(
+    ("operator", "rows"), [(revisions.newest_known_indicators, SYMBOLS), (revisions.indicator_history, BARS)]
+)
+def test_a_feed_that_corrects_every_bar_is_sorted_in_bounded_tasks(spark, operator, rows):
+    feed = derive(market_as_feed(spark, f"DATE '{day(DAYS)}'"), close="12D")
+    with cost_of(spark) as cost:
+        closes = rows_of(operator(market(spark), feed).select("close"))
+    assert closes == [(12.0,)] * rows
+    assert 0 < cost.most_rows_per_task <= TASK_ROWS
+
+
+def test_a_run_for_every_day_is_valued_in_bounded_tasks(spark):
+    stored, feed = frame(spark, "daily_prices", []), market_as_feed(spark, "date_add(date, 1)")
+    with cost_of(spark) as cost:
+        known = rows_of(revisions.newest_known_indicators(stored, feed).select("run_date", "date", "bars"))
+    assert sorted(known) == [(day(bars), day(bars - 1), bars) for bars in range(1, DAYS + 1) for _ in range(SYMBOLS)]
+    assert 0 < cost.most_rows_per_task <= TASK_ROWS
+
+
+def test_a_flood_of_one_bar_is_cut_down_before_bars_are_dealt_by_symbol(spark):
+    once = frame(spark, "price_feed", delivered(1, [bar("S7", 0, 20.0)]))
+    feed = derive(derive(once, row_id="explode(sequence(1L, 20000L))"), close="double(row_id)")
+    with cost_of(spark) as cost:
+        known = revisions.newest_known_indicators(frame(spark, "daily_prices", []), feed)
+        assert rows_of(known.select("symbol", "bars", "close")) == [("S7", 1, 20000.0)]
+    assert 0 < cost.shuffled_rows < TASK_ROWS
